@@ -1,4 +1,4 @@
-"""A folder of trained models with one pointer that names the model to serve."""
+"""A folder of trained models with a record of which one to serve."""
 
 from pyspark.sql import SparkSession
 
@@ -14,14 +14,14 @@ _KINDS = {"trees": TreeModel, "network": NetworkModel}
 def publish(spark: SparkSession, registry: str, candidate: dict) -> None:
     """Serve a candidate from now on. Its ``folder`` is relative to the registry.
 
-    The pointer changes in one step, so until then the earlier choice stays in force.
+    Each choice is a new, numbered file that appears in one step, so until then the earlier one stays in force.
     """
-    storage.write_json(spark, f"{registry}/serving.json", candidate)
+    storage.write_json(spark, f"{registry}/serving/{_latest_choice(spark, registry) + 1}.json", candidate)
 
 
 def serving_entry(spark: SparkSession, registry: str) -> dict | None:
     """The candidate that is being served, if any."""
-    return storage.read_json(spark, f"{registry}/serving.json")
+    return storage.read_json(spark, f"{registry}/serving/{_latest_choice(spark, registry)}.json")
 
 
 def load_model(spark: SparkSession, location: str, bare: type[Model] = TreeModel) -> Model:
@@ -30,3 +30,8 @@ def load_model(spark: SparkSession, location: str, bare: type[Model] = TreeModel
         location = f"{location}/{entry['folder']}"
     card = storage.read_json(spark, f"{location}/model.json")
     return (_KINDS[card["kind"]] if card else bare).load(spark, location)
+
+
+def _latest_choice(spark: SparkSession, registry: str) -> int:
+    numbers = (name.removesuffix(".json") for name in storage.child_names(spark, f"{registry}/serving"))
+    return max((int(number) for number in numbers if number.isdigit()), default=0)

@@ -20,14 +20,16 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, folder, schema
+        self._finished: set[int] = set()
 
     def batches(self) -> list[int]:
-        """The finished batches, oldest first. They are written in order, so only the last can be torn."""
+        """The finished batches, oldest first."""
         names = storage.child_names(self.spark, self.folder)
-        numbers = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
-        if numbers and not storage.exists(self.spark, f"{self._path(numbers[-1])}/_SUCCESS"):
-            numbers.pop()
-        return numbers
+        begun = {int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")}
+        for batch in begun - self._finished:
+            if storage.exists(self.spark, f"{self._path(batch)}/_SUCCESS"):
+                self._finished.add(batch)
+        return sorted(self._finished)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""

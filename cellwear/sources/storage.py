@@ -28,7 +28,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # The paths cross from the JVM as one string, since a call per entry is slow for a long listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    joined = spark._jvm.org.apache.hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths))
+    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
