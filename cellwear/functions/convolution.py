@@ -16,9 +16,9 @@ def with_filters(tensors: Tensors) -> Tensors:
     """Add each convolution's normalised weights, g * v / |v|, as ``.taps``: (steps back, input, output)."""
     filters = {}
     for layer in (name.removesuffix(".v") for name in tensors if name.endswith(".v")):
-        direction = tensors[f"{layer}.v"]
-        weights = direction * (tensors[f"{layer}.g"] / _norms(direction))[:, None, None]
-        filters[f"{layer}.taps"] = np.ascontiguousarray(weights.T[::-1])
+        direction = np.ascontiguousarray(tensors[f"{layer}.v"].T)
+        norms = filters[f"{layer}.norms"] = np.sqrt(np.einsum("kio,kio->o", direction, direction))
+        filters[f"{layer}.taps"] = (direction * (tensors[f"{layer}.g"] / norms))[::-1]
     return tensors | filters
 
 
@@ -60,7 +60,7 @@ def backward(layers: Tensors, activations: list[tuple], slope: np.ndarray, dropo
 
 
 def _convolve(layers: Tensors, layer: str, x: np.ndarray, stride: int) -> np.ndarray:
-    current, *older = layers[f"{layer}.taps"]
+    current, *older = layers[f"{layer}.taps"][: len(x)]
     output = x[::stride] @ current
     for back, tap in enumerate(older, start=1):
         steps = x[back::stride]
@@ -73,20 +73,19 @@ def _unconvolve(
     layers: Tensors, layer: str, x: np.ndarray, stride: int, upstream: np.ndarray, gradients: Tensors
 ) -> np.ndarray:
     """Record the gradients of a convolution's tensors and return the gradient of its input."""
-    taps = layers[f"{layer}.taps"]
-    at_input, at_taps = np.zeros_like(x), np.zeros_like(taps)
-    for back, tap in enumerate(taps[: len(x)]):
+    direction, norms = layers[f"{layer}.v"].T, layers[f"{layer}.norms"]
+    at_input, at_weights = np.zeros(x.shape, x.dtype), np.zeros(direction.shape, x.dtype)
+    for back, tap in enumerate(layers[f"{layer}.taps"][: len(x)]):
         steps = x[back::stride]
         reached = _flat(upstream[: len(steps)])
-        at_taps[back] = _flat(steps).T @ reached
+        np.matmul(_flat(steps).T, reached, out=at_weights[-1 - back])
         at_input[back::stride] += (reached @ tap.T).reshape(steps.shape)
-    direction, at_weights = layers[f"{layer}.v"], np.ascontiguousarray(at_taps[::-1].T)
-    norms = _norms(direction)
-    at_gain = np.einsum("oik,oik->o", at_weights, direction) / norms
-    across = at_weights - direction * (at_gain / norms)[:, None, None]
-    gradients[f"{layer}.v"] = across * (layers[f"{layer}.g"] / norms)[:, None, None]
+    at_gain = np.einsum("kio,kio->o", at_weights, direction) / norms
+    at_weights -= direction * (at_gain / norms)
+    at_weights *= layers[f"{layer}.g"] / norms
+    gradients[f"{layer}.v"] = at_weights.T
     gradients[f"{layer}.g"] = at_gain
-    gradients[f"{layer}.bias"] = _flat(upstream).sum(axis=0)
+    gradients[f"{layer}.bias"] = np.einsum("tso->o", upstream)
     return at_input
 
 
@@ -98,9 +97,5 @@ def _drop(x: np.ndarray, dropout: float, random: np.random.Generator | None) ->
     return x
 
 
-def _norms(direction: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("oik,oik->o", direction, direction))
-
-
 def _flat(x: np.ndarray) -> np.ndarray:
     return x.reshape(-1, x.shape[-1])

@@ -4,20 +4,30 @@ Expressions are composed as text and parsed once by ``named``. Wide feature proj
 call into the JVM per column instead of one per operator.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text that holds a decimal number with a point as separator, for Python and for Spark alike.
-DECIMAL_NUMBER = " *[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)? *"
-# For percentile_approx: the rank of a quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# Text that holds a decimal number with a point as separator.
+DECIMAL_NUMBER = "^ *[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)? *$"
+# A KLL sketch of this size misses the rank of a quantile by about 0.0005 at most.
+QUANTILE_SKETCH_SIZE = 8000
+
+
+def aliased(**expressions: str) -> list[str]:
+    """One select item per keyword, for ``selectExpr``."""
+    return [f"{sql} AS `{name}`" for name, sql in expressions.items()]
 
 
 def named(**expressions: str) -> list[Column]:
-    """One column per keyword, for ``select`` and ``agg``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+    """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(item) for item in aliased(**expressions)]
+
+
+def computed_once(**expressions: str) -> str:
+    """One select item that adds costly columns. Spark does not copy a generator into the filters after it."""
+    return f"inline_outer(array(struct({', '.join(aliased(**expressions))})))"
 
 
 def double(value: float) -> str:
@@ -25,6 +35,14 @@ def double(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def add_up(terms: Sequence[str]) -> str:
+    """The sum of doubles, nested in halves so that a long one does not make a deep expression."""
+    if len(terms) <= 1:
+        return terms[0] if terms else "0D"
+    half = len(terms) // 2
+    return f"({add_up(terms[:half])} + {add_up(terms[half:])})"
+
+
 def finite(*columns: str) -> str:
     """True where none of the columns is null, NaN or infinite."""
     return "(" + " AND ".join(f"abs({column}) < double('inf')" for column in columns) + ")"
@@ -35,6 +53,18 @@ def nan_as_null(column: str) -> str:
     return f"nanvl({column}, NULL)"
 
 
+def parse_number(text: str) -> str:
+    """The decimal number in a text, or null. A plain cast would also take words such as NaN or 1d."""
+    return f"IF({text} RLIKE '{DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
+
+
+def approximate_quantiles(column: str, probabilities: Iterable[float]) -> str:
+    """An aggregate: the array of quantiles from a mergeable sketch of fixed size; null without values."""
+    sketch = f"kll_sketch_agg_double({column}, {QUANTILE_SKETCH_SIZE})"
+    ranks = ", ".join(f"{probability!r}D" for probability in probabilities)
+    return f"IF(count({column}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)"
+
+
 def vector(columns: Iterable[str]) -> str:
     """The columns as one array of doubles, in which nulls keep their place."""
     return f"CAST(array({', '.join(f'double(`{column}`)' for column in columns)}) AS array<double>)"

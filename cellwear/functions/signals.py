@@ -69,17 +69,10 @@ def smooth(values: np.ndarray) -> np.ndarray:
 def find_peaks(signal: np.ndarray) -> Peaks:
     """All inner maxima that are high and wide enough; the width is taken at half prominence."""
     curve, index = _local_maxima(signal)
-    # An infinite wall before each curve and after the last stops every walk at the end of its curve.
-    walled = np.append(np.insert(signal, 0, np.inf, axis=1), np.inf)
-    top = curve * (signal.shape[1] + 1) + index + 1
-    height = walled[top]
-    highs = _stride_extremes(walled, np.maximum, signal.shape[1])
-    lows = _stride_extremes(walled, np.minimum, signal.shape[1])
-
-    left_base, right_base = (_lowest_before_higher(highs, lows, top, side) for side in (-1, 1))
-    prominence = height - np.maximum(left_base, right_base)
-    width = sum(_distance_to_level(lows, top, side, height - prominence / 2) for side in (-1, 1))
-
+    flat, top = signal.ravel(), curve * signal.shape[1] + index
+    height = flat[top]
+    prominence = height - _bases(flat, top, np.arange(0, len(flat), signal.shape[1]))
+    width = sum(_distance_to_level(flat, top, side, height - prominence / 2) for side in (-1, 1))
     kept = (height >= MIN_PEAK_HEIGHT - TOLERANCE) & (width >= MIN_PEAK_WIDTH - TOLERANCE)
     return Peaks(curve[kept], index[kept], height[kept], prominence[kept], width[kept])
 
@@ -96,38 +89,34 @@ def _local_maxima(signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return curve[inside], (rise[inside] + 1 + fall[inside]) // 2
 
 
-def _stride_extremes(values: np.ndarray, extreme: np.ufunc, reach: int) -> dict[int, np.ndarray]:
-    """For each power of two, longest first, the extreme of that many values from every position.
+def _bases(flat: np.ndarray, top: np.ndarray, curve_starts: np.ndarray) -> np.ndarray:
+    """For each peak, the higher of the lows that lie between it and the next higher ground on either side.
 
-    With these, all peaks walk outwards together in a logarithmic number of strides.
+    All peaks walk outwards together, from peak to peak. The ends of a curve count as infinitely high.
     """
-    tables = {1: values}
-    stride = 1
-    while 2 * stride <= reach:
-        shorter = tables[stride]
-        longer = tables[2 * stride] = np.empty_like(values)
-        extreme(shorter[:-stride], shorter[stride:], out=longer[:-stride])
-        longer[-stride:] = shorter[-stride:]
-        stride *= 2
-    return dict(reversed(tables.items()))
-
-
-def _lowest_before_higher(highs: dict, lows: dict, top: np.ndarray, side: int) -> np.ndarray:
-    position, lowest = top, lows[1][top]
-    ceiling = lowest + TOLERANCE
-    for stride in highs:
-        start = position + 1 if side > 0 else position - stride
-        clear = highs[stride].take(start, mode="clip") <= ceiling
-        lowest = np.where(clear, np.minimum(lowest, lows[stride].take(start, mode="clip")), lowest)
-        position = position + clear * (side * stride)
-    return lowest
-
-
-def _distance_to_level(lows: dict, top: np.ndarray, side: int, level: np.ndarray) -> np.ndarray:
-    position, floor = top, level + TOLERANCE
-    for stride in lows:
-        start = position + 1 if side > 0 else position - stride
-        position = position + (lows[stride].take(start, mode="clip") > floor) * (side * stride)
-    above, reached = lows[1].take(position, mode="clip"), lows[1].take(position + side, mode="clip")
-    last_step = np.divide(above - level, above - reached, out=np.ones_like(level), where=reached < level)
-    return np.abs(position - top) + last_step
+    marks = np.sort(np.concatenate([curve_starts, top]))
+    own = np.searchsorted(marks, top)
+    heights = np.full(len(marks) + 1, np.inf)
+    heights[own] = flat[top]
+    low_after = np.minimum.reduceat(flat, marks)
+    lows = np.tile(flat[top], (2, 1))
+    for side, lowest in zip((-1, 1), lows):
+        walking, place = np.arange(len(top)), own
+        while len(walking):
+            lowest[walking] = np.minimum(lowest[walking], low_after[place + min(side, 0)])
+            onward = heights[place + side] <= heights[own[walking]] + TOLERANCE
+            walking, place = walking[onward], place[onward] + side
+    return lows.max(axis=0)
+
+
+def _distance_to_level(flat: np.ndarray, top: np.ndarray, side: int, level: np.ndarray) -> np.ndarray:
+    """The interpolated number of steps from each peak to its level, searched in ever longer stretches."""
+    steps = np.zeros(len(top), np.intp)
+    walking, first = np.arange(len(top)), 1
+    while len(walking):
+        ahead = flat.take(top[walking, None] + side * np.arange(first, 3 * first + 3), mode="clip")
+        arrived = ~(ahead > level[walking, None] + TOLERANCE)
+        steps[walking] = first + arrived.argmax(axis=1)
+        walking, first = walking[~arrived.any(axis=1)], 3 * first + 3
+    reached, before = flat[top + side * steps], flat[top + side * (steps - 1)]
+    return steps - np.divide(level - reached, before - reached, out=np.zeros_like(level), where=reached < level)

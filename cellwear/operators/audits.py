@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from cellwear.functions.expressions import QUANTILE_ACCURACY, finite, named, nan_as_null
+from cellwear.functions.expressions import approximate_quantiles, finite, named, nan_as_null
 from cellwear.operators.catalog import in_catalog
 from cellwear.operators.cycles import alive, first_cycle_below, summarise_cycles, with_health
 from cellwear.operators.ordered import cell_histories, earlier, with_rank
@@ -27,7 +27,7 @@ def sample_profile(samples: DataFrame) -> DataFrame:
     profiles = ", ".join(
         f"""struct('{name}' AS measurement, count({name}) AS n_values, count_if({name} IS NULL) AS n_missing,
                    min({name}) AS min_value, max({name}) AS max_value,
-                   percentile_approx({name}, array(0.01, 0.5, 0.99), {QUANTILE_ACCURACY}) AS quantiles)"""
+                   {approximate_quantiles(name, (0.01, 0.5, 0.99))} AS quantiles)"""
         for name in MEASUREMENTS
     )
     return (

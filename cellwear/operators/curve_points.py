@@ -7,15 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwear.functions.expressions import double, finite, named
+from cellwear.runtime import checkpoint
 from cellwear.schemas import CYCLE
 from cellwear.settings import FeatureSettings
 
 CHARGE = "current_a > 0"
 DISCHARGE = "current_a < 0"
 
+# A cycle with more samples than this is thinned before it goes to a task.
 MAX_CURVE_POINTS_OPTION = "spark.cellwear.maxCurvePoints"
 DEFAULT_MAX_CURVE_POINTS = 20_000
-MAX_BROADCAST_CURVES = 100_000
+# The size estimate sees this many rows of a cycle at the limit and reports it from half as many.
+PROBES_AT_LIMIT = 200
+MAX_BROADCAST_CYCLES = 100_000
 JOIN_SALTS = 64
 
 _CURVE = (*CYCLE, "kind")
@@ -62,63 +66,80 @@ def configured_kinds(settings: FeatureSettings) -> tuple[CurveKind, CurveKind]:
 def gather_curves(samples: DataFrame, kinds: Sequence[CurveKind]) -> DataFrame:
     """One row per cycle that has a curve, with a struct of ``n_points`` and sorted ``points`` per kind.
 
-    A kind is null where the cycle has fewer than two distinct x.
+    A kind is null where the cycle has fewer than two distinct x. Densely logged cycles are thinned first.
     """
-    points = _thin_dense_curves(_points(samples, kinds))
-    gathered, usable = {}, {}
-    for number, kind in enumerate(kinds):
-        gathered[kind.name] = f"""struct(
-            sum(IF(kind = {number}, weight, 0)) AS n_points,
-            sort_array(collect_list(IF(kind = {number}, struct(x, y), NULL))) AS points)"""
-        spans_x = f"get({kind.name}.points, 0).x < try_element_at({kind.name}.points, -1).x"
-        usable[kind.name] = f"IF({spans_x}, {kind.name}, NULL)"
-    curves = points.groupBy(*CYCLE).agg(*named(**gathered)).select(*CYCLE, *named(**usable))
-    return curves.where(" OR ".join(f"{kind.name} IS NOT NULL" for kind in kinds))
-
-
-def _points(samples: DataFrame, kinds: Sequence[CurveKind]) -> DataFrame:
-    candidates = ", ".join(
-        f"""struct({number} AS kind, {kind.bins} AS bins, {kind.x} AS x, {kind.y} AS y,
-                   bigint({kind.condition}) AS weight)"""
-        for number, kind in enumerate(kinds)
-    )
-    return (
-        samples.where(f"cycle_index IS NOT NULL AND ({' OR '.join(kind.condition for kind in kinds)})")
-        .selectExpr(*CYCLE, f"inline(array({candidates}))")
-        .where("weight = 1")
-    )
+    point = {kind.name: f"IF({kind.condition}, struct({kind.x} AS x, {kind.y} AS y), NULL)" for kind in kinds}
+    relevant = f"cycle_index IS NOT NULL AND ({' OR '.join(kind.phase for kind in kinds)})"
+    points = samples.where(relevant).select(*CYCLE, *named(**point))
 
+    dense = _DenseCycles.find(points)
+    if dense is None:
+        curves = _gather_whole(points, kinds)
+    else:
+        ordinary = dense.join(points, dense.cycles, CYCLE, "left_anti")
+        curves = _gather_whole(ordinary, kinds).unionByName(_gather_thinned(points, kinds, dense))
 
-def _thin_dense_curves(points: DataFrame) -> DataFrame:
-    """Reduce each densely logged curve to the points that decide its values on the grid.
+    usable = {name: f"IF(get({name}.points, 0).x < try_element_at({name}.points, -1).x, {name}, NULL)" for name in point}
+    return curves.select(*CYCLE, *named(**usable)).where(" OR ".join(f"{name} IS NOT NULL" for name in point))
 
-    Interpolation reads only the nearest point on either side of a grid point. Keeping the first and last
-    point between two grid points therefore changes no result, and bounds a curve by twice its grid.
+
+@dataclass(frozen=True)
+class _DenseCycles:
+    """The keys of the cycles to thin, and whether they were counted to be few enough to broadcast."""
+
+    cycles: DataFrame
+    few: bool
+
+    @classmethod
+    def find(cls, points: DataFrame) -> "_DenseCycles | None":
+        """Thinning changes no result, so estimated sizes are enough to decide where it pays."""
+        spark = points.sparkSession
+        limit = int(spark.conf.get(MAX_CURVE_POINTS_OPTION, str(DEFAULT_MAX_CURVE_POINTS)))
+        share = min(PROBES_AT_LIMIT / limit, 1.0)
+        sizes = points.select(*CYCLE).sample(share, seed=0).groupBy(*CYCLE).count()
+        cycles = sizes.where(f"count > {double(limit * share / 2)}").drop("count")
+        found = cycles.limit(MAX_BROADCAST_CYCLES + 1).toArrow()
+        if found.num_rows > MAX_BROADCAST_CYCLES:
+            return cls(checkpoint(cycles), few=False)
+        return cls(spark.createDataFrame(found, cycles.schema), few=True) if found.num_rows else None
+
+    def join(self, rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """Join rows to a table about the dense cycles without sending a whole cycle to one task."""
+        if self.few:
+            return rows.join(F.broadcast(facts), list(keys), how)
+        salted = rows.selectExpr("*", f"pmod(hash(*), {JOIN_SALTS}) AS salt")
+        copies = facts.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt")
+        return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def _gather_whole(points: DataFrame, kinds: Sequence[CurveKind]) -> DataFrame:
+    lists = {kind.name: f"collect_list({kind.name})" for kind in kinds}
+    curves = {
+        name: f"struct(bigint(size({gathered})) AS n_points, sort_array({gathered}) AS points)"
+        for name, gathered in lists.items()
+    }
+    return points.groupBy(*CYCLE).agg(*named(**curves))
+
+
+def _gather_thinned(points: DataFrame, kinds: Sequence[CurveKind], dense: _DenseCycles) -> DataFrame:
+    """Gather only the first and the last point between any two grid points of the dense curves.
+
+    Interpolation reads only the nearest point on either side of a grid point, so the values on the grid stay
+    exactly the same while a curve shrinks to at most twice its grid, before the shuffle.
     """
-    spark = points.sparkSession
-    limit = int(spark.conf.get(MAX_CURVE_POINTS_OPTION, str(DEFAULT_MAX_CURVE_POINTS)))
-    extents = points.groupBy(*_CURVE).agg(*named(n_points="count(*)", x_min="min(x)", x_max="max(x)"))
-    dense = extents.where(f"n_points > {limit}").drop("n_points")
-    found = dense.limit(MAX_BROADCAST_CURVES + 1).toArrow()
-    if not found.num_rows:
-        return points
-
-    keys = list(_CURVE)
-    if found.num_rows <= MAX_BROADCAST_CURVES:
-        dense = F.broadcast(spark.createDataFrame(found, dense.schema))
-    else:
-        keys.append("salt")
-        dense = dense.selectExpr("*", f"explode(sequence(0, {JOIN_SALTS - 1})) AS salt")
-        points = points.selectExpr("*", f"pmod(hash(x, y), {JOIN_SALTS}) AS salt")
-
-    step = "((x_max - x_min) / (bins - 1))"
-    nearest = f"rint(try_divide(x - x_min, {step}))"
-    ends = """array(struct(lowest.x AS x, lowest.y AS y, weight),
-                    struct(highest.x AS x, highest.y AS y, 0L AS weight))"""
+    own = dense.join(points, dense.cycles, CYCLE, "left_semi")
+    own = own.unpivot(list(CYCLE), [kind.name for kind in kinds], "kind", "point").where("point IS NOT NULL")
+    gaps = f"CASE kind {' '.join(f'WHEN {kind.name!r} THEN {kind.bins - 1}' for kind in kinds)} END"
+    grids = own.groupBy(*_CURVE).agg(*named(origin="min(point.x)", step=f"(max(point.x) - min(point.x)) / {gaps}"))
+    nearest = "rint(try_divide(point.x - origin, step))"
     thinned = (
-        points.join(dense, keys)
-        .groupBy(*_CURVE, *named(gap=f"{nearest} + int(x > x_min + {nearest} * {step})"))
-        .agg(*named(lowest="min(struct(x, y))", highest="max(struct(x, y))", weight="count(*)"))
-        .selectExpr(*_CURVE, f"inline({ends})")
+        dense.join(own, grids, _CURVE, "inner")
+        .groupBy(*_CURVE, *named(gap=f"{nearest} + int(point.x > origin + {nearest} * step)"))
+        .agg(*named(ends="array(min(point), max(point))", n_points="count(*)"))
     )
-    return points.join(dense, keys, "left_anti").select(*thinned.columns).unionByName(thinned)
+    curves = {
+        kind.name: f"""struct(sum(n_points) FILTER (WHERE kind = '{kind.name}') AS n_points,
+            sort_array(flatten(collect_list(ends) FILTER (WHERE kind = '{kind.name}'))) AS points)"""
+        for kind in kinds
+    }
+    return thinned.groupBy(*CYCLE).agg(*named(**curves))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from cellwear.functions import signals
 from cellwear.functions.arrays import to_lists
-from cellwear.functions.expressions import double, named
+from cellwear.functions.expressions import computed_once, double, named
 from cellwear.operators.curve_points import DVA, ICA, CurveKind, gather_curves
 from cellwear.schemas import CELL, CYCLE
 
@@ -144,7 +144,7 @@ def _with_highest(rows: DataFrame, **peak_lists: str) -> DataFrame:
         name: f"get(filter({peaks}, peak -> peak.height >= {name}_height - {_TOLERANCE}), 0)"
         for name, peaks in peak_lists.items()
     }
-    return rows.select("*", *named(**heights)).select("*", *named(**winners)).drop(*heights)
+    return rows.selectExpr("*", computed_once(**heights)).selectExpr(*rows.columns, computed_once(**winners))
 
 
 def _peak_field(kind: CurveKind, peak: str, field: str) -> str:

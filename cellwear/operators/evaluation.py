@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwear.functions.expressions import QUANTILE_ACCURACY, double, finite, named
+from cellwear.functions.expressions import approximate_quantiles, double, finite, named
 from cellwear.functions.metrics import coverage, mae, mape, rmse
 from cellwear.operators.fleet import EARLY_LIFE_CYCLES
 from cellwear.settings import EvaluationSettings
@@ -133,7 +133,7 @@ def early_life_errors(predictions: DataFrame) -> DataFrame:
 def error_quantiles(predictions: DataFrame) -> DataFrame:
     """The approximate median and tail, and the exact maximum, of the absolute error."""
     error = "abs(y_pred - y_true)"
-    sketch = f"percentile_approx({error}, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
+    sketch = approximate_quantiles(error, (0.5, 0.9, 0.99))
     quantiles = {name: f"{sketch}[{place}]" for place, name in enumerate(("p50", "p90", "p99"))}
     metrics = named(n_rows="count(*)", **quantiles, max_error=f"max({error})")
     return scored(predictions).groupBy(*MODEL_AND_SET).agg(*metrics)

@@ -3,12 +3,12 @@
 Windows and lags count rows, so the gaps that cleaning leaves in ``cycle_index`` are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cellwear.functions.expressions import double, named
+from cellwear.functions.expressions import add_up, aliased, double, named
 from cellwear.operators.ordered import OrderedGroups, cell_histories, earlier, over_last
 from cellwear.schemas import CELL, CYCLES, doubles, schema_of
 from cellwear.settings import FeatureSettings
@@ -18,31 +18,19 @@ CUMULATIVE_COLUMNS = ("cumulative_capacity", "cycle_norm")
 NORM_EPSILON = 1e-8
 
 
-def rolling_columns(windows: Sequence[int] = FeatureSettings.windows) -> dict[str, str]:
-    """The names and definitions of the rolling features."""
-    columns = {}
-    for size in windows:
-        columns |= {
-            f"soh_roll_mean_{size}": over_last("avg(soh)", size),
-            f"soh_roll_std_{size}": f"coalesce({over_last('stddev_samp(soh)', size)}, 0D)",
-            f"capacity_roll_mean_{size}": over_last("avg(discharge_capacity)", size),
-            f"soh_fade_rate_{size}": f"coalesce({over_last('regr_slope(soh, position)', size)}, 0D)",
-        }
-    return columns
+def rolling_columns(settings: FeatureSettings = FeatureSettings()) -> list[str]:
+    """The names of the rolling features."""
+    return [name for size in settings.windows for name in _window_statistics(size)]
 
 
-def lag_columns(lags: Sequence[int] = FeatureSettings.lags) -> dict[str, str]:
-    """The names and definitions of the lag features."""
-    columns = {}
-    for places in lags:
-        columns[f"soh_lag_{places}"] = earlier("soh", places)
-        columns[f"capacity_lag_{places}"] = earlier("discharge_capacity", places)
-    return columns
+def lag_columns(settings: FeatureSettings = FeatureSettings()) -> list[str]:
+    """The names of the lag features."""
+    return list(_lags(settings.lags))
 
 
-def lookback_columns(settings: FeatureSettings = FeatureSettings()) -> dict[str, str]:
+def lookback_columns(settings: FeatureSettings = FeatureSettings()) -> list[str]:
     """The features that read only the last ``settings.history`` rows of a cell."""
-    return rolling_columns(settings.windows) | lag_columns(settings.lags)
+    return rolling_columns(settings) + lag_columns(settings)
 
 
 def feature_schema(settings: FeatureSettings = FeatureSettings()) -> StructType:
@@ -64,17 +52,24 @@ def with_features(
 ) -> DataFrame:
     """Add every feature, and the ``position`` of the row in its cell from 1, without dropping rows.
 
-    All of them share one shuffle and one sort, and Spark prunes those that are not selected.
+    All of them share one shuffle and one sort. Rolling statistics are arithmetic on lags, which is several
+    times faster than sliding frames, because Spark aggregates a frame anew for every row.
     """
     histories = histories or cell_histories(cycles)
     rows = histories.with_running_sums(cycles, position="1", cumulative_capacity="discharge_capacity")
     rows = histories.with_totals(rows, first_cycle="min(cycle_index)", last_cycle="max(cycle_index)")
-    lookback = lookback_columns(settings)
-    return histories.with_lookback(rows, settings.history - 1, **lookback).selectExpr(
+    rows = histories.with_lookback(rows, settings.history - 1, **_lags(range(1, settings.history)))
+    sums, statistics = {}, {}
+    for size in settings.windows:
+        sums |= _window_sums(size)
+        statistics |= _window_statistics(size)
+    norm = f"(cycle_index - first_cycle) / (last_cycle - first_cycle + {double(NORM_EPSILON)})"
+    return rows.selectExpr("*", *aliased(**sums)).selectExpr(
         *cycles.columns,
-        *lookback,
+        *aliased(**statistics),
+        *lag_columns(settings),
         "cumulative_capacity",
-        f"(cycle_index - first_cycle) / (last_cycle - first_cycle + {double(NORM_EPSILON)}) AS cycle_norm",
+        f"{norm} AS cycle_norm",
         "position",
     )
 
@@ -93,6 +88,14 @@ def feature_matrix(
     return scoring_features(cycles, settings, histories).where("rul IS NOT NULL")
 
 
+def training_cycles(
+    cycles: DataFrame, settings: FeatureSettings = FeatureSettings(), histories: OrderedGroups | None = None
+) -> DataFrame:
+    """The rows of ``feature_matrix`` without the features."""
+    placed = (histories or cell_histories(cycles)).with_running_sums(cycles, position="1")
+    return placed.where(f"position > {settings.warmup} AND rul IS NOT NULL").drop("position")
+
+
 def feature_report(cycles: DataFrame, series: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """For each row of ``series``: the cycles dropped as unlabelled or as warm-up, and those kept."""
     per_cell = (
@@ -111,3 +114,36 @@ def feature_report(cycles: DataFrame, series: DataFrame, settings: FeatureSettin
     sums = {name: f"sum({name})" for name in ("n_input", "n_unlabelled", "n_warmup", "n_kept")}
     per_series = per_cell.groupBy("series").agg(*named(**sums, n_cells_kept="count_if(n_kept > 0)"))
     return series.select("series").join(per_series, "series", "left").fillna(0)
+
+
+def _lags(distances: Iterable[int]) -> dict[str, str]:
+    lags = {}
+    for places in distances:
+        lags[f"soh_lag_{places}"] = earlier("soh", places)
+        lags[f"capacity_lag_{places}"] = earlier("discharge_capacity", places)
+    return lags
+
+
+def _window_sums(size: int) -> dict[str, str]:
+    """Sums over a window of how far each row is from the current one; that offset keeps the variance exact."""
+    health = {age: f"coalesce(soh_lag_{age} - soh, 0D)" for age in range(1, size)}
+    return {
+        f"rows_{size}": f"double(least(position, {size}))",
+        f"health_{size}": add_up(list(health.values())),
+        f"squares_{size}": add_up([f"{offset} * {offset}" for offset in health.values()]),
+        f"by_age_{size}": add_up([f"{age}D * {offset}" for age, offset in health.items()]),
+        f"capacity_{size}": add_up([f"coalesce(capacity_lag_{age} - discharge_capacity, 0D)" for age in health]),
+    }
+
+
+def _window_statistics(size: int) -> dict[str, str]:
+    """The rolling features from ``_window_sums``. The fade rate is the least-squares slope on row position."""
+    n, health, squares, by_age, capacity = _window_sums(size)
+    deviation = f"sqrt(({squares} - {health} * {health} / {n}) / ({n} - 1))"
+    slope = f"12 * ({health} * ({n} - 1) / 2 - {by_age}) / ({n} * ({n} * {n} - 1))"
+    return {
+        f"soh_roll_mean_{size}": f"soh + {health} / {n}",
+        f"soh_roll_std_{size}": f"IF({n} > 1, {deviation}, 0D)",
+        f"capacity_roll_mean_{size}": f"discharge_capacity + {capacity} / {n}",
+        f"soh_fade_rate_{size}": f"IF({n} > 1, {slope}, 0D)",
+    }

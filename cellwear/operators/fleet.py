@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwear.functions.expressions import QUANTILE_ACCURACY, double, named
+from cellwear.functions.expressions import approximate_quantiles, double, named
 from cellwear.operators.cycles import first_cycle_below
 from cellwear.operators.ordered import exact_quantiles
 from cellwear.runtime import checkpoint
@@ -70,7 +70,7 @@ def fade_outlier_cells(cycles: DataFrame, deviations: float = 5.0) -> DataFrame:
 
 def soh_percentile_bands(cycles: DataFrame, band_cycles: int = 25) -> DataFrame:
     """Per series and band of cycles, the approximate number of cells and the spread of their health."""
-    sketch = f"percentile_approx(soh, array(0.1, 0.5, 0.9), {QUANTILE_ACCURACY})"
+    sketch = approximate_quantiles("soh", (0.1, 0.5, 0.9))
     quantiles = {name: f"{sketch}[{place}]" for place, name in enumerate(("soh_p10", "soh_p50", "soh_p90"))}
     cells = "hll_sketch_estimate(hll_sketch_agg(xxhash64(cell_id), 14))"
     return cycles.groupBy("series", *named(band_start=f"cycle_index - pmod(cycle_index, {band_cycles})")).agg(
@@ -87,14 +87,13 @@ def feature_shift(
     Values are rounded to nine decimals first, so that rounding noise does not separate ties.
     """
     spark = features.sparkSession
-    probabilities = ", ".join(double((step + 0.5) / DISTRIBUTION_STEPS) for step in range(DISTRIBUTION_STEPS))
-    sketch = f"percentile_approx(rint(value * 1e9D) + 0D, array({probabilities}), {QUANTILE_ACCURACY})"
+    midpoints = [(step + 0.5) / DISTRIBUTION_STEPS for step in range(DISTRIBUTION_STEPS)]
     sketches = (
         features.where(F.col("split").isin("train", *splits))
-        .select("split", *named(**{name: f"double({name})" for name in inputs}))
+        .select("split", *named(**{name: f"rint({name} * 1e9D) + 0D" for name in inputs}))
         .unpivot("split", None, "feature", "value")
         .groupBy("split", "feature")
-        .agg(*named(n_values="count(value)", quantiles=sketch))
+        .agg(*named(n_values="count(value)", quantiles=approximate_quantiles("value", midpoints)))
     )
     # The training sketch takes part in the comparison with every split.
     sides = sketches.select(

@@ -8,12 +8,15 @@ from cellwear.models.attribution import shap_values
 from cellwear.models.registry import Model
 from cellwear.models.trees import TreeModel
 from cellwear.operators.catalog import in_catalog
+from cellwear.operators.evaluation import evaluation_report
 from cellwear.operators.features import scoring_features
 from cellwear.operators.fleet import with_applicability
 from cellwear.operators.intervals import residual_intervals
 from cellwear.operators.ordered import cell_histories
 from cellwear.operators.splits import split_features
-from cellwear.schemas import CYCLE
+from cellwear.plans.reporting import as_log
+from cellwear.runtime import checkpoint
+from cellwear.schemas import CELL, CYCLE
 from cellwear.settings import Settings
 from cellwear.sources.tables import write_table
 
@@ -49,6 +52,22 @@ def cycle_intervals(
     return intervals.select(*CYCLE, "rul_cycles", "lower_bound", "upper_bound", "confidence_level")
 
 
+def held_out_report(
+    model: Model, cycles: DataFrame, catalog: DataFrame, holdout: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """Errors, interval coverage and early-warning rate of a model on the test and the validation cells.
+
+    The intervals are fitted on the test cells, so only the coverage on the validation cells is informative.
+    """
+    rows = split_features(cycles, catalog, holdout, settings.features, only=["test", "validation"])
+    intervals = checkpoint(
+        _with_intervals(model, rows, cycles, catalog, holdout, settings).select(
+            *CYCLE, "split", "rul", "rul_cycles", "lower_bound", "upper_bound"
+        )
+    )
+    return evaluation_report(as_log(intervals, model.version, "rul_cycles"), CELL, settings.evaluation)
+
+
 def replacement_watchlist(
     model: TreeModel, cycles: DataFrame, catalog: DataFrame, holdout: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwear.operators import audits, cycles, electrical
 from cellwear.operators.ordered import cell_histories
 from cellwear.schemas import CYCLE
+from cellwear.settings import IngestSettings
 from cellwear.sources.tables import load_table, load_tables
 
 
@@ -50,6 +51,12 @@ def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ingest_report(*load_tables(spark, data_dir, "cell_samples", "cell_series"))
 
 
+def series_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, cells and worn-out cells that ingesting the samples gives each series."""
+    samples, catalog = load_tables(spark, data_dir, "cell_samples", "cell_series")
+    return audits.series_report(cycles.extract_cycles(samples, catalog, IngestSettings()))
+
+
 def charge_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds that each cycle spent charging."""
     return electrical.charge_time(load_table(spark, data_dir, "cell_samples"))

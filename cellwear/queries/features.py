@@ -9,6 +9,7 @@ from cellwear.plans import feature_tables
 from cellwear.plans.incremental import FeatureLedger
 from cellwear.runtime import work_folder
 from cellwear.schemas import CYCLE
+from cellwear.settings import FeatureSettings
 from cellwear.sources.tables import load_table, load_tables, table_path
 
 DATASETS = ("primary", "external")
@@ -28,13 +29,13 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health and capacity one, two and five rows earlier, for every stored cycle."""
-    rows = features.with_features(load_table(spark, data_dir, "stored_cycles"))
+    rows = features.with_features(load_table(spark, data_dir, "stored_cycles"), FeatureSettings(windows=()))
     return rows.selectExpr(*CYCLE, *features.lag_columns())
 
 
 def cumulative_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge drawn so far and the relative place in the cell's history, for every stored cycle."""
-    rows = features.with_features(load_table(spark, data_dir, "stored_cycles"))
+    rows = features.with_features(load_table(spark, data_dir, "stored_cycles"), FeatureSettings(windows=(), lags=()))
     return rows.selectExpr(*CYCLE, *features.CUMULATIVE_COLUMNS)
 
 
@@ -76,7 +77,7 @@ def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of 30 consecutive training rows of a cell, with the remaining life at its end."""
     cycles, catalog = load_tables(spark, data_dir, "stored_cycles", "cell_series")
     histories = cell_histories(cycles)
-    rows = features.feature_matrix(in_catalog(cycles, catalog), histories=histories)
+    rows = features.training_cycles(in_catalog(cycles, catalog), histories=histories)
     return sequences.sliding_sequences(rows, histories=histories).select(*CYCLE, "first_cycle_index", "rul", "sequence")
 
 
@@ -89,7 +90,7 @@ def temporal_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows of five folds in which every cell trains on earlier cycles than it validates on."""
     cycles, catalog = load_tables(spark, data_dir, "stored_cycles", "cell_series")
     histories = cell_histories(cycles)
-    rows = features.feature_matrix(in_catalog(cycles, catalog), histories=histories).select(*CYCLE)
+    rows = features.training_cycles(in_catalog(cycles, catalog), histories=histories).select(*CYCLE)
     return splits.temporal_folds(rows, histories=histories)
 
 

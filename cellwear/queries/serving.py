@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwear.operators.cycles import extract_cycles
+from cellwear.operators.requests import request_fields
 from cellwear.plans import request_scoring
 from cellwear.runtime import work_folder
-from cellwear.sources.tables import load_table, table_path
+from cellwear.sources.tables import load_table, load_tables, table_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +27,15 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = load_table(spark, data_dir, "predict_requests")
     folder = work_folder(spark, "score")
     return request_scoring.score_requests(requests, table_path(data_dir, "network_weights"), folder)
+
+
+def derive_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine fields that a request gives for a cycle, derived from the samples, with the cycle's label."""
+    samples, catalog = load_tables(spark, data_dir, "cell_samples", "cell_series")
+    return request_fields(extract_cycles(samples, catalog), samples)
+
+
+def score_cells_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's estimate and interval for every sampled cell that has not worn out yet."""
+    samples, catalog = load_tables(spark, data_dir, "cell_samples", "cell_series")
+    return request_scoring.score_cells_in_service(samples, table_path(data_dir, "network_weights"), catalog)

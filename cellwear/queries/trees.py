@@ -42,6 +42,11 @@ def tree_residual_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_scoring.cycle_intervals(*_load(spark, data_dir))
 
 
+def deployed_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors, interval coverage and early-warning rate of the deployed model on the held-out cells."""
+    return tree_scoring.held_out_report(*_load(spark, data_dir))
+
+
 def replacement_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current estimate for every cell in service, marking those that may end within 20 cycles."""
     return tree_scoring.replacement_watchlist(*_load(spark, data_dir))

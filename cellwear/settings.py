@@ -60,16 +60,13 @@ class TreeSettings:
     patience: int = 50
     folds: int = 5
     seed: int = 42
-    trees_per_stage: int = 10
+    trees_per_stage: int = 20
     bins: int = 32
 
     def __post_init__(self) -> None:
         counts = (self.max_trees, self.patience, self.folds, self.trees_per_stage)
         _require(min(counts) >= 1, "max_trees, patience, folds and trees_per_stage must be positive")
-        _require(
-            0 < self.learning_rate * self.trees_per_stage <= 1,
-            "learning_rate * trees_per_stage must be above 0 and at most 1, or a stage overshoots",
-        )
+        _require(0 < self.learning_rate <= 1, "learning_rate must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)

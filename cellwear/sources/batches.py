@@ -24,11 +24,10 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The finished batches, oldest first."""
-        names = storage.child_names(self.spark, self.folder)
-        begun = {int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")}
-        for batch in begun - self._finished:
-            if storage.exists(self.spark, f"{self._path(batch)}/_SUCCESS"):
-                self._finished.add(batch)
+        if storage.child_count(self.spark, self.folder) != len(self._finished):
+            names = storage.child_names(self.spark, self.folder)
+            new = {int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")} - self._finished
+            self._finished |= {batch for batch in new if storage.exists(self.spark, f"{self._path(batch)}/_SUCCESS")}
         return sorted(self._finished)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     """Add the bytes of each file as ``content``. Only names are shuffled, never the bytes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = _open_tree(root)
+        tree = open_tree(root)
         for batch in batches:
             contents, size = [], 0
             for stop, path in enumerate(batch["path"].to_pylist(), start=1):
@@ -49,7 +49,7 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
 
 def _list_level(folders: DataFrame, root: str) -> DataFrame:
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = _open_tree(root)
+        tree = open_tree(root)
         for batch in batches:
             for folder in batch["path"].to_pylist():
                 entries = tree.get_file_info(fs.FileSelector(folder, allow_not_found=True))
@@ -65,7 +65,8 @@ def _list_level(folders: DataFrame, root: str) -> DataFrame:
     return folders.select("path").mapInArrow(children, _LISTING)
 
 
-def _open_tree(root: str) -> fs.FileSystem:
+def open_tree(root: str) -> fs.FileSystem:
+    """The files under an absolute path on a shared mount, or under a file, HDFS, S3, GCS or Azure URI."""
     if root.startswith("/"):
         return fs.SubTreeFileSystem(root, fs.LocalFileSystem())
     system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))

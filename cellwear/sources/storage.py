@@ -25,13 +25,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is absent."""
+    return [status.getPath().getName() for status in _children(spark, folder)]
+
+
+def child_count(spark: SparkSession, folder: str) -> int:
+    """The number of ``child_names``, without fetching each from the JVM."""
+    return len(_children(spark, folder))
+
+
+def _children(spark: SparkSession, folder: str):
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    # The paths cross from the JVM as one string, since a call per entry is slow for a long listing.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
-    joined = spark._jvm.org.apache.hadoop.util.StringUtils.join("\0", spark._jvm.java.util.Arrays.asList(paths))
-    return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+    return system.listStatus(location) if system.exists(location) else []
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:

@@ -4,8 +4,6 @@ Workbooks come from a folder tree laid out as ``series/cell/file``, or from the
 into a Parquet table with one row per file, which spares a large archive its many small files.
 """
 
-import math
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cellwear import schemas
-from cellwear.functions.expressions import DECIMAL_NUMBER, named
+from cellwear.functions.expressions import finite, named, parse_number
 from cellwear.runtime import spread
 from cellwear.schemas import FILE, LONG, STRING, schema_of
 from cellwear.sources import folder_tree, xlsx
@@ -34,11 +32,11 @@ HEADERS = {
 # A sheet with this in its name describes the test and holds no samples.
 COVER_SHEET_MARK = "Info"
 
-_OUTCOME = schema_of(status=STRING, data_sheet=STRING, n_rows=LONG)
-FILE_OUTCOMES = schema_of(schema_of(**dict.fromkeys(FILE, STRING)), _OUTCOME)
 REJECTIONS = schema_of(series=STRING, path=STRING, reason=STRING)
-_DECODED = schema_of(schemas.WORKBOOK_SAMPLES, _OUTCOME)
-_DECIMAL = re.compile(DECIMAL_NUMBER)
+
+_FILE = schema_of(**dict.fromkeys(FILE, STRING))
+_OUTCOME = schema_of(status=STRING, data_sheet=STRING, n_rows=LONG)
+_DECODED = schema_of(_FILE, schema_of(row_seq=LONG, **dict.fromkeys(HEADERS.values(), STRING)), _OUTCOME)
 _BATCH_ROWS = 20_000
 
 
@@ -96,16 +94,22 @@ def decode_workbooks(files: DataFrame, first_sheet: bool = False) -> DataFrame:
         for batch in batches:
             names = zip(*(batch[column].to_pylist() for column in FILE))
             for name, content in zip(names, batch["content"]):
-                status, sheet, samples = decode_workbook(content.as_py(), first_sheet)
+                status, sheet, samples = read_data_sheet(content.as_py(), first_sheet)
                 rows.append(name + no_sample + (status, sheet, len(samples)))
-                rows.extend(name + sample + no_outcome for sample in samples)
+                rows += [name + sample + no_outcome for sample in samples]
                 if len(rows) >= _BATCH_ROWS:
                     yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
                     rows = []
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    return files.select(*FILE, "content").mapInArrow(decode, _DECODED)
+    # A cell that is not a finite number becomes null, and so does a fraction in an index column.
+    numbers = {name: parse_number(name) for name in HEADERS.values()}
+    typed = {name: f"IF({name} % 1 = 0, try_cast({name} AS bigint), NULL)" for name in ("cycle_index", "step_index")}
+    typed |= {name: f"IF({finite(name)}, {name}, NULL)" for name in schemas.MEASUREMENTS}
+    texts = files.select(*FILE, "content").mapInArrow(decode, _DECODED)
+    others = [*FILE, "row_seq", *_OUTCOME.names]
+    return texts.select(*others, *named(**numbers)).select(*others, *named(**typed))
 
 
 def samples_of(decoded: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def samples_of(decoded: DataFrame) -> DataFrame:
 
 def outcomes_of(decoded: DataFrame) -> DataFrame:
     """The status, data sheet and row count of each file among decoded rows."""
-    return decoded.where("status IS NOT NULL").selectExpr(*FILE_OUTCOMES.names)
+    return decoded.where("status IS NOT NULL").selectExpr(*FILE, *_OUTCOME.names)
 
 
 def rejections_of(outcomes: DataFrame) -> DataFrame:
@@ -124,34 +128,23 @@ def rejections_of(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("status != 'ok'").select("series", *named(path=path, reason="status"))
 
 
-def decode_workbook(content: bytes, first_sheet: bool = False) -> tuple[str, str | None, list[tuple]]:
-    """The status, data sheet name and samples of one file. A damaged file gives no samples at all."""
+def read_data_sheet(content: bytes, first_sheet: bool = False) -> tuple[str, str | None, list[tuple]]:
+    """The status and data sheet name of one file, and for each row its number and its texts under ``HEADERS``.
+
+    A damaged file gives no rows at all.
+    """
     try:
         book = xlsx.Workbook(content)
         sheet = next((name for name in book.sheets if first_sheet or COVER_SHEET_MARK not in name), None)
         if sheet is None:
             return "no_data_sheet", None, []
-        cycle, step, *measurements = [None] * len(HEADERS)
-        samples = []
-        for number, cells in book.rows(sheet):
+        columns, rows = dict.fromkeys(HEADERS), []
+        for number, texts in book.rows(sheet):
             if number == 1:
-                leftmost = {text: column for column, text in reversed(cells.items())}
-                cycle, step, *measurements = map(leftmost.get, HEADERS)
+                leftmost = {text: column for column, text in reversed(texts.items())}
+                columns = {header: leftmost.get(header) for header in HEADERS}
             else:
-                readings = map(_number, map(cells.get, measurements))
-                samples.append((number, _whole(cells.get(cycle)), _whole(cells.get(step)), *readings))
+                rows.append((number, *map(texts.get, columns.values())))
     except xlsx.DAMAGE:
         return "unreadable", None, []
-    return ("ok", sheet, samples) if cycle else ("no_cycle_index", sheet, [])
-
-
-def _number(text: str | None) -> float | None:
-    if text is None or not _DECIMAL.fullmatch(text):
-        return None
-    value = float(text)
-    return value if math.isfinite(value) else None
-
-
-def _whole(text: str | None) -> int | None:
-    value = _number(text)
-    return int(value) if value is not None and value.is_integer() and abs(value) < 2**63 else None
+    return ("ok", sheet, rows) if columns["Cycle_Index"] else ("no_cycle_index", sheet, [])

@@ -21,6 +21,7 @@ DAMAGE = (
     struct.error,
     zlib.error,
 )
+_PIECE_BYTES = 16_384
 
 
 class Workbook:
@@ -41,24 +42,33 @@ class Workbook:
         shared = self._parse(parts["sharedStrings"]) if "sharedStrings" in parts else ()
         self._strings = [self._rich_text(item) for item in shared]
 
-    def rows(self, sheet: str) -> Iterator[tuple[int, dict[str, str]]]:
-        """The number of each row that holds any value, with its values as text by column letter."""
-        row_tag, cell_tag, value_tag = (self._namespace + name for name in ("row", "c", "v"))
+    def rows(self, sheet: str) -> Iterator[tuple[int, dict[str, str | None]]]:
+        """The number of each row that holds any value, with the text of its cells by column letter."""
+        cell_tag, value_tag = self._namespace + "c", self._namespace + "v"
         number = 0
-        with self._archive.open(self.sheets[sheet]) as part:
-            for _, row in ElementTree.iterparse(part):
-                if row.tag != row_tag:
-                    continue
-                number = int(row.get("r", number + 1))
-                values, column = {}, ""
-                for cell in row.findall(cell_tag):
-                    column = cell.get("r", "").rstrip("0123456789") or _next_column(column)
-                    text = self._typed_text(cell) if cell.get("t") else cell.findtext(value_tag)
-                    if text:
-                        values[column] = text
-                row.clear()
-                if values:
-                    yield number, values
+        for row in self._row_elements(self.sheets[sheet]):
+            number = int(row.get("r", number + 1))
+            texts, column = {}, ""
+            for cell in row.findall(cell_tag):
+                column = cell.get("r", "").rstrip("0123456789") or _next_column(column)
+                texts[column] = self._typed_text(cell) if cell.get("t") else cell.findtext(value_tag)
+            if any(texts.values()):
+                yield number, texts
+
+    def _row_elements(self, part: str) -> Iterator[ElementTree.Element]:
+        """Parse a sheet piece by piece and let go of finished rows, so its size does not matter."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
+        with self._archive.open(part) as stream:
+            while piece := stream.read(_PIECE_BYTES):
+                parser.feed(piece)
+                for data in document.iterfind(f"*/{self._namespace}sheetData"):
+                    yield from data[:-1]
+                    del data[:-1]
+        parser.close()
+        for data in document.iterfind(f"*/{self._namespace}sheetData"):
+            yield from data
 
     def _typed_text(self, cell: ElementTree.Element) -> str | None:
         kind, text = cell.get("t"), cell.findtext(self._namespace + "v")

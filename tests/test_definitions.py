@@ -33,6 +33,7 @@ DEFINED = WINDOWED | {
     cycles.overlapping_cycles: "overlapping_cycles",
     cycles.cycle_summary: "cycle_summary",
     cycles.state_of_health: "state_of_health",
+    cycles.series_report: "series_report",
     cycles.charge_time: "charge_time",
     features.rolling_features: "rolling_features",
     features.lag_features: "lag_features",
@@ -56,6 +57,7 @@ DEFINED = WINDOWED | {
     trees.predict_rul: "predict_rul",
     trees.early_stopping_curve: "early_stopping_curve",
     trees.tree_residual_intervals: "tree_residual_intervals",
+    trees.deployed_tree_report: "deployed_tree_report",
     streams.stream_cycle_summary: "cycle_summary",
     streams.stream_end_of_life: "end_of_life",
     streams.stream_latest_features: "latest_features",

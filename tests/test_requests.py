@@ -10,9 +10,19 @@ from cellwear.models.serving import load_serving_network
 from cellwear.operators.requests import validate_requests
 from cellwear.plans import request_scoring
 from cellwear.queries import serving, streams
+from cellwear.queries.curves import top_peaks
 from cellwear.sources.tables import load_table, table_path
 from tests import brute_force
-from tests.support import NEW_YEAR, assert_same_rows, column, request_body, request_cycle, stored_rows, table_of
+from tests.support import (
+    NEW_YEAR,
+    assert_same_rows,
+    by_definition,
+    column,
+    request_body,
+    request_cycle,
+    stored_rows,
+    table_of,
+)
 
 NINE = [request_cycle(number) for number in range(9)]
 BODIES = {
@@ -149,6 +159,29 @@ def test_each_cell_keeps_the_estimate_of_its_newest_request(spark, small_dir, es
     assert_same_rows(streams.stream_latest_estimate(spark, small_dir), list(cells.values()))
 
 
+def test_request_fields_come_from_the_cycle_its_curves_and_its_resistance(spark, tiny_dir):
+    cycles, ohms = (by_definition(name, tiny_dir) for name in ("extract_cycles", "resistance_proxy"))
+    joined = cycles.join(ohms, schemas.CYCLE).join(top_peaks(spark, tiny_dir).toArrow(), schemas.CYCLE)
+
+    expected = [row | {"temperature_mean": row["temp_mean"]} for row in joined.to_pylist()]
+
+    assert_same_rows(serving.derive_request_fields(spark, tiny_dir), expected)
+
+
+def test_cells_in_service_are_scored_on_their_latest_complete_cycles(spark, small_dir, tensors):
+    fields = serving.derive_request_fields(spark, small_dir).where("rul IS NULL").drop("rul").toPandas().dropna()
+    cells = {key: rows for key, rows in fields.sort_values("cycle_index").groupby(list(schemas.CELL)) if len(rows) >= 10}
+
+    answered = serving.score_cells_in_service(spark, small_dir).collect()
+
+    assert sorted(row[:2] for row in answered) == sorted(cells) != []
+    for row in answered:
+        cycles = cells[row[:2]][list(schemas.REQUEST_FIELDS)].to_numpy()
+        passes = brute_force.network_passes(tensors, cycles, passes=300, dropout=0.2)
+        assert row.cycle_index == cycles[-1, 0]
+        assert row.rul_cycles == pytest.approx(passes.mean(), abs=passes.std() / 2)
+
+
 def test_a_missing_model_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no network at"):
         load_serving_network(spark, str(tmp_path / "absent"))

@@ -14,9 +14,14 @@ from cellwear.queries.streams import stream_workbook_ingest
 from cellwear.settings import IngestSettings, Settings
 from cellwear.sources import workbooks
 from cellwear.sources.tables import load_table
-from cellwear.sources.workbooks import HEADERS, decode_workbook
+from cellwear.sources.workbooks import HEADERS, read_data_sheet
 from tests.spreadsheets import HEADER, fading, workbook, write_tree
-from tests.support import assert_same_rows, column, stored_rows
+from tests.support import NEW_YEAR, assert_same_rows, column, stored_rows, table_of
+
+
+def decoded_samples(spark, content):
+    files = workbooks.select_workbooks(table_of(spark, [("A/c/f.xlsx", NEW_YEAR, content)], schemas.WORKBOOKS), ["A"])
+    return workbooks.samples_of(workbooks.decode_workbooks(files)).drop(*schemas.FILE).collect()
 
 
 @pytest.mark.parametrize("inline", [False, True])
@@ -26,10 +31,10 @@ def test_samples_survive_being_written_and_decoded(tiny_dir, inline, addresses):
     readings = [[None if row[name] != row[name] else row[name] for name in schemas.READING.names] for row in stored]
     content = workbook({"Data": [list(HEADERS)[::-1], *(row[::-1] for row in readings)]}, inline, addresses)
 
-    assert decode_workbook(content) == ("ok", "Data", [(number, *row) for number, row in enumerate(readings, start=2)])
+    assert decoded_samples(spark, content) == [(number, *row) for number, row in enumerate(readings, start=2)]
 
 
-def test_only_numbers_and_numeric_text_are_taken():
+def test_only_numbers_and_numeric_text_are_taken(spark):
     header = ["Remark", "Cycle_Index", "Voltage(V)", "Voltage(V)", "current(a)"]
     rows = [
         [None, 1.0, "3.5", 9, 9],
@@ -44,7 +49,7 @@ def test_only_numbers_and_numeric_text_are_taken():
         header,
     ]
 
-    _, _, samples = decode_workbook(workbook({"Data": [header, *rows]}))
+    samples = decoded_samples(spark, workbook({"Data": [header, *rows]}))
 
     assert [(number, cycle, current, volts) for number, cycle, _, _, current, volts, *_ in samples] == [
         (2, 1, None, 3.5),
@@ -79,23 +84,23 @@ DATA = [HEADER, [1, -1.0, 3.7, 1.0], [2, -1.0, 3.7, 1.0]]
     ids=lambda value: value[0] if isinstance(value, tuple) else "",
 )
 def test_each_file_gets_its_status(content, outcome):
-    status, sheet, samples = decode_workbook(content)
+    status, sheet, samples = read_data_sheet(content)
 
     assert (status, sheet, len(samples)) == outcome
 
 
 def test_the_very_first_sheet_can_be_chosen():
-    assert decode_workbook(workbook({"Info": DATA, "Data": [HEADER]}), first_sheet=True)[:2] == ("ok", "Info")
+    assert read_data_sheet(workbook({"Info": DATA, "Data": [HEADER]}), first_sheet=True)[:2] == ("ok", "Info")
 
 
 def test_a_flipped_byte_never_raises_or_changes_a_sample():
     content = fading(1, 20)
-    intact = decode_workbook(content)
+    intact = read_data_sheet(content)
     random = np.random.default_rng(2)
     for place in range(len(content)):
         damaged = bytearray(content)
         damaged[place] ^= int(random.integers(1, 256))
-        assert decode_workbook(bytes(damaged)) in (intact, ("unreadable", None, []))
+        assert read_data_sheet(bytes(damaged)) in (intact, ("unreadable", None, []))
 
 
 def test_a_tree_is_ingested_whatever_its_file_names(spark, catalog, tmp_path):
