@@ -58,11 +58,20 @@ def parse_number(text: str) -> str:
     return f"IF({text} RLIKE '{DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
 
 
-def approximate_quantiles(column: str, probabilities: Iterable[float]) -> str:
-    """An aggregate: the array of quantiles from a mergeable sketch of fixed size; null without values."""
-    sketch = f"kll_sketch_agg_double({column}, {QUANTILE_SKETCH_SIZE})"
+def quantile_sketch(column: str, size: int = QUANTILE_SKETCH_SIZE) -> str:
+    """An aggregate: a mergeable summary of a distribution that stays small however many values it sees."""
+    return f"kll_sketch_agg_double({column}, {size})"
+
+
+def sketch_quantiles(sketch: str, probabilities: Iterable[float]) -> str:
+    """The array of quantiles in a ``quantile_sketch``; null if it saw no values."""
     ranks = ", ".join(f"{probability!r}D" for probability in probabilities)
-    return f"IF(count({column}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)"
+    return f"IF(kll_sketch_get_n_double({sketch}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)"
+
+
+def approximate_quantiles(column: str, probabilities: Iterable[float]) -> str:
+    """An aggregate: the array of approximate quantiles; null without values."""
+    return sketch_quantiles(quantile_sketch(column), probabilities)
 
 
 def vector(columns: Iterable[str]) -> str:

@@ -74,7 +74,20 @@ def find_peaks(signal: np.ndarray) -> Peaks:
     prominence = height - _bases(flat, top, np.arange(0, len(flat), signal.shape[1]))
     width = sum(_distance_to_level(flat, top, side, height - prominence / 2) for side in (-1, 1))
     kept = (height >= MIN_PEAK_HEIGHT - TOLERANCE) & (width >= MIN_PEAK_WIDTH - TOLERANCE)
-    return Peaks(curve[kept], index[kept], height[kept], prominence[kept], width[kept])
+    return Peaks(curve[kept], index[kept], height[kept].clip(MIN_PEAK_HEIGHT), prominence[kept], width[kept])
+
+
+def highest_peaks(peaks: Peaks, curves: int, eligible: np.ndarray | bool = True) -> np.ndarray:
+    """For each curve, the place in ``peaks`` of its highest eligible peak, or the place after the last if none.
+
+    Heights within the tolerance tie, and the first of them wins.
+    """
+    tallest = np.full(curves, -np.inf)
+    np.maximum.at(tallest, peaks.curve, np.where(eligible, peaks.height, -np.inf))
+    contenders = np.flatnonzero(eligible & (peaks.height >= tallest[peaks.curve] - TOLERANCE))
+    winners = np.full(curves, len(peaks.curve))
+    np.minimum.at(winners, peaks.curve[contenders], contenders)
+    return winners
 
 
 def _local_maxima(signal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -90,7 +90,7 @@ class NetworkModel:
             windows, layers = Windows(self, sequences, np.float32), self.layers(np.float32)
             draws = np.empty((len(windows), settings.passes))
             for row, row_key in enumerate(keys.to_numpy().view(np.uint64)):
-                random = np.random.default_rng([settings.seed, row_key])
+                random = np.random.Generator(np.random.SFC64([settings.seed, row_key]))
                 copies = windows.take(np.full(settings.passes, row))
                 draws[row], _ = convolution.forward(layers, copies, self.dropout, random)
             return to_lists(draws)

@@ -6,9 +6,11 @@ Joins to it carry no broadcast hint. Spark broadcasts it after checking its size
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellwear.runtime import collect_bounded
 
+DATASETS = ("primary", "external")
 MAX_SERIES = 10_000
 
 
@@ -26,6 +28,11 @@ def configured_series(catalog: DataFrame, requested: Sequence[str] | None = None
     return sorted(set(requested))
 
 
+def of_series(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Keep the rows of the given series. On a table stored per series, other folders are never read."""
+    return rows.where(F.col("series").isin(list(series)))
+
+
 def in_catalog(rows: DataFrame, catalog: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows of listed series and add the given columns of the catalog."""
     return rows.join(catalog.select("series", *columns), "series")

@@ -79,7 +79,9 @@ def gather_curves(samples: DataFrame, kinds: Sequence[CurveKind]) -> DataFrame:
         ordinary = dense.join(points, dense.cycles, CYCLE, "left_anti")
         curves = _gather_whole(ordinary, kinds).unionByName(_gather_thinned(points, kinds, dense))
 
-    usable = {name: f"IF(get({name}.points, 0).x < try_element_at({name}.points, -1).x, {name}, NULL)" for name in point}
+    usable = {
+        name: f"IF(get({name}.points, 0).x < try_element_at({name}.points, -1).x, {name}, NULL)" for name in point
+    }
     return curves.select(*CYCLE, *named(**usable)).where(" OR ".join(f"{name} IS NOT NULL" for name in point))
 
 

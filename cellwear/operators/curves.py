@@ -1,7 +1,7 @@
 """Incremental-capacity (ICA) and differential-voltage (DVA) analysis of every cycle.
 
 Spark filters, groups and sorts the points. The grids, a thousand values per curve, exist only inside
-the task that needs them, and ranking the peaks is SQL again.
+the task that needs them.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,23 +12,23 @@ from pyspark.sql import DataFrame
 
 from cellwear.functions import signals
 from cellwear.functions.arrays import to_lists
-from cellwear.functions.expressions import computed_once, double, named
+from cellwear.functions.expressions import double, named
 from cellwear.operators.curve_points import DVA, ICA, CurveKind, gather_curves
 from cellwear.schemas import CELL, CYCLE
 
-# The features of each kind of curve and the field of its dominant peak that each reports.
-PEAK_FEATURES = {
-    "ica": {"ica_peak_height": "height", "ica_peak_voltage": "x", "ica_peak_width": "width"},
-    "dva": {"dva_valley_depth": "height", "dva_valley_capacity": "x"},
+# The features of each kind of curve and the field of its summary that each reports.
+FEATURES_BY_KIND = {
+    "ica": {"ica_peak_height": "height", "ica_peak_voltage": "x", "ica_peak_width": "width", "ica_area": "area"},
+    "dva": {"dva_valley_depth": "height", "dva_valley_capacity": "x", "dva_area": "area"},
 }
-CURVE_FEATURES = tuple(name for kind, peak in PEAK_FEATURES.items() for name in (*peak, f"{kind}_area"))
+CURVE_FEATURES = tuple(name for features in FEATURES_BY_KIND.values() for name in features)
 # Closer to the first ICA peak than this, a maximum is a ripple on its flank and no second peak.
 PEAK_SEPARATION_V = 0.1
 
 _TOLERANCE = double(signals.TOLERANCE)
 _GRID = "x_min: double, x_max: double, values: array<double>"
-_SHAPE = """area: double,
-    peaks: array<struct<grid_index: bigint, x: double, height: double, prominence: double, width: double>>"""
+_PEAKS = "peaks: array<struct<grid_index: bigint, x: double, height: double, prominence: double, width: double>>"
+_SUMMARY = "height: double, x: double, width: double, second_height: double, area: double"
 _BLOCK_CURVES = 128
 
 _Describe = Callable[[CurveKind, np.ndarray, np.ndarray], dict[str, pa.Array]]
@@ -52,7 +52,7 @@ def derivative_curves(samples: DataFrame, kind: CurveKind, smoothed: bool = True
 
 def curve_peaks(samples: DataFrame, kinds: Sequence[CurveKind] = (ICA, DVA)) -> DataFrame:
     """One row per ICA peak and DVA valley. A valley's ``height`` is its depth; ``width`` is in grid steps."""
-    curves = _one_row_per_curve(_on_grid(samples, kinds, _shape_columns, _SHAPE), kinds)
+    curves = _one_row_per_curve(_on_grid(samples, kinds, _peak_lists, _PEAKS), kinds)
     return curves.selectExpr(*CYCLE, "kind", "inline(curve.peaks)")
 
 
@@ -63,30 +63,21 @@ def curve_features(
 
     Peak features are 0 for a curve without a peak, and all features are null without a curve.
     """
-    columns = {}
-    for kind in kinds:
-        if count_points:
-            columns[f"{kind.name}_points"] = f"{kind.name}.n_points"
-        for name, field in PEAK_FEATURES[kind.name].items():
-            columns[name] = _peak_field(kind, f"{kind.name}_top", field)
-        columns[f"{kind.name}_area"] = f"{kind.name}.area"
-    return _with_dominant_peaks(samples, kinds).select(*CYCLE, *named(**columns))
+    counts = [f"{kind.name}.n_points AS {kind.name}_points" for kind in kinds if count_points]
+    features = [
+        f"{kind.name}.{field} AS {name}" for kind in kinds for name, field in FEATURES_BY_KIND[kind.name].items()
+    ]
+    return _on_grid(samples, kinds, _summaries, _SUMMARY).selectExpr(*CYCLE, *counts, *features)
 
 
 def top_peaks(samples: DataFrame, ica: CurveKind = ICA, dva: CurveKind = DVA) -> DataFrame:
     """Per cycle, the four curve fields of a prediction request."""
-    apart = f"abs(peak.x - ica_top.x) >= {double(PEAK_SEPARATION_V)} - {_TOLERANCE}"
-    ranked = _with_highest(
-        _with_dominant_peaks(samples, [ica, dva]), ica_second=f"filter(ica.peaks, peak -> {apart})"
-    )
-    return ranked.select(
+    return _on_grid(samples, [ica, dva], _summaries, _SUMMARY).selectExpr(
         *CYCLE,
-        *named(
-            ica_peak1_height=_peak_field(ica, "ica_top", "height"),
-            ica_peak1_position=_peak_field(ica, "ica_top", "x"),
-            ica_peak2_height=_peak_field(ica, "ica_second", "height"),
-            dva_peak1_height=_peak_field(dva, "dva_top", "height"),
-        ),
+        "ica.height AS ica_peak1_height",
+        "ica.x AS ica_peak1_position",
+        "ica.second_height AS ica_peak2_height",
+        "dva.height AS dva_peak1_height",
     )
 
 
@@ -132,25 +123,6 @@ def curve_health_correlation(cycles: DataFrame) -> DataFrame:
     return values.groupBy("series", "feature").agg(*named(**statistics))
 
 
-def _with_dominant_peaks(samples: DataFrame, kinds: Sequence[CurveKind]) -> DataFrame:
-    shapes = _on_grid(samples, kinds, _shape_columns, _SHAPE)
-    return _with_highest(shapes, **{f"{kind.name}_top": f"{kind.name}.peaks" for kind in kinds})
-
-
-def _with_highest(rows: DataFrame, **peak_lists: str) -> DataFrame:
-    """Add the highest peak of each list. Heights within the tolerance tie, and the first of them wins."""
-    heights = {f"{name}_height": f"array_max({peaks}.height)" for name, peaks in peak_lists.items()}
-    winners = {
-        name: f"get(filter({peaks}, peak -> peak.height >= {name}_height - {_TOLERANCE}), 0)"
-        for name, peaks in peak_lists.items()
-    }
-    return rows.selectExpr("*", computed_once(**heights)).selectExpr(*rows.columns, computed_once(**winners))
-
-
-def _peak_field(kind: CurveKind, peak: str, field: str) -> str:
-    return f"IF({kind.name} IS NULL, NULL, coalesce({peak}.{field}, 0D))"
-
-
 def _one_row_per_curve(cycles: DataFrame, kinds: Sequence[CurveKind]) -> DataFrame:
     return cycles.unpivot(list(CYCLE), [kind.name for kind in kinds], "kind", "curve").where("curve IS NOT NULL")
 
@@ -164,7 +136,7 @@ def _on_grid(samples: DataFrame, kinds: Sequence[CurveKind], describe: _Describe
         x, y = (axis.to_numpy() for axis in points.flatten().flatten())
         grid, values = signals.resample(x, y, points.value_lengths().to_numpy(), kind.bins)
         columns = {"n_points": present.field("n_points"), **describe(kind, grid, values)}
-        described = pa.StructArray.from_arrays(list(columns.values()), list(columns))
+        described = pa.record_batch(columns).to_struct_array()
         absent = curves.is_null().to_numpy(zero_copy_only=False)
         return described.take(pa.array(np.cumsum(~absent) - 1, mask=absent)) if absent.any() else described
 
@@ -184,19 +156,30 @@ def _grid_columns(grid: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
     return {"x_min": pa.array(grid[:, 0]), "x_max": pa.array(grid[:, -1]), "values": to_lists(values)}
 
 
-def _shape_columns(kind: CurveKind, grid: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
+def _analyse(kind: CurveKind, grid: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, signals.Peaks, np.ndarray]:
+    """The smoothed derivatives, their peaks or valleys, and the x of each of those."""
     slopes = signals.smooth(signals.differentiate(grid, values))
     peaks = signals.find_peaks(-slopes if kind.valleys else slopes)
-    counted = np.abs(slopes) if kind.valleys else np.maximum(slopes, 0)
-    fields = {
-        "grid_index": peaks.index,
-        "x": grid[peaks.curve, peaks.index],
-        "height": np.maximum(peaks.height, signals.MIN_PEAK_HEIGHT),
-        "prominence": peaks.prominence,
-        "width": peaks.width,
-    }
+    return slopes, peaks, grid[peaks.curve, peaks.index]
+
+
+def _peak_lists(kind: CurveKind, grid: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
+    _, peaks, x = _analyse(kind, grid, values)
+    fields = dict(grid_index=peaks.index, x=x, height=peaks.height, prominence=peaks.prominence, width=peaks.width)
     offsets = np.searchsorted(peaks.curve, np.arange(len(grid) + 1)).astype(np.int32)
+    return {"peaks": pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())}
+
+
+def _summaries(kind: CurveKind, grid: np.ndarray, values: np.ndarray) -> dict[str, pa.Array]:
+    slopes, peaks, x = _analyse(kind, grid, values)
+    # A curve without a peak picks the zero after the last peak.
+    height, position, width = (np.append(field, 0.0) for field in (peaks.height, x, peaks.width))
+    first = signals.highest_peaks(peaks, len(grid))
+    apart = np.abs(x - position[first][peaks.curve]) >= PEAK_SEPARATION_V - signals.TOLERANCE
     return {
-        "area": pa.array(np.trapezoid(counted, grid, axis=1)),
-        "peaks": pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields))),
+        "height": pa.array(height[first]),
+        "x": pa.array(position[first]),
+        "width": pa.array(width[first]),
+        "second_height": pa.array(height[signals.highest_peaks(peaks, len(grid), apart)]),
+        "area": pa.array(np.trapezoid(np.abs(slopes) if kind.valleys else np.maximum(slopes, 0), grid, axis=1)),
     }

@@ -14,7 +14,7 @@ MODEL_AND_SET = ("model_version", "eval_set")
 
 
 def scored(predictions: DataFrame) -> DataFrame:
-    """The predictions that can be judged: both the estimate and the true value are finite."""
+    """The predictions that can be assessed: both the estimate and the true value are finite."""
     return predictions.where(finite("y_true", "y_pred"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cellwear.functions.expressions import add_up, aliased, double, named
-from cellwear.operators.ordered import OrderedGroups, cell_histories, earlier, over_last
+from cellwear.operators.ordered import OrderedGroups, cell_histories, earlier
 from cellwear.schemas import CELL, CYCLES, doubles, schema_of
 from cellwear.settings import FeatureSettings
 
@@ -58,7 +58,8 @@ def with_features(
     histories = histories or cell_histories(cycles)
     rows = histories.with_running_sums(cycles, position="1", cumulative_capacity="discharge_capacity")
     rows = histories.with_totals(rows, first_cycle="min(cycle_index)", last_cycle="max(cycle_index)")
-    rows = histories.with_lookback(rows, settings.history - 1, **_lags(range(1, settings.history)))
+    members = _window_members(max(settings.windows, default=1))
+    rows = histories.with_lookback(rows, settings.history - 1, **_lags(settings.lags), **members)
     sums, statistics = {}, {}
     for size in settings.windows:
         sums |= _window_sums(size)
@@ -124,15 +125,21 @@ def _lags(distances: Iterable[int]) -> dict[str, str]:
     return lags
 
 
+def _window_members(size: int) -> dict[str, str]:
+    """The earlier rows of a window by age. One from before the start of the cell adds nothing to any sum."""
+    health = {f"soh_at_{age}": earlier("soh", age, "soh") for age in range(1, size)}
+    return health | {f"capacity_at_{age}": earlier("discharge_capacity", age, "0D") for age in range(1, size)}
+
+
 def _window_sums(size: int) -> dict[str, str]:
-    """Sums over a window of how far each row is from the current one; that offset keeps the variance exact."""
-    health = {age: f"coalesce(soh_lag_{age} - soh, 0D)" for age in range(1, size)}
+    """Sums over a window. Health is taken relative to the current row, which keeps the variance accurate."""
+    health = {age: f"(soh_at_{age} - soh)" for age in range(1, size)}
     return {
         f"rows_{size}": f"double(least(position, {size}))",
         f"health_{size}": add_up(list(health.values())),
         f"squares_{size}": add_up([f"{offset} * {offset}" for offset in health.values()]),
         f"by_age_{size}": add_up([f"{age}D * {offset}" for age, offset in health.items()]),
-        f"capacity_{size}": add_up([f"coalesce(capacity_lag_{age} - discharge_capacity, 0D)" for age in health]),
+        f"capacity_{size}": add_up(["discharge_capacity", *(f"capacity_at_{age}" for age in health)]),
     }
 
 
@@ -144,6 +151,6 @@ def _window_statistics(size: int) -> dict[str, str]:
     return {
         f"soh_roll_mean_{size}": f"soh + {health} / {n}",
         f"soh_roll_std_{size}": f"IF({n} > 1, {deviation}, 0D)",
-        f"capacity_roll_mean_{size}": f"discharge_capacity + {capacity} / {n}",
+        f"capacity_roll_mean_{size}": f"{capacity} / {n}",
         f"soh_fade_rate_{size}": f"IF({n} > 1, {slope}, 0D)",
     }

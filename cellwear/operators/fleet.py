@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwear.functions.expressions import approximate_quantiles, double, named
+from cellwear.functions.expressions import approximate_quantiles, double, named, quantile_sketch, sketch_quantiles
 from cellwear.operators.cycles import first_cycle_below
 from cellwear.operators.ordered import exact_quantiles
 from cellwear.runtime import checkpoint
@@ -20,8 +20,9 @@ TRAINED_CHEMISTRY = "LiCoO2"
 
 # Slopes closer than this are equal, so identical cells are not outliers of each other.
 SLOPE_TOLERANCE = 1e-12
-# A distribution is compared through this many quantiles, which puts a distance off by less than 0.005.
+# Distributions are compared through this many sketched quantiles; a distance is then off by less than 0.005.
 DISTRIBUTION_STEPS = 500
+SHIFT_SKETCH_SIZE = 3000
 
 
 def with_applicability(cycles: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -84,29 +85,15 @@ def feature_shift(
     """The Kolmogorov-Smirnov distance of each input between the 'train' rows and each of ``splits``.
 
     One pass reduces every split and input to a fixed number of quantiles, and those are compared.
-    Values are rounded to nine decimals first, so that rounding noise does not separate ties.
     """
-    spark = features.sparkSession
-    midpoints = [(step + 0.5) / DISTRIBUTION_STEPS for step in range(DISTRIBUTION_STEPS)]
-    sketches = (
-        features.where(F.col("split").isin("train", *splits))
-        .select("split", *named(**{name: f"rint({name} * 1e9D) + 0D" for name in inputs}))
-        .unpivot("split", None, "feature", "value")
-        .groupBy("split", "feature")
-        .agg(*named(n_values="count(value)", quantiles=approximate_quantiles("value", midpoints)))
-    )
-    # The training sketch takes part in the comparison with every split.
-    sides = sketches.select(
-        "feature",
-        "n_values",
-        "quantiles",
-        F.expr("split = 'train' AS is_train"),
-        F.explode(F.when(F.expr("split = 'train'"), F.lit(list(splits))).otherwise(F.array("split"))).alias("split"),
+    compared = F.lit(list(splits))
+    steps = _distribution_steps(features.where(F.col("split").isin("train", *splits)), inputs)
+    # The steps of the training rows take part in the comparison with every split.
+    sides = steps.selectExpr("*", "split = 'train' AS is_train").withColumn(
+        "split", F.explode(F.when(F.col("is_train"), compared).otherwise(F.array("split")))
     )
-    lead = "sum(IF(is_train, 1, -1)) OVER (PARTITION BY split, feature ORDER BY value)"
     distances = (
-        sides.selectExpr("split", "feature", "is_train", "n_values", "explode(quantiles) AS value")
-        .select("*", *named(lead=lead))
+        sides.select("*", *named(lead="sum(IF(is_train, 1, -1)) OVER (PARTITION BY split, feature ORDER BY value)"))
         .groupBy("split", "feature")
         .agg(
             *named(
@@ -116,6 +103,23 @@ def feature_shift(
             )
         )
     )
-    wanted = spark.range(1).select(F.explode(F.lit(list(splits))).alias("split"))
-    wanted = wanted.withColumn("feature", F.explode(F.lit(list(inputs))))
-    return wanted.join(distances, ["split", "feature"], "left").fillna(0, ["n_train", "n_split"])
+    pairs = features.sparkSession.range(1).select(F.explode(compared).alias("split"))
+    pairs = pairs.withColumn("feature", F.explode(F.lit(list(inputs))))
+    return pairs.join(distances, ["split", "feature"], "left").fillna(0, ["n_train", "n_split"])
+
+
+def _distribution_steps(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Per split and input, evenly spaced quantiles, at nine decimals so that noise does not separate ties."""
+    sketches = ", ".join(
+        f"""struct('{name}' AS feature, count({name}) AS n_values,
+                   {quantile_sketch(f"double({name})", SHIFT_SKETCH_SIZE)} AS sketch)"""
+        for name in inputs
+    )
+    midpoints = [(step + 0.5) / DISTRIBUTION_STEPS for step in range(DISTRIBUTION_STEPS)]
+    return (
+        features.groupBy("split")
+        .agg(*named(sketches=f"array({sketches})"))
+        .selectExpr("split", "inline(sketches)")
+        .selectExpr("split", "feature", "n_values", f"explode({sketch_quantiles('sketch', midpoints)}) AS value")
+        .withColumn("value", F.expr("round(value, 9)"))
+    )

@@ -33,9 +33,9 @@ def over_last(aggregate: str, count: int) -> str:
     return f"{aggregate} OVER ({_WINDOW} ROWS {count - 1} PRECEDING)"
 
 
-def earlier(column: str, places: int) -> str:
-    """For ``with_lookback``: the value ``places`` rows before the current one."""
-    return f"lag({column}, {places}) OVER ({_WINDOW})"
+def earlier(column: str, places: int, otherwise: str = "NULL") -> str:
+    """For ``with_lookback``: the value ``places`` rows before the current one, if there is such a row."""
+    return f"lag({column}, {places}, {otherwise}) OVER ({_WINDOW})"
 
 
 @dataclass(frozen=True)

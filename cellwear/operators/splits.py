@@ -25,7 +25,7 @@ def split_named_cells(rows: DataFrame, catalog: DataFrame, holdout: DataFrame) -
     whether to broadcast it.
     """
     purpose = "IF(dataset = 'primary', 'test', 'validation')"
-    listed = holdout.selectExpr("cell_id", "held_for", "true AS listed").distinct()
+    listed = _listed(holdout, "cell_id", "held_for")
     split = "CASE WHEN listed THEN held_for WHEN dataset = 'primary' THEN 'train' ELSE 'unused' END"
     return (
         in_catalog(rows, catalog, "dataset")
@@ -49,7 +49,7 @@ def split_features(
 
 def mark_held_out(rows: DataFrame, holdout: DataFrame) -> DataFrame:
     """Add ``held_out``: whether the name of the cell is listed, for whatever purpose."""
-    listed = holdout.selectExpr("cell_id", "true AS listed").distinct()
+    listed = _listed(holdout, "cell_id")
     return rows.join(listed, "cell_id", "left").selectExpr(*rows.columns, "listed IS NOT NULL AS held_out")
 
 
@@ -91,3 +91,8 @@ def temporal_folds(
         .selectExpr("*", f"explode(sequence(greatest(valid_fold, 0), {folds - 1})) AS fold")
         .selectExpr(*rows.columns, "fold", "IF(fold = valid_fold, 'valid', 'train') AS fold_role")
     )
+
+
+def _listed(holdout: DataFrame, *columns: str) -> DataFrame:
+    """Each entry once. Spark splits a hot key of a join only if neither side comes straight from an aggregate."""
+    return holdout.selectExpr(*columns, "true AS listed").distinct().hint("rebalance")

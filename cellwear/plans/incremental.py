@@ -34,7 +34,7 @@ class CycleLedger:
         spark = catalog.sparkSession
         self.catalog, self.settings = catalog, settings
         self.totals = AppendTable(spark, f"{folder}/totals", _totals_of(empty_table(spark, CELL_SAMPLES)).schema)
-        self.cycles = KeyedTable(spark, f"{folder}/cycles", schema_of(CYCLES, last_delivered_at=TIMESTAMP), CYCLE)
+        self.cycles = KeyedTable(spark, f"{folder}/cycles", schema_of(CYCLES, last_delivered_at=TIMESTAMP), CELL)
 
     def apply(self, delivery: int, samples: DataFrame) -> None:
         """Merge a delivery of samples, deleting the rows that it rules out."""
@@ -45,7 +45,7 @@ class CycleLedger:
         totals = everything.join(touched, list(CELL), "left_semi")
         labelled = label_cycles(merge_totals(totals), self.catalog, self.settings, cell_histories(everything))
         arrivals = totals.groupBy(*CELL).agg(*named(last_delivered_at="max(delivered_at)"))
-        self.cycles.upsert(delivery, labelled.join(arrivals, list(CELL)), scope=touched)
+        self.cycles.upsert(delivery, labelled.join(arrivals, list(CELL)), clear=touched)
 
     def read(self) -> DataFrame:
         """The current cycle table, with the time of each cell's latest delivery."""
@@ -63,7 +63,7 @@ class FeatureLedger:
         self.catalog, self.settings = catalog, settings
         self.cycles = KeyedTable(spark, f"{folder}/cycles", schema_of(CYCLES, delivered_in=LONG), CYCLE)
         stored = schema_of(feature_schema(settings), delivered_in=LONG, rebuilt_in=LONG)
-        self.features = KeyedTable(spark, f"{folder}/features", stored, CYCLE)
+        self.features = KeyedTable(spark, f"{folder}/features", stored, CELL)
 
     def apply(self, delivery: int, cycles: DataFrame) -> None:
         """Merge a delivery of cycle rows."""
@@ -72,7 +72,7 @@ class FeatureLedger:
         self.cycles.upsert(delivery, in_catalog(cycles, self.catalog).select("*", *named(delivered_in=f"{delivery}L")))
         touched = self.cycles.changed_in(delivery).select(*CELL).distinct()
         rebuilt = feature_matrix(self.cycles.read(touched), self.settings)
-        self.features.upsert(delivery, rebuilt.select("*", *named(rebuilt_in=f"{delivery}L")), scope=touched)
+        self.features.upsert(delivery, rebuilt.select("*", *named(rebuilt_in=f"{delivery}L")), clear=touched)
 
     def read(self) -> DataFrame:
         """The current training table, with what the latest delivery did to each row as ``last_change``."""

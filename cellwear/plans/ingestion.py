@@ -6,11 +6,11 @@ folder per series, and ``ingest_report.json``.
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cellwear.operators.audits import series_report
-from cellwear.operators.catalog import MAX_SERIES, configured_series
+from cellwear.operators.catalog import MAX_SERIES, configured_series, of_series
 from cellwear.operators.cycles import extract_cycles, label_cycles, merge_totals, partial_totals
 from cellwear.runtime import checkpoint, collect_bounded
 from cellwear.settings import Settings
@@ -46,7 +46,7 @@ def ingest_samples(
 ) -> DataFrame:
     """Like ``ingest_workbooks``, for samples that are already a table."""
     series = configured_series(catalog, settings.series)
-    cycles = extract_cycles(_of_series(samples, series), catalog, settings.ingest)
+    cycles = extract_cycles(of_series(samples, series), catalog, settings.ingest)
     return _store_cycles(cycles, output_folder, series)
 
 
@@ -56,7 +56,7 @@ def store_samples(
     """Decode the workbooks into a stored sample table, so that curve jobs need not decode them again."""
     series = configured_series(catalog, settings.series)
     samples = workbooks.samples_of(_decode(spark, input_folder, series, settings))
-    return _of_series(replace_series(samples, f"{output_folder}/samples"), series)
+    return of_series(replace_series(samples, f"{output_folder}/samples"), series)
 
 
 def check_workbooks(
@@ -80,9 +80,11 @@ def _record_rejections(outcomes: DataFrame, output_folder: str, series: list[str
 
 
 def _store_cycles(cycles: DataFrame, output_folder: str, series: list[str]) -> DataFrame:
-    cycles = checkpoint(cycles)
-    stored = replace_series(cycles, cycles_folder(output_folder))
-    rows = collect_bounded(series_report(cycles), MAX_SERIES, "the ingest report").to_pylist()
+    seen = Observation()
+    watched = cycles.observe(seen, F.expr("collect_set(series) AS series"))
+    stored = replace_series(watched, cycles_folder(output_folder))
+    replaced = of_series(stored, list(seen.get["series"]))
+    rows = collect_bounded(series_report(replaced), MAX_SERIES, "the ingest report").to_pylist()
     written = {row.pop("series"): row for row in rows}
     for name, counts in written.items():
         logger.info("Series %s: wrote %d rows of %d cells", name, counts["n_rows"], counts["n_cells"])
@@ -91,8 +93,4 @@ def _store_cycles(cycles: DataFrame, output_folder: str, series: list[str]) -> D
         logger.info("No accepted cell, stored rows left as they were: %s", ", ".join(untouched))
     report = {"written": written, "untouched": untouched}
     storage.write_json(cycles.sparkSession, f"{output_folder}/ingest_report.json", report)
-    return _of_series(stored, series)
-
-
-def _of_series(rows: DataFrame, series: list[str]) -> DataFrame:
-    return rows.where(F.col("series").isin(series))
+    return of_series(stored, series)

@@ -1,4 +1,4 @@
-"""Queries that judge models by their logged predictions and stored dropout passes."""
+"""Queries that assess models by their logged predictions and stored dropout passes."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -12,7 +12,6 @@ from cellwear.schemas import CYCLE
 from cellwear.settings import FeatureSettings
 from cellwear.sources.tables import load_table, load_tables, table_path
 
-DATASETS = ("primary", "external")
 FIRST_DELIVERY_CYCLES = 100
 
 
@@ -54,8 +53,7 @@ def feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary and the external training table, stored apart and read as one."""
     cycles, catalog = load_tables(spark, data_dir, "stored_cycles", "cell_series")
-    folder = work_folder(spark, "feature-sets")
-    return feature_tables.build_feature_sets(cycles, {name: f"{folder}/{name}" for name in DATASETS}, catalog)
+    return feature_tables.build_feature_sets(cycles, work_folder(spark, "feature-sets"), catalog)
 
 
 def upsert_cycle_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,23 @@
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets longer methods, which a fused stage with many feature columns can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+SPLITS_PER_CORE = 3
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -62,9 +67,15 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. A large scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Even out a scan that has only a few splits per core, before costly work. A large scan is not shuffled."""
+    spark = scan.sparkSession
+    few = scan.rdd.getNumPartitions() < SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    return scan.repartition(task_count(spark)) if few else scan
+
+
+def job_pool(spark: SparkSession, threads: int) -> ThreadPoolExecutor:
+    """Threads that submit Spark jobs side by side, in the job group and scheduler pool of the caller."""
+    return ThreadPoolExecutor(threads, initializer=inheritable_thread_target(spark)(lambda: None))
 
 
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:

@@ -52,17 +52,17 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one current row per key.
+    """A table in which a batch replaces all rows of the keys that it names. A key may have many rows.
 
-    A batch stores only the rows that it changes, so its cost does not grow with the table. Every
-    ``snapshot_every`` batches the changes are folded into a snapshot, which keeps reading cheap.
+    A batch stores only what it changes, so its cost does not grow with the table. Every ``snapshot_every``
+    batches the changes are folded into a snapshot, which keeps reading cheap.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 20
     ):
         self.keys, self.columns, self.snapshot_every = list(keys), schema.names, snapshot_every
-        self._changes = AppendTable(spark, f"{folder}/changes", schema_of(schema, _batch=LONG, _deleted=BOOLEAN))
+        self._changes = AppendTable(spark, f"{folder}/changes", schema_of(schema, _batch=LONG, _marker=BOOLEAN))
         self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
 
     def batches(self) -> list[int]:
@@ -70,29 +70,30 @@ class KeyedTable:
         return self._changes.batches()
 
     def changed_in(self, batch: int) -> DataFrame:
-        """The keys that a batch wrote or deleted."""
+        """The keys that a batch wrote or cleared, possibly repeated."""
         return self._changes.read([batch]).select(*self.keys)
 
-    def read(self, scope: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``scope``, only those that match it on its columns, which must be keys."""
-        newest = self._snapshots.batches()[-1:]
-        pending = self._batches_after(newest)
-        snapshot, changes = self._snapshots.read(newest), self._changes.read(pending)
-        if scope is not None:
-            snapshot, changes = (rows.join(scope, scope.columns, "left_semi") for rows in (snapshot, changes))
-        if len(pending) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
-            changes = changes.select("*", *named(_age=age)).where("_age = 1")
-        current = changes.where("NOT _deleted").selectExpr(*self.columns)
-        return current.unionByName(snapshot.join(changes, self.keys, "left_anti")) if newest else current
-
-    def upsert(self, batch: int, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``; with ``scope``, also delete the other stored rows that match it."""
-        changes = rows.selectExpr(*self.columns, "false AS _deleted")
-        if scope is not None:
-            changes = changes.join(self.read(scope).select(*self.keys), self.keys, "full")
-        marks = named(_batch=f"{batch}L", _deleted="_deleted IS NULL")
-        self._changes.append(batch, changes.select(*self.columns, *marks))
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or just those that match a row of ``only`` on its columns."""
+        snapshot = self._snapshots.batches()[-1:]
+        pending = self._batches_after(snapshot)
+        rows = self._changes.read(pending).where("NOT _marker").drop("_marker")
+        if snapshot:
+            rows = rows.unionByName(self._snapshots.read(snapshot).selectExpr("*", f"{snapshot[0]}L AS _batch"))
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        # The oldest layer replaces nothing. The keys of the others are usually few, and then broadcast.
+        if replacing := pending if snapshot else pending[1:]:
+            latest = self._changes.read(replacing).groupBy(*self.keys).agg(*named(_latest="max(_batch)"))
+            rows = rows.join(latest, self.keys, "left").where("_batch = coalesce(_latest, _batch)")
+        return rows.selectExpr(*self.columns)
+
+    def upsert(self, batch: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
+        """Replace the rows of the keys in ``rows``. The keys in ``clear`` lose their rows even if they get none."""
+        changes = rows.selectExpr(*self.columns, "false AS _marker")
+        if clear is not None:
+            changes = changes.unionByName(clear.selectExpr(*self.keys, "true AS _marker"), allowMissingColumns=True)
+        self._changes.append(batch, changes.selectExpr("*", f"{batch}L AS _batch"))
         pending = self._batches_after(self._snapshots.batches())
         if len(pending) >= self.snapshot_every:
             self._snapshots.append(pending[-1], self.read())

@@ -65,14 +65,6 @@ def write_table(frame: DataFrame, folder: str, partition_by: list[str] | None =
     return read_table(frame.sparkSession, folder, frame.schema)
 
 
-def read_series(
-    spark: SparkSession, folder: str, schema: StructType, series: Iterable[str] | None = None
-) -> DataFrame:
-    """The rows of the given series, or of all. A series that is not stored adds none."""
-    table = read_table(spark, folder, schema)
-    return table if series is None else table.where(F.col("series").isin(list(series)))
-
-
 def replace_series(frame: DataFrame, folder: str, processed: Iterable[str] = ()) -> DataFrame:
     """Replace every series that has rows in ``frame`` and return the whole table as read back.
 

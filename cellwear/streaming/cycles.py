@@ -49,7 +49,7 @@ def follow_end_of_life(
 ) -> DataFrame:
     """Keep ``end_of_life``, the latest health and the end-of-life alarm of every cell, current.
 
-    A half-delivered discharge looks like a worn-out cell. Each changed cell is therefore judged afresh from
+    A half-delivered discharge looks like a worn-out cell. Each changed cell is therefore assessed afresh from
     the stored capacities of all its cycles, which withdraws such an alarm once the rest arrives.
     """
     spark = samples.sparkSession
@@ -62,7 +62,7 @@ def follow_end_of_life(
     def store(batch: int, cycles: DataFrame) -> None:
         capacities.upsert(batch, cycles)
         touched = capacities.changed_in(batch).select(*CELL).distinct()
-        cells.upsert(batch, end_of_life(capacities.read(touched), catalog, threshold), scope=touched)
+        cells.upsert(batch, end_of_life(capacities.read(touched), catalog, threshold), clear=touched)
 
     run_stream(changed, output_folder, store, every)
     return cells.read()

@@ -65,7 +65,8 @@ def test_shuffled_rows_and_a_crash_change_nothing(spark, tiny_dir, tmp_path, cra
 def test_alarms_are_withdrawn_moved_and_deleted_as_samples_arrive(spark, catalog, tmp_path, crash_once):
     def job():
         samples = read_stream(spark, str(tmp_path / "inbox"), schemas.CELL_SAMPLES)
-        return dict(follow_end_of_life(samples, str(tmp_path / "out"), catalog).select("cell_id", "eol_cycle").collect())
+        cells = follow_end_of_life(samples, str(tmp_path / "out"), catalog)
+        return dict(cells.select("cell_id", "eol_cycle").collect())
 
     first = [sample(5, 0.4, cell_id="half"), sample(9, 0.8, cell_id="worn"), sample(1, cell_id="faulty")]
     write_rows(tmp_path / "inbox/0.parquet", first, schemas.CELL_SAMPLES)

@@ -69,9 +69,9 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every
     steps = [({"a": 1, "b": 1, "c": 1}, ""), ({"a": None}, "ab"), ({}, "c"), ({"b": 4, "d": 4}, ""), ({"c": 5}, "d")]
     expected = {}
     assert table.read().count() == 0
-    for batch, (rows, scope) in enumerate(steps):
-        expected = {name: value for name, value in expected.items() if name not in scope} | rows
-        names = table_of(spark, list(zip(scope)), "name string") if scope else None
+    for batch, (rows, cleared) in enumerate(steps):
+        expected = {name: value for name, value in expected.items() if name not in cleared} | rows
+        names = table_of(spark, list(zip(cleared)), "name string") if cleared else None
         table.upsert(batch, table_of(spark, list(rows.items()), PAIRS), names)
         assert sorted(table.read().collect()) == sorted(expected.items())
 
@@ -79,8 +79,9 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every
 def test_a_failed_batch_is_invisible_and_a_replayed_one_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["name"])
     table.upsert(1, table_of(spark, [("a", 1)], PAIRS))
-    with pytest.raises(Exception, match="executor lost"):
-        table.upsert(3, spark.range(4).selectExpr("'a' AS name", "IF(id = 3, raise_error('executor lost'), 9) AS value"))
+    failing = spark.range(4).selectExpr("'a' AS name", "IF(id = 3, raise_error('made-up failure'), 9) AS value")
+    with pytest.raises(Exception, match="made-up failure"):
+        table.upsert(3, failing)
     assert table.read().collect() == [("a", 1)]
 
     table.upsert(4, table_of(spark, [("b", 4)], PAIRS))
@@ -104,7 +105,7 @@ def test_late_files_move_the_end_of_life_both_ways(spark, catalog, tmp_path):
         ledger.apply(number, samples_of(spark, rows))
         ledger.apply(number, samples_of(spark, rows))
         assert column(ledger.read(), "rul") == [*labels, None, None, None]
-    assert set(column(ledger.cycles.changed_in(2), "cell_id")) == {"c1"}
+    assert set(ledger.cycles.changed_in(2).collect()) == {("A", "c1")}
 
 
 def test_a_delivery_stopped_halfway_is_finished_without_counting_twice(spark, catalog, tmp_path, monkeypatch):

@@ -26,7 +26,7 @@ def decoded_samples(spark, content):
 
 @pytest.mark.parametrize("inline", [False, True])
 @pytest.mark.parametrize("addresses", [False, True])
-def test_samples_survive_being_written_and_decoded(tiny_dir, inline, addresses):
+def test_samples_survive_being_written_and_decoded(spark, tiny_dir, inline, addresses):
     stored = stored_rows(tiny_dir, "cell_samples")
     readings = [[None if row[name] != row[name] else row[name] for name in schemas.READING.names] for row in stored]
     content = workbook({"Data": [list(HEADERS)[::-1], *(row[::-1] for row in readings)]}, inline, addresses)
