@@ -98,9 +98,8 @@ def validate_cycle_table(cycles: DataFrame) -> DataFrame:
     """Per cell, the breaches of the rules that ingestion guarantees and that training relies on."""
     # Labelled rows form their own group, so each is compared with the labelled row before it.
     histories = replace(cell_histories(cycles), keys=(*CELL, "labelled"))
-    rows = histories.with_lookback(
-        cycles.selectExpr("*", "rul IS NOT NULL AS labelled"), 1, previous_rul=earlier("rul", 1)
-    )
+    marked = cycles.selectExpr("*", "rul IS NOT NULL AS labelled")
+    rows = histories.annotate(marked, lookback={"previous_rul": earlier("rul", 1)}, reach=1)
     counts = {
         "n_bad_soh": "count_if(soh < 0 OR soh > 1)",
         "n_bad_capacity": "count_if(discharge_capacity <= 0)",

@@ -127,17 +127,24 @@ def _gather_thinned(points: DataFrame, kinds: Sequence[CurveKind], dense: _Dense
     """Gather only the first and the last point between any two grid points of the dense curves.
 
     Interpolation reads only the nearest point on either side of a grid point, so the values on the grid stay
-    exactly the same while a curve shrinks to at most twice its grid, before the shuffle.
+    exactly the same while a curve shrinks to at most twice its grid.
     """
-    own = dense.join(points, dense.cycles, CYCLE, "left_semi")
-    own = own.unpivot(list(CYCLE), [kind.name for kind in kinds], "kind", "point").where("point IS NOT NULL")
+    # Sensors report few distinct values, so merging equal x first removes most rows cheaply.
+    levels = checkpoint(
+        dense.join(points, dense.cycles, CYCLE, "left_semi")
+        .unpivot(list(CYCLE), [kind.name for kind in kinds], "kind", "point")
+        .where("point IS NOT NULL")
+        .groupBy(*_CURVE, "point.x")
+        .agg(*named(lowest="min(point.y)", highest="max(point.y)", n_points="count(*)"))
+    )
     gaps = f"CASE kind {' '.join(f'WHEN {kind.name!r} THEN {kind.bins - 1}' for kind in kinds)} END"
-    grids = own.groupBy(*_CURVE).agg(*named(origin="min(point.x)", step=f"(max(point.x) - min(point.x)) / {gaps}"))
-    nearest = "rint(try_divide(point.x - origin, step))"
+    grids = levels.groupBy(*_CURVE).agg(*named(origin="min(x)", step=f"(max(x) - min(x)) / {gaps}"))
+    nearest = "rint(try_divide(x - origin, step))"
+    ends = "array(min(struct(x, lowest AS y)), max(struct(x, highest AS y)))"
     thinned = (
-        dense.join(own, grids, _CURVE, "inner")
-        .groupBy(*_CURVE, *named(gap=f"{nearest} + int(point.x > origin + {nearest} * step)"))
-        .agg(*named(ends="array(min(point), max(point))", n_points="count(*)"))
+        dense.join(levels, grids, _CURVE, "inner")
+        .groupBy(*_CURVE, *named(gap=f"{nearest} + int(x > origin + {nearest} * step)"))
+        .agg(*named(ends=ends, n_points="sum(n_points)"))
     )
     curves = {
         kind.name: f"""struct(sum(n_points) FILTER (WHERE kind = '{kind.name}') AS n_points,

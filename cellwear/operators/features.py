@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from cellwear.functions.expressions import add_up, aliased, double, named
-from cellwear.operators.ordered import OrderedGroups, cell_histories, earlier
+from cellwear.operators.ordered import POSITION, OrderedGroups, cell_histories, earlier
 from cellwear.schemas import CELL, CYCLES, doubles, schema_of
 from cellwear.settings import FeatureSettings
 
@@ -17,6 +17,11 @@ CUMULATIVE_COLUMNS = ("cumulative_capacity", "cycle_norm")
 # Keeps cycle_norm defined for a cell with a single cycle.
 NORM_EPSILON = 1e-8
 
+# Both columns are always filled. Saying so spares the generated code a null check per term, which keeps it
+# short enough for the JVM to compile.
+_HEALTH = "coalesce(soh, double('nan'))"
+_CAPACITY = "coalesce(discharge_capacity, double('nan'))"
+
 
 def rolling_columns(settings: FeatureSettings = FeatureSettings()) -> list[str]:
     """The names of the rolling features."""
@@ -55,11 +60,13 @@ def with_features(
     All of them share one shuffle and one sort. Rolling statistics are arithmetic on lags, which is several
     times faster than sliding frames, because Spark aggregates a frame anew for every row.
     """
-    histories = histories or cell_histories(cycles)
-    rows = histories.with_running_sums(cycles, position="1", cumulative_capacity="discharge_capacity")
-    rows = histories.with_totals(rows, first_cycle="min(cycle_index)", last_cycle="max(cycle_index)")
-    members = _window_members(max(settings.windows, default=1))
-    rows = histories.with_lookback(rows, settings.history - 1, **_lags(settings.lags), **members)
+    rows = (histories or cell_histories(cycles)).annotate(
+        cycles,
+        totals={"first_cycle": "min(cycle_index)", "last_cycle": "max(cycle_index)"},
+        running_sums=POSITION | {"cumulative_capacity": "discharge_capacity"},
+        lookback=_lags(settings.lags) | _window_members(max(settings.windows, default=1)),
+        reach=settings.history - 1,
+    )
     sums, statistics = {}, {}
     for size in settings.windows:
         sums |= _window_sums(size)
@@ -93,7 +100,7 @@ def training_cycles(
     cycles: DataFrame, settings: FeatureSettings = FeatureSettings(), histories: OrderedGroups | None = None
 ) -> DataFrame:
     """The rows of ``feature_matrix`` without the features."""
-    placed = (histories or cell_histories(cycles)).with_running_sums(cycles, position="1")
+    placed = (histories or cell_histories(cycles)).with_position(cycles)
     return placed.where(f"position > {settings.warmup} AND rul IS NOT NULL").drop("position")
 
 
@@ -101,7 +108,7 @@ def feature_report(cycles: DataFrame, series: DataFrame, settings: FeatureSettin
     """For each row of ``series``: the cycles dropped as unlabelled or as warm-up, and those kept."""
     per_cell = (
         cell_histories(cycles)
-        .with_running_sums(cycles, position="1")
+        .with_position(cycles)
         .groupBy(*CELL)
         .agg(
             *named(
@@ -127,13 +134,13 @@ def _lags(distances: Iterable[int]) -> dict[str, str]:
 
 def _window_members(size: int) -> dict[str, str]:
     """The earlier rows of a window by age. One from before the start of the cell adds nothing to any sum."""
-    health = {f"soh_at_{age}": earlier("soh", age, "soh") for age in range(1, size)}
-    return health | {f"capacity_at_{age}": earlier("discharge_capacity", age, "0D") for age in range(1, size)}
+    health = {f"soh_at_{age}": earlier(_HEALTH, age, _HEALTH) for age in range(1, size)}
+    return health | {f"capacity_at_{age}": earlier(_CAPACITY, age, "0D") for age in range(1, size)}
 
 
 def _window_sums(size: int) -> dict[str, str]:
     """Sums over a window. Health is taken relative to the current row, which keeps the variance accurate."""
-    health = {age: f"(soh_at_{age} - soh)" for age in range(1, size)}
+    health = {age: f"(soh_at_{age} - {_HEALTH})" for age in range(1, size)}
     return {
         f"rows_{size}": f"double(least(position, {size}))",
         f"health_{size}": add_up(list(health.values())),

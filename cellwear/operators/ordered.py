@@ -6,21 +6,26 @@ cut into slices along their order; windows then run per slice and only one summa
 meets the rest of its group. Both plans give the same rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwear.functions.expressions import double, named
-from cellwear.runtime import checkpoint, task_count
+from cellwear.functions.expressions import aliased, double, named
+from cellwear.runtime import broadcast_if_small, checkpoint, task_count
 from cellwear.schemas import CELL
 
 MAX_GROUP_ROWS_OPTION = "spark.cellwear.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+# The running sum that numbers the rows of a group.
+POSITION = {"position": "1"}
+
 # How the per-slice results of an aggregate combine into the result for the group.
 _COMBINERS = {"min": "min", "max": "max", "sum": "sum", "count": "sum"}
 _WINDOW = "<window>"
+_NOTHING = MappingProxyType({})
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -50,44 +55,74 @@ class OrderedGroups:
     slice_by: str | None = None
 
     def with_totals(self, rows: DataFrame, **aggregates: str) -> DataFrame:
-        """Add aggregates of the whole group. Each is one call of min, max, sum or count."""
-        whole = _window(self.keys)
-        if self.slice_by is None:
-            return _add(rows, {name: f"{sql} OVER ({whole})" for name, sql in aggregates.items()})
-        combined = {
-            name: f"{_COMBINERS[sql.partition('(')[0]]}({sql}) OVER ({whole})" for name, sql in aggregates.items()
-        }
-        return self._with_slice_summary(rows, combined).selectExpr(*rows.columns, *aggregates)
-
-    def with_running_sums(self, rows: DataFrame, **values: str) -> DataFrame:
-        """Add the sums of non-null values from the first row of the group to the current one."""
-        if self.slice_by is None:
-            so_far = f"{_window(self.keys, self.order)} ROWS UNBOUNDED PRECEDING"
-            return _add(rows, {name: f"sum({sql}) OVER ({so_far})" for name, sql in values.items()})
-        before = f"{_window(self.keys, ['_slice'])} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        so_far = f"{_window([*self.keys, '_slice'], self.order)} ROWS UNBOUNDED PRECEDING"
-        carried = {f"_before_{name}": f"sum(sum({sql})) OVER ({before})" for name, sql in values.items()}
-        sums = {name: f"coalesce(_before_{name}, 0) + sum({sql}) OVER ({so_far})" for name, sql in values.items()}
-        return self._with_slice_summary(rows, carried).select(*rows.columns, *named(**sums))
-
-    def with_lookback(self, rows: DataFrame, reach: int, **expressions: str) -> DataFrame:
-        """Add expressions built on ``over_last`` and ``earlier`` that look at most ``reach`` rows back."""
-
-        def within(keys: Sequence[str]) -> dict[str, str]:
-            return {name: sql.replace(_WINDOW, _window(keys, self.order)) for name, sql in expressions.items()}
+        """``annotate`` with totals only."""
+        return self.annotate(rows, totals=aggregates)
+
+    def with_position(self, rows: DataFrame) -> DataFrame:
+        """Add ``position``, the number of the row in its group, from 1."""
+        return self.annotate(rows, running_sums=POSITION)
+
+    def annotate(
+        self,
+        rows: DataFrame,
+        totals: Mapping[str, str] = _NOTHING,
+        running_sums: Mapping[str, str] = _NOTHING,
+        lookback: Mapping[str, str] = _NOTHING,
+        reach: int = 0,
+    ) -> DataFrame:
+        """Add columns, given by name and SQL, with one shuffle of the rows.
+
+        ``totals`` aggregate the whole group, each with one call of min, max, sum or count. ``running_sums``
+        are non-null values to add up as far as the current row. ``lookback`` expressions are built on
+        ``over_last`` and ``earlier`` and look at most ``reach`` rows back; they need an order of distinct integers.
+        """
+
+        def within(keys: Sequence[str], summands: Mapping[str, str]) -> dict[str, str]:
+            ordered = _window(keys, self.order)
+            whole = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+            return (
+                {name: f"{sql} OVER ({whole})" for name, sql in totals.items()}
+                | {name: f"sum({sql}) OVER ({ordered} ROWS UNBOUNDED PRECEDING)" for name, sql in summands.items()}
+                | {name: sql.replace(_WINDOW, ordered) for name, sql in lookback.items()}
+            )
 
         if self.slice_by is None:
-            return _add(rows, within(self.keys))
-        # The last rows of each block are lent to the next block, and dropped there after use.
-        size = max(max_group_rows(rows.sparkSession), reach)
-        blocks = f"explode(sequence(_place DIV {size}, (_place + {reach}) DIV {size}))"
-        lent = _add(self.with_running_sums(rows, _place="1"), {"_block": blocks})
-        return _add(lent, within([*self.keys, "_block"])).where(f"_block = _place DIV {size}").drop("_place", "_block")
-
-    def _with_slice_summary(self, rows: DataFrame, summary: dict[str, str]) -> DataFrame:
+            return _add(rows, within(self.keys, running_sums))
+
         sliced = _add(rows, {"_slice": self.slice_by})
-        slice_key = [*self.keys, "_slice"]
-        return sliced.join(sliced.groupBy(*slice_key).agg(*named(**summary)), slice_key)
+        context = broadcast_if_small(self._slice_context(sliced, totals, running_sums, reach))
+        # A slice hosts its own rows and, until the windows have run, the last rows of the slices before it.
+        hosts = f"explode(array_append(IF({self.order[0]} >= _lend_from, _borrowers, array()), _slice))"
+        hosted = _add(sliced.join(context, [*self.keys, "_slice"], "left"), {"_host": hosts if reach else "_slice"})
+        own = {name: f"IF(_host = _slice, {sql}, 0)" for name, sql in running_sums.items()}
+        columns = within([*self.keys, "_host"], own)
+        columns |= {name: f"coalesce(_total_{name}, {columns[name]})" for name in totals}
+        columns |= {name: f"coalesce(_before_{name}, 0) + {columns[name]}" for name in running_sums}
+        return _add(hosted, columns).where("_host = _slice").selectExpr(*rows.columns, *columns)
+
+    def _slice_context(
+        self, sliced: DataFrame, totals: Mapping[str, str], running_sums: Mapping[str, str], reach: int
+    ) -> DataFrame:
+        """What each slice needs to know about the other slices of its group, for groups that have several."""
+        whole, in_order = _window(self.keys), _window(self.keys, ["_slice"])
+        before = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        facts = {"_slices": f"count(*) OVER ({whole})"}
+        for name, sql in totals.items():
+            facts[f"_total_{name}"] = f"{_COMBINERS[sql.partition('(')[0]]}({sql}) OVER ({whole})"
+        for name, sql in running_sums.items():
+            facts[f"_before_{name}"] = f"sum(sum({sql})) OVER ({before})"
+        if reach:
+            # Distinct integers grow by at least one per row, so the last rows of a slice lie above this bound.
+            facts["_lend_from"] = f"min({self.order[0]}) + count(*) - {reach}"
+            facts["_start"] = f"coalesce(sum(count(*)) OVER ({before}), 0)"
+            facts["_end"] = f"sum(count(*)) OVER ({in_order})"
+        context = sliced.groupBy(*self.keys, "_slice").agg(*named(**facts)).where("_slices > 1")
+        if reach:
+            after = f"{in_order} ROWS BETWEEN 1 FOLLOWING AND {reach} FOLLOWING"
+            later = f"collect_list(struct(_slice, _start)) OVER ({after})"
+            borrowers = f"filter(_later, other -> other._start - _end < {reach})._slice"
+            context = _add(_add(context, {"_later": later}), {"_borrowers": borrowers}).drop("_later")
+        return context
 
 
 def cell_histories(rows: DataFrame) -> OrderedGroups:
@@ -113,8 +148,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
         ranges = rows.repartitionByRange(task_count(spark), *keys, *order)
         rows = checkpoint(_add(ranges, {"_range": "spark_partition_id()"}))
         groups = OrderedGroups(groups.keys, groups.order, "_range")
-    numbered = groups.with_running_sums(rows, **{name: "1"})
-    return groups.with_totals(numbered, group_rows="count(*)").drop("_range")
+    return groups.annotate(rows, totals={"group_rows": "count(*)"}, running_sums={name: "1"}).drop("_range")
 
 
 def exact_quantiles(
@@ -134,7 +168,7 @@ def exact_quantiles(
 
 
 def _add(rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
-    return rows.select("*", *named(**expressions))
+    return rows.selectExpr("*", *aliased(**expressions))
 
 
 def _window(keys: Sequence[str], order: Sequence[str] = ()) -> str:

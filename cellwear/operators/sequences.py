@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cellwear.functions.expressions import named, vector
-from cellwear.operators.ordered import OrderedGroups, cell_histories, over_last
+from cellwear.operators.ordered import OrderedGroups, cell_histories, earlier, over_last
 from cellwear.schemas import CELL, DISCHARGE_STATISTICS
 from cellwear.settings import NetworkSettings
 
@@ -23,14 +23,12 @@ def sliding_sequences(
 
     The runs are formed after the shuffle, so their overlap is never sent over the network.
     """
-    histories = histories or cell_histories(rows)
-    runs = histories.with_lookback(
-        rows,
-        length - 1,
-        first_cycle_index=over_last("min(cycle_index)", length),
-        sequence=over_last(f"collect_list({vector(inputs)})", length),
-    )
-    return runs.where(f"size(sequence) = {length}")
+    run = {
+        "first_cycle_index": earlier("cycle_index", length - 1),
+        "sequence": over_last(f"collect_list({vector(inputs)})", length),
+    }
+    runs = (histories or cell_histories(rows)).annotate(rows, lookback=run, reach=length - 1)
+    return runs.where("first_cycle_index IS NOT NULL")
 
 
 def latest_cycles(cycles: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
@@ -65,7 +63,7 @@ def training_spans(rows: DataFrame, inputs: Sequence[str], length: int, min_leng
     history. A sequence needs ``min_length`` rows. Spans are bounded in size, whatever the cell's length.
     """
     size = SEQUENCES_PER_SPAN
-    placed = cell_histories(rows).with_running_sums(rows, position="1")
+    placed = cell_histories(rows).with_position(rows)
     members = placed.select(
         *CELL,
         *named(

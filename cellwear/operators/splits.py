@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellwear.functions.expressions import named
 from cellwear.operators.catalog import in_catalog
 from cellwear.operators.features import feature_matrix
-from cellwear.operators.ordered import OrderedGroups, cell_histories, with_rank
+from cellwear.operators.ordered import POSITION, OrderedGroups, cell_histories, with_rank
 from cellwear.runtime import checkpoint
 from cellwear.schemas import CELL
 from cellwear.settings import FeatureSettings, TreeSettings
@@ -74,8 +74,7 @@ def with_validation_fold(
     Each cell ends with one equal stretch per fold. Its rows before these get -1, and a cell too short
     to give every fold a row gets null.
     """
-    histories = histories or cell_histories(rows)
-    placed = histories.with_totals(histories.with_running_sums(rows, position="1"), n_rows="count(*)")
+    placed = (histories or cell_histories(rows)).annotate(rows, totals={"n_rows": "count(*)"}, running_sums=POSITION)
     stretch = f"(n_rows DIV {folds + 1})"
     fold = f"IF({stretch} > 0, greatest({folds - 1} - (n_rows - position) DIV {stretch}, -1), NULL)"
     return placed.selectExpr(*rows.columns, f"{fold} AS valid_fold")

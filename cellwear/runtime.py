@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 SPLITS_PER_CORE = 3
+MAX_BROADCAST_ROWS = 200_000
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -60,6 +61,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute a join side of narrow rows, and mark it for broadcast if it turns out to have few enough."""
+    frame = checkpoint(frame)
+    return frame.hint("broadcast") if frame.count() <= MAX_BROADCAST_ROWS else frame
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for a compute-bound stage: one per core, or the configured shuffle width if that is more."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
