@@ -89,14 +89,17 @@ def test_charge_time_sums_the_longest_time_of_each_charging_step(spark):
     assert column(result, "n_charge_steps") == [2, 0]
 
 
-def test_resistance_comes_from_the_first_step_of_current_even_across_files(spark):
+@pytest.mark.parametrize("file_column", ["file_id", "file_name"])
+def test_resistance_comes_from_the_first_step_of_current_even_across_files(spark, file_column):
     readings = [(1, 0.0, 3.0), (1, 0.008, 3.0), (1, 0.016, 3.1), (2, math.nan, 9.0), (3, 0.516, 3.2), (3, -1.0, 2.0)]
     rows = [
-        sample(1, file_id=file, row_seq=place, current_a=current, voltage_v=volts)
+        sample(1, file_id=file, row_seq=place - 9 * file, current_a=current, voltage_v=volts)
         for place, (file, current, volts) in enumerate(readings)
     ]
 
-    result = electrical.resistance_proxy(samples_of(spark, [*reversed(rows), *rows, sample(20, current_a=None)]))
+    samples = samples_of(spark, [*reversed(rows), *rows, sample(20, current_a=None)])
+
+    result = electrical.resistance_proxy(samples.withColumnRenamed("file_id", file_column))
 
     assert column(result, "internal_resistance_proxy") == [pytest.approx(0.2), None]
 
