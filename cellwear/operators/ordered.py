@@ -1,9 +1,9 @@
 """Window calculations over ordered groups that stay parallel when one group is huge.
 
 A plain window sends a whole group to one task. That is the fastest plan while groups are small, so
-each caller first checks the sizes. If any group exceeds ``spark.cellwear.maxGroupRows``, groups are
-cut into slices along their order; windows then run per slice and only one summary row per slice
-meets the rest of its group. Both plans give the same rows.
+``cell_histories`` and ``with_rank`` first check the sizes, with a small job. If a group may exceed
+``spark.cellwear.maxGroupRows``, groups are cut into slices along their order; windows then run per slice and
+only one summary row per slice meets the rest of its group. Both plans give the same rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,12 +34,12 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def over_last(aggregate: str, count: int) -> str:
-    """For ``with_lookback``: an aggregate over the last ``count`` rows, the current one included."""
+    """A lookback expression: an aggregate over the last ``count`` rows, the current one included."""
     return f"{aggregate} OVER ({_WINDOW} ROWS {count - 1} PRECEDING)"
 
 
 def earlier(column: str, places: int, otherwise: str = "NULL") -> str:
-    """For ``with_lookback``: the value ``places`` rows before the current one, if there is such a row."""
+    """A lookback expression: the value ``places`` rows before the current one, if there is such a row."""
     return f"lag({column}, {places}, {otherwise}) OVER ({_WINDOW})"
 
 
@@ -139,11 +139,12 @@ def cell_histories(rows: DataFrame) -> OrderedGroups:
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 1 as ``name`` and add ``group_rows``. ``order`` must be unique.
 
-    ``rows`` is read more than once, so pass a scan or a checkpoint.
+    Without ``keys`` the whole table is one group, which is always sliced. ``rows`` is read more than once, so
+    pass a scan or a checkpoint.
     """
     spark = rows.sparkSession
     groups = OrderedGroups(tuple(keys), tuple(order))
-    if not rows.groupBy(*keys).count().where(f"count > {max_group_rows(spark)}").isEmpty():
+    if not keys or not rows.groupBy(*keys).count().where(f"count > {max_group_rows(spark)}").isEmpty():
         # Range bounds are sampled, so the slices are fixed by a checkpoint before they are counted.
         ranges = rows.repartitionByRange(task_count(spark), *keys, *order)
         rows = checkpoint(_add(ranges, {"_range": "spark_partition_id()"}))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwear.operators.cycles import extract_cycles
-from cellwear.operators.requests import request_fields
+from cellwear.operators.request_fields import request_fields
 from cellwear.plans import request_scoring
 from cellwear.runtime import work_folder
 from cellwear.sources.tables import load_table, load_tables, table_path
