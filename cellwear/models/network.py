@@ -106,13 +106,15 @@ class Windows:
     """The scaled network inputs of an Arrow batch of step lists, cut out on demand.
 
     Each of the last ``ends`` steps of a list, by default only the very last, ends one window. Windows that
-    reach before the start of their list are padded with zeros, and a missing value becomes the mean.
+    reach before the start of their list are padded with zeros, and a missing value becomes the mean. If the
+    model knows the range of its training inputs, values are held to it, because a network extrapolates wildly.
     """
 
     BLOCK = 128
 
     def __init__(self, model: NetworkModel, steps: pa.Array, precision: type, ends: np.ndarray | None = None):
         values = to_matrix(steps.flatten(), len(model.inputs))
+        values = np.clip(values, model.tensors.get("input_min", -np.inf), model.tensors.get("input_max", np.inf))
         scaled = (values - model.tensors["input_mean"]) / model.tensors["input_scale"]
         padding = np.zeros((1, len(model.inputs)))
         self._steps = np.vstack([np.where(np.isfinite(scaled), scaled, 0), padding]).astype(precision)

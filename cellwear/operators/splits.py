@@ -12,7 +12,7 @@ from cellwear.operators.features import feature_matrix
 from cellwear.operators.ordered import POSITION, OrderedGroups, cell_histories, with_rank
 from cellwear.runtime import checkpoint
 from cellwear.schemas import CELL
-from cellwear.settings import FeatureSettings, TreeSettings
+from cellwear.settings import FeatureSettings, SplitSettings, TreeSettings
 
 HELD_OUT = "split IN ('test', 'validation')"
 
@@ -53,7 +53,9 @@ def mark_held_out(rows: DataFrame, holdout: DataFrame) -> DataFrame:
     return rows.join(listed, "cell_id", "left").selectExpr(*rows.columns, "listed IS NOT NULL AS held_out")
 
 
-def split_random_cells(rows: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
+def split_random_cells(
+    rows: DataFrame, test_share: float = SplitSettings.test_share, seed: int = SplitSettings.seed
+) -> DataFrame:
     """One row per cell with its ``n_rows`` and a ``split``; exactly ``test_share``, rounded up, are 'test'.
 
     Cells are drawn by a seeded hash of their key, so the layout of the rows has no influence.
@@ -66,6 +68,14 @@ def split_random_cells(rows: DataFrame, test_share: float = 0.2, seed: int = 42)
     )
 
 
+def draw_holdout(rows: DataFrame, catalog: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """A list of held-out names: a random share of the primary cells for testing, all external ones for validation."""
+    cells = in_catalog(rows.select(*CELL), catalog, "dataset")
+    drawn = split_random_cells(cells.where("dataset = 'primary'"), settings.test_share, settings.seed)
+    external = cells.where("dataset = 'external'").selectExpr("cell_id", "'validation' AS held_for").distinct()
+    return drawn.where("split = 'test'").selectExpr("cell_id", "split AS held_for").unionByName(external)
+
+
 def with_validation_fold(
     rows: DataFrame, folds: int = TreeSettings.folds, histories: OrderedGroups | None = None
 ) -> DataFrame:

@@ -46,6 +46,17 @@ class FeatureSettings:
         return max([*self.windows, self.warmup + 1])
 
 
+@dataclass(frozen=True)
+class SplitSettings:
+    """How test cells are drawn where no list names them."""
+
+    test_share: float = 0.2
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        _require(0 < self.test_share < 1, "test_share must lie between 0 and 1")
+
+
 @dataclass(frozen=True)
 class TreeSettings:
     """The boosted-tree model. With ``trees_per_stage=1`` boosting is strictly tree after tree."""
@@ -133,6 +144,7 @@ class Settings:
     paths: dict[str, str] = field(default_factory=dict)
     ingest: IngestSettings = IngestSettings()
     features: FeatureSettings = FeatureSettings()
+    split: SplitSettings = SplitSettings()
     trees: TreeSettings = TreeSettings()
     network: NetworkSettings = NetworkSettings()
     intervals: IntervalSettings = IntervalSettings()

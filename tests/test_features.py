@@ -140,3 +140,11 @@ def test_the_random_split_depends_on_the_seed_but_not_on_the_layout(spark, sessi
     assert drawn(table, seed=1) != usual
     with session_options({MAX_GROUP_ROWS_OPTION: "4"}):
         assert drawn(table.repartition(5)) == usual
+
+
+def test_a_drawn_list_holds_out_a_share_of_primary_cells_and_all_external_ones(spark, catalog):
+    table = cycles_of(spark, [row for number in range(10) for row in life(f"c{number}", 1)] + life("far", 2, "X"))
+
+    rows = splits.split_named_cells(table, catalog, splits.draw_holdout(table, catalog))
+
+    assert dict(rows.groupBy("split").count().collect()) == {"train": 8, "test": 2, "validation": 2}
