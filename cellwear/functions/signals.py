@@ -35,15 +35,23 @@ def resample(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, bins: int) -> tupl
     grid = lowest + np.arange(bins) * ((highest - lowest) / (bins - 1))
     grid[:, -1:] = highest
     values = np.empty_like(grid)
-    for curve, (start, stop) in enumerate(zip(starts, stops)):
-        values[curve] = np.interp(grid[curve], x[start:stop], y[start:stop])
+    for places, result, start, stop in zip(grid, values, starts.tolist(), stops.tolist()):
+        result[:] = np.interp(places, x[start:stop], y[start:stop])
     return grid, values
 
 
 def differentiate(grid: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Central differences inside each curve and one-sided ones at its ends."""
-    step = (grid[:, -1:] - grid[:, :1]) / (grid.shape[1] - 1)
-    return np.gradient(values, axis=1) / step
+    return np.gradient(values, axis=1) / _step(grid)[:, None]
+
+
+def integrate(grid: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The trapezoid integral of each curve."""
+    return (values.sum(axis=1) - (values[:, 0] + values[:, -1]) / 2) * _step(grid)
+
+
+def _step(grid: np.ndarray) -> np.ndarray:
+    return (grid[:, -1] - grid[:, 0]) / (grid.shape[1] - 1)
 
 
 def _smoothing_weights() -> np.ndarray:

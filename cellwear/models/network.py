@@ -20,6 +20,8 @@ from cellwear.sources.tables import read_table, write_table
 # A model is sent to every task, so its size is checked when it is loaded.
 MAX_TENSORS = 200
 MAX_TENSOR_VALUES = 1_000_000
+# Dropout passes run in the faster single precision, unless a scaled input is large enough to overflow it.
+SINGLE_PRECISION_INPUT = 1e20
 
 
 @dataclass(frozen=True, eq=False)
@@ -87,12 +89,15 @@ class NetworkModel:
 
         @F.arrow_udf("array<double>")
         def network_draws(sequences: pa.Array, keys: pa.Array) -> pa.Array:
-            windows, layers = Windows(self, sequences, np.float32), self.layers(np.float32)
+            windows = Windows(self, sequences, np.float64)
+            layers = {precision: self.layers(precision) for precision in (np.float32, np.float64)}
             draws = np.empty((len(windows), settings.passes))
             for row, row_key in enumerate(keys.to_numpy().view(np.uint64)):
+                window = windows.take(slice(row, row + 1))
+                precision = np.float32 if np.abs(window).max() < SINGLE_PRECISION_INPUT else np.float64
+                copies = window.astype(precision).repeat(settings.passes, axis=1)
                 random = np.random.Generator(np.random.SFC64([settings.seed, row_key]))
-                copies = windows.take(np.full(settings.passes, row))
-                draws[row], _ = convolution.forward(layers, copies, self.dropout, random)
+                draws[row], _ = convolution.forward(layers[precision], copies, self.dropout, random)
             return to_lists(draws)
 
         return network_draws(sequence, key)

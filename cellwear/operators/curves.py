@@ -29,7 +29,7 @@ _TOLERANCE = double(signals.TOLERANCE)
 _GRID = "x_min: double, x_max: double, values: array<double>"
 _PEAKS = "peaks: array<struct<grid_index: bigint, x: double, height: double, prominence: double, width: double>>"
 _SUMMARY = "height: double, x: double, width: double, second_height: double, area: double"
-_BLOCK_CURVES = 128
+_BLOCK_CURVES = 256
 
 _Describe = Callable[[CurveKind, np.ndarray, np.ndarray], dict[str, pa.Array]]
 
@@ -181,5 +181,5 @@ def _summaries(kind: CurveKind, grid: np.ndarray, values: np.ndarray) -> dict[st
         "x": pa.array(position[first]),
         "width": pa.array(width[first]),
         "second_height": pa.array(height[signals.highest_peaks(peaks, len(grid), apart)]),
-        "area": pa.array(np.trapezoid(np.abs(slopes) if kind.valleys else np.maximum(slopes, 0), grid, axis=1)),
+        "area": pa.array(signals.integrate(grid, np.abs(slopes) if kind.valleys else np.maximum(slopes, 0))),
     }
