@@ -77,6 +77,7 @@ class TreeSettings:
     def __post_init__(self) -> None:
         counts = (self.max_trees, self.patience, self.folds, self.trees_per_stage)
         _require(min(counts) >= 1, "max_trees, patience, folds and trees_per_stage must be positive")
+        _require(self.bins >= 3, "bins must be at least 3, since missing values take one")
         _require(0 < self.learning_rate <= 1, "learning_rate must be above 0 and at most 1")
 
 
