@@ -11,14 +11,22 @@ from itertools import groupby, islice
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cellwear.llm.chat_template import ChatCodec, ChatTemplate, load_vocabulary
 from cellwear.operators.ordered import with_rank
 
-_FORMATTED = "conv_id long, part long, parts long, input_ids array<int>, loss_mask array<boolean>"
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_TOKENS = pa.struct({"input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
+_DIGESTS = pa.struct(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 _ROWS_AT_ONCE = 1024
 
 
@@ -54,13 +62,14 @@ class ChatFormatter:
             F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")
         )
 
-        def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        @F.arrow_udf(from_arrow_type(_TOKENS))
+        def assemble(turns: pa.Array, begins: pa.Array) -> pa.Array:
             codec = self.codec()
-            for row in (row for batch in batches for row in batch.to_pylist()):
-                turns = [(turn["role"], turn["text"]) for turn in row["turns"]]
-                yield row["conv_id"], row["part"], row["parts"], *codec.assemble(turns, begins=row["part"] == 0)
+            spoken = ([(turn["role"], turn["text"]) for turn in some.as_py()] for some in turns)
+            return pa.array(list(map(codec.assemble, spoken, begins.to_pylist())), _TOKENS)
 
-        return _map_rows(gathered.select("conversation.conv_id", "part", "parts", "turns"), assemble, _FORMATTED)
+        assembled = gathered.withColumn("tokens", assemble("turns", F.col("part") == 0))
+        return assembled.select("conversation.conv_id", "part", "parts", "tokens.*")
 
     def read_back(self, formatted: DataFrame) -> DataFrame:
         """Digests of each conversation, decoded from ids and masks alone, to audit a formatted table.
@@ -70,35 +79,32 @@ class ChatFormatter:
         A digest is sequential, so the parts of a long conversation stream past one task, one at a time.
         """
 
-        def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codec = self.codec()
-            rows = (row for batch in batches for row in zip(batch["conv_id"].to_pylist(), *_arrays(batch)))
-            for conv_id, parts in groupby(rows, lambda row: row[0]):
-                turns, loss, n_turns, loss_chars, chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-                for _, ids, mask in parts:
-                    for role, text in codec.turns(ids):
-                        turns.update(f"{role}\n{text}\n".encode())
-                        n_turns += 1
-                    learned = codec.learned_text(ids, mask)
-                    loss.update(learned.encode())
-                    loss_chars, chars = loss_chars + len(learned), chars + len(codec.render(ids))
-                yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
-
-        in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-        return _map_rows(in_order.select("conv_id", "input_ids", "loss_mask"), digest, _DIGESTS)
-
-
-def _arrays(batch: pa.RecordBatch) -> list:
-    return [batch[name].to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask")]
-
-
-def _map_rows(frame: DataFrame, function, schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields its rows as tuples."""
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
-
-    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = function(batches)
-        while some := list(islice(rows, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
-
-    return frame.mapInArrow(in_batches, schema)
+            conversations = groupby(_token_rows(batches), lambda row: row[0])
+            rows = ((conv_id, *_digests(codec, parts)) for conv_id, parts in conversations)
+            while some := list(islice(rows, _ROWS_AT_ONCE)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, _DIGESTS))
+
+        whole = formatted.where("parts = 1")
+        split = formatted.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+        return DataFrame.union(*(rows.mapInArrow(digest, from_arrow_type(_DIGESTS)) for rows in (whole, split)))
+
+
+def _token_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        ids, masks = (batch[name].to_numpy(zero_copy_only=False) for name in ("input_ids", "loss_mask"))
+        yield from zip(batch["conv_id"].to_pylist(), ids, masks)
+
+
+def _digests(codec: ChatCodec, parts: Iterable[tuple]) -> tuple[int, str, int, str, int]:
+    turns, loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
+    for _, ids, mask in parts:
+        for role, text in codec.turns(ids):
+            turns.update(f"{role}\n{text}\n".encode())
+            n_turns += 1
+        learned = codec.learned_text(ids, mask)
+        loss.update(learned.encode())
+        loss_chars += len(learned)
+        formatted_chars += len(codec.render(ids))
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
