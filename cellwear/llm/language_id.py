@@ -22,7 +22,9 @@ from cellwear.llm.text import LETTER, MARK, characters_of, owners
 from cellwear.runtime import checkpoint, collect_bounded
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+# A model is sent to every task, so its size is checked before it is trained.
+MAX_LANGUAGES = 1000
+MAX_WEIGHTS = 1 << 23
 _ODD = np.uint32(0x9E3779B1)
 _CALIBRATION_EVERY = 5
 
@@ -104,6 +106,8 @@ def fit_language_id(documents: DataFrame, settings: LanguageSettings = LanguageS
     sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "the list of languages").sort_by("lang")
     languages = tuple(sizes["lang"].to_pylist())
     vocabulary = _vocabulary(labelled, sum(sizes["count"].to_pylist()), settings)
+    if len(vocabulary.idf) * len(languages) > MAX_WEIGHTS:
+        raise ValueError(f"{len(languages)} languages would need more than {MAX_WEIGHTS} weights; lower hash_bits")
     state = np.zeros((2, len(vocabulary.idf), len(languages)))
     if not languages:
         return LanguageModel(languages, vocabulary, state[0])
