@@ -11,6 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwear.runtime import task_count
+from cellwear.sources import storage
 
 _LISTING = "path string, modified_at timestamp, size_bytes bigint, is_file boolean"
 _BATCH_BYTES = 32 << 20
@@ -19,25 +20,32 @@ _BATCH_BYTES = 32 << 20
 def list_files(spark: SparkSession, root: str, series: Iterable[str]) -> DataFrame:
     """``path``, ``modified_at`` and ``size_bytes`` of the files in the cell folders of the given series.
 
-    Paths are relative to ``root``. A series without a folder adds none.
+    Paths are relative to ``root``. A series without a folder adds none, but a root or a listed cell folder that
+    cannot be seen is an error.
     """
+    if not storage.exists(spark, root):
+        raise FileNotFoundError(f"no folder at {root}")
+    root = storage.qualified(spark, root)
     series_folders = spark.createDataFrame(pa.table({"path": pa.array(list(series), pa.string())}))
-    cell_folders = _list_level(series_folders, root).where("NOT is_file")
+    cell_folders = _list_level(series_folders, root, missing_ok=True).where("NOT is_file")
     files = _list_level(cell_folders.repartition(task_count(spark), "path"), root)
     return files.where("is_file").drop("is_file")
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
-    """Add the bytes of each file as ``content``. Only names are shuffled, never the bytes."""
+    """Add the bytes of each file as ``content``. Only names are shuffled, never the bytes.
+
+    It is null for a file that has gone or may not be read. Any other error fails the task, which Spark retries.
+    """
+    root = storage.qualified(files.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = open_tree(root)
         for batch in batches:
             contents, size = [], 0
             for stop, path in enumerate(batch["path"].to_pylist(), start=1):
-                with tree.open_input_file(path) as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
+                contents.append(_content(tree, path))
+                size += len(contents[-1] or b"")
                 if size >= _BATCH_BYTES or stop == len(batch):
                     names = batch[stop - len(contents) : stop]
                     yield names.append_column("content", pa.array(contents, pa.binary()))
@@ -47,12 +55,20 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return balanced.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
-def _list_level(folders: DataFrame, root: str) -> DataFrame:
+def _content(tree: fs.FileSystem, path: str) -> bytes | None:
+    try:
+        with tree.open_input_file(path) as file:
+            return file.read()
+    except (FileNotFoundError, PermissionError):
+        return None
+
+
+def _list_level(folders: DataFrame, root: str, missing_ok: bool = False) -> DataFrame:
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = open_tree(root)
         for batch in batches:
             for folder in batch["path"].to_pylist():
-                entries = tree.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+                entries = tree.get_file_info(fs.FileSelector(folder, allow_not_found=missing_ok))
                 yield pa.record_batch(
                     {
                         "path": pa.array([entry.path for entry in entries], pa.string()),
@@ -66,8 +82,8 @@ def _list_level(folders: DataFrame, root: str) -> DataFrame:
 
 
 def open_tree(root: str) -> fs.FileSystem:
-    """The files under an absolute path on a shared mount, or under a file, HDFS, S3, GCS or Azure URI."""
-    if root.startswith("/"):
-        return fs.SubTreeFileSystem(root, fs.LocalFileSystem())
+    """The files under a file, HDFS, S3, GCS or Azure URI, as ``storage.qualified`` gives it."""
     system, base = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+    if system.get_file_info(base).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"this executor sees no folder at {root}")
     return fs.SubTreeFileSystem(base, system)

@@ -73,10 +73,14 @@ def read_workbooks(spark: SparkSession, location: str, series: Sequence[str]) ->
 
 
 def pack_new_workbooks(spark: SparkSession, tree: str, packed: str, series: Sequence[str]) -> None:
-    """Append the workbooks of a folder tree that a packed table lacks; a stream can follow that table."""
+    """Append the workbooks of a folder tree that a packed table lacks; a stream can follow that table.
+
+    A file that cannot be opened is left for the next run.
+    """
     known = read_table(spark, packed, schemas.WORKBOOKS, missing_ok=True)
     fresh = list_workbooks(spark, tree, series).join(known, "path", "left_anti")
-    folder_tree.with_content(fresh, tree).select(*schemas.WORKBOOKS.names).write.mode("append").parquet(packed)
+    opened = folder_tree.with_content(fresh, tree).where("content IS NOT NULL")
+    opened.select(*schemas.WORKBOOKS.names).write.mode("append").parquet(packed)
 
 
 def decode_workbooks(files: DataFrame, first_sheet: bool = False) -> DataFrame:
@@ -128,11 +132,13 @@ def rejections_of(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("status != 'ok'").select("series", *named(path=path, reason="status"))
 
 
-def read_data_sheet(content: bytes, first_sheet: bool = False) -> tuple[str, str | None, list[tuple]]:
+def read_data_sheet(content: bytes | None, first_sheet: bool = False) -> tuple[str, str | None, list[tuple]]:
     """The status and data sheet name of one file, and for each row its number and its texts under ``HEADERS``.
 
-    A damaged file gives no rows at all.
+    A damaged file gives no rows at all, and neither does one whose ``content`` could not be had.
     """
+    if content is None:
+        return "cannot_open", None, []
     try:
         book = xlsx.Workbook(content)
         sheet = next((name for name in book.sheets if first_sheet or COVER_SHEET_MARK not in name), None)

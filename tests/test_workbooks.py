@@ -11,8 +11,9 @@ from cellwear.operators.features import feature_matrix
 from cellwear.plans import feature_tables, ingestion
 from cellwear.queries import ingestion as queries
 from cellwear.queries.streams import stream_workbook_ingest
+from cellwear.runtime import checkpoint
 from cellwear.settings import IngestSettings, Settings
-from cellwear.sources import workbooks
+from cellwear.sources import folder_tree, storage, workbooks
 from cellwear.sources.tables import load_table
 from cellwear.sources.workbooks import HEADERS, read_data_sheet
 from tests.spreadsheets import HEADER, fading, workbook, write_tree
@@ -131,6 +132,27 @@ def test_a_tree_is_ingested_whatever_its_file_names(spark, catalog, tmp_path):
     }
 
 
+def test_a_file_that_vanishes_after_the_listing_is_recorded(spark, catalog, tmp_path, monkeypatch):
+    tree = write_tree(tmp_path / "raw ü 100%", {"A/c/a.xlsx": fading(1, 80), "A/c/~$a.xlsx": b"lock"})
+    listed = checkpoint(folder_tree.list_files(spark, tree, ["A"]))
+    monkeypatch.setattr(folder_tree, "list_files", lambda *_: listed)
+    (tmp_path / "raw ü 100%/A/c/~$a.xlsx").unlink()
+
+    assert ingestion.ingest_workbooks(spark, tree, str(tmp_path / "out"), catalog).count() == 74
+
+    rejected = spark.read.parquet(str(tmp_path / "out/rejected_files"))
+    assert [(row.path, row.reason) for row in rejected.collect()] == [("A/c/~$a.xlsx", "cannot_open")]
+
+
+def test_a_missing_root_is_an_error_and_a_bare_path_resolves_as_for_spark(spark, catalog, tmp_path):
+    absent = str(tmp_path / "absent")
+    with pytest.raises(FileNotFoundError, match="no folder at"):
+        ingestion.ingest_workbooks(spark, absent, str(tmp_path / "out"), catalog)
+    assert storage.qualified(spark, absent) == f"file://{absent}"
+    with pytest.raises(FileNotFoundError, match="sees no folder"):
+        folder_tree.open_tree(storage.qualified(spark, absent))
+
+
 def test_an_empty_result_leaves_the_stored_cycles_but_clears_old_rejections(spark, catalog, tmp_path):
     output = str(tmp_path / "out")
     first = write_tree(tmp_path / "first", {"A/c/a.xlsx": fading(1, 80), "A/c/b.xlsx": b""})
