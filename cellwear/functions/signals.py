@@ -139,5 +139,8 @@ def _distance_to_level(flat: np.ndarray, top: np.ndarray, side: int, level: np.n
         arrived = ~(ahead > level[walking, None] + TOLERANCE)
         steps[walking] = first + arrived.argmax(axis=1)
         walking, first = walking[~arrived.any(axis=1)], 3 * first + 3
+    # A point a hair above the level ends the search only if the signal does not fall through right after it.
+    beyond = flat.take(top + side * (steps + 1), mode="clip")
+    steps += (flat[top + side * steps] > level) & (beyond < level - TOLERANCE)
     reached, before = flat[top + side * steps], flat[top + side * (steps - 1)]
     return steps - np.divide(level - reached, before - reached, out=np.zeros_like(level), where=reached < level)

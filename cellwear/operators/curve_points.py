@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellwear.functions.expressions import double, finite, named
-from cellwear.runtime import checkpoint
+from cellwear.runtime import broadcast_if_small, checkpoint
 from cellwear.schemas import CYCLE
 from cellwear.settings import FeatureSettings
 
@@ -63,21 +63,28 @@ def configured_kinds(settings: FeatureSettings) -> tuple[CurveKind, CurveKind]:
     )
 
 
-def gather_curves(samples: DataFrame, kinds: Sequence[CurveKind]) -> DataFrame:
+def gather_curves(samples: DataFrame, kinds: Sequence[CurveKind], only: DataFrame | None = None) -> DataFrame:
     """One row per cycle that has a curve, with a struct of ``n_points`` and sorted ``points`` per kind.
 
     A kind is null where the cycle has fewer than two distinct x. Densely logged cycles are thinned first.
+    With ``only``, a stored table of cycles, all others are dropped before their points are gathered.
     """
     point = {kind.name: f"IF({kind.condition}, struct({kind.x} AS x, {kind.y} AS y), NULL)" for kind in kinds}
     relevant = f"cycle_index IS NOT NULL AND ({' OR '.join(kind.phase for kind in kinds)})"
     points = samples.where(relevant).select(*CYCLE, *named(**point))
 
+    kept = None if only is None else broadcast_if_small(only.select(*CYCLE))
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if kept is None else rows.join(kept, list(CYCLE), "left_semi")
+
+    # Dense cycles are set apart first, so that they never meet the join to the wanted ones point by point.
     dense = _DenseCycles.find(points)
     if dense is None:
-        curves = _gather_whole(points, kinds)
+        curves = _gather_whole(wanted(points), kinds)
     else:
-        ordinary = dense.join(points, dense.cycles, CYCLE, "left_anti")
-        curves = _gather_whole(ordinary, kinds).unionByName(_gather_thinned(points, kinds, dense))
+        ordinary = wanted(dense.join(points, dense.cycles, CYCLE, "left_anti"))
+        curves = _gather_whole(ordinary, kinds).unionByName(wanted(_gather_thinned(points, kinds, dense)))
 
     usable = {
         name: f"IF(get({name}.points, 0).x < try_element_at({name}.points, -1).x, {name}, NULL)" for name in point

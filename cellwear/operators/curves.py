@@ -57,9 +57,12 @@ def curve_peaks(samples: DataFrame, kinds: Sequence[CurveKind] = (ICA, DVA)) ->
 
 
 def curve_features(
-    samples: DataFrame, kinds: Sequence[CurveKind] = (ICA, DVA), count_points: bool = False
+    samples: DataFrame,
+    kinds: Sequence[CurveKind] = (ICA, DVA),
+    count_points: bool = False,
+    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Per cycle, the dominant peak and the area of each kind of curve.
+    """Per cycle, or per cycle in ``only``, the dominant peak and the area of each kind of curve.
 
     Peak features are 0 for a curve without a peak, and all features are null without a curve.
     """
@@ -67,12 +70,14 @@ def curve_features(
     features = [
         f"{kind.name}.{field} AS {name}" for kind in kinds for name, field in FEATURES_BY_KIND[kind.name].items()
     ]
-    return _on_grid(samples, kinds, _summaries, _SUMMARY).selectExpr(*CYCLE, *counts, *features)
+    return _on_grid(samples, kinds, _summaries, _SUMMARY, only).selectExpr(*CYCLE, *counts, *features)
 
 
-def top_peaks(samples: DataFrame, ica: CurveKind = ICA, dva: CurveKind = DVA) -> DataFrame:
-    """Per cycle, the four curve fields of a prediction request."""
-    return _on_grid(samples, [ica, dva], _summaries, _SUMMARY).selectExpr(
+def top_peaks(
+    samples: DataFrame, ica: CurveKind = ICA, dva: CurveKind = DVA, only: DataFrame | None = None
+) -> DataFrame:
+    """Per cycle, or per cycle in ``only``, the four curve fields of a prediction request."""
+    return _on_grid(samples, [ica, dva], _summaries, _SUMMARY, only).selectExpr(
         *CYCLE,
         "ica.height AS ica_peak1_height",
         "ica.x AS ica_peak1_position",
@@ -127,7 +132,9 @@ def _one_row_per_curve(cycles: DataFrame, kinds: Sequence[CurveKind]) -> DataFra
     return cycles.unpivot(list(CYCLE), [kind.name for kind in kinds], "kind", "curve").where("curve IS NOT NULL")
 
 
-def _on_grid(samples: DataFrame, kinds: Sequence[CurveKind], describe: _Describe, fields: str) -> DataFrame:
+def _on_grid(
+    samples: DataFrame, kinds: Sequence[CurveKind], describe: _Describe, fields: str, only: DataFrame | None = None
+) -> DataFrame:
     """Replace the points of each gathered curve by the ``fields`` that ``describe`` derives from its grid."""
 
     def describe_block(kind: CurveKind, curves: pa.StructArray) -> pa.StructArray:
@@ -147,7 +154,7 @@ def _on_grid(samples: DataFrame, kinds: Sequence[CurveKind], describe: _Describe
                 described = {kind.name: describe_block(kind, block[kind.name]) for kind in kinds}
                 yield pa.record_batch({name: block[name] for name in CYCLE} | described)
 
-    curves = gather_curves(samples, kinds)
+    curves = gather_curves(samples, kinds, only)
     results = ", ".join(f"{kind.name} struct<n_points: bigint, {fields}>" for kind in kinds)
     return curves.mapInArrow(describe_batches, f"{curves.select(*CYCLE).schema.toDDL()}, {results}")
 

@@ -77,8 +77,13 @@ def _lowest_passed(side):
 
 
 def _steps_down_to(side, level):
-    steps = next(steps for steps in range(1, len(side)) if side[steps] <= level + EQUAL)
-    return steps - (level - side[steps]) / (side[steps - 1] - side[steps]) if side[steps] < level else steps
+    """Where the signal falls through the level, or else where it first touches it."""
+    for steps, (above, below) in enumerate(zip(side, side[1:])):
+        if steps and above <= level + EQUAL and (above <= level or below >= level - EQUAL):
+            return steps
+        if below < level:
+            return steps + (above - level) / (above - below)
+    return len(side) - 1
 
 
 def highest(peaks):

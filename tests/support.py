@@ -102,10 +102,16 @@ def by_definition(name, data_dir):
         return database.sql(definition(name)).to_arrow_table()
 
 
+def picked(rows, *names):
+    """Dicts with just the named columns. Absent ones are null."""
+    return [{name: row.get(name) for name in names} for row in rows]
+
+
 def assert_same_rows(actual, expected, tolerance=1e-9):
     """Both hold the same columns and rows, in any row order, with doubles equal within the tolerance."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     if isinstance(expected, list):
+        assert set(actual.column_names) == {name for row in expected for name in row}
         expected = pa.Table.from_pylist(expected, actual.schema)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
