@@ -14,10 +14,10 @@ from cellwear.operators.catalog import in_catalog
 from cellwear.operators.cycles import label_cycles, merge_totals, partial_totals
 from cellwear.operators.features import feature_matrix, feature_schema
 from cellwear.operators.ordered import cell_histories
-from cellwear.runtime import collect_bounded
+from cellwear.runtime import checkpoint, collect_bounded
 from cellwear.schemas import CELL, CELL_SAMPLES, CYCLE, CYCLES, LONG, TIMESTAMP, schema_of
 from cellwear.settings import FeatureSettings, IngestSettings
-from cellwear.sources.batches import AppendTable, KeyedTable
+from cellwear.sources.batches import KeyedTable
 from cellwear.sources.tables import empty_table
 
 MAX_QUARTERS = 1000
@@ -33,19 +33,20 @@ class CycleLedger:
     def __init__(self, folder: str, catalog: DataFrame, settings: IngestSettings = IngestSettings()):
         spark = catalog.sparkSession
         self.catalog, self.settings = catalog, settings
-        self.totals = AppendTable(spark, f"{folder}/totals", _totals_of(empty_table(spark, CELL_SAMPLES)).schema)
+        self.totals = KeyedTable(spark, f"{folder}/totals", _totals_of(empty_table(spark, CELL_SAMPLES)).schema, CELL)
         self.cycles = KeyedTable(spark, f"{folder}/cycles", schema_of(CYCLES, last_delivered_at=TIMESTAMP), CELL)
 
     def apply(self, delivery: int, samples: DataFrame) -> None:
         """Merge a delivery of samples, deleting the rows that it rules out."""
         if delivery in self.cycles.batches():
             return
-        touched = self.totals.append(delivery, _totals_of(samples)).select(*CELL).distinct()
-        everything = self.totals.read()
-        totals = everything.join(touched, list(CELL), "left_semi")
-        labelled = label_cycles(merge_totals(totals), self.catalog, self.settings, cell_histories(everything))
+        if delivery not in self.totals.batches():
+            arrived = checkpoint(_totals_of(samples))
+            self.totals.upsert(delivery, self.totals.read(arrived.select(*CELL).distinct()).unionByName(arrived))
+        totals = self.totals.written_in(delivery)
+        labelled = label_cycles(merge_totals(totals), self.catalog, self.settings, cell_histories(totals))
         arrivals = totals.groupBy(*CELL).agg(*named(last_delivered_at="max(delivered_at)"))
-        self.cycles.upsert(delivery, labelled.join(arrivals, list(CELL)), clear=touched)
+        self.cycles.upsert(delivery, labelled.join(arrivals, list(CELL)), clear=arrivals)
 
     def read(self) -> DataFrame:
         """The current cycle table, with the time of each cell's latest delivery."""
@@ -61,7 +62,7 @@ class FeatureLedger:
     def __init__(self, folder: str, catalog: DataFrame, settings: FeatureSettings = FeatureSettings()):
         spark = catalog.sparkSession
         self.catalog, self.settings = catalog, settings
-        self.cycles = KeyedTable(spark, f"{folder}/cycles", schema_of(CYCLES, delivered_in=LONG), CYCLE)
+        self.cycles = KeyedTable(spark, f"{folder}/cycles", schema_of(CYCLES, delivered_in=LONG), CYCLE, CELL)
         stored = schema_of(feature_schema(settings), delivered_in=LONG, rebuilt_in=LONG)
         self.features = KeyedTable(spark, f"{folder}/features", stored, CELL)
 
@@ -70,7 +71,7 @@ class FeatureLedger:
         if delivery in self.features.batches():
             return
         self.cycles.upsert(delivery, in_catalog(cycles, self.catalog).select("*", *named(delivered_in=f"{delivery}L")))
-        touched = self.cycles.changed_in(delivery).select(*CELL).distinct()
+        touched = self.cycles.written_in(delivery).select(*CELL).distinct()
         rebuilt = feature_matrix(self.cycles.read(touched), self.settings)
         self.features.upsert(delivery, rebuilt.select("*", *named(rebuilt_in=f"{delivery}L")), clear=touched)
 

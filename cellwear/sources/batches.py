@@ -4,7 +4,7 @@ Each batch is written once to its own folder and counts only when Spark has mark
 successful. Replaying a batch changes nothing and a stop midway leaves the earlier state in force.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +14,9 @@ from cellwear.schemas import BOOLEAN, LONG, schema_of
 from cellwear.sources import storage
 from cellwear.sources.tables import empty_table
 
+BUCKETS_OPTION = "spark.cellwear.tableBuckets"
+DEFAULT_BUCKETS = 8
+
 
 class AppendTable:
     """A table that only grows. Any Parquet reader sees it as a table partitioned by ``batch``."""
@@ -32,71 +35,119 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self._scan([self._path(batch) for batch in (self.batches() if batches is None else batches)])
 
-    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a batch unless it is there already, and return it as read back."""
         finished = self.batches()
         if batch not in finished:
             if finished and batch < finished[-1]:
                 raise ValueError(f"batch {batch} comes too late: {self.folder} is at batch {finished[-1]}")
-            writer = rows.write.mode("overwrite")
+            writer = rows.write.mode("overwrite").partitionBy(*partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(batch))
         return self.read([batch])
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
     def _path(self, batch: int) -> str:
         return f"{self.folder}/batch={batch}"
 
 
+class _BucketedBatches(AppendTable):
+    """Batches with one folder per ``bucket``. A *part* is a bucket and a batch."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+        super().__init__(spark, folder, schema)
+        self._listed: dict[int, list[int]] = {}
+
+    def parts(self) -> list[tuple[int, int]]:
+        """The parts of the finished batches, oldest first."""
+        return [(bucket, batch) for batch in self.batches() for bucket in self._buckets(batch)]
+
+    def read_parts(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
+        """The rows of the given parts."""
+        return self._scan([f"{self._path(batch)}/bucket={bucket}" for bucket, batch in parts])
+
+    def _buckets(self, batch: int) -> list[int]:
+        if batch not in self._listed:
+            names = storage.child_names(self.spark, self._path(batch))
+            self._listed[batch] = [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
+        return self._listed[batch]
+
+
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it names. A key may have many rows.
 
-    A batch stores only what it changes, so its cost does not grow with the table. Every ``snapshot_every``
-    batches the changes are folded into a snapshot, which keeps reading cheap.
+    A batch stores only what it changes, in buckets by a hash of ``bucket_by``, which are some or all of the keys.
+    A lookup reads only the buckets that it needs, and a bucket is folded into a snapshot once ``snapshot_every``
+    batches have changed it. ``spark.cellwear.tableBuckets`` sets the number of buckets of a new table.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
+        snapshot_every: int = 20,
     ):
         self.keys, self.columns, self.snapshot_every = list(keys), schema.names, snapshot_every
-        self._changes = AppendTable(spark, f"{folder}/changes", schema_of(schema, _batch=LONG, _marker=BOOLEAN))
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
+        stored = schema_of(schema, _batch=LONG, _marker=BOOLEAN)
+        self._changes = _BucketedBatches(spark, f"{folder}/changes", stored)
+        self._snapshots = _BucketedBatches(spark, f"{folder}/snapshots", stored)
+        if not (layout := storage.read_json(spark, f"{folder}/layout.json")):
+            if self.batches():
+                raise ValueError(f"{folder} was written without buckets and must be built again")
+            layout = {"buckets": int(spark.conf.get(BUCKETS_OPTION, str(DEFAULT_BUCKETS)))}
+            storage.write_json(spark, f"{folder}/layout.json", layout)
+        self._bucket = f"pmod(xxhash64({', '.join(bucket_by or keys)}), {layout['buckets']}) AS bucket"
 
     def batches(self) -> list[int]:
         """The batches that have been applied, oldest first."""
         return self._changes.batches()
 
-    def changed_in(self, batch: int) -> DataFrame:
-        """The keys that a batch wrote or cleared, possibly repeated."""
-        return self._changes.read([batch]).select(*self.keys)
+    def written_in(self, batch: int) -> DataFrame:
+        """The rows that a batch wrote."""
+        return self._changes.read([batch]).where("NOT _marker").selectExpr(*self.columns)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that match a row of ``only`` on its columns."""
-        snapshot = self._snapshots.batches()[-1:]
-        pending = self._batches_after(snapshot)
-        rows = self._changes.read(pending).where("NOT _marker").drop("_marker")
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read(snapshot).selectExpr("*", f"{snapshot[0]}L AS _batch"))
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
-        # The oldest layer replaces nothing. The keys of the others are usually few, and then broadcast.
-        if replacing := pending if snapshot else pending[1:]:
-            latest = self._changes.read(replacing).groupBy(*self.keys).agg(*named(_latest="max(_batch)"))
-            rows = rows.join(latest, self.keys, "left").where("_batch = coalesce(_latest, _batch)")
-        return rows.selectExpr(*self.columns)
+        """The current rows, or those that match a row of ``only`` on its columns, which include ``bucket_by``."""
+        layers = self._layers()
+        if only is not None and layers:
+            needed = {row.bucket for row in only.selectExpr(self._bucket).distinct().collect()}
+            layers = {bucket: layers[bucket] for bucket in needed & layers.keys()}
+        return self._merge(layers, only).selectExpr(*self.columns)
 
     def upsert(self, batch: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the rows of the keys in ``rows``. The keys in ``clear`` lose their rows even if they get none."""
         changes = rows.selectExpr(*self.columns, "false AS _marker")
         if clear is not None:
             changes = changes.unionByName(clear.selectExpr(*self.keys, "true AS _marker"), allowMissingColumns=True)
-        self._changes.append(batch, changes.selectExpr("*", f"{batch}L AS _batch"))
-        pending = self._batches_after(self._snapshots.batches())
-        if len(pending) >= self.snapshot_every:
-            self._snapshots.append(pending[-1], self.read())
-
-    def _batches_after(self, snapshots: list[int]) -> list[int]:
-        return [batch for batch in self.batches() if not snapshots or batch > snapshots[-1]]
+        self._store(self._changes, batch, changes.selectExpr("*", f"{batch}L AS _batch"))
+        if due := {bucket: own for bucket, own in self._layers().items() if len(own) > self.snapshot_every}:
+            self._store(self._snapshots, self.batches()[-1], self._merge(due))
+
+    def _store(self, table: AppendTable, batch: int, rows: DataFrame) -> None:
+        table.append(batch, rows.selectExpr("*", self._bucket).hint("rebalance", "bucket"), ["bucket"])
+
+    def _layers(self) -> dict[int, list[int]]:
+        """Per bucket, the batch of its latest snapshot, or -1, and then the batches that have changed it since."""
+        layers = {bucket: [batch] for bucket, batch in self._snapshots.parts()}
+        for bucket, batch in self._changes.parts():
+            if batch > layers.setdefault(bucket, [-1])[0]:
+                layers[bucket].append(batch)
+        return layers
+
+    def _merge(self, layers: dict[int, list[int]], only: DataFrame | None = None) -> DataFrame:
+        snapshots = [(bucket, own[0]) for bucket, own in layers.items() if own[0] >= 0]
+        changes = [(bucket, batch) for bucket, own in layers.items() for batch in own[1:]]
+        rows = self._snapshots.read_parts(snapshots).union(self._changes.read_parts(changes)).where("NOT _marker")
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        # The oldest layer of a bucket replaces nothing. The keys of the others are usually few, and then broadcast.
+        if replacing := [(bucket, batch) for bucket, batch in changes if layers[bucket][:2] != [-1, batch]]:
+            latest = self._changes.read_parts(replacing).groupBy(*self.keys).agg(*named(_latest="max(_batch)"))
+            rows = rows.join(latest, self.keys, "left").where("_batch = coalesce(_latest, _batch)").drop("_latest")
+        return rows

@@ -55,13 +55,13 @@ def follow_end_of_life(
     spark = samples.sparkSession
     threshold = settings.ingest.eol_threshold
     changed = summarise_cycles(samples).select(*CYCLE, "discharge_capacity")
-    capacities = KeyedTable(spark, f"{output_folder}/capacities", changed.schema, CYCLE)
+    capacities = KeyedTable(spark, f"{output_folder}/capacities", changed.schema, CYCLE, bucket_by=CELL)
     layout = end_of_life(empty_table(spark, changed.schema), catalog).schema
     cells = KeyedTable(spark, f"{output_folder}/end_of_life", layout, CELL)
 
     def store(batch: int, cycles: DataFrame) -> None:
         capacities.upsert(batch, cycles)
-        touched = capacities.changed_in(batch).select(*CELL).distinct()
+        touched = capacities.written_in(batch).select(*CELL).distinct()
         cells.upsert(batch, end_of_life(capacities.read(touched), catalog, threshold), clear=touched)
 
     run_stream(changed, output_folder, store, every)

@@ -12,7 +12,7 @@ from cellwear.plans.feature_tables import build_features
 from cellwear.plans.incremental import CycleLedger, FeatureLedger, quarterly_deliveries
 from cellwear.settings import IngestSettings
 from cellwear.sources import storage
-from cellwear.sources.batches import KeyedTable
+from cellwear.sources.batches import BUCKETS_OPTION, KeyedTable
 from cellwear.sources.tables import read_datasets, replace_series
 from tests.support import assert_same_rows, column, cycles_of, life, sample, samples_of, table_of, write_rows
 
@@ -65,7 +65,7 @@ def test_a_small_file_is_replaced_whole(spark, tmp_path):
 
 @pytest.mark.parametrize("snapshot_every", [2, 20])
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["name"], snapshot_every)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["name"], snapshot_every=snapshot_every)
     steps = [({"a": 1, "b": 1, "c": 1}, ""), ({"a": None}, "ab"), ({}, "c"), ({"b": 4, "d": 4}, ""), ({"c": 5}, "d")]
     expected = {}
     assert table.read().count() == 0
@@ -76,6 +76,23 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, snapshot_every
         assert sorted(table.read().collect()) == sorted(expected.items())
 
 
+def test_one_key_is_read_from_and_compacted_in_one_bucket(spark, session_options, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["name"], snapshot_every=2)
+
+    def buckets_of(frame):
+        return {path.split("/")[-2] for path in frame.inputFiles()}
+
+    opened().upsert(0, table_of(spark, [(str(number), 0) for number in range(100)], PAIRS))
+    with session_options({BUCKETS_OPTION: "3"}):
+        opened().upsert(1, table_of(spark, [("7", 1)], PAIRS))
+
+    one = opened().read(table_of(spark, [("7",)], "name string"))
+    assert one.collect() == [("7", 1)]
+    assert buckets_of(one) == {path.name for path in (tmp_path / "snapshots").glob("*/bucket=*")}
+    assert (len(buckets_of(one)), len(buckets_of(opened().read())), opened().read().count()) == (1, 8, 100)
+
+
 def test_a_failed_batch_is_invisible_and_a_replayed_one_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["name"])
     table.upsert(1, table_of(spark, [("a", 1)], PAIRS))
@@ -105,7 +122,8 @@ def test_late_files_move_the_end_of_life_both_ways(spark, catalog, tmp_path):
         ledger.apply(number, samples_of(spark, rows))
         ledger.apply(number, samples_of(spark, rows))
         assert column(ledger.read(), "rul") == [*labels, None, None, None]
-    assert set(ledger.cycles.changed_in(2).collect()) == {("A", "c1")}
+    last_change = spark.read.parquet(str(tmp_path / "cycles/changes/batch=2"))
+    assert last_change.select(*schemas.CELL).collect() == [("A", "c1")]
 
 
 def test_a_delivery_stopped_halfway_is_finished_without_counting_twice(spark, catalog, tmp_path, monkeypatch):
