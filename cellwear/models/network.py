@@ -1,5 +1,6 @@
 """The sequence network: loading, saving and scoring sequences with it."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +21,6 @@ from cellwear.sources.tables import read_table, write_table
 # A model is sent to every task, so its size is checked when it is loaded.
 MAX_TENSORS = 200
 MAX_TENSOR_VALUES = 1_000_000
-# Dropout passes run in the faster single precision, unless a scaled input is large enough to overflow it.
-SINGLE_PRECISION_INPUT = 1e20
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,10 +65,15 @@ class NetworkModel:
         sequences = sliding_sequences(rows, self.inputs, self.sequence_length)
         return sequences.select(*rows.columns, self.estimate(F.col("sequence")).alias("predicted_rul"))
 
-    def predict_intervals(self, rows: DataFrame, settings: IntervalSettings = IntervalSettings()) -> DataFrame:
-        """Like ``predict``, but with the mean, spread and interval of Monte Carlo dropout passes."""
+    def predict_intervals(
+        self, rows: DataFrame, settings: IntervalSettings = IntervalSettings(), min_length: int | None = None
+    ) -> DataFrame:
+        """Like ``predict``, but with the mean, spread and interval of Monte Carlo dropout passes.
+
+        With ``min_length``, shorter sequences are padded and scored too.
+        """
         # The passes cost far more than a shuffle, so sequences are dealt out evenly first.
-        sequences = sliding_sequences(rows, self.inputs, self.sequence_length)
+        sequences = sliding_sequences(rows, self.inputs, self.sequence_length, min_length=min_length)
         dealt = sequences.repartition(task_count(rows.sparkSession), *CYCLE)
         draws = self.dropout_draws(F.col("sequence"), F.xxhash64(*CYCLE), settings)
         return summarise_draws(dealt.select(*rows.columns, draws.alias("draws")), settings.confidence)
@@ -84,20 +88,36 @@ class NetworkModel:
 
         return network_estimate(sequence)
 
+    def extrapolates(self, sequence: Column) -> Column:
+        """Whether some input lies outside the range seen in training; null if the model did not record that."""
+        if "input_min" not in self.tensors:
+            return F.lit(None).cast("boolean")
+        low, high = (F.lit(self.tensors[name].tolist()) for name in ("input_min", "input_max"))
+
+        def outside(value: Column, place: Column) -> Column:
+            return ~value.cast("float").between(low[place], high[place])
+
+        return F.exists(sequence, lambda step: F.size(F.filter(step, outside)) > 0)
+
     def dropout_draws(self, sequence: Column, key: Column, settings: IntervalSettings) -> Column:
         """One estimate per dropout pass. The masks depend only on the seed and the row's integer ``key``."""
 
         @F.arrow_udf("array<double>")
         def network_draws(sequences: pa.Array, keys: pa.Array) -> pa.Array:
             windows = Windows(self, sequences, np.float64)
-            layers = {precision: self.layers(precision) for precision in (np.float32, np.float64)}
+            layers = self.layers(np.float32)
+            biases = {name: tensor for name, tensor in layers.items() if name.endswith(".bias")}
             draws = np.empty((len(windows), settings.passes))
             for row, row_key in enumerate(keys.to_numpy().view(np.uint64)):
                 window = windows.take(slice(row, row + 1))
-                precision = np.float32 if np.abs(window).max() < SINGLE_PRECISION_INPUT else np.float64
-                copies = window.astype(precision).repeat(settings.passes, axis=1)
+                # Dividing inputs and biases by a power of two divides the output by just that, and keeps any
+                # finite input within single precision.
+                shrink = 0.5 ** math.frexp(np.abs(window).max(initial=1))[1]
+                shrunk = layers | {name: bias * shrink for name, bias in biases.items()}
+                copies = np.float32(window * shrink).repeat(settings.passes, axis=1)
                 random = np.random.Generator(np.random.SFC64([settings.seed, row_key]))
-                draws[row], _ = convolution.forward(layers[precision], copies, self.dropout, random)
+                draws[row], _ = convolution.forward(shrunk, copies, self.dropout, random)
+                draws[row] /= shrink
             return to_lists(draws)
 
         return network_draws(sequence, key)
@@ -111,15 +131,13 @@ class Windows:
     """The scaled network inputs of an Arrow batch of step lists, cut out on demand.
 
     Each of the last ``ends`` steps of a list, by default only the very last, ends one window. Windows that
-    reach before the start of their list are padded with zeros, and a missing value becomes the mean. If the
-    model knows the range of its training inputs, values are held to it, because a network extrapolates wildly.
+    reach before the start of their list are padded with zeros, and a missing value becomes the mean.
     """
 
     BLOCK = 128
 
     def __init__(self, model: NetworkModel, steps: pa.Array, precision: type, ends: np.ndarray | None = None):
         values = to_matrix(steps.flatten(), len(model.inputs))
-        values = np.clip(values, model.tensors.get("input_min", -np.inf), model.tensors.get("input_max", np.inf))
         scaled = (values - model.tensors["input_mean"]) / model.tensors["input_scale"]
         padding = np.zeros((1, len(model.inputs)))
         self._steps = np.vstack([np.where(np.isfinite(scaled), scaled, 0), padding]).astype(precision)

@@ -1,5 +1,7 @@
 """A folder of trained models with a record of which one to serve."""
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 from cellwear.models.network import NetworkModel
@@ -11,27 +13,48 @@ Model = TreeModel | NetworkModel
 _KINDS = {"trees": TreeModel, "network": NetworkModel}
 
 
+def register(spark: SparkSession, registry: str, candidate: dict) -> None:
+    """Make a candidate available under its ``version``. Its ``folder`` is relative to the registry."""
+    storage.write_json(spark, _version_file(registry, candidate["version"]), candidate)
+
+
 def publish(spark: SparkSession, registry: str, candidate: dict) -> None:
-    """Serve a candidate from now on. Its ``folder`` is relative to the registry.
+    """Serve a candidate from now on.
 
     Each choice is a new, numbered file that appears in one step, so until then the earlier one stays in force.
     """
-    storage.write_json(spark, f"{registry}/serving/{_latest_choice(spark, registry) + 1}.json", candidate)
+    storage.write_json(spark, f"{registry}/serving/{next_release(spark, registry)}.json", candidate)
+
+
+def next_release(spark: SparkSession, registry: str) -> int:
+    """The number that the next published choice gets, from 1."""
+    numbers = (name.removesuffix(".json") for name in storage.child_names(spark, f"{registry}/serving"))
+    return 1 + max((int(number) for number in numbers if number.isdigit()), default=0)
 
 
 def serving_entry(spark: SparkSession, registry: str) -> dict | None:
     """The candidate that is being served, if any."""
-    return storage.read_json(spark, f"{registry}/serving/{_latest_choice(spark, registry)}.json")
+    return storage.read_json(spark, f"{registry}/serving/{next_release(spark, registry) - 1}.json")
+
+
+def locate(spark: SparkSession, location: str, version: str | None = None) -> str:
+    """Where a registry keeps the model that it serves, or that ``version``. Any other location is itself."""
+    entry = storage.read_json(spark, _version_file(location, version)) if version else serving_entry(spark, location)
+    if entry:
+        return f"{location}/{entry['folder']}"
+    if version:
+        raise FileNotFoundError(f"no model of version {version} is registered at {location}")
+    if storage.exists(spark, f"{location}/runs"):
+        raise FileNotFoundError(f"no model is published at {location}")
+    return location
 
 
 def load_model(spark: SparkSession, location: str, bare: type[Model] = TreeModel) -> Model:
     """The model at a location: the one that a registry serves, a saved one, or a bare table of kind ``bare``."""
-    if entry := serving_entry(spark, location):
-        location = f"{location}/{entry['folder']}"
+    location = locate(spark, location)
     card = storage.read_json(spark, f"{location}/model.json")
     return (_KINDS[card["kind"]] if card else bare).load(spark, location)
 
 
-def _latest_choice(spark: SparkSession, registry: str) -> int:
-    numbers = (name.removesuffix(".json") for name in storage.child_names(spark, f"{registry}/serving"))
-    return max((int(number) for number in numbers if number.isdigit()), default=0)
+def _version_file(registry: str, version: str) -> str:
+    return f"{registry}/versions/{quote(version, safe='')}.json"

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwear.functions.arrays import to_matrix
@@ -113,8 +113,18 @@ class TreeModel:
         """The model without the trees after ``tree_no``."""
         return replace(self, nodes=self.nodes[self.nodes["tree"] <= tree_no])
 
+    def with_ties_left(self) -> "TreeModel":
+        """The model in which an input equal to one of these thresholds goes left as well."""
+        nodes = self.nodes.copy()
+        nodes["threshold"] = np.where(self.is_leaf, 0, np.nextafter(nodes["threshold"], np.inf))
+        return replace(self, nodes=nodes)
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rul``. Only the input columns leave the JVM."""
+        return rows.withColumn("predicted_rul", self.estimate(F.expr(vector(self.inputs))))
+
+    def estimate(self, input_vector: Column) -> Column:
+        """The estimate for an array of the inputs."""
 
         @F.arrow_udf("double")
         def tree_estimate(inputs: pa.Array) -> pa.Array:
@@ -124,7 +134,7 @@ class TreeModel:
                 estimates[block] = values.take(leaves).sum(axis=1)
             return pa.array(estimates)
 
-        return rows.withColumn("predicted_rul", tree_estimate(F.expr(vector(self.inputs))))
+        return tree_estimate(input_vector)
 
     def staged_errors(self, rows: DataFrame) -> DataFrame:
         """Per ``tree_no``, the RMSE against ``rul`` of the trees up to it, from one pass over the rows."""

@@ -18,9 +18,11 @@ def sliding_sequences(
     inputs: Sequence[str] = CYCLE_VECTOR,
     length: int = NetworkSettings.sequence_length,
     histories: OrderedGroups | None = None,
+    min_length: int | None = None,
 ) -> DataFrame:
     """Keep each row that ends a run of ``length`` rows; add the run's ``first_cycle_index`` and ``sequence``.
 
+    With ``min_length`` the shorter runs at the start of a cell are kept too, without a ``first_cycle_index``.
     The runs are formed after the shuffle, so their overlap is never sent over the network.
     """
     run = {
@@ -28,7 +30,7 @@ def sliding_sequences(
         "sequence": over_last(f"collect_list({vector(inputs)})", length),
     }
     runs = (histories or cell_histories(rows)).annotate(rows, lookback=run, reach=length - 1)
-    return runs.where("first_cycle_index IS NOT NULL")
+    return runs.where(f"size(sequence) >= {min_length or length}")
 
 
 def latest_cycles(cycles: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:

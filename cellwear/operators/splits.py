@@ -10,7 +10,7 @@ from cellwear.functions.expressions import named
 from cellwear.operators.catalog import in_catalog
 from cellwear.operators.features import feature_matrix
 from cellwear.operators.ordered import POSITION, OrderedGroups, cell_histories, with_rank
-from cellwear.runtime import checkpoint
+from cellwear.runtime import broadcast_if_small, checkpoint
 from cellwear.schemas import CELL
 from cellwear.settings import FeatureSettings, SplitSettings, TreeSettings
 
@@ -68,6 +68,14 @@ def split_random_cells(
     )
 
 
+def with_random_split(rows: DataFrame, catalog: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """Add ``split``: 'validation' for external cells, 'test' for a random share of primary ones, else 'train'."""
+    primary = in_catalog(rows.select(*CELL), catalog.where("dataset = 'primary'"))
+    drawn = broadcast_if_small(split_random_cells(primary, settings.test_share, settings.seed).drop("n_rows"))
+    joined = in_catalog(rows, catalog).join(drawn, list(CELL), "left")
+    return joined.selectExpr(*rows.columns, "coalesce(split, 'validation') AS split")
+
+
 def draw_holdout(rows: DataFrame, catalog: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """A list of held-out names: a random share of the primary cells for testing, all external ones for validation."""
     cells = in_catalog(rows.select(*CELL), catalog, "dataset")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwear.models.serving import RESPONSES
 from cellwear.operators.cycles import extract_cycles
 from cellwear.operators.request_fields import request_fields
 from cellwear.plans import request_scoring
@@ -26,7 +27,8 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored response to each valid request: an estimate with a Monte Carlo dropout interval."""
     requests = load_table(spark, data_dir, "predict_requests")
     folder = work_folder(spark, "score")
-    return request_scoring.score_requests(requests, table_path(data_dir, "network_weights"), folder)
+    responses = request_scoring.score_requests(requests, table_path(data_dir, "network_weights"), folder)
+    return responses.select(*RESPONSES.names)
 
 
 def derive_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,4 +40,5 @@ def derive_request_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_cells_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's estimate and interval for every sampled cell that has not worn out yet."""
     samples, catalog = load_tables(spark, data_dir, "cell_samples", "cell_series")
-    return request_scoring.score_cells_in_service(samples, table_path(data_dir, "network_weights"), catalog)
+    responses = request_scoring.score_cells_in_service(samples, table_path(data_dir, "network_weights"), catalog)
+    return responses.drop("extrapolated")

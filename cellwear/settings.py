@@ -59,7 +59,7 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The boosted-tree model. With ``trees_per_stage=1`` boosting is strictly tree after tree."""
+    """The boosted-tree model. Random samples are drawn per partition, so ``partition_rows`` is part of the seed."""
 
     version: str = "trees-v1"
     max_trees: int = 500
@@ -71,19 +71,23 @@ class TreeSettings:
     patience: int = 50
     folds: int = 5
     seed: int = 42
-    trees_per_stage: int = 20
     bins: int = 32
+    partition_rows: int = 25_000
 
     def __post_init__(self) -> None:
-        counts = (self.max_trees, self.patience, self.folds, self.trees_per_stage)
-        _require(min(counts) >= 1, "max_trees, patience, folds and trees_per_stage must be positive")
-        _require(self.bins >= 3, "bins must be at least 3, since missing values take one")
+        counts = (self.max_trees, self.patience, self.folds, self.partition_rows)
+        _require(min(counts) >= 1, "max_trees, patience, folds and partition_rows must be positive")
+        _require(self.bins >= 2, "bins must be at least 2")
         _require(0 < self.learning_rate <= 1, "learning_rate must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The sequence network. The default inputs do not depend on the rated capacity of a cell."""
+    """The sequence network. The default inputs do not depend on the rated capacity of a cell.
+
+    ``shards`` tasks train side by side, and their weights are averaged after at most about ``shard_sequences``
+    sequences each. Both shape the result, whereas the size of the cluster does not.
+    """
 
     version: str = "net-v1"
     inputs: tuple[str, ...] = (
@@ -105,12 +109,15 @@ class NetworkSettings:
     max_epochs: int = 200
     patience: int = 20
     validation_share: float = 0.2
+    shards: int = 8
+    shard_sequences: int = 16_384
     seed: int = 42
 
     def __post_init__(self) -> None:
         _require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         _require(0 < self.validation_share < 1, "validation_share must lie between 0 and 1")
         _require(min(self.max_epochs, self.patience) >= 1, "max_epochs and patience must be positive")
+        _require(min(self.shards, self.shard_sequences) >= 1, "shards and shard_sequences must be positive")
         _require(not {"rul", "cycle_norm"} & set(self.inputs), "rul and cycle_norm give the target away")
 
 
@@ -137,6 +144,16 @@ class EvaluationSettings:
     promotion_margin: float = 0.05
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """A backlog is worked off in micro-batches of whole files, each of about ``max_batch_bytes`` at most."""
+
+    max_batch_bytes: int = 4 << 30
+
+    def __post_init__(self) -> None:
+        _require(self.max_batch_bytes >= 1, "max_batch_bytes must be positive")
+
+
 @dataclass(frozen=True)
 class Settings:
     """One configuration for all jobs. ``series=None`` selects every series of the catalog."""
@@ -150,6 +167,7 @@ class Settings:
     network: NetworkSettings = NetworkSettings()
     intervals: IntervalSettings = IntervalSettings()
     evaluation: EvaluationSettings = EvaluationSettings()
+    streams: StreamSettings = StreamSettings()
 
 
 def load_settings(path: str) -> Settings:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellwear import schemas
+from cellwear.settings import StreamSettings
 from cellwear.sources import storage
 
 
@@ -27,9 +28,9 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str, limits: StreamSettings = StreamSettings()) -> DataFrame:
     """One of the tables of a data folder as a stream."""
-    return read_stream(spark, table_path(data_dir, name), schemas.TABLES[name])
+    return read_stream(spark, table_path(data_dir, name), schemas.TABLES[name], limits)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -46,12 +47,10 @@ def read_table(spark: SparkSession, path: str, schema: StructType, missing_ok: b
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, limits: StreamSettings = StreamSettings()
 ) -> DataFrame:
-    """The Parquet files at ``path``, present and future, as a stream."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files at ``path``, present and future, as a stream of bounded micro-batches."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limits.max_batch_bytes)
     if storage.is_file(spark, path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, slash, name = path.rpartition("/")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cellwear.functions.expressions import last_elements, named
-from cellwear.models.serving import RESPONSES, answer_requests, load_serving_network, request_sequence
+from cellwear.models.serving import RESPONSES, answer_requests, load_serving_model, request_sequence
 from cellwear.operators.requests import distinct_requests, validate_requests
 from cellwear.schemas import PREDICT_REQUESTS, STRING, schema_of
 from cellwear.settings import Settings
@@ -22,7 +22,7 @@ def follow_requests(
 ) -> DataFrame:
     """Append each request exactly once to ``responses`` or ``rejected_requests``; return both as one table."""
     spark = requests.sparkSession
-    model = load_serving_network(spark, model_location)
+    model = load_serving_model(spark, model_location)
     responses = AppendTable(spark, f"{output_folder}/responses", RESPONSES)
     rejected = AppendTable(spark, f"{output_folder}/rejected_requests", REJECTED_REQUESTS)
 
@@ -43,7 +43,7 @@ def follow_latest_estimates(
 
     Only the newest request of each changed cell is scored, and a late older one never replaces it.
     """
-    model = load_serving_network(requests.sparkSession, model_location)
+    model = load_serving_model(requests.sparkSession, model_location)
     # The ids are distinct, so comparing these structs never gets as far as the cycles.
     newest = f"max(struct(received_at, request_id, {last_elements('cycles', model.sequence_length)} AS cycles))"
     estimates = (

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from cellwear import schemas
-from cellwear.models.serving import load_serving_network
+from cellwear.models.serving import load_serving_model
 from cellwear.operators.requests import validate_requests
 from cellwear.plans import request_scoring
 from cellwear.queries import serving, streams
@@ -18,8 +18,11 @@ from tests.support import (
     assert_same_rows,
     by_definition,
     column,
+    picked,
     request_body,
     request_cycle,
+    sample,
+    samples_of,
     stored_rows,
     table_of,
 )
@@ -105,11 +108,14 @@ def test_stored_requests_get_the_verdict_of_a_plain_json_reader(spark, small_dir
         content = request | {"n_cycles": len(request["cycles"])} if request else {}
         expected.append(content | {"request_id": number, "accepted": not reasons, "reasons": reasons})
 
-    assert_same_rows(serving.validate_requests(spark, small_dir), expected)
+    columns = ("request_id", "accepted", "reasons", "cell_id", "n_cycles", "confidence_level")
+    assert_same_rows(serving.validate_requests(spark, small_dir), picked(expected, *columns))
 
 
 def test_estimates_equal_those_of_the_full_dilated_network(spark, small_dir, estimates):
-    assert_same_rows(serving.score_sequences(spark, small_dir), estimates)
+    expected = picked(estimates, "request_id", "cell_id", "rul_cycles")
+
+    assert_same_rows(serving.score_sequences(spark, small_dir), expected)
 
 
 def test_responses_are_close_to_those_of_very_many_passes(spark, tiny_dir, tensors):
@@ -133,7 +139,7 @@ def test_a_request_gets_the_same_numbers_in_any_company(spark, small_dir, respon
 
     again = request_scoring.score_requests(half, table_path(small_dir, "network_weights"), str(tmp_path))
 
-    assert_same_rows(again, responses.where("request_id % 2 = 0"), tolerance=0)
+    assert_same_rows(again.drop("extrapolated"), responses.where("request_id % 2 = 0"), tolerance=0)
     rejected = spark.read.parquet(str(tmp_path / "requests/outcome=rejected")).collect()
     assert {row.request_id: row.reasons for row in rejected} == {
         number: reasons for number, (reasons, _) in verdicts.items() if reasons and number % 2 == 0
@@ -167,7 +173,8 @@ def test_each_cell_keeps_the_estimate_of_its_newest_request(spark, small_dir, es
         count = cells.get(row["cell_id"], {}).get("n_requests", 0)
         cells[row["cell_id"]] = row | {"received_at": received[row["request_id"]], "n_requests": count + 1}
 
-    assert_same_rows(streams.stream_latest_estimate(spark, small_dir), list(cells.values()))
+    expected = picked(cells.values(), "cell_id", "n_requests", "request_id", "received_at", "rul_cycles")
+    assert_same_rows(streams.stream_latest_estimate(spark, small_dir), expected)
 
 
 def test_request_fields_come_from_the_cycle_its_curves_and_its_resistance(spark, tiny_dir):
@@ -176,26 +183,35 @@ def test_request_fields_come_from_the_cycle_its_curves_and_its_resistance(spark,
 
     expected = [row | {"temperature_mean": row["temp_mean"]} for row in joined.to_pylist()]
 
-    assert_same_rows(serving.derive_request_fields(spark, tiny_dir), expected)
+    columns = (*schemas.CELL, *schemas.REQUEST_FIELDS, "rul")
+    assert_same_rows(serving.derive_request_fields(spark, tiny_dir), picked(expected, *columns))
 
 
-def test_cells_in_service_are_scored_on_their_latest_complete_cycles(spark, small_dir, tensors):
-    fields = serving.derive_request_fields(spark, small_dir).where("rul IS NULL").drop("rul").toPandas().dropna()
-    histories = fields.sort_values("cycle_index").groupby(list(schemas.CELL))
-    cells = {key: rows for key, rows in histories if len(rows) >= 10}
+def test_every_cell_in_service_is_scored_at_its_last_cycle(spark, small_dir):
+    health = by_definition("state_of_health", small_dir).to_pandas().query("status == 'ok'").groupby(list(schemas.CELL))
+    last_cycles = health.cycle_index.max()[health.soh.min() >= 0.8]
 
     answered = serving.score_cells_in_service(spark, small_dir).collect()
 
-    assert sorted(row[:2] for row in answered) == sorted(cells) != []
-    for row in answered:
-        cycles = cells[row[:2]][list(schemas.REQUEST_FIELDS)].to_numpy()
-        passes = brute_force.network_passes(tensors, cycles, passes=300, dropout=0.2)
-        assert row.cycle_index == cycles[-1, 0]
-        assert row.rul_cycles == pytest.approx(passes.mean(), abs=passes.std() / 2)
+    assert sorted(row[:3] for row in answered) == [(*cell, cycle) for cell, cycle in last_cycles.items()] != []
+    assert all(row.lower_bound < row.upper_bound for row in answered)
+
+
+def test_cells_without_temperature_or_with_five_cycles_are_scored_with_caveats(spark, tiny_dir, catalog, tensors):
+    rows = [sample(cycle, cell_id="cold", temperature_c=None) for cycle in range(1, 41)]
+    rows += [sample(cycle, cell_id="young") for cycle in range(1, 6)] + [sample(1, 0.5, cell_id="worn")]
+    weights = table_path(tiny_dir, "network_weights")
+
+    cold, young = sorted(request_scoring.score_cells_in_service(samples_of(spark, rows), weights, catalog).collect())
+
+    assert (cold[1:4], young[1:4]) == (("cold", 40, "missing_fields"), ("young", 5, "few_cycles,missing_fields"))
+    cycles = [[cycle, 1.0, 1 / 1.1, *tensors["input_mean"][3:]] for cycle in range(1, 41)]
+    passes = brute_force.network_passes(tensors, np.array(cycles), passes=300, dropout=0.2)
+    assert cold.rul_cycles == pytest.approx(passes.mean(), abs=passes.std() / 2)
 
 
 def test_a_missing_model_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no network at"):
-        load_serving_network(spark, str(tmp_path / "absent"))
+        load_serving_model(spark, str(tmp_path / "absent"))
     with pytest.raises(ValueError, match="expected one network"):
-        load_serving_network(spark, str(tmp_path))
+        load_serving_model(spark, str(tmp_path))

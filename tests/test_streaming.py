@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellwear import schemas
-from cellwear.settings import IngestSettings, Settings
+from cellwear.settings import IngestSettings, Settings, StreamSettings
 from cellwear.sources.batches import AppendTable
-from cellwear.sources.tables import read_stream, table_path
+from cellwear.sources.tables import load_stream, read_stream, table_path
 from cellwear.streaming.cycles import follow_cycle_summary, follow_end_of_life, follow_workbooks
 from cellwear.streaming.features import follow_latest_features
 from cellwear.streaming.monitoring import follow_daily_errors
@@ -24,8 +24,8 @@ def crash_once(monkeypatch):
     """Runs a job that dies right after its first write, before Spark has recorded the batch as done."""
     append = AppendTable.append
 
-    def append_and_die(table, batch, rows):
-        append(table, batch, rows)
+    def append_and_die(*arguments):
+        append(*arguments)
         raise InterruptedError("made-up crash")
 
     def run(job):
@@ -47,11 +47,11 @@ def crash_once(monkeypatch):
 def test_shuffled_rows_and_a_crash_change_nothing(spark, tiny_dir, tmp_path, crash_once, follow, table, definition):
     rows = pq.read_table(table_path(tiny_dir, table))
     parts = np.array_split(np.random.default_rng(4).permutation(len(rows)), 3)
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / f"{table}.parquet"
     inbox.mkdir()
 
     def job():
-        return follow(read_stream(spark, str(inbox), schemas.TABLES[table], files_per_batch=1), str(tmp_path / "out"))
+        return follow(load_stream(spark, tmp_path, table, StreamSettings(max_batch_bytes=1)), str(tmp_path / "out"))
 
     pq.write_table(rows.take(parts[0]), inbox / "0.parquet")
     job()
