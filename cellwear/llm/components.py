@@ -17,8 +17,8 @@ _LINKS_AT_ONCE = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node except the roots, where a root is the smallest node of a component.
 
-    Each round merges the links around a node inside its task and then points every link at its grandparent, so
-    the rounds grow with the logarithm of a component's diameter. Links are always dealt by their larger end;
+    Each pass merges the links around a node inside its task and then points every link at its grandparent, so
+    the passes grow with the logarithm of a component's diameter. Links are always dealt by their larger end;
     the root of a huge component only meets partial aggregates and a join that Spark can split.
     """
     forest = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))

@@ -47,7 +47,7 @@ class DecontaminationSettings:
     min_similarity: float = 0.7
     min_item_words: int = 4
     min_line_words: int = 8
-    index_words: int = 1_000_000
+    index_words: int = 250_000
 
     def __post_init__(self):
         if not 1 <= self.shingle_words <= min(self.min_item_words, self.min_line_words):
