@@ -25,6 +25,7 @@ _FURNITURE_WORDS = set(
     newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+_STORY_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A number too long for ``int``, which the parser would call on it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
@@ -49,12 +50,15 @@ class Element:
         self.is_bare = tag == "div" and not attributes.get("class")
         self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
         self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
+        self.in_story = declared or bool(parent and parent.in_story)
         self.marks = _FURNITURE & {tag}
         self.hidden = tag in _UNSEEN or bool(parent and parent.hidden)
         if attributes and tag not in ("html", "body"):
             if not self.in_code and tag not in HEADINGS:
                 names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-                self.marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+                words = set(map(str.lower, _NAME_WORD.findall(names)))
+                self.marks |= _FURNITURE_WORDS & words
+                self.in_story |= bool(_STORY_WORDS & words)
             concealed = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
             self.hidden |= bool(concealed or (self.marks and not is_block))
 
@@ -148,10 +152,10 @@ class _LineReader(HTMLParser):
 def _mark_furniture(lines: list[Line], elements: list[Element]) -> None:
     """Mark lines in named furniture, and all lines outside an article that holds the page's headline.
 
-    An element that holds most of the page and its first article or headline is a wrapper, whatever its name.
+    An element that holds most of the page and its first article or a headline is a wrapper, whatever its name.
     """
-    landmarks = {element.tag: element for element in reversed(elements) if element.tag in ("main", "article", "h1")}
-    around_landmark = set(landmarks.values())
+    firsts = {element.tag: element for element in reversed(elements) if element.tag in ("main", "article")}
+    around_landmark = {*firsts.values(), *(element for element in elements if element.tag == "h1")}
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         if element in around_landmark:
@@ -160,7 +164,7 @@ def _mark_furniture(lines: list[Line], elements: list[Element]) -> None:
         wrapper = element in around_landmark and element.tag != "header" and 2 * element.chars > elements[0].chars
         element.marks = element.parent.marks if wrapper else element.parent.marks | element.marks
     for line in lines:
-        titles_article = line.block.tag in HEADINGS and line.block.article and line.block.marks == {"header"}
+        titles_article = line.block.tag in HEADINGS and line.block.in_story and line.block.marks == {"header"}
         line.furniture = bool(line.block.marks) and not titles_article
     declared = [line.block.tag for line in lines if line.block.article and not line.furniture]
     if "h1" in declared and len(declared) > 1:

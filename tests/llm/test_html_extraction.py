@@ -23,6 +23,8 @@ COMMENTS = "".join(f"<div><b>reader</b><p>{prose(70, number)}</p></div>" for num
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article></main><aside><p>{OTHER}</aside>",
     "headline in a header": f"<article><header><h1>{TITLE}</h1>by x</header>{BODY}<footer>{OTHER}</footer></article>",
+    "blog post": f"<div id='header'><h1>Site</h1></div><div class='post comments-open'><div class='entry-header'>"
+    f"<h1>{TITLE}</h1>by x</div><div class='entry-content'>{BODY}</div></div>",
     "named blocks": f"<div class='cookieNotice'>{OTHER}</div><div>{STORY}</div><div id='comments'>{COMMENTS}</div>",
     "unnamed blocks": f"<div class='a'>{MENU}</div><div class='b'>{OTHER}</div><div class='c'>{STORY}</div>"
     f"<div class='d'>{COMMENTS}</div><div class='e'>© Site <a href='/'>Home</a></div>",
