@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwear.llm.frames import document_key, unused_name
-from cellwear.runtime import broadcast_if_small, checkpoint
+from cellwear.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
 
 _FIELD_MARKS = "0-9@/"
 
@@ -125,12 +125,11 @@ def _branch_members(documents: DataFrame, lines: DataFrame, settings: LineDedupS
     branches = branches.where(F.col("varied") & (F.col("branch_lines") >= settings.min_documents)).drop("varied")
     example = F.min(F.struct(F.struct("id", "digest").alias("document"), "line_no")).alias("example")
     shapes = placed.join(broadcast_if_small(branches), "branch").groupBy("branch", "branch_lines", "shape")
-    wanted = (
-        shapes.agg(F.count("*").alias("lines"), example)
-        .groupBy("example.document")
-        .agg(F.expr("collect_list(struct(branch, branch_lines, shape, lines, example.line_no)) AS wanted"))
-    )
-    texts = documents.select(document_key().alias("document"), "text").join(broadcast_if_small(wanted), "document")
+    shapes = checkpoint(shapes.agg(F.count("*").alias("lines"), example))
+    listed = F.expr("collect_list(struct(branch, branch_lines, shape, lines, example.line_no)) AS wanted")
+    wanted = shapes.groupBy("example.document").agg(listed)
+    wanted = wanted.hint("broadcast") if shapes.count() <= MAX_BROADCAST_ROWS else wanted
+    texts = documents.select(document_key().alias("document"), "text").join(wanted, "document")
     return (
         texts.select("wanted", F.split("text", "\n").alias("pieces"))
         .selectExpr("inline(transform(wanted, member -> struct(member, get(pieces, member.line_no) AS line)))")
