@@ -1,11 +1,14 @@
-"""Statistics of a whole text that tell prose from junk in any language."""
+"""Statistics of a whole text that tell prose from junk in any language.
+
+All of them level off as a text grows, so that a book is not unlike the articles that a model learned from.
+"""
 
 import numpy as np
 
 from cellwear.llm import text as chars
 
 STATISTICS = (
-    "log_words",
+    "brevity",
     "word_length",
     "word_length_spread",
     "short_word_share",
@@ -18,12 +21,14 @@ STATISTICS = (
     "top_word_share",
     "repeated_trigram_share",
     "top_trigram_share",
-    "log_line_length",
+    "line_brevity",
     "repeated_line_share",
     "unfinished_line_share",
 )
 _SENTENCE_ENDS = (".", "!", "?", '"', "”", "。")
-_OWNER_SHIFT = 48
+# Any long text repeats most of its words, so word repeats are counted within each stretch of this many.
+_STRETCH_WORDS = 256
+_OWNER_SHIFT = 40
 
 
 def document_statistics(texts: list[str]) -> np.ndarray:
@@ -42,29 +47,31 @@ def document_statistics(texts: list[str]) -> np.ndarray:
     ).reshape(len(texts), -1)
     shares = kinds[:, [chars.SPACE, chars.PUNCTUATION, chars.SYMBOL, chars.DIGIT, chars.CAPITAL]]
 
+    opens_stretch = (np.arange(len(owner)) - words.bounds[owner]) % _STRETCH_WORDS == 0
+    per_stretch = _repeats(words.hashes, np.cumsum(opens_stretch) - 1, opens_stretch.sum())
     within_text = owner[:-2] == owner[2:]
     trigrams = chars.shingles_of(words.hashes, 3)[within_text]
     return np.column_stack(
         [
-            np.log1p(word_counts),
+            np.sqrt(per_word),
             mean,
             np.sqrt(np.maximum(square - mean**2, 0)),
             short,
             shares / np.diff(characters.bounds)[:, None],
-            _repeats(words.hashes, owner, len(texts)) * per_word[:, None],
+            *(np.bincount(owner[opens_stretch], counts, len(texts)) * per_word for counts in per_stretch.T),
             _repeats(trigrams, owner[:-2][within_text], len(texts)) * per_word[:, None],
             [_line_statistics(text) for text in texts],
         ]
     )
 
 
-def _repeats(hashes: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
-    """Per text, how many values repeat an earlier one, and how often the commonest is repeated."""
+def _repeats(hashes: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
+    """Per owner, how many values repeat an earlier one, and how often the commonest is repeated."""
     tagged = owner.astype(np.uint64) << _OWNER_SHIFT | hashes >> (64 - _OWNER_SHIFT)
     distinct, counts = np.unique(tagged, return_counts=True)
-    whose, most = (distinct >> _OWNER_SHIFT).astype(np.intp), np.zeros(texts, np.int64)
+    whose, most = (distinct >> _OWNER_SHIFT).astype(np.intp), np.zeros(owners, np.int64)
     np.maximum.at(most, whose, counts - 1)
-    return np.column_stack([np.bincount(whose, counts - 1, texts), most])
+    return np.column_stack([np.bincount(whose, counts - 1, owners), most])
 
 
 def _line_statistics(text: str) -> tuple[float, float, float]:
@@ -72,4 +79,4 @@ def _line_statistics(text: str) -> tuple[float, float, float]:
     length = max(sum(map(len, lines)), 1)
     repeated = sum(map(len, lines)) - sum(map(len, set(lines)))
     unfinished = sum(len(line) for line in lines if not line.endswith(_SENTENCE_ENDS))
-    return np.log(length / max(len(lines), 1)), repeated / length, unfinished / length
+    return np.sqrt(len(lines) / length), repeated / length, unfinished / length

@@ -29,7 +29,7 @@ class QualitySettings:
     """``bandwidth`` is the kernel's, in standard deviations. At most about ``max_labelled_rows`` are fitted on."""
 
     features: int = 512
-    bandwidth: float = 4.0
+    bandwidth: float = 6.0
     ridge: float = 0.1
     max_labelled_rows: int = 100_000
     seed: int = 42
