@@ -64,7 +64,11 @@ class Lexicon:
     def scan(self, texts: list[str]) -> list[tuple[int, list[tuple]]]:
         """Per text, its number of words and its maximal segments as code point offsets with a score."""
         words = words_of(characters_of(texts), self.settings.stem_length)
-        scores = self._log_odds_of(words.hashes) + self._log_odds_of(words.stems) - self.settings.drift
+        # A word that merely repeats the one before it is no new evidence.
+        fresh = np.ones(len(words.hashes) + 1, bool)
+        fresh[1:-1] = words.hashes[1:] != words.hashes[:-1]
+        fresh[words.bounds] = True
+        scores = (self._log_odds_of(words.hashes) + self._log_odds_of(words.stems)) * fresh[:-1] - self.settings.drift
         scanned = []
         for origin, end in pairwise(words.bounds.tolist()):
             starts, ends = words.starts[origin:end], words.ends[origin:end]
