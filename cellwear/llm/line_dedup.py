@@ -64,17 +64,21 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     doomed = templated.join(recurring, "template")
     doomed = doomed.where("id > first_id") if settings.keep_first else doomed
 
-    key, numbers, pieces = unused_name(), unused_name(), unused_name()
+    key, numbers = unused_name(), unused_name()
     drops = doomed.groupBy(F.struct("id", "digest").alias(key)).agg(F.collect_set("line_no").alias(numbers))
-    joined = documents.withColumn(key, document_key()).join(drops, key, "left")
-    touched = F.col(numbers).isNotNull()
-    staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), numbers)
-    rewritten = F.array_join(F.transform(staying, lambda number: F.get(pieces, number)), "\n")
+
+    def rejoined(pieces: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), numbers)
+        return F.array_join(F.transform(staying, lambda number: F.get(pieces, number)), "\n")
+
+    # As the argument of a lambda the text is split once. As a column, a later filter would have it split per line.
+    rewritten = F.transform(F.array(F.split("text", "\n")), rejoined)[0]
     return (
-        joined.withColumn(pieces, F.when(touched, F.split("text", "\n")))
-        .withColumn("text", F.when(touched, rewritten).otherwise(F.col("text")))
+        documents.withColumn(key, document_key())
+        .join(drops, key, "left")
+        .withColumn("text", F.when(F.col(numbers).isNotNull(), rewritten).otherwise(F.col("text")))
         .withColumn("dropped_lines", F.coalesce(F.sort_array(numbers), F.array().cast("array<int>")))
-        .drop(key, numbers, pieces)
+        .drop(key, numbers)
     )
 
 

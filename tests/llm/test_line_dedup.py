@@ -51,6 +51,7 @@ def test_odd_rows(spark):
 
     assert result.columns == documents.columns
     assert sorted((row[:2] for row in result.collect()), key=str) == sorted((case[::2] for case in cases), key=str)
+    assert result.where("length(text) > 1000").count() == 1
     assert drop_recurring_lines(documents.limit(0)).isEmpty()
 
 
