@@ -21,7 +21,7 @@ from tests.llm.corpus import documents_of, prose, smallest_reachable
 from tests.support import table_of
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("abÉé1 ,\n", max_size=20), min_size=1, max_size=5))
 def test_words_are_those_of_a_regular_expression_and_hash_alike_anywhere(texts):
     found, hashes = words_of(characters_of(texts)), set()
@@ -51,7 +51,7 @@ def test_every_pair_of_a_bucket_meets_in_exactly_one_small_tile(spark):
     assert max(map(len, tiles.values())) < 40
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(0, 5), max_size=30), st.integers(1, 7), st.integers(1, 7))
 def test_groups_come_whole_however_the_batches_are_cut(keys, batch_rows, rows):
     batches = pa.table({"key": pa.array(sorted(keys), pa.int64())}).to_batches(batch_rows)

@@ -48,7 +48,7 @@ def test_the_closing_mark_can_be_learned(codec):
     assert ids[mask].tolist() == [codec.ids["</s>"]] * 2
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True, database=None)
 @given(turns=st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | TRICKY, TRICKY), max_size=5))
 def test_any_turns_come_back_exactly(codec, turns):
     ids, mask = codec.assemble(turns, begins=True)

@@ -60,7 +60,7 @@ def test_smoothing_and_the_threshold():
 PIECES = ["<p>", "</p>", "<div class=ad>", "</div>", "<a href>", "</a>", "<h1>", "<article>", "<li>", "<td>", "<br>"]
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, derandomize=True, database=None, max_examples=300)
 @given(st.lists(st.sampled_from([*PIECES, "</html>", "<svg/>", "<![x", "<!--", "<", "&#xD800;", "&", "text", " "])))
 def test_tag_soup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))

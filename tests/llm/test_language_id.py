@@ -17,7 +17,7 @@ from tests.support import stored_rows
 ALPHABETS = {"one": "abcdefgh", "two": "abcdefñó", "three": "abcdжзик"}
 
 
-@settings(deadline=None)
+@settings(deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("abÉ1 .", max_size=12), min_size=1, max_size=4))
 def test_gram_counts_are_those_of_plain_counting(texts):
     _, counts, bounds = gram_counts(texts, LanguageSettings())
