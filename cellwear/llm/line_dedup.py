@@ -11,8 +11,9 @@ the lines does not matter:
    are variable fields.
 4. A line takes the template of its largest branch that it is similar to. Otherwise its shape is its template.
 
-The corpus is tokenised once. After that only hashes move, and the tokens of one example per shape that has
-look-alikes. Every count is a partial aggregate, so a line that a third of all documents share is no burden.
+The corpus is tokenised once. To learn the templates only hashes move, and one example line per shape that has
+look-alikes, which is sieved out of the scan. Every count is a partial aggregate, so a line that a third of all
+documents share is no burden.
 """
 
 from dataclasses import dataclass
@@ -22,9 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwear.llm.frames import document_key, unused_name
-from cellwear.runtime import MAX_BROADCAST_ROWS, broadcast_if_small, checkpoint
+from cellwear.llm.sieve import sieve
+from cellwear.runtime import broadcast_if_small, checkpoint
 
 _FIELD_MARKS = "0-9@/"
+_PLACE = ["id", "digest", "line_no"]
 
 
 @dataclass(frozen=True)
@@ -55,9 +58,7 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     """
     lines = checkpoint(_parsed_lines(documents, settings))
     learned = broadcast_if_small(_learned_templates(documents, lines, settings))
-    templated = lines.join(learned, "shape", "left").selectExpr(
-        "id", "digest", "line_no", "coalesce(template, shape) AS template"
-    )
+    templated = lines.join(learned, "shape", "left").selectExpr(*_PLACE, "coalesce(template, shape) AS template")
     holders = templated.select("template", "id", "digest").distinct().groupBy("template")
     recurring = holders.agg(F.count("*").alias("documents"), F.min("id").alias("first_id"))
     recurring = broadcast_if_small(recurring.where(F.col("documents") >= settings.min_documents).drop("documents"))
@@ -90,17 +91,20 @@ def _tokens(line: Column) -> Column:
     return F.regexp_extract_all(shape, F.lit(r"\S+"), 0)
 
 
+def _numbered_lines(documents: DataFrame) -> DataFrame:
+    keyed = documents.select(document_key().alias("document"), "text")
+    return keyed.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+
+
 def _parsed_lines(documents: DataFrame, settings: LineDedupSettings) -> DataFrame:
     """Per line that is not blank: its document, its number, and hashes of its shape and its branches."""
-    keyed = documents.select(document_key().alias("document"), "text")
-    lines = keyed.select("document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
+    lines = _numbered_lines(documents).where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     leading, parts = settings.leading_tokens, settings.parts
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
     others = F.greatest(F.size("tokens") - leading, F.lit(0))
     cuts = [(leading + 1 + others * part / parts).cast("int") for part in range(parts + 1)]
     branches = [F.xxhash64(leaf, first, F.slice("tokens", first, end - first)) for first, end in pairwise(cuts)]
-    parsed = lines.select("id", "digest", "line_no", F.array_distinct(F.array(*branches)).alias("branches"))
+    parsed = lines.select(*_PLACE, F.array_distinct(F.array(*branches)).alias("branches"))
     return parsed.withColumn("shape", F.xxhash64("branches"))
 
 
@@ -126,18 +130,10 @@ def _branch_members(documents: DataFrame, lines: DataFrame, settings: LineDedupS
     placed = lines.withColumn("branch", F.explode("branches"))
     varied = (F.min("shape") < F.max("shape")).alias("varied")
     branches = placed.groupBy("branch").agg(F.count("*").alias("branch_lines"), varied)
-    branches = branches.where(F.col("varied") & (F.col("branch_lines") >= settings.min_documents)).drop("varied")
-    example = F.min(F.struct(F.struct("id", "digest").alias("document"), "line_no")).alias("example")
-    shapes = placed.join(broadcast_if_small(branches), "branch").groupBy("branch", "branch_lines", "shape")
-    shapes = checkpoint(shapes.agg(F.count("*").alias("lines"), example))
-    listed = F.expr("collect_list(struct(branch, branch_lines, shape, lines, example.line_no)) AS wanted")
-    wanted = shapes.groupBy("example.document").agg(listed)
-    wanted = wanted.hint("broadcast") if shapes.count() <= MAX_BROADCAST_ROWS else wanted
-    texts = documents.select(document_key().alias("document"), "text").join(wanted, "document")
-    return (
-        texts.select("wanted", F.split("text", "\n").alias("pieces"))
-        .selectExpr("inline(transform(wanted, member -> struct(member, get(pieces, member.line_no) AS line)))")
-        .toDF("member", "line")
-        .distinct()
-        .select("member.*", _tokens(F.col("line")).alias("tokens"))
-    )
+    branches = branches.where(F.col("varied") & (F.col("branch_lines") >= settings.min_documents))
+    branches = checkpoint(branches.drop("varied"))
+    shapes = sieve(placed, branches, ["branch"]).groupBy("branch", "shape")
+    shapes = shapes.agg(F.count("*").alias("lines"), F.min(F.struct(*_PLACE)).alias("example"))
+    shapes = checkpoint(shapes.select("branch", "shape", "lines", "example.*").join(branches, "branch"))
+    examples = sieve(_numbered_lines(documents), shapes, _PLACE).dropDuplicates(_PLACE)
+    return examples.join(shapes, _PLACE).withColumn("tokens", _tokens(F.col("line"))).drop("line", *_PLACE)

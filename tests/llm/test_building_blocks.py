@@ -1,4 +1,4 @@
-"""Words, tiles, components, labelled samples and calibration."""
+"""Words, tiles, sieves, components, labelled samples and calibration."""
 
 import random
 import re
@@ -15,6 +15,7 @@ from cellwear.llm.components import connected_components
 from cellwear.llm.frames import text_runs
 from cellwear.llm.isotonic import IsotonicCurve
 from cellwear.llm.labelled import labelled_texts, one_per_copy_group
+from cellwear.llm.sieve import sieve
 from cellwear.llm.text import characters_of, words_of
 from cellwear.llm.tiles import whole_groups, with_tiles
 from tests.llm.corpus import documents_of, prose, smallest_reachable
@@ -92,3 +93,13 @@ def test_isotonic_calibration_pools_violators(spark):
 
     calibrated = [row[0] for row in rows.select(curve.apply(F.col("raw"))).collect()]
     assert calibrated == pytest.approx([0, 1 / 3, 1 / 3, 1 / 3, 0.5, 0.5, 1])
+
+
+@pytest.mark.parametrize(("words", "most_strangers"), [(1, 9000), (256, 700), (1 << 20, 5)])
+def test_a_sieve_of_any_size_passes_every_wanted_row_once(spark, words, most_strangers):
+    rows = spark.range(10_000).selectExpr("id", "nullif(id % 7, 0) AS part")
+
+    passed = Counter(row.id for row in sieve(rows, rows.where("id % 10 = 0"), ["id", "part"], words).collect())
+
+    assert passed.keys() >= set(range(0, 10_000, 10)) and set(passed.values()) == {1}
+    assert len(passed) - 1000 <= most_strangers
