@@ -5,8 +5,8 @@
 2. A line's ratio is its characters outside links over the tags since the line before. Text that the page itself
    declares as furniture (a menu, a footer, an advert) counts as markup.
 3. Ratios are smoothed with a Gaussian and split into a low and a high cluster by a two-means threshold.
-4. The heaviest high-ratio region is the article. It is widened to its own element, so that its headline and
-   short paragraphs stay.
+4. The heaviest high-ratio region is the article, where text under a headline weighs more. It is widened to its
+   own element, so that its headline, short paragraphs and tables stay.
 """
 
 import math
@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame
 from cellwear.llm.frames import map_texts
 from cellwear.llm.html_lines import HEADINGS, Element, Line, read_lines
 
+# A short article under its headline is to win against a long thread of comments.
+_HEADLINE_WEIGHT = 5
+
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Add ``text``, the article in the whole ``html``, without a shuffle. ``sigma`` is measured in lines.
@@ -42,7 +45,10 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     high[ratios.argmax()] = True
     dense = {line for line, is_high in zip(lines, high & (ratios > 0)) if is_high}
     region = _article_region([line for line in lines if not line.furniture], dense)
-    return "\n".join(line.text for line in region if not _is_link_list(line, dense))
+    kept = [line for line in region if not _is_link_list(line, dense)]
+    while len(kept) > 1 and kept[-1].block.tag in HEADINGS and kept[-1] is not region[-1]:
+        kept.pop()
+    return "\n".join(line.text for line in kept)
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -68,19 +74,26 @@ def _article_region(lines: list[Line], dense: set[Line]) -> list[Line]:
     for line in lines:
         if line in dense:
             weights[line.block.container] += line.plain_chars
-    [(heaviest, weight)] = weights.most_common(1)
+    heaviest = max(weights, key=lambda part: weights[part] * (_HEADLINE_WEIGHT if part.titled else 1))
     # Bare divs look alike by accident, unless the page uses them as paragraphs.
     as_paragraphs = sum(line.block.container is heaviest for line in lines) == 1
     style = heaviest.style if as_paragraphs or not heaviest.is_bare else None
 
     def continues(part: Element) -> bool:
-        return part.style == style or (part.parent is heaviest.parent and 2 * weights[part] >= weight)
+        beside = part.parent is heaviest.parent and part.titled == heaviest.titled
+        return part.style == style or (beside and 2 * weights[part] >= weights[heaviest])
+
+    def belongs(line: Line) -> bool:
+        if continues(line.block.container):
+            return line in dense or line.is_prose or as_paragraphs
+        return line.block.host is heaviest and heaviest.tag not in ("html", "body")
 
-    if heaviest.article:
+    # A ``main`` is not taken whole if a smaller element in it holds both the headline and the text.
+    if heaviest.article and heaviest.article.titled == heaviest.titled:
         articles = {part.article for part in filter(continues, weights)} - {None}
-        inside = [line.block.article in articles for line in lines]
+        inside = [line.block.container.article in articles for line in lines]
     else:
-        inside = [continues(one.block.container) and (one in dense or one.is_prose or as_paragraphs) for one in lines]
+        inside = list(map(belongs, lines))
     first, end = inside.index(True), len(lines) - inside[::-1].index(True)
     region = lines[first:end]
     headlines = [place for place, line in enumerate(lines[:end]) if line.block.tag == "h1"]

@@ -1,7 +1,7 @@
 """Parser events turned into lines of text, each with its tag count and its place in the page."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -10,7 +10,8 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _PROSE = HEADINGS | set("address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _LAYOUT = set("article body br center details div fieldset hr html main section".split())
-_BLOCKS = _PROSE | _FURNITURE | _LAYOUT | set("table tbody td tfoot th thead tr".split())
+_TABLE = set("table tbody td tfoot th thead tr".split())
+_BLOCKS = _PROSE | _FURNITURE | _LAYOUT | _TABLE
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -26,24 +27,33 @@ _FURNITURE_WORDS = set(
     sponsored subscribe toolbar topbar widget""".split()
 )
 _STORY_WORDS = {"article", "entry", "post", "story"}
+# Headings by which pages announce their reader comments.
+_COMMENTS_HEADING = re.compile(
+    r"[\d ]*(readers?'? |leave a )?(comments?|repl(y|ies)|kommentare?|commentaires?|comentarios?)[\d ():]*"
+    r"|\d+ responses?",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A number too long for ``int``, which the parser would call on it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_FULL_PARAGRAPH_CHARS = 100
 
 
 class Element:
     """An element and what it inherits from its ancestors.
 
-    ``block`` is the nearest block, ``container`` the nearest one that groups paragraphs, and ``article`` the
-    nearest ``article`` or ``main``. ``style`` is equal for elements reached by the same tags and classes.
+    ``block`` is the nearest block, ``container`` the nearest one that groups paragraphs, ``host`` the nearest
+    container that is no part of a table, and ``article`` the nearest ``article`` or ``main``. ``style`` is equal
+    for elements reached by the same tags and classes. ``titled`` ones lie in a story that has its own headline.
     """
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
-        self.tag, self.parent, self.chars = tag, parent, 0
+        self.tag, self.parent, self.chars, self.titled = tag, parent, 0, False
         is_block = tag in _BLOCKS
         self.block = self if is_block else parent.block
         self.container = self if is_block and tag not in _PROSE else parent.container
+        self.host = self if self.container is self and tag not in _TABLE else parent.host
         declared = tag in ("article", "main") or attributes.get("role") == "main"
         self.article = self if declared else parent and parent.article
         self.style = hash((parent and parent.style, tag, attributes.get("class")))
@@ -91,6 +101,7 @@ def read_lines(html: str) -> list[Line]:
     reader.close()
     reader.end_line()
     _mark_furniture(reader.lines, reader.elements)
+    _mark_titled(reader.lines, reader.elements)
     return reader.lines
 
 
@@ -99,7 +110,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.current = Element("html", {}, None)
         self.elements, self.lines, self.open = [self.current], [], defaultdict(list)
-        self.pieces, self.link_chars, self.tags = [], 0, 0
+        self.pieces, self.link_chars, self.tags, self.first_empty = [], 0, 0, 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
@@ -132,9 +143,13 @@ class _LineReader(HTMLParser):
 
     def end_line(self):
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
-            self.lines.append(Line(text, max(len(text) - self.link_chars, 0), self.tags, self.current.block))
-            self.current.block.chars += len(text)
-            self.tags = 0
+            block = self.current.block
+            self.lines.append(Line(text, max(len(text) - self.link_chars, 0), self.tags, block))
+            block.chars += len(text)
+            announces = block.tag in HEADINGS and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(text)
+            if announces and block.container in self.elements[self.first_empty :]:
+                block.container.marks.add("comments")
+            self.tags, self.first_empty = 0, len(self.elements)
         self.pieces, self.link_chars = [], 0
 
     def _is_ended_by(self, tag):
@@ -170,3 +185,13 @@ def _mark_furniture(lines: list[Line], elements: list[Element]) -> None:
     if "h1" in declared and len(declared) > 1:
         for line in lines:
             line.furniture |= not line.block.article
+
+
+def _mark_titled(lines: list[Line], elements: list[Element]) -> None:
+    """Mark each container that holds a headline and several full paragraphs, its ``article``, and all within."""
+    paragraphs = Counter(line.block.container for line in lines if line.plain_chars >= _FULL_PARAGRAPH_CHARS)
+    for headline in (line.block for line in lines if line.block.tag == "h1" and not line.furniture):
+        story = headline.article if headline.article and headline.article.tag == "article" else headline.container
+        story.titled |= paragraphs[headline.container] > 1
+    for element in elements[1:]:
+        element.titled |= element.parent.titled

@@ -19,6 +19,7 @@ STORY = f"<h1>{TITLE}</h1>{BODY}"
 MENU = "<ul>" + "".join(f"<li><a href='/{number}'>Section {number}</a>" for number in range(6)) + "</ul>"
 OTHER = prose(25, "other")
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(70, number)}</p></div>" for number in range(10, 15))
+THREAD = "<ol>" + "".join(f"<li><b>reader</b><p>{prose(90, number)}" for number in range(20, 26)) + "</ol>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article></main><aside><p>{OTHER}</aside>",
@@ -38,6 +39,17 @@ LAYOUTS = {
     f"<p hidden>{OTHER}</p><!-- {OTHER} --><form><label>{OTHER}</label></form></article>",
     "sections": f"{MENU}<h1>{TITLE}</h1><div><section><p>{PARAGRAPHS[0]}<p>Yes.</section><aside>{OTHER}</aside>"
     f"<section><p>{PARAGRAPHS[2]}<p>{PARAGRAPHS[3]}<p>End.</section></div>",
+    "unnamed comments in main": f"{MENU}<main><div class='a'>{STORY}</div><div class='b'>{COMMENTS}</div></main>",
+    "main alone": f"{MENU}<main>{STORY}</main><div>{OTHER}</div>",
+    "thread longer than the article": f"{MENU}<div class='a'>{STORY}</div><div class='b'>{THREAD}</div>",
+    "unnamed sidebar of prose": f"{MENU}<div class='a'>{STORY}</div><div class='b'><p>{prose(120, 4)}</p></div>",
+    "announced comments": f"<article>{STORY}<section><h2>6 Comments</h2>{THREAD}</section></article>",
+    "titled links": f"<article>{STORY}<h2>Read on</h2>{MENU}</article>",
+    "lead and section": f"{MENU}<div>{STORY.replace('<p>Yes.', '<section><p>Yes.')}</section></div>",
+    "lead beside the body": f"{MENU}<div class=a>{STORY.replace('<p>Yes.', '</div><div class=b><p>Yes.')}</div>",
+    "closing section in main": f"{MENU}<main>{STORY.replace('<p>End.', '<section><p>End.')}</section></main>",
+    "landmarks on paragraphs": f"<h1>{TITLE}</h1><article>{BODY.replace('<p>', '<p role=main>')}</article>",
+    "closing table": f"{MENU}<div>{STORY.replace('<p>End.</p>', '<table><tr><td>End.</table>')}</div>{MENU}",
 }
 
 
@@ -46,6 +58,12 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ARTICLE
 
 
+def test_a_heading_about_comments_within_the_article_stays():
+    page = f"<div>{STORY}<h2>Comments</h2><p>{OTHER}</p></div>"
+
+    assert main_text(page).split("\n") == [*ARTICLE, "Comments", OTHER]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<title>no</title><style>p{}</style><p>  Fish &amp;\n\tchips&#33; <i>wo</i>rd <a href=x>&lt;b&gt;</a> </p>"
 
@@ -58,6 +76,7 @@ def test_smoothing_and_the_threshold():
 
 
 PIECES = ["<p>", "</p>", "<div class=ad>", "</div>", "<a href>", "</a>", "<h1>", "<article>", "<li>", "<td>", "<br>"]
+PIECES += ["<main>", "<p role=main>", "<div>", "<h2>"]
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)
