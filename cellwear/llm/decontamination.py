@@ -15,17 +15,18 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwear.llm.frames import map_texts
+from cellwear.llm.frames import map_texts, unused_name
 from cellwear.llm.hamming_index import HammingIndex, WindowHasher
 from cellwear.llm.text import characters_of, owners, shingles_of, words_of
-from cellwear.runtime import checkpoint
+from cellwear.runtime import MAX_BROADCAST_ROWS, checkpoint
 
 MATCHES = "array<struct<item_id: long, start: long, end: long, distance: int, similarity: double>>"
 _WINDOWS_AT_ONCE = 1 << 14
@@ -39,7 +40,8 @@ class DecontaminationSettings:
 
     Items of fewer than ``min_item_words`` words occur everywhere by chance and are no evidence. A line of an item
     with at least ``min_line_words`` words is also sought alone, such as a question without its answer. A benchmark
-    of more than ``index_words`` words is searched in several passes, with the same result.
+    of more than ``index_words`` words is searched in several passes, with the same result. Only the matches are
+    stored between passes.
     """
 
     shingle_words: int = 2
@@ -57,7 +59,7 @@ class DecontaminationSettings:
 def with_benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, settings: DecontaminationSettings = DecontaminationSettings()
 ) -> DataFrame:
-    """Add ``matches``: for each item or item line found in ``text``, its best occurrence. Texts are not shuffled.
+    """Add ``matches``: for each item or item line found in ``text``, its best occurrence.
 
     A match has the ``item_id``, the code point offsets ``start`` and ``end``, the Hamming ``distance`` and the
     ``similarity``; of equally good occurrences it is the first. Case, punctuation and spacing are ignored.
@@ -71,15 +73,15 @@ def with_benchmark_matches(
     rarities = uses.agg(F.log1p(count / F.count("*")).alias("rarity"))
 
     passes = max(1, math.ceil(words / settings.index_words))
-    documents = documents.withColumn("matches", F.array().cast(MATCHES))
-    for number in range(passes):
+
+    def search(number: int) -> Column:
         share = passages.where(F.pmod(F.xxhash64("item_id", "words"), passes) == number)
         needed = rarities.join(share.selectExpr("explode(words) AS word").distinct(), "word", "left_semi")
-        index = PassageIndex(share.toArrow(), needed.toArrow(), settings)
-        documents = checkpoint(documents) if number else documents
-        found = F.concat("matches", map_texts("text", index.find, MATCHES))
-        documents = documents.withColumn("matches", F.sort_array(found))
-    return documents
+        return map_texts("text", PassageIndex(share.toArrow(), needed.toArrow(), settings).find, MATCHES)
+
+    matched = documents.withColumn("matches", F.sort_array(search(0)))
+    further = [_texts_with_matches(documents, search(number)) for number in range(1, passes)]
+    return _with_further_matches(matched, reduce(DataFrame.union, further)) if further else matched
 
 
 def decontaminate(
@@ -90,6 +92,23 @@ def decontaminate(
     return with_benchmark_matches(packed, benchmark, settings).where("size(matches) = 0").select("row.*")
 
 
+def _texts_with_matches(documents: DataFrame, matches: Column) -> DataFrame:
+    """One stored row of ``digest`` and ``matches`` for each distinct text that has any."""
+    found = documents.select(F.md5("text").alias("digest"), matches.alias("matches"))
+    return checkpoint(found.where("size(matches) > 0").dropDuplicates(["digest"]))
+
+
+def _with_further_matches(matched: DataFrame, found: DataFrame) -> DataFrame:
+    digest, more = unused_name(), unused_name()
+    few = found.selectExpr("explode(matches)").count() <= MAX_BROADCAST_ROWS
+    per_text = found.groupBy(F.col("digest").alias(digest)).agg(F.flatten(F.collect_list("matches")).alias(more))
+    # Read from storage, this side lets adaptive execution split the partition of a much-copied text.
+    per_text = per_text.hint("broadcast") if few else checkpoint(per_text)
+    joined = matched.join(per_text, F.md5("text") == F.col(digest), "left")
+    merged = F.coalesce(F.sort_array(F.concat("matches", more)), "matches")
+    return joined.withColumn("matches", merged).drop(digest, more)
+
+
 def _passages(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
     """The word hashes of each item and of each of its long lines."""
 
