@@ -46,14 +46,19 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
     are returned as often as they came. A null id links but never names a component, so ``component_id`` is null
     only where no member has an id. Other columns are ignored, and an empty table gives an empty result.
     """
-    members = _members(documents, settings)
+    printed = checkpoint(_fingerprinted(documents, settings))
+    rooted = _rooted_fingerprints(printed, settings)
+    # With both sides read from storage, adaptive execution can split the partition of a huge component.
+    firsts = checkpoint(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    members = printed.join(rooted.select("fingerprint", "root").join(firsts, "root"), "fingerprint")
     return members.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, the one with the smallest id, with all its columns."""
     key, place = unused_name(), unused_name()
-    keepers = _members(documents, settings).where("document = keeper").select(F.col("keeper").alias(key))
+    rooted = _rooted_fingerprints(_fingerprinted(documents, settings), settings)
+    keepers = rooted.groupBy("root").agg(F.min("document").alias(key)).select(key)
     kept = documents.withColumn(key, document_key()).join(keepers, key, "left_semi")
     numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(place) == 1).drop(key, place)
@@ -72,12 +77,15 @@ def fingerprint(text: str, settings: SimHashSettings) -> int:
     return np.packbits(2 * votes > count).view(np.int64).item()
 
 
-def _members(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Each row's ``document`` key and fingerprint, with its component's smallest id and ``keeper`` key."""
+def _fingerprinted(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     simhash = map_texts("text", lambda texts: [fingerprint(text, settings) for text in texts], "long")
-    printed = checkpoint(documents.select("doc_id", document_key().alias("document"), simhash.alias("fingerprint")))
+    return documents.select("doc_id", document_key().alias("document"), simhash.alias("fingerprint"))
+
+
+def _rooted_fingerprints(printed: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Each distinct fingerprint with its smallest id and ``document`` key, and the ``root`` of its component."""
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.min("document").alias("document"))
-    distinct = checkpoint(distinct.repartition(task_count(documents.sparkSession)))
+    distinct = checkpoint(distinct.repartition(task_count(printed.sparkSession)))
 
     keyed = distinct.select("fingerprint").mapInArrow(
         partial(_keys, max_distance=settings.max_distance), "key long, fingerprint long"
@@ -86,11 +94,7 @@ def _members(documents: DataFrame, settings: SimHashSettings) -> DataFrame:
     roots = connected_components(tiles.mapInArrow(partial(_verify, max_distance=settings.max_distance), LINKS))
 
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
-    firsts = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.min("document").alias("keeper"))
-    # With both sides read from storage, adaptive execution can split the partition of a huge component.
-    named = rooted.select("fingerprint", "root").join(checkpoint(firsts), "root")
-    return printed.join(named, "fingerprint")
+    return checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
 def _keys(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
