@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellwear import schemas
+from cellwear.operators.repeats import once_per_key
 from cellwear.settings import IngestSettings, Settings, StreamSettings
 from cellwear.sources.batches import AppendTable
 from cellwear.sources.tables import load_stream, read_stream, table_path
@@ -114,3 +115,17 @@ def test_requests_count_once_however_late_and_often_they_come(spark, tiny_dir, t
     assert column(job(follow_requests), "reasons", ["request_id"]) == ["", "malformed", ""]
     [after] = job(follow_latest_estimates).collect()
     assert after.asDict() == before.asDict() | {"n_requests": 2}
+
+
+def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, tmp_path):
+    rows = spark.range(30_000).selectExpr("CASE WHEN id < 50 THEN id WHEN id % 2 = 0 THEN 7 END AS id")
+    rows.write.parquet(f"{tmp_path}/in")
+    distinct = once_per_key(read_stream(spark, f"{tmp_path}/in", rows.schema), "id")
+    writer = distinct.writeStream.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True)
+
+    query = writer.start(f"{tmp_path}/out")
+    query.awaitTermination()
+
+    assert [row.id for row in spark.read.parquet(f"{tmp_path}/out").sort("id").collect()] == [None, *range(50)]
+    [state] = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 300
