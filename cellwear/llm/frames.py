@@ -4,14 +4,18 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from cellwear.runtime import default_option
+
 # Texts are worked on in runs that keep per-character arrays in the processor's cache. No text is ever cut.
 RUN_CHARS = 1 << 17
 RUN_ROWS = 1 << 12
+# The JVM and the Python worker each hold a batch several times over, so batches of texts are kept small.
+BATCH_BYTES = 1 << 21
 
 
 def text_runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
@@ -29,6 +33,7 @@ def text_runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
 
 def map_texts(column: str, function: Callable[[list[str]], Sequence], returns: str) -> Column:
     """Apply ``function``, which maps a list of texts to as many values of the SQL type ``returns``."""
+    default_option(SparkSession.active(), "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
