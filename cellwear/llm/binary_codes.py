@@ -13,6 +13,8 @@ import numpy as np
 MIN_CODE_BITS = 256
 _ROTATIONS = 2
 
+Decoded = tuple[np.ndarray, np.ndarray]
+
 
 class Quantizer:
     """The random rotations for vectors of one length. A vector of few dimensions is rotated into more."""
@@ -21,6 +23,8 @@ class Quantizer:
         self.dimensions, self.bits = dimensions, max(MIN_CODE_BITS, math.ceil(dimensions / 64) * 64)
         gaussian = np.random.default_rng([seed, dimensions]).standard_normal((_ROTATIONS, self.bits, dimensions))
         self.rotations = np.linalg.qr(gaussian).Q
+        # Single precision rounds far more finely than a code estimates.
+        self.decoders = (self.rotations / math.sqrt(self.bits)).astype(np.float32)
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per unit vector, both codes as packed bits and both correction factors."""
@@ -28,17 +32,29 @@ class Quantizer:
         factors = np.abs(rotated).sum(axis=2) / math.sqrt(self.bits)
         return np.packbits(rotated > 0).reshape(-1, _ROTATIONS * self.bits // 8), factors.astype(np.float32)
 
-    def decode(self, codes: np.ndarray, factors: np.ndarray, rotation: int) -> tuple[np.ndarray, np.ndarray]:
+    def decode(self, codes: np.ndarray, factors: np.ndarray, rotation: int) -> Decoded:
         """Unbiased estimates of the vectors from one of their codes, and each error's variance per direction."""
-        signs = np.unpackbits(codes, axis=1)[:, rotation * self.bits : (rotation + 1) * self.bits] * 2.0 - 1
-        factor = factors[:, rotation].astype(np.float64)
-        estimates = signs @ self.rotations[rotation] / (math.sqrt(self.bits) * factor[:, None])
+        signs = np.unpackbits(np.hsplit(codes, _ROTATIONS)[rotation], axis=1).view(np.int8) * 2 - 1
+        factor = factors[:, rotation].astype(np.float32)
+        estimates = signs.astype(np.float32) @ self.decoders[rotation] / factor[:, None]
         return estimates, (1 / factor**2 - 1) / (self.bits - 1)
 
     def standard_error(self, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
-        """Of the estimate for each pair of vectors with these error variances, if their cosine is ``cosine``."""
-        own = (1 - cosine**2) * np.add.outer(left, right)
-        return np.sqrt(own + max(self.dimensions - 2 + cosine**2, 0) * np.outer(left, right))
+        """Of the estimate for two vectors with these error variances, if their cosine is ``cosine``."""
+        return np.sqrt((1 - cosine**2) * (left + right) + max(self.dimensions - 2 + cosine**2, 0) * left * right)
+
+    def possible_pairs(
+        self, left: Decoded, right: Decoded, cosine: float, standard_errors: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The positions in ``left`` and ``right`` of the pairs whose upper confidence bound reaches ``cosine``."""
+        (ones, left_variance), (others, right_variance) = left, right
+        estimates = ones @ others.T
+        # The widest bound of a row rules out most of its pairs, so that few need a bound of their own.
+        widest = standard_errors * self.standard_error(left_variance, right_variance.max(initial=0), cosine)
+        rows, columns = np.divmod(np.flatnonzero(estimates >= (cosine - widest)[:, None]), len(others))
+        margin = standard_errors * self.standard_error(left_variance[rows], right_variance[columns], cosine)
+        possible = estimates[rows, columns] >= cosine - margin
+        return rows[possible], columns[possible]
 
 
 def band_keys(codes: np.ndarray, band: int, width: int, seed: int) -> np.ndarray:

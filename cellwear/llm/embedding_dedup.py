@@ -146,10 +146,9 @@ def _doubtful_pairs(
             quantizer, codes, factors = quantizer_for(length), _codes(tile), to_matrix(tile["factors"], 2)
             side, nodes = tile["side"].to_numpy(), tile["node"].to_numpy()
             left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-            ones, left_variance = quantizer.decode(codes[left], factors[left], 0)
-            others, right_variance = quantizer.decode(codes[right], factors[right], 1)
-            error = quantizer.standard_error(left_variance, right_variance, settings.threshold)
-            rows, columns = np.nonzero(ones @ others.T + settings.standard_errors * error >= settings.threshold)
+            ones = quantizer.decode(codes[left], factors[left], 0)
+            others = quantizer.decode(codes[right], factors[right], 1)
+            rows, columns = quantizer.possible_pairs(ones, others, settings.threshold, settings.standard_errors)
             left, right = left[rows], right[columns]
             fresh = (side[left] != 0) | (nodes[left] < nodes[right])
             left, right = left[fresh], right[fresh]

@@ -40,11 +40,26 @@ def test_estimates_are_unbiased_and_their_standard_error_is_right(cosine):
 
     errors = (left * right).sum(axis=1) - cosine
 
-    standardised = errors / quantizer.standard_error(left_variance, right_variance, cosine).diagonal()
+    standardised = errors / quantizer.standard_error(left_variance, right_variance, cosine)
     assert abs(standardised.mean()) < 0.1
     assert standardised.std() == pytest.approx(1, abs=0.1)
 
 
+def test_possible_pairs_are_those_whose_own_bound_reaches_the_threshold():
+    random, quantizer = np.random.default_rng(3), Quantizer(64, 42)
+    coded = quantizer.encode(at_cosine(unit(np.ones((150, 64))), 0.85, random))
+    ones, left_variance = left = quantizer.decode(*coded, 0)
+    others, right_variance = right = quantizer.decode(*coded, 1)
+    bounds = ones @ others.T + 5 * quantizer.standard_error(left_variance[:, None], right_variance, 0.93)
+
+    found = np.column_stack(quantizer.possible_pairs(left, right, 0.93, 5))
+
+    assert 0 < len(found) < bounds.size
+    assert found.tolist() == np.argwhere(bounds >= 0.93).tolist()
+    nothing = quantizer.decode(*(part[:0] for part in coded), 1)
+    assert not np.size(quantizer.possible_pairs(left, nothing, 0.93, 5))
+
+
 def test_a_crowd_of_near_copies_in_tiles_matches_all_pairs(spark):
     random = np.random.default_rng(1)
     scattered = unit(random.standard_normal((400, 64)))
