@@ -33,11 +33,18 @@ _COMMENTS_HEADING = re.compile(
     r"|\d+ responses?",
     re.IGNORECASE,
 )
+# Labels that pages put above an advert.
+_ADVERT_LABEL = re.compile(
+    r"\W*(advertisements?|sponsored( content| links?)?|anzeige|werbung|publicité|publicidad)\W*", re.IGNORECASE
+)
+# Class names that tell what an element has, lacks or is filed under, rather than what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![^\s_-])(has|no|with|without)[_-]\S*|(?<!\S)(category|tag)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A number too long for ``int``, which the parser would call on it.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FULL_PARAGRAPH_CHARS = 100
+_ADVERT_CHARS = 400
 
 
 class Element:
@@ -66,7 +73,7 @@ class Element:
         if attributes and tag not in ("html", "body"):
             if not self.in_code and tag not in HEADINGS:
                 names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-                words = set(map(str.lower, _NAME_WORD.findall(names)))
+                words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
                 self.marks |= _FURNITURE_WORDS & words
                 self.in_story |= bool(_STORY_WORDS & words)
             concealed = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
@@ -100,7 +107,7 @@ def read_lines(html: str) -> list[Line]:
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_line()
-    _mark_furniture(reader.lines, reader.elements)
+    _mark_furniture(reader.lines, reader.elements, reader.labelled)
     _mark_titled(reader.lines, reader.elements)
     return reader.lines
 
@@ -109,7 +116,7 @@ class _LineReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.current = Element("html", {}, None)
-        self.elements, self.lines, self.open = [self.current], [], defaultdict(list)
+        self.elements, self.lines, self.labelled, self.open = [self.current], [], [], defaultdict(list)
         self.pieces, self.link_chars, self.tags, self.first_empty = [], 0, 0, 0
 
     def handle_starttag(self, tag, attrs):
@@ -147,11 +154,19 @@ class _LineReader(HTMLParser):
             self.lines.append(Line(text, max(len(text) - self.link_chars, 0), self.tags, block))
             block.chars += len(text)
             announces = block.tag in HEADINGS and block.tag != "h1" and _COMMENTS_HEADING.fullmatch(text)
-            if announces and block.container in self.elements[self.first_empty :]:
+            if announces and self._opens(block.container):
                 block.container.marks.add("comments")
+            elif block.tag not in ("h1", "h2", "li", "td", "th") and _ADVERT_LABEL.fullmatch(text):
+                self.lines[-1].furniture = True
+                if block.container.tag == "div" and self._opens(block.container):
+                    self.labelled.append(block.container)
             self.tags, self.first_empty = 0, len(self.elements)
         self.pieces, self.link_chars = [], 0
 
+    def _opens(self, element):
+        """Whether the current line is the first of an element."""
+        return element in self.elements[self.first_empty :]
+
     def _is_ended_by(self, tag):
         block = self.current.block
         if self.current.hidden and not block.hidden:
@@ -164,10 +179,11 @@ class _LineReader(HTMLParser):
             self.current = self.current.parent
 
 
-def _mark_furniture(lines: list[Line], elements: list[Element]) -> None:
+def _mark_furniture(lines: list[Line], elements: list[Element], labelled: list[Element]) -> None:
     """Mark lines in named furniture, and all lines outside an article that holds the page's headline.
 
     An element that holds most of the page and its first article or a headline is a wrapper, whatever its name.
+    A short one that is ``labelled`` as an advert is furniture.
     """
     firsts = {element.tag: element for element in reversed(elements) if element.tag in ("main", "article")}
     around_landmark = {*firsts.values(), *(element for element in elements if element.tag == "h1")}
@@ -175,12 +191,15 @@ def _mark_furniture(lines: list[Line], elements: list[Element]) -> None:
         element.parent.chars += element.chars
         if element in around_landmark:
             around_landmark.add(element.parent)
+    for element in labelled:
+        if element.chars <= _ADVERT_CHARS and element not in around_landmark:
+            element.marks.add("advert")
     for element in elements[1:]:
         wrapper = element in around_landmark and element.tag != "header" and 2 * element.chars > elements[0].chars
         element.marks = element.parent.marks if wrapper else element.parent.marks | element.marks
     for line in lines:
         titles_article = line.block.tag in HEADINGS and line.block.in_story and line.block.marks == {"header"}
-        line.furniture = bool(line.block.marks) and not titles_article
+        line.furniture |= bool(line.block.marks) and not titles_article
     declared = [line.block.tag for line in lines if line.block.article and not line.furniture]
     if "h1" in declared and len(declared) > 1:
         for line in lines:

@@ -49,6 +49,11 @@ LAYOUTS = {
     "lead beside the body": f"{MENU}<div class=a>{STORY.replace('<p>Yes.', '</div><div class=b><p>Yes.')}</div>",
     "closing section in main": f"{MENU}<main>{STORY.replace('<p>End.', '<section><p>End.')}</section></main>",
     "landmarks on paragraphs": f"<h1>{TITLE}</h1><article>{BODY.replace('<p>', '<p role=main>')}</article>",
+    "filed under furniture words": f"<article class='post category-social tag-cookies'>{STORY}</article>"
+    f"<div id=comments>{THREAD}</div>",
+    "body that mentions its adverts": f"{MENU}<h1>{TITLE}</h1><div class='text text--with-ads no-sidebar'>{BODY}</div>",
+    "labelled advert": f"<article><h1>{TITLE}</h1><div><p>- Advertisement -<p>{OTHER}</div>{BODY}</article>",
+    "label above the body": f"<article><h1>{TITLE}</h1><div><p>Anzeige</p>{BODY}</div></article>",
     "closing table": f"{MENU}<div>{STORY.replace('<p>End.</p>', '<table><tr><td>End.</table>')}</div>{MENU}",
 }
 
