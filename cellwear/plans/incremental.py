@@ -38,9 +38,9 @@ class CycleLedger:
 
     def apply(self, delivery: int, samples: DataFrame) -> None:
         """Merge a delivery of samples, deleting the rows that it rules out."""
-        if delivery in self.cycles.batches():
+        if self.cycles.has(delivery):
             return
-        if delivery not in self.totals.batches():
+        if not self.totals.has(delivery):
             arrived = checkpoint(_totals_of(samples))
             self.totals.upsert(delivery, self.totals.read(arrived.select(*CELL).distinct()).unionByName(arrived))
         totals = self.totals.written_in(delivery)
@@ -68,7 +68,7 @@ class FeatureLedger:
 
     def apply(self, delivery: int, cycles: DataFrame) -> None:
         """Merge a delivery of cycle rows."""
-        if delivery in self.features.batches():
+        if self.features.has(delivery):
             return
         self.cycles.upsert(delivery, in_catalog(cycles, self.catalog).select("*", *named(delivered_in=f"{delivery}L")))
         touched = self.cycles.written_in(delivery).select(*CELL).distinct()
@@ -77,7 +77,7 @@ class FeatureLedger:
 
     def read(self) -> DataFrame:
         """The current training table, with what the latest delivery did to each row as ``last_change``."""
-        latest = max(self.features.batches(), default=0)
+        latest = self.features.latest()
         change = f"CASE {latest} WHEN delivered_in THEN 'inserted' WHEN rebuilt_in THEN 'updated' ELSE 'kept' END"
         return self.features.read().selectExpr(*feature_schema(self.settings).names, f"{change} AS last_change")
 

@@ -2,6 +2,8 @@
 
 Each batch is written once to its own folder and counts only when Spark has marked that write as
 successful. Replaying a batch changes nothing and a stop midway leaves the earlier state in force.
+
+Before a batch starts, a small file sums up those before it, so its cost does not grow with the table's age.
 """
 
 from collections.abc import Iterable, Sequence
@@ -23,15 +25,21 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self.spark, self.folder, self.schema = spark, folder, schema
-        self._finished: set[int] = set()
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch is finished."""
+        return storage.exists(self.spark, f"{self._path(batch)}/_SUCCESS")
+
+    def latest(self) -> int:
+        """The newest finished batch, or -1."""
+        if not (progress := storage.read_json(self.spark, f"{self.folder}/_progress.json")):
+            return max(self.batches(), default=-1)
+        return progress["started" if self.has(progress["started"]) else "finished"]
 
     def batches(self) -> list[int]:
-        """The finished batches, oldest first."""
-        if storage.child_count(self.spark, self.folder) != len(self._finished):
-            names = storage.child_names(self.spark, self.folder)
-            new = {int(name.removeprefix("batch=")) for name in names if name.startswith("batch=")} - self._finished
-            self._finished |= {batch for batch in new if storage.exists(self.spark, f"{self._path(batch)}/_SUCCESS")}
-        return sorted(self._finished)
+        """The finished batches, oldest first. This lists the whole folder."""
+        names = (name for name in storage.child_names(self.spark, self.folder) if name.startswith("batch="))
+        return sorted(filter(self.has, (int(name.removeprefix("batch=")) for name in names)))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
@@ -39,10 +47,10 @@ class AppendTable:
 
     def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a batch unless it is there already, and return it as read back."""
-        finished = self.batches()
-        if batch not in finished:
-            if finished and batch < finished[-1]:
-                raise ValueError(f"batch {batch} comes too late: {self.folder} is at batch {finished[-1]}")
+        if not self.has(batch):
+            if batch < (latest := self.latest()):
+                raise ValueError(f"batch {batch} comes too late: {self.folder} is at batch {latest}")
+            storage.write_json(self.spark, f"{self.folder}/_progress.json", {"finished": latest, "started": batch})
             writer = rows.write.mode("overwrite").partitionBy(*partition_by)
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._path(batch))
         return self.read([batch])
@@ -57,24 +65,15 @@ class AppendTable:
 class _BucketedBatches(AppendTable):
     """Batches with one folder per ``bucket``. A *part* is a bucket and a batch."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        super().__init__(spark, folder, schema)
-        self._listed: dict[int, list[int]] = {}
-
-    def parts(self) -> list[tuple[int, int]]:
-        """The parts of the finished batches, oldest first."""
-        return [(bucket, batch) for batch in self.batches() for bucket in self._buckets(batch)]
+    def buckets(self, batch: int) -> list[int]:
+        """The buckets in which a batch has rows; none unless it is finished."""
+        names = storage.child_names(self.spark, self._path(batch)) if self.has(batch) else []
+        return [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
 
     def read_parts(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
         """The rows of the given parts."""
         return self._scan([f"{self._path(batch)}/bucket={bucket}" for bucket, batch in parts])
 
-    def _buckets(self, batch: int) -> list[int]:
-        if batch not in self._listed:
-            names = storage.child_names(self.spark, self._path(batch))
-            self._listed[batch] = [int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")]
-        return self._listed[batch]
-
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it names. A key may have many rows.
@@ -97,12 +96,20 @@ class KeyedTable:
         stored = schema_of(schema, _batch=LONG, _marker=BOOLEAN)
         self._changes = _BucketedBatches(spark, f"{folder}/changes", stored)
         self._snapshots = _BucketedBatches(spark, f"{folder}/snapshots", stored)
-        if not (layout := storage.read_json(spark, f"{folder}/layout.json")):
-            if self.batches():
-                raise ValueError(f"{folder} was written without buckets and must be built again")
-            layout = {"buckets": int(spark.conf.get(BUCKETS_OPTION, str(DEFAULT_BUCKETS)))}
-            storage.write_json(spark, f"{folder}/layout.json", layout)
-        self._bucket = f"pmod(xxhash64({', '.join(bucket_by or keys)}), {layout['buckets']}) AS bucket"
+        self._spark, self._layout_file = spark, f"{folder}/layout.json"
+        layout = storage.read_json(spark, self._layout_file) or {}
+        if "layers" not in layout and self.batches():
+            raise ValueError(f"{folder} has no record of its layers and must be built again")
+        self._buckets = layout.get("buckets") or int(spark.conf.get(BUCKETS_OPTION, str(DEFAULT_BUCKETS)))
+        self._bucket_by = ", ".join(bucket_by or keys)
+
+    def has(self, batch: int) -> bool:
+        """Whether a batch has been applied."""
+        return self._changes.has(batch)
+
+    def latest(self) -> int:
+        """The newest batch that has been applied, or -1."""
+        return self._changes.latest()
 
     def batches(self) -> list[int]:
         """The batches that have been applied, oldest first."""
@@ -116,7 +123,7 @@ class KeyedTable:
         """The current rows, or those that match a row of ``only`` on its columns, which include ``bucket_by``."""
         layers = self._layers()
         if only is not None and layers:
-            needed = {row.bucket for row in only.selectExpr(self._bucket).distinct().collect()}
+            needed = {row.bucket for row in only.selectExpr(self._bucket()).distinct().collect()}
             layers = {bucket: layers[bucket] for bucket in needed & layers.keys()}
         return self._merge(layers, only).selectExpr(*self.columns)
 
@@ -125,20 +132,29 @@ class KeyedTable:
         changes = rows.selectExpr(*self.columns, "false AS _marker")
         if clear is not None:
             changes = changes.unionByName(clear.selectExpr(*self.keys, "true AS _marker"), allowMissingColumns=True)
-        self._store(self._changes, batch, changes.selectExpr("*", f"{batch}L AS _batch"))
+        if not self.has(batch):
+            storage.write_json(self._spark, self._layout_file, {"layers": self._layers(), "buckets": self._buckets})
+            self._store(self._changes, batch, changes.selectExpr("*", f"{batch}L AS _batch"))
         if due := {bucket: own for bucket, own in self._layers().items() if len(own) > self.snapshot_every}:
-            self._store(self._snapshots, self.batches()[-1], self._merge(due))
+            self._store(self._snapshots, self.latest(), self._merge(due))
+
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({self._bucket_by}), {self._buckets}) AS bucket"
 
     def _store(self, table: AppendTable, batch: int, rows: DataFrame) -> None:
-        table.append(batch, rows.selectExpr("*", self._bucket).hint("rebalance", "bucket"), ["bucket"])
+        table.append(batch, rows.selectExpr("*", self._bucket()).hint("rebalance", "bucket"), ["bucket"])
 
     def _layers(self) -> dict[int, list[int]]:
         """Per bucket, the batch of its latest snapshot, or -1, and then the batches that have changed it since."""
-        layers = {bucket: [batch] for bucket, batch in self._snapshots.parts()}
-        for bucket, batch in self._changes.parts():
-            if batch > layers.setdefault(bucket, [-1])[0]:
-                layers[bucket].append(batch)
-        return layers
+        latest = self.latest()
+        layout = storage.read_json(self._spark, self._layout_file) or {"layers": {}, "buckets": self._buckets}
+        self._buckets = layout["buckets"]
+        layers = {int(bucket): own for bucket, own in layout["layers"].items()}
+        for bucket in self._changes.buckets(latest):
+            if latest > layers.setdefault(bucket, [-1])[-1]:
+                layers[bucket].append(latest)
+        folded = (bucket for bucket in self._snapshots.buckets(latest) if layers[bucket][-1] <= latest)
+        return layers | {bucket: [latest] for bucket in folded}
 
     def _merge(self, layers: dict[int, list[int]], only: DataFrame | None = None) -> DataFrame:
         snapshots = [(bucket, own[0]) for bucket, own in layers.items() if own[0] >= 0]

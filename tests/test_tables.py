@@ -12,7 +12,7 @@ from cellwear.plans.feature_tables import build_features
 from cellwear.plans.incremental import CycleLedger, FeatureLedger, quarterly_deliveries
 from cellwear.settings import IngestSettings
 from cellwear.sources import storage
-from cellwear.sources.batches import BUCKETS_OPTION, KeyedTable
+from cellwear.sources.batches import BUCKETS_OPTION, AppendTable, KeyedTable
 from cellwear.sources.tables import read_datasets, replace_series
 from tests.support import assert_same_rows, column, cycles_of, life, sample, samples_of, table_of, write_rows
 
@@ -110,6 +110,33 @@ def test_a_failed_batch_is_invisible_and_a_replayed_one_changes_nothing(spark, t
         table.upsert(2, table_of(spark, [("a", 2)], PAIRS))
 
 
+def test_a_reopened_table_looks_at_its_latest_batches_only(spark, tmp_path, monkeypatch):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), StructType.fromDDL(PAIRS), ["name"], snapshot_every=2)
+
+    reader = opened()
+    for batch in range(4):
+        opened().upsert(batch, table_of(spark, [("a", batch)], PAIRS))
+    listed, child_names = [], storage.child_names
+    monkeypatch.setattr(storage, "child_names", lambda _, folder: listed.append(folder) or child_names(spark, folder))
+
+    opened().upsert(4, table_of(spark, [("b", 4)], PAIRS))
+
+    assert sorted(reader.read().collect()) == [("a", 3), ("b", 4)]
+    assert {folder.rpartition("/")[2] for folder in listed} == {"batch=3", "batch=4"}
+
+
+def test_appended_batches_are_a_plain_partitioned_table(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), StructType.fromDDL(PAIRS))
+    assert table.latest() == -1
+
+    for batch in (2, 5, 2):
+        table.append(batch, table_of(spark, [("a", batch)], PAIRS))
+
+    assert (table.latest(), table.has(2), table.has(3)) == (5, True, False)
+    assert sorted(spark.read.parquet(str(tmp_path)).collect()) == [("a", 2, 2), ("a", 5, 5)]
+
+
 def test_late_files_move_the_end_of_life_both_ways(spark, catalog, tmp_path):
     ledger = CycleLedger(str(tmp_path), catalog, IngestSettings(min_cycles=3))
     bystander = [sample(cycle, cell_id="other") for cycle in (1, 2, 3)]
