@@ -4,16 +4,19 @@ import base64
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
-from itertools import pairwise
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 # How byte-level vocabularies in rank files cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging takes quadratic time in the length of a word, so freakishly long ones are encoded in stretches.
-_LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
+_STRETCH = 2000
+_UNBROKEN = re.compile(r"\S+|\s+")
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _USUAL_MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("[REPLY]", "</s>")}
 
@@ -77,11 +80,11 @@ class ChatCodec:
         learned, steps = np.array(learned, int), np.zeros(offsets[-1] + 1, np.int8)
         steps[offsets[learned]] += 1
         steps[offsets[learned + 1 + self.template.learn_end]] -= 1
-        return np.concatenate([np.array(segment, np.int32) for segment in segments]), np.cumsum(steps[:-1]) > 0
+        return np.fromiter(chain.from_iterable(segments), np.int32, offsets[-1]), np.cumsum(steps[:-1]) > 0
 
     def render(self, ids: np.ndarray) -> str:
         """The formatted text that the ids stand for."""
-        return "".join(control + content for control, content in self._segments(ids))
+        return _as_text(self._spell(ids)[0])
 
     def turns(self, ids: np.ndarray) -> list[tuple[str, str]]:
         """The ``(role, text)`` turns that were assembled."""
@@ -95,17 +98,38 @@ class ChatCodec:
 
     def learned_text(self, ids: np.ndarray, mask: np.ndarray) -> str:
         """All content under the loss mask, unescaped."""
-        return _unescape(self.vocabulary.decode(ids[mask & (ids < self.vocabulary.n_vocab)].tolist()))
+        return _unescape(self.render(ids[mask & (ids < self.vocabulary.n_vocab)]))
 
     def _encode(self, text: str) -> list[int]:
         text = self.needs_escape.sub(r"\g<0>\\", text)
-        cuts = [0, *(run.end() for run in _LONG_RUN.finditer(text)), len(text)]
-        return [token for first, end in pairwise(cuts) for token in self.vocabulary.encode_ordinary(text[first:end])]
+        cuts = [end for end in range(_STRETCH, len(text), _STRETCH) if _UNBROKEN.fullmatch(text, end - _STRETCH, end)]
+        ids = []
+        for first, end in pairwise([0, *cuts, len(text)]):
+            ids += self.vocabulary.encode_ordinary(text[first:end])
+        return ids
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes of every id, the reserved ones included. An id that the vocabulary skips has none."""
+        tokens = {self.vocabulary.encode_single_token(token): token for token in self.vocabulary.token_byte_values()}
+        ordinary = (tokens.get(number, b"") for number in range(self.vocabulary.n_vocab))
+        return pa.array([*ordinary, *map(str.encode, self.template.controls)], pa.large_binary())
+
+    def _spell(self, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+        """The bytes of the tokens end to end, and the offsets of the tokens' bounds in them."""
+        _, offsets, spelled = self._spellings.take(pa.array(ids)).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(ids) + 1)
+        return spelled.to_pybytes()[: offsets[-1]], offsets
 
     def _segments(self, ids: np.ndarray) -> list[tuple[str, str]]:
         """Each control string with the escaped content that follows it."""
-        places, ids = [*np.flatnonzero(ids >= self.vocabulary.n_vocab), len(ids)], ids.tolist()
-        return [(self.controls[ids[at]], self.vocabulary.decode(ids[at + 1 : end])) for at, end in pairwise(places)]
+        spelled, offsets = self._spell(ids)
+        spans = pairwise([*np.flatnonzero(ids >= self.vocabulary.n_vocab).tolist(), len(ids)])
+        return [(self.controls[ids[at]], _as_text(spelled[offsets[at + 1] : offsets[end]])) for at, end in spans]
+
+
+def _as_text(spelled: bytes) -> str:
+    return spelled.decode(errors="replace")
 
 
 def _unescape(text: str) -> str:
