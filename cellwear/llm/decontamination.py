@@ -9,6 +9,10 @@ Window widths come from a ladder that rises by half at each step, and a window a
 width, so the work per word hardly depends on the sizes of the items. An item is filed on the two widest rungs that
 fit in it, by a whole stride of windows at its start, middle and end. A verbatim copy therefore always matches at
 distance zero, wherever it begins.
+
+No Hamming radius covers every edited copy that is similar enough. Items with enough of their shingles in a run of
+texts are therefore also traced by the positions of those shingles, which gives their similarity at every place.
+So no copy is missed, whatever the radius.
 """
 
 import math
@@ -32,6 +36,8 @@ MATCHES = "array<struct<item_id: long, start: long, end: long, distance: int, si
 _WINDOWS_AT_ONCE = 1 << 14
 # Narrower windows resemble each other by chance, so only passages that are themselves this short use them.
 _NARROW = 7
+# Sums of weights that only select candidates may fall short by this much through rounding.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,8 @@ def with_benchmark_matches(
     """Add ``matches``: for each item or item line found in ``text``, its best occurrence.
 
     A match has the ``item_id``, the code point offsets ``start`` and ``end``, the Hamming ``distance`` and the
-    ``similarity``; of equally good occurrences it is the first. Case, punctuation and spacing are ignored.
+    ``similarity``; of equally good occurrences it is the first. The distance is that of the closest window within
+    the radius, or else that of the whole occurrence. Case, punctuation and spacing are ignored.
     Null and empty texts or items match nothing, and neither does an empty benchmark. Repeated items count once
     and a null ``item_id`` is reported as such. Every document row is kept with its other columns; an existing
     ``matches`` is replaced.
@@ -145,6 +152,10 @@ class PassageIndex:
             width: (HammingIndex(np.concatenate(fingerprints[width]), settings.radius), np.array(places[width]))
             for width in fingerprints
         }
+        pooled = np.concatenate([np.zeros(0, np.uint64), *self.shingles])
+        order = np.argsort(pooled)
+        self.pooled, self.holders = pooled[order], owners(np.cumsum([0, *map(len, self.shingles)]))[order]
+        self.shares = np.concatenate([[], *(weights / weights.sum() for weights in self.weights)])[order]
 
     def find(self, texts: list[str]) -> list[list[tuple]]:
         """The matches of each text."""
@@ -154,12 +165,16 @@ class PassageIndex:
         closest = {}
         for *place, distance in sorted(self._candidates(shingles, words.bounds)):
             closest.setdefault(tuple(place), distance)
+        for place in self._traced(shingles, words.bounds):
+            closest.setdefault(place, None)
         for (text, passage, start), distance in closest.items():
             size, limits = len(self.shingles[passage]), (words.bounds[text], words.bounds[text + 1] - tail)
             # The window is the passage's size, with some room on both sides for inserted words.
             before, first, end, after = np.clip(start + np.array([-(size // 4), 0, size, size + size // 4]), *limits)
             similarity = self._similarity(passage, shingles[before:after])
             if similarity >= self.settings.min_similarity:
+                if distance is None:
+                    distance = (_fingerprint(self.shingles[passage]) ^ _fingerprint(shingles[first:end])).bit_count()
                 rank = (-similarity, -self._similarity(passage, shingles[first:end]), distance, start)
                 span = words.starts[first], words.ends[end - 1 + tail]
                 match = (rank, (self.item_ids[passage], *span, distance, similarity))
@@ -181,6 +196,37 @@ class PassageIndex:
                 found = np.column_stack([texts[hits], passages, positions[hits] - offsets, distances])
                 yield from map(tuple, found.tolist())
 
+    def _traced(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text, passage and start of places that are similar enough, with the best of every text among them."""
+        owner = owners(bounds)[: len(shingles)]
+        order = np.flatnonzero(np.arange(len(shingles)) + self.settings.shingle_words <= bounds[owner + 1])
+        if not len(order):
+            return
+        order = order[np.argsort(shingles[order], kind="stable")]
+        ordered, needed = shingles[order], self.settings.min_similarity - _ROUNDING
+        present = ordered[np.searchsorted(ordered[:-1], self.pooled)] == self.pooled
+        for passage in np.flatnonzero(np.bincount(self.holders, self.shares * present) >= needed).tolist():
+            size, weights = len(self.shingles[passage]), self.weights[passage]
+            room, reach = size // 4, size + 2 * (size // 4)
+            distinct, offsets, repeats = np.unique(self.shingles[passage], return_index=True, return_counts=True)
+            firsts, ends = np.searchsorted(ordered, distinct), np.searchsorted(ordered, distinct, "right")
+            edges = np.concatenate([[0], np.cumsum(ends - firsts)])
+            kinds, numbers = owners(edges), np.arange(edges[-1])
+            hits = order[firsts[kinds] + numbers - edges[kinds]]
+            # Texts are moved apart, so that no window reaches into two of them.
+            gaps = owner[hits] * reach
+            spots = hits + gaps
+            # A hit counts in the windows that hold it, unless they already hold all repeats of its shingle.
+            earlier = numbers - repeats[kinds]
+            opens = np.maximum(spots - reach, np.where(earlier >= edges[kinds], spots[earlier.clip(0)], -reach))
+            shares = weights[offsets[kinds]] / weights.sum()
+            good = np.flatnonzero(_sums_below(opens, shares, spots) - _sums_below(spots, shares, spots) >= needed)
+            # The passage is aligned at the first hit of a window, as far as that keeps the last one within reach.
+            ascending = np.sort(spots)
+            lasts = ascending[np.searchsorted(ascending, spots[good] + reach) - 1] - gaps[good]
+            starts = np.maximum(hits[good] - offsets[kinds[good]], lasts + 1 - size - room)
+            yield from ((text, passage, start) for text, start in zip(owner[hits[good]].tolist(), starts.tolist()))
+
     def _similarity(self, passage: int, window: np.ndarray) -> float:
         """The weight of the passage's shingles that the window holds, repeats counted, over their whole weight."""
         available, held, whole = Counter(window.tolist()), 0.0, 0.0
@@ -191,6 +237,16 @@ class PassageIndex:
         return held / whole
 
 
+def _sums_below(keys: np.ndarray, values: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """For each limit, the sum of the values whose keys are smaller."""
+    order = np.argsort(keys)
+    return np.concatenate([[0], np.cumsum(values[order])])[np.searchsorted(keys[order], limits)]
+
+
+def _fingerprint(shingles: np.ndarray) -> int:
+    return WindowHasher(shingles, len(shingles)).fingerprints(np.array([0]), len(shingles)).item()
+
+
 def _widths(shingles: int) -> list[int]:
     """The rungs on which a passage is filed. They are odd, so that no bit is ever tied."""
     lower, width = 0, 1

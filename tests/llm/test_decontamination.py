@@ -1,6 +1,10 @@
 """Made-up benchmark items planted in made-up documents."""
 
+import math
+import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -8,7 +12,7 @@ import pytest
 from cellwear.llm.decontamination import DecontaminationSettings, decontaminate, with_benchmark_matches
 from cellwear.llm.hamming_index import HammingIndex, WindowHasher
 from cellwear.llm.queries import benchmark_contamination
-from tests.llm.corpus import by_id, documents_of, prose, with_extras
+from tests.llm.corpus import by_id, documents_of, prose, with_extras, words
 from tests.support import stored_rows, table_of
 
 ITEMS = {size: prose(size, f"item {size}") for size in (*range(4, 70), 300, 700)}
@@ -67,6 +71,43 @@ def test_edited_copies_are_found_and_brief_overlaps_are_not(spark):
     assert len(kept) - len(clean) <= 0.05 * len(edited)
 
 
+def best_containment(item, text, rarity):
+    """The largest weighted share of the item's word pairs in any window of the text."""
+
+    def weight(pairs):
+        return sum(count * (rarity[one] + rarity[other]) for (one, other), count in pairs.items())
+
+    wanted, pairs = Counter(pairwise(item)), list(pairwise(text))
+    reach = wanted.total() + 2 * (wanted.total() // 4)
+    return max(weight(wanted & Counter(pairs[start : start + reach])) for start in range(len(pairs))) / weight(wanted)
+
+
+def test_scattered_edits_are_found_exactly_where_brute_force_finds_them(spark):
+    draw = random.Random(0)
+    items = {size: draw.choices(words(size if size % 3 else 5, size), k=size) for size in range(15, 61)}
+    uses = Counter(word for item in items.values() for word in set(item))
+    rarity = {word: math.log1p(len(items) / count) for word, count in uses.items()}
+    rows, expected = [], {}
+    for doc_id, size in enumerate(list(items) * 20):
+        copy = list(items[size])
+        for _ in range(draw.randint(1, size // 5)):
+            place, (put, cut) = draw.randrange(len(copy)), draw.choice([(["x"], 1), (["x", "y"], 0), ([], 1)])
+            copy[place : place + cut] = put
+        text = [*words(doc_id % 7 * 5, "before"), *copy, *words(doc_id % 5 * 5, "after")]
+        rows.append((doc_id, " ".join(text)))
+        if (similarity := best_containment(items[size], text, rarity)) >= 0.7 - 1e-9:
+            expected[doc_id, size] = similarity
+    benchmark = benchmark_of(spark, ((size, " ".join(item)) for size, item in items.items()))
+
+    matched = with_benchmark_matches(documents_of(spark, rows), benchmark).collect()
+
+    found = {(row.doc_id, match.item_id): match.similarity for row in matched for match in row.matches}
+    # Rounding decides about a similarity that is exactly the threshold.
+    certain = {key for key, similarity in expected.items() if similarity > 0.7 + 1e-9}
+    assert len(certain & found.keys()) == len(certain) > 600
+    assert found == pytest.approx({key: expected.get(key) for key in found})
+
+
 def test_odd_rows(spark):
     question = prose(12, "question")
     items = [(1, ITEMS[20]), (1, ITEMS[20]), (None, ITEMS[30]), (2, None), (3, ""), (4, "Yes"), (5, f"{question}\nB")]
