@@ -17,18 +17,20 @@ So no copy is missed, whatever the radius.
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from cellwear.llm.frames import map_texts, unused_name
+from cellwear.llm.frames import map_texts, text_runs, unused_name
 from cellwear.llm.hamming_index import HammingIndex, WindowHasher
+from cellwear.llm.sieve import sieve
 from cellwear.llm.text import characters_of, owners, shingles_of, words_of
 from cellwear.runtime import MAX_BROADCAST_ROWS, checkpoint
 
@@ -46,8 +48,8 @@ class DecontaminationSettings:
 
     Items of fewer than ``min_item_words`` words occur everywhere by chance and are no evidence. A line of an item
     with at least ``min_line_words`` words is also sought alone, such as a question without its answer. A benchmark
-    of more than ``index_words`` words is searched in several passes, with the same result. Only the matches are
-    stored between passes.
+    of up to ``index_words`` words is indexed once and sent to every task. A larger one stays on the executors and
+    is joined to the documents, with the same result.
     """
 
     shingle_words: int = 2
@@ -79,16 +81,10 @@ def with_benchmark_matches(
     uses = passages.selectExpr("explode(array_distinct(words)) AS word").groupBy("word")
     rarities = uses.agg(F.log1p(count / F.count("*")).alias("rarity"))
 
-    passes = max(1, math.ceil(words / settings.index_words))
-
-    def search(number: int) -> Column:
-        share = passages.where(F.pmod(F.xxhash64("item_id", "words"), passes) == number)
-        needed = rarities.join(share.selectExpr("explode(words) AS word").distinct(), "word", "left_semi")
-        return map_texts("text", PassageIndex(share.toArrow(), needed.toArrow(), settings).find, MATCHES)
-
-    matched = documents.withColumn("matches", F.sort_array(search(0)))
-    further = [_texts_with_matches(documents, search(number)) for number in range(1, passes)]
-    return _with_further_matches(matched, reduce(DataFrame.union, further)) if further else matched
+    if words > settings.index_words:
+        return _with_stored_matches(documents, _joined_matches(documents, passages, rarities, settings))
+    index = PassageIndex(_with_rarities(passages, rarities).toArrow(), settings)
+    return documents.withColumn("matches", F.sort_array(map_texts("text", index.find, MATCHES)))
 
 
 def decontaminate(
@@ -99,25 +95,66 @@ def decontaminate(
     return with_benchmark_matches(packed, benchmark, settings).where("size(matches) = 0").select("row.*")
 
 
-def _texts_with_matches(documents: DataFrame, matches: Column) -> DataFrame:
-    """One stored row of ``digest`` and ``matches`` for each distinct text that has any."""
-    found = documents.select(F.md5("text").alias("digest"), matches.alias("matches"))
-    return checkpoint(found.where("size(matches) > 0").dropDuplicates(["digest"]))
-
+def _joined_matches(
+    documents: DataFrame, passages: DataFrame, rarities: DataFrame, settings: DecontaminationSettings
+) -> DataFrame:
+    """One stored row of ``digest`` and ``matches`` for each distinct text that has any.
 
-def _with_further_matches(matched: DataFrame, found: DataFrame) -> DataFrame:
-    digest, more = unused_name(), unused_name()
+    A join on shingles tells which passages a text could hold, and a task searches the text for just those.
+    """
+    spare = settings.min_similarity / 2
+
+    def telling_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Shingles of common words would join nearly everything. Up to a ``spare`` share they are taken as present.
+        for batch in batches:
+            kept, shares = [], []
+            for shingles, weights in _weighted_shingles(batch, settings):
+                distinct, kinds = np.unique(shingles, return_inverse=True)
+                share = np.bincount(kinds, weights) / weights.sum()
+                order = np.argsort(share, kind="stable")
+                telling = order[np.cumsum(share[order]) > spare]
+                kept.append(distinct[telling].view(np.int64))
+                shares.append(share[telling])
+            yield pa.record_batch({"passage": batch["passage"], "shingle": kept, "share": shares})
+
+    def distinct_shingles(texts: list[str]) -> list[np.ndarray]:
+        words = words_of(characters_of(texts))
+        each = (words.hashes[first:end] for first, end in pairwise(words.bounds))
+        return [np.unique(shingles_of(hashes, settings.shingle_words)).view(np.int64) for hashes in each]
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            indexes = (PassageIndex(pa.Table.from_struct_array(own.values), settings) for own in batch["passages"])
+            texts = chain.from_iterable(text_runs(batch["text"]))
+            matches = [index.find([text])[0] for index, text in zip(indexes, texts)]
+            yield pa.record_batch({"digest": batch["digest"], "matches": pa.array(matches, arrow_type)})
+
+    arrow_type = to_arrow_type(DataType.fromDDL(MATCHES))
+    passages = checkpoint(_with_rarities(passages, rarities))
+    postings = passages.mapInArrow(telling_shingles, "passage long, shingle array<long>, share array<double>")
+    postings = checkpoint(postings.selectExpr("passage", "inline(arrays_zip(shingle, share))"))
+    texts = checkpoint(documents.select(F.md5("text").alias("digest"), "text").distinct())
+    held = texts.select("digest", F.explode(map_texts("text", distinct_shingles, "array<long>")).alias("shingle"))
+    shared = sieve(held, postings, ["shingle"]).join(postings, "shingle").groupBy("digest", "passage")
+    pairs = shared.agg(F.sum("share").alias("share"))
+    pairs = checkpoint(pairs.where(F.col("share") + spare >= settings.min_similarity - _ROUNDING))
+    wanted = pairs.join(passages, "passage").groupBy("digest")
+    wanted = wanted.agg(F.collect_list(F.struct("item_id", "words", "rarities")).alias("passages"))
+    suspects = sieve(texts, pairs, ["digest"]).join(wanted, "digest")
+    return checkpoint(suspects.mapInArrow(search, f"digest string, matches {MATCHES}").where("size(matches) > 0"))
+
+
+def _with_stored_matches(documents: DataFrame, found: DataFrame) -> DataFrame:
+    digest, matches = unused_name(), unused_name()
     few = found.selectExpr("explode(matches)").count() <= MAX_BROADCAST_ROWS
-    per_text = found.groupBy(F.col("digest").alias(digest)).agg(F.flatten(F.collect_list("matches")).alias(more))
-    # Read from storage, this side lets adaptive execution split the partition of a much-copied text.
-    per_text = per_text.hint("broadcast") if few else checkpoint(per_text)
-    joined = matched.join(per_text, F.md5("text") == F.col(digest), "left")
-    merged = F.coalesce(F.sort_array(F.concat("matches", more)), "matches")
-    return joined.withColumn("matches", merged).drop(digest, more)
+    per_text = found.toDF(digest, matches)
+    joined = documents.join(per_text.hint("broadcast") if few else per_text, F.md5("text") == F.col(digest), "left")
+    filled = F.coalesce(F.sort_array(matches), F.array().cast(MATCHES))
+    return joined.withColumn("matches", filled).drop(digest, matches)
 
 
 def _passages(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
-    """The word hashes of each item and of each of its long lines."""
+    """The word hashes of each item and of each of its long lines, under a ``passage`` number."""
 
     def hashes(texts: list[str]) -> list[np.ndarray]:
         words = words_of(characters_of(texts))
@@ -126,22 +163,36 @@ def _passages(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFr
     items = benchmark.select("item_id", "text", F.lit(settings.min_item_words).alias("fewest"))
     lines = benchmark.select("item_id", F.explode(F.split("text", "\n")), F.lit(settings.min_line_words))
     hashed = items.union(lines).withColumn("words", map_texts("text", hashes, "array<long>"))
-    return hashed.where("size(words) >= fewest").select("item_id", "words").distinct()
+    distinct = hashed.where("size(words) >= fewest").select("item_id", "words").distinct()
+    return distinct.withColumn("passage", F.monotonically_increasing_id())
+
+
+def _with_rarities(passages: DataFrame, rarities: DataFrame) -> DataFrame:
+    """Add ``rarities``, one for each of the ``words``."""
+    placed = passages.select("passage", F.posexplode("words").alias("place", "word")).join(rarities, "word")
+    in_order = F.expr("sort_array(collect_list(struct(place, rarity))).rarity AS rarities")
+    return passages.join(placed.groupBy("passage").agg(in_order), "passage")
+
+
+def _weighted_shingles(
+    passages: pa.Table | pa.RecordBatch, settings: DecontaminationSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The shingles of each passage and their weights."""
+    for words, rarities in zip(passages["words"], passages["rarities"]):
+        weights = np.convolve(rarities.values.to_numpy(), np.ones(settings.shingle_words), "valid")
+        yield shingles_of(words.values.to_numpy().view(np.uint64), settings.shingle_words), weights
 
 
 class PassageIndex:
     """A bounded share of the benchmark, in the form that tasks search."""
 
-    def __init__(self, passages: pa.Table, rarities: pa.Table, settings: DecontaminationSettings):
+    def __init__(self, passages: pa.Table, settings: DecontaminationSettings):
         self.settings, self.item_ids = settings, passages["item_id"].to_pylist()
-        vocabulary, rarity = (column.to_numpy() for column in rarities.sort_by("word").columns)
         self.shingles, self.weights = [], []
         fingerprints, places = defaultdict(list), defaultdict(list)
-        for passage, words in enumerate(passages["words"].to_numpy()):
-            shingles = shingles_of(words.view(np.uint64), settings.shingle_words)
+        for passage, (shingles, weights) in enumerate(_weighted_shingles(passages, settings)):
             self.shingles.append(shingles)
-            word_weights = rarity[np.searchsorted(vocabulary, words)]
-            self.weights.append(np.convolve(word_weights, np.ones(settings.shingle_words), "valid"))
+            self.weights.append(weights)
             hasher = WindowHasher(shingles, len(shingles))
             for width in _widths(len(shingles)):
                 spare = len(shingles) - width - _stride(width) + 1
