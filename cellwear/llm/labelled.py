@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwear.llm.frames import map_texts
-from cellwear.llm.text import characters_of, shingles_of, words_of
+from cellwear.llm.text import characters_of, scramble, shingles_of, words_of
 from cellwear.runtime import broadcast_if_small, checkpoint
 
 _SIGNATURE_WORDS = 5
+_MIN_HASHES = 8
 
 
 def uniform_draw(*columns: str | Column) -> Column:
@@ -33,7 +34,8 @@ def one_per_copy_group(labelled: DataFrame, *columns: str | Column) -> DataFrame
     """``label`` and ``columns``, computed once, for one document of each group of copies with equal labels.
 
     Copies would pass for independent evidence, and would leak into each other's leave-one-out scores. Exact
-    copies, and most near ones, are recognised by their smallest shingle hash.
+    copies, and most very near ones, agree in all of several independent min-hashes of their shingles, which
+    documents that merely share a line or a passage hardly ever do.
     """
     signature = map_texts("text", _signatures, "long").alias("signature")
     row = F.struct("doc_id", F.monotonically_increasing_id().alias("serial")).alias("row")
@@ -45,5 +47,7 @@ def one_per_copy_group(labelled: DataFrame, *columns: str | Column) -> DataFrame
 def _signatures(texts: list[str]) -> np.ndarray:
     words = words_of(characters_of(texts))
     each = (words.hashes[first:end] for first, end in pairwise(words.bounds))
-    smallest = [shingles_of(hashes, min(_SIGNATURE_WORDS, len(hashes))).min(initial=2**64 - 1) for hashes in each]
-    return np.array(smallest, np.uint64).view(np.int64)
+    shingled = (shingles_of(hashes, min(_SIGNATURE_WORDS, len(hashes))) for hashes in each)
+    seeds = scramble(np.arange(_MIN_HASHES, dtype=np.uint64))[:, None]
+    smallest = [scramble(shingles ^ seeds).min(axis=1, initial=2**64 - 1) for shingles in shingled]
+    return scramble(np.array(smallest)).sum(axis=1).view(np.int64)

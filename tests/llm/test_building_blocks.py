@@ -85,6 +85,14 @@ def test_the_labelled_sample_is_bounded_and_counts_copies_once(spark):
     assert 25 < labelled_texts(documents, labels, "mark", 50).count() < 75
 
 
+def test_a_shared_line_does_not_make_labelled_documents_copies(spark):
+    unrelated = [(number, f"{prose(40, number)}\n{prose(20, 'shared')}") for number in range(200)]
+    near_copies = [(number, f"{prose(3000, 'copied')} {number}") for number in range(200, 210)]
+    labelled = documents_of(spark, unrelated + near_copies).withColumn("label", F.lit(1))
+
+    assert sorted(row.doc_id for row in one_per_copy_group(labelled, "doc_id").collect()) == list(range(201))
+
+
 def test_isotonic_calibration_pools_violators(spark):
     pairs = [(0.1, 0), (0.2, 1), (0.3, 0), (0.4, 0), (0.6, 1), (0.6, 0), (0.9, 1)]
     rows = table_of(spark, pairs, "raw double, label int")
