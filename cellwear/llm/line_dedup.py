@@ -11,6 +11,8 @@ the lines does not matter:
    are variable fields.
 4. A line takes the template of its largest branch that it is similar to. Otherwise its shape is its template.
 
+A long line is not repeated word for word by chance, so it recurs as soon as a second document has it.
+
 The corpus is tokenised once. To learn the templates only hashes move, and one example line per shape that has
 look-alikes, which is sieved out of the scan. Every count is a partial aggregate, so a line that a third of all
 documents share is no burden.
@@ -32,10 +34,11 @@ _PLACE = ["id", "digest", "line_no"]
 
 @dataclass(frozen=True)
 class LineDedupSettings:
-    """A template recurs once ``min_documents`` documents have it.
+    """A template recurs once ``min_documents`` documents have it, and a literal line of ``long_tokens`` once two do.
 
     A line fits a template if the template's fixed tokens make up ``min_similarity`` of it. With ``keep_first``
-    the document with the smallest id keeps its lines, so that a much-copied text is not lost altogether.
+    the document with the smallest id keeps its lines, so that a much-copied text is not lost altogether. With
+    ``spare_copies`` its exact copies keep the long lines too, so that a later step can still drop them as a whole.
     """
 
     min_documents: int = 5
@@ -43,6 +46,8 @@ class LineDedupSettings:
     parts: int = 4
     min_similarity: float = 0.7
     keep_first: bool = True
+    long_tokens: int = 20
+    spare_copies: bool = False
 
     def __post_init__(self):
         if self.min_documents < 2 or self.leading_tokens < 0 or self.parts < 1 or not 0 < self.min_similarity <= 1:
@@ -64,6 +69,7 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     recurring = broadcast_if_small(recurring.where(F.col("documents") >= settings.min_documents).drop("documents"))
     doomed = templated.join(recurring, "template")
     doomed = doomed.where("id > first_id") if settings.keep_first else doomed
+    doomed = doomed.select(*_PLACE).union(_repeated_long_lines(lines, settings))
 
     key, numbers = unused_name(), unused_name()
     drops = doomed.groupBy(F.struct("id", "digest").alias(key)).agg(F.collect_set("line_no").alias(numbers))
@@ -83,6 +89,17 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     )
 
 
+def _repeated_long_lines(lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
+    """The places from which long lines go because another document has them word for word."""
+    long, document = lines.where("literal IS NOT NULL"), F.struct("id", "digest")
+    holders = long.groupBy("literal").agg(F.min(document).alias("first"), F.max(document).alias("last"))
+    repeated = long.join(broadcast_if_small(holders.where("first != last").drop("last")), "literal")
+    if settings.keep_first:
+        repeated = repeated.where("id > first.id")
+        repeated = repeated.where("digest != first.digest") if settings.spare_copies else repeated
+    return repeated.select(*_PLACE)
+
+
 def _tokens(line: Column) -> Column:
     """The tokens of a line with its evident fields masked. A line of nothing but fields is taken literally."""
     masked = F.regexp_replace(line, rf"(?<!\S)[^\s{_FIELD_MARKS}]*+[{_FIELD_MARKS}]\S*", "<*>")
@@ -97,14 +114,16 @@ def _numbered_lines(documents: DataFrame) -> DataFrame:
 
 
 def _parsed_lines(documents: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    """Per line that is not blank: its document, its number, and hashes of its shape and its branches."""
+    """Per line that is not blank: its document, its number, and hashes of its shape, branches and long text."""
     lines = _numbered_lines(documents).where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
     leading, parts = settings.leading_tokens, settings.parts
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
     others = F.greatest(F.size("tokens") - leading, F.lit(0))
     cuts = [(leading + 1 + others * part / parts).cast("int") for part in range(parts + 1)]
     branches = [F.xxhash64(leaf, first, F.slice("tokens", first, end - first)) for first, end in pairwise(cuts)]
-    parsed = lines.select(*_PLACE, F.array_distinct(F.array(*branches)).alias("branches"))
+    unmasked = F.when(F.array_contains("tokens", "<*>"), F.regexp_extract_all("line", F.lit(r"\S+"), 0))
+    literal = F.when(F.size("tokens") >= settings.long_tokens, F.xxhash64(F.coalesce(unmasked, "tokens")))
+    parsed = lines.select(*_PLACE, literal.alias("literal"), F.array_distinct(F.array(*branches)).alias("branches"))
     return parsed.withColumn("shape", F.xxhash64("branches"))
 
 

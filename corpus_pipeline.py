@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwear.llm.decontamination import decontaminate
-from cellwear.llm.line_dedup import drop_recurring_lines
+from cellwear.llm.line_dedup import LineDedupSettings, drop_recurring_lines
 from cellwear.llm.mixing import cyclic_weights, mix_sources
 from cellwear.llm.quality import fit_quality
 from cellwear.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS
@@ -28,7 +28,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without their recurring lines. Those that this leaves blank go; those that came blank stay."""
-    cleaned = drop_recurring_lines(docs.select(*DOCUMENT))
+    # Cut down to its short lines, an exact copy would pass the next stage as a document of its own.
+    cleaned = drop_recurring_lines(docs.select(*DOCUMENT), LineDedupSettings(spare_copies=True))
     remaining = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT)
 

@@ -31,6 +31,21 @@ def test_templates_with_variable_fields_go_and_prose_stays(spark):
     assert found[9].dropped_lines == [0, 1, 8, 9]
 
 
+def test_a_long_literal_line_recurs_from_two_documents_on(spark):
+    long, short, own = prose(20, "long"), prose(19, "short"), prose(60, "own")
+    first = f"{long}\n{short}\n{short} 1"
+    texts = {1: first, 2: f"{own}\n {long}\r\n{short}\n{short} 2\n{own}", 3: first}
+    documents = documents_of(spark, list(texts.items()))
+
+    def dropped(**settings):
+        cleaned = drop_recurring_lines(documents, LineDedupSettings(**settings))
+        return {row.doc_id: row.dropped_lines for row in cleaned.collect()}
+
+    assert dropped() == {1: [], 2: [1], 3: [0, 2]}
+    assert dropped(spare_copies=True) == {1: [], 2: [1], 3: []}
+    assert dropped(keep_first=False) == {1: [0, 2], 2: [1], 3: [0, 2]}
+
+
 def test_odd_rows(spark):
     long = [prose(6, number) for number in range(20_000)]
     cases = [
@@ -65,6 +80,7 @@ def test_stored_documents_keep_a_frequent_line_once_and_their_own_lines_always(s
     after = {row.doc_id: row.text.split("\n") for row in texts_without_recurring_lines(spark, small_dir).collect()}
 
     keepers = {line: {doc_id for doc_id in ids if line in after[doc_id]} for line, ids in holders.items()}
-    assert all(keepers[line] <= {min(ids)} for line, ids in holders.items() if len(ids) >= 5)
-    rare = [keepers[line] == ids for line, ids in holders.items() if len(ids) < 5]
+    recurring = {line for line, ids in holders.items() if len(ids) >= (2 if len(line.split()) >= 20 else 5)}
+    assert all(keepers[line] <= {min(holders[line])} for line in recurring)
+    rare = [keepers[line] == ids for line, ids in holders.items() if line not in recurring]
     assert sum(rare) > 0.995 * len(rare)
