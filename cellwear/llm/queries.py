@@ -1,5 +1,7 @@
 """Each corpus operator applied, with its default settings, to the whole tables of a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from cellwear.llm.mixing import cyclic_weights, mix_plan
 from cellwear.llm.quality import fit_quality
 from cellwear.llm.simhash_dedup import near_duplicate_groups
 from cellwear.llm.tables import load
+from cellwear.llm.token_counts import Vocabulary, with_token_counts
 from cellwear.llm.toxicity import fit_toxicity
 
 QUALITY_THRESHOLD = 0.5
 TOXICITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (5, 2, 1)
+VOCABULARY_FILE = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +81,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.selectExpr("doc_id", "size", "source_size", "target", "copies * size AS taken", "source", "copies")
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds the context.
+
+    The ``VOCABULARY_FILE`` is taken from the folder that the environment variable TOKENIZER_DIR names.
+    """
+    counted = with_token_counts(load(spark, data_dir, "documents"), Vocabulary.load(spark, vocabulary_path()))
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
+
+
+def vocabulary_path(name: str = VOCABULARY_FILE, folder: str | None = None) -> str:
+    """Where a vocabulary file lies: in ``folder``, or else in the one that TOKENIZER_DIR names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 # The sizes and targets of ``source_mix`` in DuckDB's dialect. Sources fill up in the order of their size per unit
 # of weight, and the level is the highest that is reached with any number of them full.
 SOURCE_TARGETS_SQL = r"""
