@@ -1,6 +1,6 @@
 """A sum of regression trees: loading, saving and scoring feature rows with it."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -50,6 +50,11 @@ class TreeModel:
         rows = collect_bounded(table, MAX_NODES, "the tree model").to_pandas()
         if rows.model_version.nunique() != 1:
             raise ValueError(f"expected one tree model, found {rows.model_version.nunique()}")
+        return cls.from_frame(rows, rows.model_version[0], inputs)
+
+    @classmethod
+    def from_frame(cls, rows: pd.DataFrame, version: str, inputs: Sequence[str] | None = None) -> "TreeModel":
+        """Like ``from_table``, for nodes that have been fetched. The lowest ``node_no`` of a tree is its root."""
         rows = rows.sort_values(["tree_no", "node_no"], ignore_index=True)
         is_leaf = rows.left_no == -1
         inputs = inputs or sorted(set(rows.feature[~is_leaf]))
@@ -62,7 +67,14 @@ class TreeModel:
         if min(left.min(), right.min(), tested.min()) < 0:
             raise ValueError("the tree model refers to a node or an input that it does not have")
         columns = [rows.tree_no, tested, rows.threshold, left, right, rows.missing_left, rows.leaf_value, rows.cover]
-        return cls(rows.model_version[0], tuple(inputs), np.asarray(np.rec.fromarrays(columns, dtype=NODE), NODE))
+        return cls(version, tuple(inputs), np.asarray(np.rec.fromarrays(columns, dtype=NODE), NODE))
+
+    @classmethod
+    def constant(cls, version: str, inputs: Sequence[str], value: float) -> "TreeModel":
+        """The model whose only tree, number 0, is a leaf with this value."""
+        nodes = np.zeros(1, NODE)
+        nodes["value"] = value
+        return cls(version, tuple(inputs), nodes)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "TreeModel":
@@ -109,6 +121,19 @@ class TreeModel:
         """Which nodes are leaves."""
         return self.nodes["left"] == np.arange(len(self.nodes))
 
+    @property
+    def last_tree(self) -> int:
+        """The number of the last tree."""
+        return int(self.nodes["tree"][-1])
+
+    def followed_by(self, other: "TreeModel") -> "TreeModel":
+        """The sum of this model and another on the same inputs, whose trees are numbered from 1."""
+        added = other.nodes.copy()
+        added["tree"] += self.last_tree
+        added["left"] += len(self.nodes)
+        added["right"] += len(self.nodes)
+        return replace(self, nodes=np.concatenate([self.nodes, added]))
+
     def up_to(self, tree_no: int) -> "TreeModel":
         """The model without the trees after ``tree_no``."""
         return replace(self, nodes=self.nodes[self.nodes["tree"] <= tree_no])

@@ -59,7 +59,11 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The boosted-tree model. Random samples are drawn per partition, so ``partition_rows`` is part of the seed."""
+    """The boosted-tree model.
+
+    A fit is stored, and a fold checks its patience, after every ``stretch_trees`` trees. Random samples are drawn
+    per stretch and partition, so that number and ``partition_rows`` are part of the seed.
+    """
 
     version: str = "trees-v1"
     max_trees: int = 500
@@ -73,12 +77,14 @@ class TreeSettings:
     seed: int = 42
     bins: int = 32
     partition_rows: int = 25_000
+    stretch_trees: int = 50
 
     def __post_init__(self) -> None:
-        counts = (self.max_trees, self.patience, self.folds, self.partition_rows)
-        _require(min(counts) >= 1, "max_trees, patience, folds and partition_rows must be positive")
-        _require(self.bins >= 2, "bins must be at least 2")
-        _require(0 < self.learning_rate <= 1, "learning_rate must be above 0 and at most 1")
+        counts = (self.max_trees, self.patience, self.folds, self.partition_rows, self.stretch_trees)
+        _require(min(counts) >= 1, "max_trees, patience, folds, partition_rows and stretch_trees must be positive")
+        _require(1 <= self.max_depth < self.bins, "max_depth must be positive and below bins")
+        for name in ("learning_rate", "row_share", "feature_share"):
+            _require(0 < getattr(self, name) <= 1, f"{name} must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)
@@ -86,7 +92,8 @@ class NetworkSettings:
     """The sequence network. The default inputs do not depend on the rated capacity of a cell.
 
     ``shards`` tasks train side by side, and their weights are averaged after at most about ``shard_sequences``
-    sequences each. Both shape the result, whereas the size of the cluster does not.
+    sequences each. Both shape the result, whereas the size of the cluster does not. Within an epoch, progress is
+    stored after every ``waves_per_save`` such waves.
     """
 
     version: str = "net-v1"
@@ -111,23 +118,29 @@ class NetworkSettings:
     validation_share: float = 0.2
     shards: int = 8
     shard_sequences: int = 16_384
+    waves_per_save: int = 5
     seed: int = 42
 
     def __post_init__(self) -> None:
         _require(0 <= self.dropout < 1, "dropout must be at least 0 and below 1")
         _require(0 < self.validation_share < 1, "validation_share must lie between 0 and 1")
         _require(min(self.max_epochs, self.patience) >= 1, "max_epochs and patience must be positive")
-        _require(min(self.shards, self.shard_sequences) >= 1, "shards and shard_sequences must be positive")
+        counts = (self.shards, self.shard_sequences, self.waves_per_save)
+        _require(min(counts) >= 1, "shards, shard_sequences and waves_per_save must be positive")
         _require(not {"rul", "cycle_norm"} & set(self.inputs), "rul and cycle_norm give the target away")
 
 
 @dataclass(frozen=True)
 class IntervalSettings:
-    """Prediction intervals. ``confidence`` applies wherever a request does not bring its own."""
+    """Prediction intervals. ``confidence`` applies wherever a request does not bring its own.
+
+    With ``calibrated``, a network answers with its dropout spread rescaled by the calibration stored beside it.
+    """
 
     passes: int = 100
     confidence: float = 0.9
     seed: int = 42
+    calibrated: bool = False
 
     def __post_init__(self) -> None:
         _require(self.passes >= 1, "passes must be positive")
@@ -136,22 +149,31 @@ class IntervalSettings:
 
 @dataclass(frozen=True)
 class EvaluationSettings:
-    """When an estimate raises an alarm, and what a model must achieve."""
+    """When an estimate raises an alarm, what a model must achieve, and how many cycles forecasts look ahead."""
 
     alarm_rul: float = 20.0
     required_lead: float = 20.0
     generalization_tolerance: float = 0.2
     promotion_margin: float = 0.05
+    horizons: tuple[int, ...] = (20, 50, 100)
+
+    def __post_init__(self) -> None:
+        _require(0 < len(self.horizons) == len(set(self.horizons)), "give at least one horizon, and each only once")
 
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """A backlog is worked off in micro-batches of whole files, each of about ``max_batch_bytes`` at most."""
+    """A backlog is worked off in micro-batches of whole files, each of about ``max_batch_bytes`` at most.
+
+    The tables of answered and rejected requests merge their folders ``merge_batches`` at a time.
+    """
 
     max_batch_bytes: int = 4 << 30
+    merge_batches: int = 10
 
     def __post_init__(self) -> None:
         _require(self.max_batch_bytes >= 1, "max_batch_bytes must be positive")
+        _require(self.merge_batches >= 2, "merge_batches must be at least 2")
 
 
 @dataclass(frozen=True)
