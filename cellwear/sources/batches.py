@@ -7,6 +7,7 @@ Before a batch starts, a small file sums up those before it, so its cost does no
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from cellwear.functions.expressions import named
 from cellwear.schemas import BOOLEAN, LONG, schema_of
 from cellwear.sources import storage
-from cellwear.sources.tables import empty_table
+from cellwear.sources.tables import empty_table, write_table
 
 BUCKETS_OPTION = "spark.cellwear.tableBuckets"
 DEFAULT_BUCKETS = 8
@@ -62,6 +63,69 @@ class AppendTable:
         return f"{self.folder}/batch={batch}"
 
 
+class _Span(NamedTuple):
+    """Consecutive batches that lie in one folder, after being merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int = 0
+
+
+class CompactedTable(AppendTable):
+    """An ``AppendTable`` for a long-running stream, which stays cheap to read however many batches it has had.
+
+    Before a batch starts, ``fan_in`` folders that have been merged equally often are merged into one, so a read
+    opens about ``fan_in`` folders for every digit of the number of batches. Merged folders are hidden from other
+    Parquet readers, which go on seeing each row once, in its batch. Nothing is removed; see ``superseded``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, fan_in: int = 10):
+        super().__init__(spark, folder, schema)
+        self.fan_in = fan_in
+
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
+        if batches is not None:
+            return super().read(batches)
+        return self._scan([self._folder_of(span) for span in self._spans()])
+
+    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        if not self.has(batch) and (spans := self._spans()):
+            # A merged folder counts only once this record names it, so a stop midway changes nothing.
+            storage.write_json(self.spark, f"{self.folder}/_spans.json", {"spans": self._compact(spans)})
+        return super().append(batch, rows, partition_by)
+
+    def superseded(self) -> list[str]:
+        """The folders that ``read`` no longer needs. They may expire once nothing reads the table by other means."""
+        latest, spans = self.latest(), self._spans()
+        merged_up_to = max((span.last for span in spans if span.level), default=-1)
+        known = [_Span(batch, batch) for batch in self.batches() if batch < latest]
+        known += [_Span(*map(int, name.split("-"))) for name in storage.child_names(self.spark, self._merged)]
+        return [self._folder_of(span) for span in known if span.last <= merged_up_to and span not in spans]
+
+    @property
+    def _merged(self) -> str:
+        return f"{self.folder}/_merged"
+
+    def _spans(self) -> list[_Span]:
+        latest = self.latest()
+        if not (record := storage.read_json(self.spark, f"{self.folder}/_spans.json")):
+            return [_Span(batch, batch) for batch in self.batches()]
+        spans = [_Span(*span) for span in record["spans"]]
+        return [*spans, _Span(latest, latest)] if latest > spans[-1].last else spans
+
+    def _compact(self, spans: list[_Span]) -> list[_Span]:
+        """Levels never rise along the spans, so those of the lowest are the last."""
+        while len(alike := [span for span in spans if span.level == spans[-1].level]) >= self.fan_in:
+            merged = _Span(alike[0].first, alike[-1].last, alike[0].level + 1)
+            rows = self._scan([self._folder_of(span) for span in alike])
+            write_table(rows.hint("rebalance"), self._folder_of(merged))
+            spans = [*spans[: -len(alike)], merged]
+        return spans
+
+    def _folder_of(self, span: _Span) -> str:
+        return f"{self._merged}/{'-'.join(map(str, span))}" if span.level else self._path(span.first)
+
+
 class _BucketedBatches(AppendTable):
     """Batches with one folder per ``bucket``. A *part* is a bucket and a batch."""
 

@@ -1,17 +1,19 @@
 """Listing and reading a ``series/cell/file`` folder tree on the executors.
 
 Spark's own ``binaryFile`` source skips every name that starts with a dot or an underscore, and
-test benches do write such files. Here each level of the tree is listed by a stage of its own.
+test benches do write such files. Here each level of the tree is listed by a stage of its own, with PyArrow.
+A tree that PyArrow cannot open, for want of the session's schemes or credentials, is left to ``session_tree``.
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwear.runtime import task_count
-from cellwear.sources import storage
+from cellwear.sources import session_tree, storage
 
 _LISTING = "path string, modified_at timestamp, size_bytes bigint, is_file boolean"
 _BATCH_BYTES = 32 << 20
@@ -25,6 +27,8 @@ def list_files(spark: SparkSession, root: str, series: Iterable[str]) -> DataFra
     """
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"no folder at {root}")
+    if not _opens_directly(spark, root):
+        return session_tree.list_files(spark, root, series)
     root = storage.qualified(spark, root)
     series_folders = spark.createDataFrame(pa.table({"path": pa.array(list(series), pa.string())}))
     cell_folders = _list_level(series_folders, root, missing_ok=True).where("NOT is_file")
@@ -37,6 +41,8 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
 
     It is null for a file that has gone or may not be read. Any other error fails the task, which Spark retries.
     """
+    if not _opens_directly(files.sparkSession, root):
+        return session_tree.with_content(files, root)
     root = storage.qualified(files.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,6 +61,19 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return balanced.mapInArrow(read, f"{files.schema.toDDL()}, content binary")
 
 
+def _opens_directly(spark: SparkSession, root: str) -> bool:
+    """Whether PyArrow can open the tree on an executor. A plain file path means the same to it as to Spark."""
+    uri = storage.qualified(spark, root)
+
+    def attempt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            with suppress(OSError, pa.ArrowException):
+                open_tree(uri)
+                yield batch
+
+    return uri.startswith("file:") or spark.range(1, numPartitions=1).mapInArrow(attempt, "id bigint").count() > 0
+
+
 def _content(tree: fs.FileSystem, path: str) -> bytes | None:
     try:
         with tree.open_input_file(path) as file:

@@ -2,12 +2,29 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    name: str
+    is_file: bool
+    size_bytes: int
+    modified_at: datetime
+
+
+def _hadoop(spark: SparkSession, name: str):
+    """A class of Hadoop's file-system package, looked up in one call instead of one per package level."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -17,6 +34,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def spelled_out(spark: SparkSession, path: str) -> str:
+    """Like ``qualified``, but without escapes, as Spark's file sources report a path."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -34,9 +57,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in _children(spark, folder)]
 
 
-def child_count(spark: SparkSession, folder: str) -> int:
-    """The number of ``child_names``, without fetching each from the JVM."""
-    return len(_children(spark, folder))
+def entries(spark: SparkSession, folder: str) -> Iterator[Entry]:
+    """What lies directly inside a folder, hidden names included; nothing if the folder is absent."""
+    for status in _children(spark, folder):
+        modified_at = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+        yield Entry(status.getPath().getName(), status.isFile(), status.getLen(), modified_at)
 
 
 def _children(spark: SparkSession, folder: str):
@@ -44,6 +69,20 @@ def _children(spark: SparkSession, folder: str):
     return system.listStatus(location) if system.exists(location) else []
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet, on the same file system."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_hadoop(spark, "Path")(source), location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file to another path, on any file system, and leave the source as it is."""
+    system, location = _locate(spark, source)
+    _hadoop(spark, "FileUtil").copy(system, location, *_locate(spark, target), False, system.getConf())
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes | None:
     """The content of a small file, or None if it is absent."""
     system, location = _locate(spark, path)

@@ -1,10 +1,11 @@
 """Parquet tables read with a declared schema, and tables kept as one folder per series."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,9 @@ from cellwear import schemas
 from cellwear.settings import StreamSettings
 from cellwear.sources import storage
 
+# In a table kept per series: the record of its latest replacement.
+_COMMIT_FILE = "_commit.json"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps one of ``schemas.TABLES``."""
@@ -40,10 +44,18 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, missing_ok: bool = False) -> DataFrame:
-    """A Parquet file or folder, its columns matched by name and put in the order of ``schema``."""
+    """A Parquet file or folder, its columns matched by name and put in the order of ``schema``.
+
+    If ``replace_series`` was stopped after its commit, the series that it had yet to swap in are read where they wait.
+    """
     if missing_ok and not storage.exists(spark, path):
         return empty_table(spark, schema)
-    return spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
+    staged = None if storage.is_file(spark, path) else _staging_folder(spark, path)
+    waiting = list(_series_folders(spark, staged)) if staged else []
+    rows = spark.read.schema(schema).parquet(path)
+    if waiting:
+        rows = rows.where(~F.col("series").isin(waiting)).unionByName(spark.read.schema(schema).parquet(staged))
+    return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
 def read_stream(
@@ -68,22 +80,42 @@ def replace_series(frame: DataFrame, folder: str, processed: Iterable[str] = ())
     """Replace every series that has rows in ``frame`` and return the whole table as read back.
 
     Other series keep their rows, except those named in ``processed``, which are left empty.
+
+    For ``read_table`` all series change at once. They are written to a hidden folder, one small file commits them,
+    and only then are they swapped in. A stop before the commit changes nothing, and a swap that was stopped is
+    completed by the next replacement. The replaced series are kept under ``_commits``.
     """
-    spark = frame.sparkSession
-    stored = _series_folders(spark, folder)
-    at_risk = stored.keys() & set(processed)
-    written = Observation()
-    rows = frame.observe(written, F.expr("collect_set(series) AS series")) if at_risk else frame
-    rows.write.partitionBy("series").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-    if at_risk:
-        for name in at_risk - set(written.get["series"]):
-            write_table(empty_table(spark, frame.drop("series").schema), stored[name])
-    return read_table(spark, folder, frame.schema, missing_ok=True)
+    spark, commit = frame.sparkSession, f"_commits/{uuid.uuid4().hex}"
+    staged = f"{folder}/{commit}/new"
+    frame.write.parquet(staged, partitionBy="series")
+    _swap_in(spark, folder)
+    stored, written = _series_folders(spark, folder), _series_folders(spark, staged)
+    for name in stored.keys() & set(processed) - written.keys():
+        empty_table(spark, frame.drop("series").schema).write.parquet(f"{staged}/{stored[name]}")
+    storage.write_json(spark, f"{folder}/{_COMMIT_FILE}", {"commit": commit})
+    _swap_in(spark, folder)
+    return read_table(spark, folder, frame.schema)
+
+
+def _staging_folder(spark: SparkSession, folder: str) -> str | None:
+    """Where the committed series of a table wait until they are swapped in."""
+    record = storage.read_json(spark, f"{folder}/{_COMMIT_FILE}")
+    return record and f"{folder}/{record['commit']}/new"
+
+
+def _swap_in(spark: SparkSession, folder: str) -> None:
+    if staged := _staging_folder(spark, folder):
+        stored = _series_folders(spark, folder)
+        for name, child in _series_folders(spark, staged).items():
+            if name in stored:
+                storage.move(spark, f"{folder}/{stored[name]}", f"{staged.removesuffix('new')}old/{child}")
+            storage.move(spark, f"{staged}/{child}", f"{folder}/{child}")
 
 
 def _series_folders(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The name of the folder of each series in a table."""
     names = (name for name in storage.child_names(spark, folder) if name.startswith("series="))
-    return {unquote(name.removeprefix("series=")): f"{folder}/{name}" for name in names}
+    return {unquote(name.removeprefix("series=")): name for name in names}
 
 
 def read_datasets(spark: SparkSession, roots: Mapping[str, str], schema: StructType) -> DataFrame:

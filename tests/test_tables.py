@@ -1,6 +1,8 @@
 """Stored tables: replacing series, upserting keys, and loading deliveries."""
 
 import json
+import shutil
+from contextlib import suppress
 from datetime import UTC, datetime
 
 import pytest
@@ -12,8 +14,8 @@ from cellwear.plans.feature_tables import build_features
 from cellwear.plans.incremental import CycleLedger, FeatureLedger, quarterly_deliveries
 from cellwear.settings import IngestSettings
 from cellwear.sources import storage
-from cellwear.sources.batches import BUCKETS_OPTION, AppendTable, KeyedTable
-from cellwear.sources.tables import read_datasets, replace_series
+from cellwear.sources.batches import BUCKETS_OPTION, AppendTable, CompactedTable, KeyedTable
+from cellwear.sources.tables import read_datasets, read_table, replace_series
 from tests.support import assert_same_rows, column, cycles_of, life, sample, samples_of, table_of, write_rows
 
 PAIRS = "name string, value bigint"
@@ -31,6 +33,41 @@ def test_series_names_survive_as_folder_names_and_are_replaced_one_by_one(spark,
     assert dict(stored.collect()) == {"007": 1, "a": 2, "A": 3}
 
 
+@pytest.mark.parametrize("steps", range(7))
+def test_a_stopped_replacement_shows_all_old_series_or_all_new_ones(spark, tmp_path, monkeypatch, steps):
+    def replace_with(values, processed=()):
+        return replace_series(table_of(spark, list(values.items()), layout), str(tmp_path), processed)
+
+    def counted(step):
+        def take(*arguments):
+            if next(remaining, None) is None:
+                raise InterruptedError
+            step(*arguments)
+
+        return take
+
+    layout, remaining = StructType.fromDDL("series string, value bigint"), iter(range(steps))
+    before = {"changed": 1, "emptied": 1, "kept": 1}
+    replace_with(before)
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(storage, "write_json", counted(storage.write_json))
+        patch.setattr(storage, "move", counted(storage.move))
+        replace_with({"changed": 2, "added": 2}, ["emptied"])
+
+    expected = {"changed": 2, "added": 2, "kept": 1} if steps else before
+    assert sorted(read_table(spark, str(tmp_path), layout).collect()) == sorted(expected.items())
+    replace_with({"later": 3})
+    as_plain_parquet = spark.read.parquet(str(tmp_path)).select(*layout.names)
+    assert sorted(as_plain_parquet.collect()) == sorted((expected | {"later": 3}).items())
+
+
+def test_a_table_can_be_replaced_from_itself_and_its_old_series_are_kept(spark, tmp_path):
+    stored = replace_series(table_of(spark, [("A", 1)], "series string, value bigint"), str(tmp_path))
+
+    assert replace_series(stored.selectExpr("series", "value + 1 AS value"), str(tmp_path)).collect() == [("A", 2)]
+    assert spark.read.parquet(f"{tmp_path}/_commits/*/old/series=A").collect() == [(1,)]
+
+
 def test_features_of_a_processed_series_never_go_stale(spark, catalog, tmp_path):
     first = write_rows(tmp_path / "first.parquet", life("c", 10) + life("c", 10, "B"), schemas.CYCLES)
     second = write_rows(tmp_path / "second.parquet", life("c", 12, labelled=False), schemas.CYCLES)
@@ -137,6 +174,43 @@ def test_appended_batches_are_a_plain_partitioned_table(spark, tmp_path):
     assert sorted(spark.read.parquet(str(tmp_path)).collect()) == [("a", 2, 2), ("a", 5, 5)]
 
 
+def test_a_hundred_batches_are_read_from_a_few_folders_without_a_listing(spark, tmp_path, monkeypatch):
+    table = CompactedTable(spark, str(tmp_path / "all"), spark.range(1).schema)
+    for batch in [*range(103), 102, 7]:
+        table.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+    superseded = set(table.superseded())
+    monkeypatch.delattr(storage, "child_names")
+
+    assert sorted(row.id for row in table.read().collect()) == list(range(103))
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 4
+    assert spark.read.parquet(table.folder).count() == 103
+
+    def expired(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    shutil.copytree(table.folder, tmp_path / "needed", ignore=expired)
+    assert len(superseded) == 110
+    assert_same_rows(CompactedTable(spark, str(tmp_path / "needed"), table.schema).read(), table.read())
+
+
+def test_a_stop_while_merging_the_batches_of_an_older_table_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    table = CompactedTable(spark, str(tmp_path), spark.range(1).schema, fan_in=2)
+    for batch in (0, 2, 3):
+        AppendTable(spark, table.folder, table.schema).append(batch, spark.range(batch, batch + 1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "write_json", stop)
+        table.append(4, spark.range(0))
+    assert sorted(row.id for row in table.read().collect()) == [0, 2, 3] and table.superseded() == []
+
+    for batch in (4, 5, 6):
+        table.append(batch, spark.range(6, batch + 1))
+
+    assert sorted(row.id for row in table.read().collect()) == [0, 2, 3, 6]
+
+
 def test_late_files_move_the_end_of_life_both_ways(spark, catalog, tmp_path):
     ledger = CycleLedger(str(tmp_path), catalog, IngestSettings(min_cycles=3))
     bystander = [sample(cycle, cell_id="other") for cycle in (1, 2, 3)]

@@ -1,6 +1,7 @@
 """Finding, decoding and ingesting workbooks. All files here, the damaged ones too, are made up for the tests."""
 
 import json
+import uuid
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from cellwear.queries import ingestion as queries
 from cellwear.queries.streams import stream_workbook_ingest
 from cellwear.runtime import checkpoint
 from cellwear.settings import IngestSettings, Settings
-from cellwear.sources import folder_tree, storage, workbooks
+from cellwear.sources import folder_tree, session_tree, storage, workbooks
 from cellwear.sources.tables import load_table
 from cellwear.sources.workbooks import HEADERS, read_data_sheet
 from tests.spreadsheets import HEADER, fading, workbook, write_tree
@@ -104,7 +105,18 @@ def test_a_flipped_byte_never_raises_or_changes_a_sample():
         assert read_data_sheet(bytes(damaged)) in (intact, ("unreadable", None, []))
 
 
-def test_a_tree_is_ingested_whatever_its_file_names(spark, catalog, tmp_path):
+@pytest.fixture(params=["plain path", "mount of the session"])
+def address(request, spark, tmp_path, monkeypatch):
+    """Gives a path in the test's folder as it is, or under a scheme that only the session's settings resolve."""
+    if request.param == "plain path":
+        return str
+    table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./bench", tmp_path.as_uri())
+    monkeypatch.setattr(session_tree, "PAGE_FILES", 4)
+    return lambda path: path.replace(str(tmp_path), f"viewfs://{table}/bench")
+
+
+def test_a_tree_is_ingested_whatever_its_file_names(spark, catalog, tmp_path, address):
     tree = write_tree(
         tmp_path / "raw",
         {
@@ -121,7 +133,7 @@ def test_a_tree_is_ingested_whatever_its_file_names(spark, catalog, tmp_path):
         },
     )
 
-    cycles = ingestion.ingest_workbooks(spark, tree, str(tmp_path / "out"), catalog)
+    cycles = ingestion.ingest_workbooks(spark, address(tree), str(tmp_path / "out"), catalog)
 
     assert column(cycles, "rul") == list(range(73, -1, -1))
     rejected = spark.read.parquet(str(tmp_path / "out/rejected_files"))
@@ -132,8 +144,8 @@ def test_a_tree_is_ingested_whatever_its_file_names(spark, catalog, tmp_path):
     }
 
 
-def test_a_file_that_vanishes_after_the_listing_is_recorded(spark, catalog, tmp_path, monkeypatch):
-    tree = write_tree(tmp_path / "raw ü 100%", {"A/c/a.xlsx": fading(1, 80), "A/c/~$a.xlsx": b"lock"})
+def test_a_file_that_vanishes_after_the_listing_is_recorded(spark, catalog, tmp_path, monkeypatch, address):
+    tree = address(write_tree(tmp_path / "raw ü 100%", {"A/c/a.xlsx": fading(1, 80), "A/c/~$a.xlsx": b"lock"}))
     listed = checkpoint(folder_tree.list_files(spark, tree, ["A"]))
     monkeypatch.setattr(folder_tree, "list_files", lambda *_: listed)
     (tmp_path / "raw ü 100%/A/c/~$a.xlsx").unlink()
@@ -187,11 +199,11 @@ def test_a_run_stopped_between_the_stages_does_not_read_the_workbooks_again(spar
         feature_tables.workbooks_to_features(spark, tree, output, catalog)
 
 
-def test_packing_a_tree_adds_each_file_once(spark, tmp_path):
+def test_packing_a_tree_adds_each_file_once(spark, tmp_path, address):
     packed = str(tmp_path / "workbooks.parquet")
     files = {"A/c/_a.xlsx": b"first", "A/c/empty.xlsx": b"", "B/d/b.xls": b"second"}
     for path, content in files.items():
-        workbooks.pack_new_workbooks(spark, write_tree(tmp_path / "raw", {path: content}), packed, ["A", "B"])
+        workbooks.pack_new_workbooks(spark, address(write_tree(tmp_path / "raw", {path: content})), packed, ["A", "B"])
 
     stored = workbooks.read_workbooks(spark, packed, ["A", "B"]).collect()
 
