@@ -1,5 +1,6 @@
 """The sequence network: loading, saving and scoring sequences with it."""
 
+import hashlib
 import math
 from dataclasses import dataclass
 
@@ -60,6 +61,11 @@ class NetworkModel:
         card = {name: getattr(self, name) for name in ("version", "inputs", "sequence_length", "dropout")}
         storage.write_json(spark, f"{folder}/model.json", {"kind": "network"} | card)
 
+    def digest(self) -> str:
+        """A hash of all tensors, which saving and loading do not change."""
+        values = np.concatenate([self.tensors[name].ravel() for name in sorted(self.tensors)], dtype=np.float64)
+        return hashlib.sha256(values.tobytes()).hexdigest()
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rul`` to each feature row that ends a full sequence; the other rows are dropped."""
         sequences = sliding_sequences(rows, self.inputs, self.sequence_length)
@@ -72,11 +78,15 @@ class NetworkModel:
 
         With ``min_length``, shorter sequences are padded and scored too.
         """
-        # The passes cost far more than a shuffle, so sequences are dealt out evenly first.
         sequences = sliding_sequences(rows, self.inputs, self.sequence_length, min_length=min_length)
-        dealt = sequences.repartition(task_count(rows.sparkSession), *CYCLE)
+        return self.sequence_intervals(sequences.select(*rows.columns, "sequence"), settings)
+
+    def sequence_intervals(self, rows: DataFrame, settings: IntervalSettings) -> DataFrame:
+        """Replace the ``sequence`` of each cycle by the summary of its dropout passes, which its key seeds."""
+        # The passes cost far more than a shuffle, so sequences are dealt out evenly first.
+        dealt = rows.repartition(task_count(rows.sparkSession), *CYCLE)
         draws = self.dropout_draws(F.col("sequence"), F.xxhash64(*CYCLE), settings)
-        return summarise_draws(dealt.select(*rows.columns, draws.alias("draws")), settings.confidence)
+        return summarise_draws(dealt.withColumn("draws", draws).drop("sequence"), settings.confidence)
 
     def estimate(self, sequence: Column) -> Column:
         """The estimate without dropout for an array of input vectors, oldest first."""

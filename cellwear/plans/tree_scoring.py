@@ -11,6 +11,7 @@ from cellwear.operators.catalog import in_catalog
 from cellwear.operators.evaluation import evaluation_report
 from cellwear.operators.features import scoring_features
 from cellwear.operators.fleet import with_applicability
+from cellwear.operators.forecast import expected_failures, failure_risks
 from cellwear.operators.intervals import residual_intervals
 from cellwear.operators.ordered import cell_histories
 from cellwear.operators.splits import split_features
@@ -72,16 +73,40 @@ def replacement_watchlist(
     model: TreeModel, cycles: DataFrame, catalog: DataFrame, holdout: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
     """The latest estimate of each cell in service. It is ``due`` once its lower bound reaches the alarm level."""
-    histories = cell_histories(cycles)
-    cells = histories.with_totals(in_catalog(cycles, catalog), n_labels="count(rul)", latest="max(cycle_index)")
-    in_service = scoring_features(cells.where("n_labels = 0"), settings.features, histories)
-    latest = with_applicability(in_service.where("cycle_index = latest"), catalog)
+    latest = _latest_in_service(cycles, catalog, settings)
     due = named(due=f"lower_bound <= {double(settings.evaluation.alarm_rul)}")
     return _with_intervals(model, latest, cycles, catalog, holdout, settings).select(
         *CYCLE, "soh", "rul_cycles", "lower_bound", "upper_bound", *due, "in_range"
     )
 
 
+def forecast_replacements(
+    model: TreeModel,
+    cycles: DataFrame,
+    output_folder: str,
+    catalog: DataFrame,
+    holdout: DataFrame,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Store and return the ``forecast``: how many cells in service each series should expect to lose by each horizon.
+
+    ``risks`` gets the chance of every single cell, from its latest estimate and the model's errors on the test
+    cells. A horizon counts from the cell's own last cycle.
+    """
+    latest = model.predict(_latest_in_service(cycles, catalog, settings))
+    cells = latest.selectExpr(*CYCLE, "predicted_rul AS rul_cycles", "in_range")
+    tested = model.predict(split_features(cycles, catalog, holdout, settings.features, only=["test"]))
+    risks = write_table(failure_risks(cells, tested, settings.evaluation.horizons), f"{output_folder}/risks")
+    return write_table(expected_failures(risks), f"{output_folder}/forecast")
+
+
+def _latest_in_service(cycles: DataFrame, catalog: DataFrame, settings: Settings) -> DataFrame:
+    histories = cell_histories(cycles)
+    cells = histories.with_totals(in_catalog(cycles, catalog), n_labels="count(rul)", latest="max(cycle_index)")
+    in_service = scoring_features(cells.where("n_labels = 0"), settings.features, histories)
+    return with_applicability(in_service.where("cycle_index = latest"), catalog)
+
+
 def _with_intervals(
     model: Model, rows: DataFrame, cycles: DataFrame, catalog: DataFrame, holdout: DataFrame, settings: Settings
 ) -> DataFrame:

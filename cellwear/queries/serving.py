@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwear.models.serving import RESPONSES
 from cellwear.operators.cycles import extract_cycles
 from cellwear.operators.request_fields import request_fields
-from cellwear.plans import request_scoring
+from cellwear.plans import backtest, request_scoring
 from cellwear.runtime import work_folder
+from cellwear.settings import IntervalSettings, Settings
 from cellwear.sources.tables import load_table, load_tables, table_path
 
 
@@ -42,3 +43,21 @@ def score_cells_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, catalog = load_tables(spark, data_dir, "cell_samples", "cell_series")
     responses = request_scoring.score_cells_in_service(samples, table_path(data_dir, "network_weights"), catalog)
     return responses.drop("extrapolated")
+
+
+def backtest_deployed_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the deployed trees and network would have said at each cycle of a worn-out cell, beside the truth."""
+    samples, catalog = load_tables(spark, data_dir, "cell_samples", "cell_series")
+    trees, network = table_path(data_dir, "tree_nodes"), table_path(data_dir, "network_weights")
+    estimates = backtest.backtest_models(samples, trees, network, work_folder(spark, "backtest"), catalog)
+    return estimates.drop("trees_version", "network_version")
+
+
+def serve_calibrated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response to each valid request, with an interval calibrated on worn-out cells for its own level."""
+    samples, catalog, requests = load_tables(spark, data_dir, "cell_samples", "cell_series", "predict_requests")
+    folder, settings = work_folder(spark, "calibrated"), Settings(intervals=IntervalSettings(calibrated=True))
+    model = backtest.calibrate_deployed_network(samples, table_path(data_dir, "network_weights"), folder, catalog)
+    interval = ("rul_cycles", "rul_std", "spread_factor", "lower_bound", "upper_bound", "confidence_level")
+    responses = request_scoring.score_requests(requests, model, folder, settings)
+    return responses.select("request_id", "cell_id", *interval, "model_version", "n_scores")

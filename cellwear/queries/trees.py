@@ -52,6 +52,12 @@ def replacement_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_scoring.replacement_watchlist(*_load(spark, data_dir))
 
 
+def forecast_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells in service each series should expect to wear out within 20, 50 and 100 cycles."""
+    model, cycles, catalog, holdout = _load(spark, data_dir)
+    return tree_scoring.forecast_replacements(model, cycles, work_folder(spark, "forecast"), catalog, holdout)
+
+
 def _load(spark: SparkSession, data_dir: str) -> tuple[trees.TreeModel, DataFrame, DataFrame, DataFrame]:
     model = trees.TreeModel.load(spark, table_path(data_dir, "tree_nodes"))
     return model, *load_tables(spark, data_dir, "stored_cycles", "cell_series", "holdout_cells")

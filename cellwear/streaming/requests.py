@@ -7,7 +7,7 @@ from cellwear.models.serving import RESPONSES, answer_requests, load_serving_mod
 from cellwear.operators.requests import distinct_requests, validate_requests
 from cellwear.schemas import PREDICT_REQUESTS, STRING, schema_of
 from cellwear.settings import Settings
-from cellwear.sources.batches import AppendTable
+from cellwear.sources.batches import CompactedTable
 from cellwear.streaming.runner import keep_current, run_stream
 
 REJECTED_REQUESTS = schema_of(PREDICT_REQUESTS, reasons=STRING)
@@ -20,11 +20,14 @@ def follow_requests(
     settings: Settings = Settings(),
     every: str | None = None,
 ) -> DataFrame:
-    """Append each request exactly once to ``responses`` or ``rejected_requests``; return both as one table."""
-    spark = requests.sparkSession
-    model = load_serving_model(spark, model_location)
-    responses = AppendTable(spark, f"{output_folder}/responses", RESPONSES)
-    rejected = AppendTable(spark, f"{output_folder}/rejected_requests", REJECTED_REQUESTS)
+    """Append each request exactly once to ``responses`` or ``rejected_requests``; return both as one table.
+
+    Old batches of both tables are merged as the stream goes on.
+    """
+    spark, fan_in = requests.sparkSession, settings.streams.merge_batches
+    model = load_serving_model(spark, model_location, calibrated=settings.intervals.calibrated)
+    responses = CompactedTable(spark, f"{output_folder}/responses", RESPONSES, fan_in)
+    rejected = CompactedTable(spark, f"{output_folder}/rejected_requests", REJECTED_REQUESTS, fan_in)
 
     def store(batch: int, checked: DataFrame) -> None:
         rejected.append(batch, checked.where("NOT accepted").select(*REJECTED_REQUESTS.names))

@@ -58,6 +58,7 @@ DEFINED = WINDOWED | {
     trees.early_stopping_curve: "early_stopping_curve",
     trees.tree_residual_intervals: "tree_residual_intervals",
     trees.deployed_tree_report: "deployed_tree_report",
+    trees.forecast_replacements: "forecast_replacements",
     streams.stream_cycle_summary: "cycle_summary",
     streams.stream_end_of_life: "end_of_life",
     streams.stream_latest_features: "latest_features",
