@@ -4,7 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -90,6 +92,20 @@ def job_pool(spark: SparkSession, threads: int) -> ThreadPoolExecutor:
     return ThreadPoolExecutor(threads, initializer=inheritable_thread_target(spark)(lambda: None))
 
 
+@contextmanager
+def jobs_named(spark: SparkSession, name: str) -> Iterator[None]:
+    """Name this thread's jobs in the event log. Spark then need not walk its stack for each of many small ones."""
+    context = spark.sparkContext
+    before = {key: context.getLocalProperty(key) for key in ("callSite.short", "callSite.long")}
+    for key in before:
+        context.setLocalProperty(key, name)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            context.setLocalProperty(key, value)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a table that must be small, such as a model, and fail if it has more than ``limit`` rows."""
     table = frame.limit(limit + 1).toArrow()
