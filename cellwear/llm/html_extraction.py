@@ -2,15 +2,17 @@
 
 1. Events of the standard library's parser cut a page into *lines*, one per block of text, so the result does not
    depend on where the source happens to break its lines.
-2. A line's ratio is its characters outside links over the tags since the line before. Text that the page itself
-   declares as furniture (a menu, a footer, an advert) counts as markup.
-3. Ratios are smoothed with a Gaussian and split into a low and a high cluster by a two-means threshold.
-4. The heaviest high-ratio region is the article, where text under a headline weighs more. It is widened to its
-   own element, so that its headline, short paragraphs and tables stay.
+2. A line's ratio is its characters outside links over the tags since the line before.
+3. Lines are grouped into *regions*: the likely story, and each other container. What the page says about a region
+   only weighs its ratios: named furniture counts for little, and so does text beside the story.
+4. The weighted ratios are smoothed with a Gaussian within each region, and split into a low and a high cluster by
+   a two-means threshold. The regions that reach the high cluster are the content, with their short lines too.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,6 +22,21 @@ from cellwear.llm.html_lines import HEADINGS, Element, Line, read_lines
 
 # A short article under its headline is to win against a long thread of comments.
 _HEADLINE_WEIGHT = 5
+_BESIDE_STORY_WEIGHT = 0.002
+# A line with this ratio is plain text, and a longer one is no better evidence.
+_FULL_RATIO = 500
+# A page on which no weighted, smoothed ratio exceeds this is furniture alone.
+_MARKUP_RATIO = 0.02
+# Prose with no more than this share of text outside links is navigation.
+_NAVIGATION_SHARE = 0.1
+
+
+class _Story(NamedTuple):
+    """The headline and body of the likely article, the prose between the two, and its heaviest container."""
+
+    lines: set[Line]
+    lead: set[Line]
+    core: Element | None
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -27,8 +44,9 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined by a
     newline in page order. Null or empty html, and a page of furniture alone, give an empty text. Unclosed and
-    stray tags are tolerated. Of equally heavy regions the first wins. Every row is kept, repeated ones too, with
-    its other columns; an existing ``text`` is replaced.
+    stray tags are tolerated. Of equally heavy containers the first is the story, and a very long page is read in
+    full. Every row is kept, repeated ones too, with its other columns, and an empty table stays empty; an existing
+    ``text`` is replaced.
     """
     if sigma <= 0:
         raise ValueError("sigma must be positive")
@@ -38,17 +56,21 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of one page."""
     lines = read_lines(html)
-    ratios = np.array([0.0 if line.furniture else line.plain_chars / max(line.tags, 1) for line in lines])
-    if not ratios.any():
+    regions = _weighted_regions(lines)
+    # Markup between the regions keeps the smoothing within each.
+    gap = [0.0] * math.ceil(3 * sigma)
+    ratios = np.array([*(ratio for region in regions for ratio in [*region.values(), *gap]), 0.0])
+    smoothed = smooth(ratios, sigma) * (ratios > 0)
+    if smoothed.max() <= _MARKUP_RATIO:
         return ""
-    high = high_cluster(np.log1p(smooth(ratios, sigma)))
-    high[ratios.argmax()] = True
-    dense = {line for line, is_high in zip(lines, high & (ratios > 0)) if is_high}
-    region = _article_region([line for line in lines if not line.furniture], dense)
-    kept = [line for line in region if not _is_link_list(line, dense)]
-    while len(kept) > 1 and kept[-1].block.tag in HEADINGS and kept[-1] is not region[-1]:
-        kept.pop()
-    return "\n".join(line.text for line in kept)
+    high = high_cluster(np.log1p(smoothed))
+
+    content, start = set(), 0
+    for region in regions:
+        if high[start : start + len(region)].any():
+            content.update(_without_navigation(list(region)))
+        start += len(region) + len(gap)
+    return "\n".join(line.text for line in lines if line in content)
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -59,21 +81,37 @@ def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def high_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values lie above the threshold that best splits them in two; all of them if they are equal."""
-    ordered = np.sort(values)
-    if ordered[0] == ordered[-1]:
-        return np.ones(len(values), bool)
-    below = np.arange(1, len(values))
-    separation = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (below * below[::-1])
-    return values >= ordered[separation.argmax() + 1]
+    """Which values belong to the upper of two clusters by least squares, when the lower is centred on zero.
 
+    With a free lower centre, a page that is nearly all article would be split within the article.
+    """
+    falling = np.sort(values)[::-1]
+    return values >= falling[(np.cumsum(falling) ** 2 / np.arange(1, len(values) + 1)).argmax()]
 
-def _article_region(lines: list[Line], dense: set[Line]) -> list[Line]:
-    """The lines around the container with the most high-ratio text, and of containers that continue it."""
+
+def _weighted_regions(lines: list[Line]) -> list[dict[Line, float]]:
+    """The lines of each region with their weighted ratios."""
+    story, lead, core = _likely_story([line for line in lines if not line.furniture])
+    regions = defaultdict(dict)
+    for line in lines:
+        if line in story and line.block.doubt in (None, core.doubt):
+            region, weight = None, 1.0
+        else:
+            beside = story and line not in story and line not in lead
+            region = line.block.doubt or line.block.container
+            weight = line.weight * (_BESIDE_STORY_WEIGHT if beside else 1)
+        regions[region, weight][line] = weight * min(line.plain_chars / max(line.tags, 1), _FULL_RATIO)
+    return list(regions.values())
+
+
+def _likely_story(lines: list[Line]) -> _Story:
+    """The story around the container with the most text, and around those that continue it."""
+    lines = _under_declared_headline(lines)
     weights = Counter()
     for line in lines:
-        if line in dense:
-            weights[line.block.container] += line.plain_chars
+        weights[line.block.container] += line.plain_chars * line.weight
+    if not weights.total():
+        return _Story(set(), set(), None)
     heaviest = max(weights, key=lambda part: weights[part] * (_HEADLINE_WEIGHT if part.titled else 1))
     # Bare divs look alike by accident, unless the page uses them as paragraphs.
     as_paragraphs = sum(line.block.container is heaviest for line in lines) == 1
@@ -81,11 +119,11 @@ def _article_region(lines: list[Line], dense: set[Line]) -> list[Line]:
 
     def continues(part: Element) -> bool:
         beside = part.parent is heaviest.parent and part.titled == heaviest.titled
-        return part.style == style or (beside and 2 * weights[part] >= weights[heaviest])
+        return part is heaviest or part.style == style or (beside and 2 * weights[part] >= weights[heaviest])
 
     def belongs(line: Line) -> bool:
         if continues(line.block.container):
-            return line in dense or line.is_prose or as_paragraphs
+            return not line.is_link or line.is_prose or line.block.container is heaviest
         return line.block.host is heaviest and heaviest.tag not in ("html", "body")
 
     # A ``main`` is not taken whole if a smaller element in it holds both the headline and the text.
@@ -95,14 +133,40 @@ def _article_region(lines: list[Line], dense: set[Line]) -> list[Line]:
     else:
         inside = list(map(belongs, lines))
     first, end = inside.index(True), len(lines) - inside[::-1].index(True)
-    region = lines[first:end]
     headlines = [place for place, line in enumerate(lines[:end]) if line.block.tag == "h1"]
     if headlines and headlines[-1] < first and not lines[headlines[-1]].is_link:
-        lead = [line for line in lines[headlines[-1] + 1 : first] if line in dense and line.is_prose]
-        return [lines[headlines[-1]], *lead, *region]
-    return region
-
-
-def _is_link_list(line: Line, dense: set[Line]) -> bool:
-    """Lines that are mostly links are navigation, unless they are a heading or a paragraph amid text."""
-    return line.is_link and line.block.tag not in HEADINGS and not (line.block.tag == "p" and line in dense)
+        lead = {line for line in lines[headlines[-1] + 1 : first] if line.is_prose}
+        return _Story({lines[headlines[-1]], *lines[first:end]}, lead, heaviest)
+    return _Story(set(lines[first:end]), set(), heaviest)
+
+
+def _under_declared_headline(lines: list[Line]) -> list[Line]:
+    """The lines of the articles that have a headline and text; else those of any such ``main``; else all."""
+
+    def has_story(own: Iterable[Line]) -> bool:
+        tags = [line.block.tag for line in own]
+        return "h1" in tags and len(tags) > 1
+
+    declared, by_article = [line for line in lines if line.block.article], defaultdict(list)
+    for line in declared:
+        by_article[line.block.article].append(line)
+    stories = {article for article, own in by_article.items() if article.tag == "article" and has_story(own)}
+    if stories:
+        return [line for line in declared if line.block.article in stories]
+    return declared if has_story(declared) else lines
+
+
+def _without_navigation(region: list[Line]) -> list[Line]:
+    """Drop lines of links, and a closing heading that only led to them. An item is judged with its whole list."""
+    groups = [line.block.parent if line.block.tag == "li" else line for line in region]
+    surplus = Counter()
+    for line, group in zip(region, groups):
+        surplus[group] += line.plain_chars - _NAVIGATION_SHARE * len(line.text)
+    kept = [
+        line
+        for line, group in zip(region, groups)
+        if not line.is_link or line.block.tag in HEADINGS or (line.is_prose and surplus[group] > 0)
+    ]
+    while len(kept) > 1 and kept[-1].block.tag in HEADINGS and kept[-1] is not region[-1]:
+        kept.pop()
+    return kept

@@ -26,6 +26,14 @@ _FURNITURE_WORDS = set(
     newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+# Words that only say where or in what form something is shown.
+_LAYOUT_WORDS = set(
+    """area article articles bar block body bottom box button buttons container content entry form global inline inner
+    item left link links list main media outer page panel post posts primary reader right section site slot stories
+    story text thread top unit user wrap wrapper""".split()
+)
+# Elements whose names describe their place in a text or table, not in the page.
+_UNNAMED = HEADINGS | set("body caption html tbody tfoot th thead tr".split())
 _STORY_WORDS = {"article", "entry", "post", "story"}
 # Headings by which pages announce their reader comments.
 _COMMENTS_HEADING = re.compile(
@@ -44,7 +52,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _FULL_PARAGRAPH_CHARS = 100
-_ADVERT_CHARS = 400
+# How much text counts in an element that is declared as furniture, and in one that only might be.
+NAMED_WEIGHT = 1e-4
+DOUBTFUL_WEIGHT = 0.15
 
 
 class Element:
@@ -53,6 +63,7 @@ class Element:
     ``block`` is the nearest block, ``container`` the nearest one that groups paragraphs, ``host`` the nearest
     container that is no part of a table, and ``article`` the nearest ``article`` or ``main``. ``style`` is equal
     for elements reached by the same tags and classes. ``titled`` ones lie in a story that has its own headline.
+    ``marks`` are the names that declare it as furniture, and ``doubt`` is the outermost element that hints at that.
     """
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "Element | None"):
@@ -69,15 +80,25 @@ class Element:
         self.in_code = tag in ("pre", "code") or bool(parent and parent.in_code)
         self.in_story = declared or bool(parent and parent.in_story)
         self.marks = _FURNITURE & {tag}
+        self.doubt = None
         self.hidden = tag in _UNSEEN or bool(parent and parent.hidden)
         if attributes and tag not in ("html", "body"):
-            if not self.in_code and tag not in HEADINGS:
-                names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-                words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
+            self.hidden |= bool("hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or ""))
+        if attributes and not self.in_code and tag not in _UNNAMED:
+            self._read_names(attributes)
+        # Inside a sentence a name cuts nothing out. Its text only counts like that of a link.
+        self.in_link |= bool(self.marks) and not is_block
+
+    def _read_names(self, attributes: dict[str, str | None]) -> None:
+        """A name declares furniture only if it says nothing else: 'related-posts' does, 'related-work' does not."""
+        names = " ".join(attributes.get(kind) or "" for kind in ("class", "id", "role"))
+        for name in _DESCRIPTIVE_NAME.sub("", names).split():
+            words = set(map(str.lower, _NAME_WORD.findall(name)))
+            self.in_story |= bool(_STORY_WORDS & words)
+            if words - _FURNITURE_WORDS <= _LAYOUT_WORDS:
                 self.marks |= _FURNITURE_WORDS & words
-                self.in_story |= bool(_STORY_WORDS & words)
-            concealed = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-            self.hidden |= bool(concealed or (self.marks and not is_block))
+            elif self.tag == "div" and _FURNITURE_WORDS & words:
+                self.doubt = self
 
 
 @dataclass(eq=False)
@@ -90,6 +111,11 @@ class Line:
     block: Element
     furniture: bool = False
 
+    @property
+    def weight(self) -> float:
+        """How much its text counts, by what the page says about the elements around it."""
+        return NAMED_WEIGHT if self.furniture else DOUBTFUL_WEIGHT if self.block.doubt else 1.0
+
     @property
     def is_link(self) -> bool:
         """Whether links make up most of the line."""
@@ -183,7 +209,7 @@ def _mark_furniture(lines: list[Line], elements: list[Element], labelled: list[E
     """Mark lines in named furniture, and all lines outside an article that holds the page's headline.
 
     An element that holds most of the page and its first article or a headline is a wrapper, whatever its name.
-    A short one that is ``labelled`` as an advert is furniture.
+    One that is ``labelled`` as an advert is in doubt, since the label may be all that is left of the advert.
     """
     firsts = {element.tag: element for element in reversed(elements) if element.tag in ("main", "article")}
     around_landmark = {*firsts.values(), *(element for element in elements if element.tag == "h1")}
@@ -192,18 +218,14 @@ def _mark_furniture(lines: list[Line], elements: list[Element], labelled: list[E
         if element in around_landmark:
             around_landmark.add(element.parent)
     for element in labelled:
-        if element.chars <= _ADVERT_CHARS and element not in around_landmark:
-            element.marks.add("advert")
+        element.doubt = element
     for element in elements[1:]:
         wrapper = element in around_landmark and element.tag != "header" and 2 * element.chars > elements[0].chars
         element.marks = element.parent.marks if wrapper else element.parent.marks | element.marks
+        element.doubt = None if element in around_landmark else element.parent.doubt or element.doubt
     for line in lines:
-        titles_article = line.block.tag in HEADINGS and line.block.in_story and line.block.marks == {"header"}
-        line.furniture |= bool(line.block.marks) and not titles_article
-    declared = [line.block.tag for line in lines if line.block.article and not line.furniture]
-    if "h1" in declared and len(declared) > 1:
-        for line in lines:
-            line.furniture |= not line.block.article
+        opens_article = line.is_prose and line.block.in_story and line.block.marks == {"header"}
+        line.furniture |= bool(line.block.marks) and not opens_article
 
 
 def _mark_titled(lines: list[Line], elements: list[Element]) -> None:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cellwear.llm import html_extraction
 from cellwear.llm.html_extraction import extract_main_text, high_cluster, main_text, smooth
 from cellwear.llm.queries import page_texts
 from tests.llm.corpus import by_id, prose, with_extras
@@ -54,6 +55,10 @@ LAYOUTS = {
     "body that mentions its adverts": f"{MENU}<h1>{TITLE}</h1><div class='text text--with-ads no-sidebar'>{BODY}</div>",
     "labelled advert": f"<article><h1>{TITLE}</h1><div><p>- Advertisement -<p>{OTHER}</div>{BODY}</article>",
     "label above the body": f"<article><h1>{TITLE}</h1><div><p>Anzeige</p>{BODY}</div></article>",
+    "comment as a second article": f"<main><article>{STORY}</article><article><p>{prose(400, 5)}</article></main>",
+    "comment nested in the article": f"<article>{STORY}<article><p>{OTHER}</article></article>",
+    "lead in the header": f"<article><header>{STORY.replace('<p>Yes.', '</header><p>Yes.')}</article>",
+    "short doubtful block": f"<article>{STORY}<div class='promo-summer'>{OTHER}</div></article>",
     "closing table": f"{MENU}<div>{STORY.replace('<p>End.</p>', '<table><tr><td>End.</table>')}</div>{MENU}",
 }
 
@@ -63,6 +68,31 @@ def test_only_the_article_is_left(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ("<section id='related-work'><h2>Related work</h2><p>Little.</section>", ["Related work", "Little."]),
+        (f"<div class='social-impact'><h2>Impact</h2><p>{PARAGRAPHS[2]}</div>", ["Impact", PARAGRAPHS[2]]),
+        ("<table><tr class='header'><th>Year<tr><td>2024</table>", ["Year", "2024"]),
+        ("<p>It closed at <span class='share-price'>$5</span> today.", ["It closed at $5 today."]),
+        ("<p>Mind the <span class='notice'>gap</span> here.", ["Mind the gap here."]),
+        ("<ul><li>A first point<li>See <a href=x>the full report</a></ul>", ["A first point", "See the full report"]),
+    ],
+)
+def test_text_of_the_article_stays_despite_a_word_in_its_name_or_a_link(markup, lines):
+    page = f"{MENU}<article>{STORY}{markup}</article><footer>{OTHER}</footer>"
+
+    assert main_text(page).split("\n") == [*ARTICLE, *lines]
+
+
+@pytest.mark.parametrize("layout", ["semantic", "named blocks", "unnamed blocks", "short doubtful block"])
+def test_the_clusters_select_the_regions(monkeypatch, layout):
+    monkeypatch.setattr(html_extraction, "high_cluster", lambda values: values >= 0)
+    assert OTHER in main_text(LAYOUTS[layout])
+    monkeypatch.setattr(html_extraction, "high_cluster", lambda values: ~high_cluster(values))
+    assert PARAGRAPHS[0] not in main_text(LAYOUTS[layout])
+
+
 def test_a_heading_about_comments_within_the_article_stays():
     page = f"<div>{STORY}<h2>Comments</h2><p>{OTHER}</p></div>"
 
