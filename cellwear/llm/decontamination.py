@@ -6,50 +6,49 @@ similarity confirms it: the share of the item's shingles, weighted by the rarity
 that occur at that place in the document.
 
 Window widths come from a ladder that rises by half at each step, and a window advances by about an eighth of its
-width, so the work per word hardly depends on the sizes of the items. An item is filed on the two widest rungs that
-fit in it, by a whole stride of windows at its start, middle and end. A verbatim copy therefore always matches at
-distance zero, wherever it begins.
-
-No Hamming radius covers every edited copy that is similar enough. Items with enough of their shingles in a run of
-texts are therefore also traced by the positions of those shingles, which gives their similarity at every place.
-So no copy is missed, whatever the radius.
+width, so the work per word hardly depends on the sizes of the items. An item is filed on the widest rung that fits
+in it, by a whole stride of windows, so a verbatim copy matches at distance zero wherever it begins. Edits soon
+carry so wide a window beyond the radius, so the item is also filed by narrow windows along its whole length. An
+edited copy is missed only if none of them stays within the radius.
 """
 
+import logging
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from cellwear.llm.frames import map_texts, text_runs, unused_name
+from cellwear.llm.frames import map_texts, unused_name
 from cellwear.llm.hamming_index import HammingIndex, WindowHasher
-from cellwear.llm.sieve import sieve
+from cellwear.llm.sieve import left_join_few
 from cellwear.llm.text import characters_of, owners, shingles_of, words_of
-from cellwear.runtime import MAX_BROADCAST_ROWS, checkpoint
+from cellwear.runtime import checkpoint
+
+logger = logging.getLogger(__name__)
 
 MATCHES = "array<struct<item_id: long, start: long, end: long, distance: int, similarity: double>>"
 _WINDOWS_AT_ONCE = 1 << 14
-# Narrower windows resemble each other by chance, so only passages that are themselves this short use them.
-_NARROW = 7
-# Sums of weights that only select candidates may fall short by this much through rounding.
-_ROUNDING = 1e-6
+# The width of the narrow windows. Still narrower ones resemble each other by chance.
+_NARROW = 5
+# Weights are whole multiples of this, so that their sums are exact.
+_WEIGHT_UNIT = 2.0**-40
 
 
 @dataclass(frozen=True)
 class DecontaminationSettings:
     """What counts as a copy of a benchmark item.
 
-    Items of fewer than ``min_item_words`` words occur everywhere by chance and are no evidence. A line of an item
-    with at least ``min_line_words`` words is also sought alone, such as a question without its answer. A benchmark
-    of up to ``index_words`` words is indexed once and sent to every task. A larger one stays on the executors and
-    is joined to the documents, with the same result.
+    Items of fewer than ``min_item_words`` words occur everywhere by chance and are no evidence; ``short_items``
+    lists them. A line of an item with at least ``min_line_words`` words is also sought alone, such as a question
+    without its answer. Tasks are sent an index of about ``index_words`` words at most, so a larger benchmark takes
+    several passes over the documents, with the same result.
     """
 
     shingle_words: int = 2
@@ -70,21 +69,42 @@ def with_benchmark_matches(
     """Add ``matches``: for each item or item line found in ``text``, its best occurrence.
 
     A match has the ``item_id``, the code point offsets ``start`` and ``end``, the Hamming ``distance`` and the
-    ``similarity``; of equally good occurrences it is the first. The distance is that of the closest window within
-    the radius, or else that of the whole occurrence. Case, punctuation and spacing are ignored.
-    Null and empty texts or items match nothing, and neither does an empty benchmark. Repeated items count once
-    and a null ``item_id`` is reported as such. Every document row is kept with its other columns; an existing
-    ``matches`` is replaced.
+    ``similarity``; of equally good occurrences it is the first. The distance is that of the closest window.
+    Case, punctuation and spacing are ignored, and a very long text is searched in full. Null and empty texts or
+    items match nothing, and neither does an empty benchmark. Repeated items count once and a null ``item_id`` is
+    reported as such. Every document row is kept with its other columns, repeated ones too, and an empty table stays
+    empty; an existing ``matches`` is replaced.
     """
-    passages = checkpoint(_passages(benchmark, settings))
-    count, words = passages.selectExpr("count(*)", "coalesce(sum(size(words)), 0)").first()
+    everything = checkpoint(_passages(benchmark, settings))
+    sizes = ("count_if(sought)", "sum(size(words)) FILTER (WHERE sought)", "count_if(NOT sought)")
+    [(count, words, too_short)] = everything.selectExpr(*sizes).collect()
+    if too_short:
+        logger.warning("%d benchmark items are too short to be sought; see short_items", too_short)
+    passages = everything.where("sought")
     uses = passages.selectExpr("explode(array_distinct(words)) AS word").groupBy("word")
-    rarities = uses.agg(F.log1p(count / F.count("*")).alias("rarity"))
+    passages = checkpoint(_with_rarities(passages, uses.agg(F.log1p(count / F.count("*")).alias("rarity"))))
+    shares = math.ceil((words or 1) / settings.index_words)
+
+    def matches_in(share: int) -> Column:
+        own = passages.where(F.pmod(F.xxhash64("passage"), shares) == share)
+        return map_texts("text", PassageIndex(own.toArrow(), settings).find, MATCHES)
+
+    def stored_matches(share: int) -> DataFrame:
+        return checkpoint(documents.select(F.md5("text").alias(digest), F.explode_outer(matches_in(share))).dropna())
 
-    if words > settings.index_words:
-        return _with_stored_matches(documents, _joined_matches(documents, passages, rarities, settings))
-    index = PassageIndex(_with_rarities(passages, rarities).toArrow(), settings)
-    return documents.withColumn("matches", F.sort_array(map_texts("text", index.find, MATCHES)))
+    # The last pass is the one that yields the rows. Of the others only the matches are kept.
+    digest, earlier, matches = unused_name(), unused_name(), matches_in(0)
+    if shares > 1:
+        found = reduce(DataFrame.union, (stored_matches(share) for share in range(1, shares)))
+        per_text = checkpoint(found.groupBy(digest).agg(F.collect_set("col").alias(earlier)))
+        documents = left_join_few(documents.withColumn(digest, F.md5("text")), per_text, digest)
+        matches = F.concat(matches, F.coalesce(earlier, F.array().cast(MATCHES)))
+    return documents.withColumn("matches", F.sort_array(F.array_distinct(matches))).drop(digest, earlier)
+
+
+def short_items(benchmark: DataFrame, settings: DecontaminationSettings = DecontaminationSettings()) -> DataFrame:
+    """The ``item_id`` and ``n_words`` of the items that have words, but too few to be sought."""
+    return _passages(benchmark, settings).where("NOT sought").selectExpr("item_id", "size(words) AS n_words")
 
 
 def decontaminate(
@@ -95,76 +115,19 @@ def decontaminate(
     return with_benchmark_matches(packed, benchmark, settings).where("size(matches) = 0").select("row.*")
 
 
-def _joined_matches(
-    documents: DataFrame, passages: DataFrame, rarities: DataFrame, settings: DecontaminationSettings
-) -> DataFrame:
-    """One stored row of ``digest`` and ``matches`` for each distinct text that has any.
-
-    A join on shingles tells which passages a text could hold, and a task searches the text for just those.
-    """
-    spare = settings.min_similarity / 2
-
-    def telling_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Shingles of common words would join nearly everything. Up to a ``spare`` share they are taken as present.
-        for batch in batches:
-            kept, shares = [], []
-            for shingles, weights in _weighted_shingles(batch, settings):
-                distinct, kinds = np.unique(shingles, return_inverse=True)
-                share = np.bincount(kinds, weights) / weights.sum()
-                order = np.argsort(share, kind="stable")
-                telling = order[np.cumsum(share[order]) > spare]
-                kept.append(distinct[telling].view(np.int64))
-                shares.append(share[telling])
-            yield pa.record_batch({"passage": batch["passage"], "shingle": kept, "share": shares})
-
-    def distinct_shingles(texts: list[str]) -> list[np.ndarray]:
-        words = words_of(characters_of(texts))
-        each = (words.hashes[first:end] for first, end in pairwise(words.bounds))
-        return [np.unique(shingles_of(hashes, settings.shingle_words)).view(np.int64) for hashes in each]
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            indexes = (PassageIndex(pa.Table.from_struct_array(own.values), settings) for own in batch["passages"])
-            texts = chain.from_iterable(text_runs(batch["text"]))
-            matches = [index.find([text])[0] for index, text in zip(indexes, texts)]
-            yield pa.record_batch({"digest": batch["digest"], "matches": pa.array(matches, arrow_type)})
-
-    arrow_type = to_arrow_type(DataType.fromDDL(MATCHES))
-    passages = checkpoint(_with_rarities(passages, rarities))
-    postings = passages.mapInArrow(telling_shingles, "passage long, shingle array<long>, share array<double>")
-    postings = checkpoint(postings.selectExpr("passage", "inline(arrays_zip(shingle, share))"))
-    texts = checkpoint(documents.select(F.md5("text").alias("digest"), "text").distinct())
-    held = texts.select("digest", F.explode(map_texts("text", distinct_shingles, "array<long>")).alias("shingle"))
-    shared = sieve(held, postings, ["shingle"]).join(postings, "shingle").groupBy("digest", "passage")
-    pairs = shared.agg(F.sum("share").alias("share"))
-    pairs = checkpoint(pairs.where(F.col("share") + spare >= settings.min_similarity - _ROUNDING))
-    wanted = pairs.join(passages, "passage").groupBy("digest")
-    wanted = wanted.agg(F.collect_list(F.struct("item_id", "words", "rarities")).alias("passages"))
-    suspects = sieve(texts, pairs, ["digest"]).join(wanted, "digest")
-    return checkpoint(suspects.mapInArrow(search, f"digest string, matches {MATCHES}").where("size(matches) > 0"))
-
-
-def _with_stored_matches(documents: DataFrame, found: DataFrame) -> DataFrame:
-    digest, matches = unused_name(), unused_name()
-    few = found.selectExpr("explode(matches)").count() <= MAX_BROADCAST_ROWS
-    per_text = found.toDF(digest, matches)
-    joined = documents.join(per_text.hint("broadcast") if few else per_text, F.md5("text") == F.col(digest), "left")
-    filled = F.coalesce(F.sort_array(matches), F.array().cast(MATCHES))
-    return joined.withColumn("matches", filled).drop(digest, matches)
-
-
 def _passages(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
-    """The word hashes of each item and of each of its long lines, under a ``passage`` number."""
+    """The word hashes of each item and of each of its long lines, a ``passage`` number, and whether it is ``sought``."""
 
     def hashes(texts: list[str]) -> list[np.ndarray]:
         words = words_of(characters_of(texts))
         return [words.hashes[first:end].view(np.int64) for first, end in pairwise(words.bounds)]
 
-    items = benchmark.select("item_id", "text", F.lit(settings.min_item_words).alias("fewest"))
+    items = benchmark.select("item_id", "text", F.lit(1).alias("fewest"))
     lines = benchmark.select("item_id", F.explode(F.split("text", "\n")), F.lit(settings.min_line_words))
     hashed = items.union(lines).withColumn("words", map_texts("text", hashes, "array<long>"))
     distinct = hashed.where("size(words) >= fewest").select("item_id", "words").distinct()
-    return distinct.withColumn("passage", F.monotonically_increasing_id())
+    sought = F.size("words") >= min(settings.min_item_words, settings.min_line_words)
+    return distinct.withColumns({"passage": F.monotonically_increasing_id(), "sought": sought})
 
 
 def _with_rarities(passages: DataFrame, rarities: DataFrame) -> DataFrame:
@@ -174,15 +137,6 @@ def _with_rarities(passages: DataFrame, rarities: DataFrame) -> DataFrame:
     return passages.join(placed.groupBy("passage").agg(in_order), "passage")
 
 
-def _weighted_shingles(
-    passages: pa.Table | pa.RecordBatch, settings: DecontaminationSettings
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The shingles of each passage and their weights."""
-    for words, rarities in zip(passages["words"], passages["rarities"]):
-        weights = np.convolve(rarities.values.to_numpy(), np.ones(settings.shingle_words), "valid")
-        yield shingles_of(words.values.to_numpy().view(np.uint64), settings.shingle_words), weights
-
-
 class PassageIndex:
     """A bounded share of the benchmark, in the form that tasks search."""
 
@@ -190,23 +144,19 @@ class PassageIndex:
         self.settings, self.item_ids = settings, passages["item_id"].to_pylist()
         self.shingles, self.weights = [], []
         fingerprints, places = defaultdict(list), defaultdict(list)
-        for passage, (shingles, weights) in enumerate(_weighted_shingles(passages, settings)):
+        for passage, (words, rarities) in enumerate(zip(passages["words"], passages["rarities"])):
+            shingles = shingles_of(words.values.to_numpy().view(np.uint64), settings.shingle_words)
+            units = (rarities.values.to_numpy() / _WEIGHT_UNIT).astype(np.int64)
             self.shingles.append(shingles)
-            self.weights.append(weights)
+            self.weights.append(np.convolve(units, np.ones(settings.shingle_words, np.int64), "valid"))
             hasher = WindowHasher(shingles, len(shingles))
-            for width in _widths(len(shingles)):
-                spare = len(shingles) - width - _stride(width) + 1
-                offsets = sorted({first + step for first in (0, spare // 2, spare) for step in range(_stride(width))})
-                fingerprints[width].append(hasher.fingerprints(np.array(offsets), width))
-                places[width] += [(passage, offset) for offset in offsets]
+            for width, offsets in _filed_windows(len(shingles)).items():
+                fingerprints[width].append(hasher.fingerprints(offsets, width))
+                places[width].append(np.column_stack([np.full(len(offsets), passage), offsets]))
         self.rungs = {
-            width: (HammingIndex(np.concatenate(fingerprints[width]), settings.radius), np.array(places[width]))
+            width: (HammingIndex(np.concatenate(fingerprints[width]), settings.radius), np.concatenate(places[width]))
             for width in fingerprints
         }
-        pooled = np.concatenate([np.zeros(0, np.uint64), *self.shingles])
-        order = np.argsort(pooled)
-        self.pooled, self.holders = pooled[order], owners(np.cumsum([0, *map(len, self.shingles)]))[order]
-        self.shares = np.concatenate([[], *(weights / weights.sum() for weights in self.weights)])[order]
 
     def find(self, texts: list[str]) -> list[list[tuple]]:
         """The matches of each text."""
@@ -214,19 +164,16 @@ class PassageIndex:
         shingles = shingles_of(words.hashes, self.settings.shingle_words)
         tail, best = self.settings.shingle_words - 1, [{} for _ in texts]
         closest = {}
-        for *place, distance in sorted(self._candidates(shingles, words.bounds)):
-            closest.setdefault(tuple(place), distance)
-        for place in self._traced(shingles, words.bounds):
-            closest.setdefault(place, None)
+        for text, passage, start, distance in self._candidates(shingles, words.bounds):
+            closest[text, passage, start] = min(closest.get((text, passage, start), distance), distance)
         for (text, passage, start), distance in closest.items():
             size, limits = len(self.shingles[passage]), (words.bounds[text], words.bounds[text + 1] - tail)
-            # The window is the passage's size, with some room on both sides for inserted words.
-            before, first, end, after = np.clip(start + np.array([-(size // 4), 0, size, size + size // 4]), *limits)
-            similarity = self._similarity(passage, shingles[before:after])
+            # An occurrence may be half as long again as the passage, by words inserted on either side of the window.
+            room = 2 * (size // 4)
+            before, first, end, after = np.clip(start + np.array([-room, 0, size, size + room]), *limits)
+            similarity = self._similarity(passage, shingles[before:after], size + room)
             if similarity >= self.settings.min_similarity:
-                if distance is None:
-                    distance = (_fingerprint(self.shingles[passage]) ^ _fingerprint(shingles[first:end])).bit_count()
-                rank = (-similarity, -self._similarity(passage, shingles[first:end]), distance, start)
+                rank = (-similarity, -self._similarity(passage, shingles[first:end], size), distance, start)
                 span = words.starts[first], words.ends[end - 1 + tail]
                 match = (rank, (self.item_ids[passage], *span, distance, similarity))
                 best[text][passage] = min(best[text].get(passage, match), match)
@@ -247,63 +194,29 @@ class PassageIndex:
                 found = np.column_stack([texts[hits], passages, positions[hits] - offsets, distances])
                 yield from map(tuple, found.tolist())
 
-    def _traced(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Text, passage and start of places that are similar enough, with the best of every text among them."""
-        owner = owners(bounds)[: len(shingles)]
-        order = np.flatnonzero(np.arange(len(shingles)) + self.settings.shingle_words <= bounds[owner + 1])
-        if not len(order):
-            return
-        order = order[np.argsort(shingles[order], kind="stable")]
-        ordered, needed = shingles[order], self.settings.min_similarity - _ROUNDING
-        present = ordered[np.searchsorted(ordered[:-1], self.pooled)] == self.pooled
-        for passage in np.flatnonzero(np.bincount(self.holders, self.shares * present) >= needed).tolist():
-            size, weights = len(self.shingles[passage]), self.weights[passage]
-            room, reach = size // 4, size + 2 * (size // 4)
-            distinct, offsets, repeats = np.unique(self.shingles[passage], return_index=True, return_counts=True)
-            firsts, ends = np.searchsorted(ordered, distinct), np.searchsorted(ordered, distinct, "right")
-            edges = np.concatenate([[0], np.cumsum(ends - firsts)])
-            kinds, numbers = owners(edges), np.arange(edges[-1])
-            hits = order[firsts[kinds] + numbers - edges[kinds]]
-            # Texts are moved apart, so that no window reaches into two of them.
-            gaps = owner[hits] * reach
-            spots = hits + gaps
-            # A hit counts in the windows that hold it, unless they already hold all repeats of its shingle.
-            earlier = numbers - repeats[kinds]
-            opens = np.maximum(spots - reach, np.where(earlier >= edges[kinds], spots[earlier.clip(0)], -reach))
-            shares = weights[offsets[kinds]] / weights.sum()
-            good = np.flatnonzero(_sums_below(opens, shares, spots) - _sums_below(spots, shares, spots) >= needed)
-            # The passage is aligned at the first hit of a window, as far as that keeps the last one within reach.
-            ascending = np.sort(spots)
-            lasts = ascending[np.searchsorted(ascending, spots[good] + reach) - 1] - gaps[good]
-            starts = np.maximum(hits[good] - offsets[kinds[good]], lasts + 1 - size - room)
-            yield from ((text, passage, start) for text, start in zip(owner[hits[good]].tolist(), starts.tolist()))
-
-    def _similarity(self, passage: int, window: np.ndarray) -> float:
-        """The weight of the passage's shingles that the window holds, repeats counted, over their whole weight."""
-        available, held, whole = Counter(window.tolist()), 0.0, 0.0
-        for shingle, weight in zip(self.shingles[passage].tolist(), self.weights[passage].tolist()):
-            whole += weight
-            held += weight * (available[shingle] > 0)
-            available[shingle] -= 1
-        return held / whole
-
-
-def _sums_below(keys: np.ndarray, values: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """For each limit, the sum of the values whose keys are smaller."""
-    order = np.argsort(keys)
-    return np.concatenate([[0], np.cumsum(values[order])])[np.searchsorted(keys[order], limits)]
-
-
-def _fingerprint(shingles: np.ndarray) -> int:
-    return WindowHasher(shingles, len(shingles)).fingerprints(np.array([0]), len(shingles)).item()
-
-
-def _widths(shingles: int) -> list[int]:
-    """The rungs on which a passage is filed. They are odd, so that no bit is ever tied."""
-    lower, width = 0, 1
+    def _similarity(self, passage: int, region: np.ndarray, reach: int) -> float:
+        """The largest weighted share of the passage's shingles, repeats counted, among ``reach`` consecutive ones."""
+        wanted, region = self.shingles[passage].tolist(), region.tolist()
+        lacking, weights = Counter(wanted), dict(zip(wanted, self.weights[passage].tolist()))
+        held = most = 0
+        for place, shingle in enumerate(region):
+            if place >= reach and (leaving := region[place - reach]) in weights:
+                lacking[leaving] += 1
+                held -= weights[leaving] * (lacking[leaving] > 0)
+            if shingle in weights:
+                held += weights[shingle] * (lacking[shingle] > 0)
+                lacking[shingle] -= 1
+                most = max(most, held)
+        return most / self.weights[passage].sum().item()
+
+
+def _filed_windows(shingles: int) -> dict[int, np.ndarray]:
+    """By width, the offsets of the windows under which a passage is filed. Widths are odd, so no bit is ever tied."""
+    width = 1
     while (wider := max(width + 2, width * 3 // 2 | 1)) + _stride(wider) - 1 <= shingles:
-        lower, width = width, wider
-    return [width, lower] if lower >= _NARROW else [width]
+        width = wider
+    narrow, middle = min(width, _NARROW), (shingles - width - _stride(width) + 1) // 2
+    return {width: middle + np.arange(_stride(width))} | {narrow: np.arange(shingles - narrow + 1)}
 
 
 def _stride(width: int) -> int:

@@ -16,10 +16,24 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int =
     Each wanted key sets one bit among ``words`` 64-bit words, so no more than ``words`` pairs of numbers are
     broadcast however large ``wanted`` is. The share of other rows that pass is the share of bits that are set.
     """
+    return split_by_sieve(rows, wanted, keys, words)[0]
+
+
+def split_by_sieve(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = BITMAP_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass the ``sieve``, and the others, which certainly have no partner. Each part reads ``rows``."""
     word, bits = unused_name(), unused_name()
     hashed = F.xxhash64(*keys)
     place = F.pmod(F.shiftrightunsigned(hashed, 6), words)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
     bitmap = wanted.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(bits))
-    looked_up = rows.withColumn(word, place).join(bitmap.hint("broadcast"), word)
-    return looked_up.where(F.col(bits).bitwiseAND(bit) != 0).drop(word, bits)
+    looked_up = rows.withColumn(word, place).join(bitmap.hint("broadcast"), word, "left")
+    passes = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0
+    return looked_up.where(passes).drop(word, bits), looked_up.where(~passes).drop(word, bits)
+
+
+def left_join_few(rows: DataFrame, verdicts: DataFrame, key: str) -> DataFrame:
+    """A left join to stored ``verdicts`` in which most rows without a partner are never shuffled."""
+    likely, others = split_by_sieve(rows, verdicts, [key])
+    return likely.join(verdicts, key, "left").unionByName(others, allowMissingColumns=True)

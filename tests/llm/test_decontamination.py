@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from cellwear.llm.decontamination import DecontaminationSettings, decontaminate, with_benchmark_matches
+from cellwear.llm.decontamination import DecontaminationSettings, decontaminate, short_items, with_benchmark_matches
 from cellwear.llm.hamming_index import HammingIndex, WindowHasher
 from cellwear.llm.queries import benchmark_contamination
 from tests.llm.corpus import by_id, documents_of, prose, with_extras, words
@@ -44,7 +44,7 @@ def test_the_index_returns_exactly_the_fingerprints_within_the_radius(radius):
     assert found == set(map(tuple, np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius).tolist()))
 
 
-def test_items_of_every_size_are_found_at_every_offset_by_index_or_by_join(spark):
+def test_items_of_every_size_are_found_at_every_offset_in_one_pass_or_several(spark):
     leads = {shift: prose(shift, shift) + " " for shift in range(8)}
     planted = {8 * size + shift: lead + item for size, item in ITEMS.items() for shift, lead in leads.items()}
     rows = [(doc_id, f"{text} {prose(doc_id % 3, doc_id)}") for doc_id, text in planted.items()]
@@ -82,8 +82,11 @@ def best_containment(item, text, rarity):
     return max(weight(wanted & Counter(pairs[start : start + reach])) for start in range(len(pairs))) / weight(wanted)
 
 
-@pytest.mark.parametrize("settings", [DecontaminationSettings(), DecontaminationSettings(index_words=100)])
-def test_scattered_edits_are_found_exactly_where_brute_force_finds_them(spark, settings):
+@pytest.mark.parametrize(
+    ("settings", "recall"),
+    [(DecontaminationSettings(), 0.99), (DecontaminationSettings(radius=11, index_words=600), 1)],
+)
+def test_scattered_edits_are_found_where_brute_force_finds_them_and_nowhere_else(spark, settings, recall):
     draw = random.Random(0)
     items = {size: draw.choices(words(size if size % 3 else 5, size), k=size) for size in range(15, 61)}
     uses = Counter(word for item in items.values() for word in set(item))
@@ -105,19 +108,35 @@ def test_scattered_edits_are_found_exactly_where_brute_force_finds_them(spark, s
     found = {(row.doc_id, match.item_id): match.similarity for row in matched for match in row.matches}
     # Rounding decides about a similarity that is exactly the threshold.
     certain = {key for key, similarity in expected.items() if similarity > 0.7 + 1e-9}
-    assert len(certain & found.keys()) == len(certain) > 600
+    assert len(certain & found.keys()) >= recall * len(certain) > 600
     assert found == pytest.approx({key: expected.get(key) for key in found})
 
 
-def test_a_large_benchmark_is_never_collected(spark, monkeypatch):
+def test_all_candidates_come_from_the_hamming_search(spark, monkeypatch):
+    # With a word put in after every fifth, no window of the copy equals one of the item.
+    copies = {size: re.sub(r"(\S+ ){5}", r"\g<0>x ", ITEMS[size]) for size in range(30, 70)}
+    documents, benchmark = documents_of(spark, [*copies.items(), (0, ITEMS[20])]), benchmark_of(spark, ITEMS.items())
+
+    def flagged(radius):
+        matched = with_benchmark_matches(documents, benchmark, DecontaminationSettings(radius=radius))
+        return by_id(matched.where("size(matches) > 0")).keys()
+
+    assert {0} == flagged(0) < flagged(7) <= flagged(11) == {0, *copies}
+    monkeypatch.setattr(HammingIndex, "search", lambda *_: np.empty((0, 3), int))
+    assert not flagged(11)
+
+
+def test_a_large_benchmark_is_fetched_and_sent_in_bounded_shares(spark, monkeypatch):
     texts = [None, "", ITEMS[20], ITEMS[20], f"{ITEMS[30]} {ITEMS[700]}", prose(50, "clean"), prose(9, "no id")]
     documents = with_extras(documents_of(spark, list(enumerate(texts))), "matches", "digest", "a.b")
     benchmark = benchmark_of(spark, [*ITEMS.items(), (None, texts[-1]), (1, None)])
     expected = by_id(with_benchmark_matches(documents, benchmark))
-    monkeypatch.setattr(type(benchmark), "toArrow", lambda _: pytest.fail("the benchmark was collected"))
-    settings = DecontaminationSettings(index_words=100)
+    fetched, to_arrow = [], type(benchmark).toArrow
+    monkeypatch.setattr(type(benchmark), "toArrow", lambda frame: fetched.append(to_arrow(frame)) or fetched[-1])
+    settings = DecontaminationSettings(index_words=1000)
 
     assert by_id(with_benchmark_matches(documents, benchmark, settings)) == expected
+    assert len(fetched) == 4 and max(map(len, fetched)) < len(ITEMS) / 2
     assert decontaminate(documents.limit(0), benchmark, settings).isEmpty()
 
 
@@ -133,6 +152,7 @@ def test_odd_rows(spark):
 
     assert [[match.item_id for match in matches] for matches in found] == [[]] * 5 + [[None], [5, 5], [1], [1], [1]]
     assert found[7][0].start == 0
+    assert short_items(benchmark).collect() == [(4, 1)]
     assert decontaminate(documents, benchmark.limit(0)).collect() == documents.collect()
     assert decontaminate(documents.limit(0), benchmark).isEmpty()
 
