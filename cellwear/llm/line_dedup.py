@@ -3,7 +3,8 @@
 Templates come from a parse tree of fixed depth, as for log messages (He et al. 2017), built so that the order of
 the lines does not matter:
 
-1. Tokens that hold a digit, ``@`` or ``/`` are variable fields from the start. The masked line is its *shape*.
+1. Tokens that hold a digit, ``@`` or ``/`` are variable fields from the start; in a script without spaces only
+   the field itself is. The masked line is its *shape*.
 2. A line descends by its token count and its leading tokens to a leaf. Below the leaf it joins one *branch* for
    each of a few equal parts of its other tokens. Lines that differ in fewer tokens than there are parts are
    certain to share a branch, while unrelated prose that merely starts alike does not crowd them.
@@ -11,6 +12,9 @@ the lines does not matter:
    are variable fields.
 4. A line takes the template of its largest branch that it is similar to. Otherwise its shape is its template.
 
+Neither a shape nor a template counts unless its fixed text is a fair share of the line, so a common label never
+takes a long text of its own with it.
+
 A long line is not repeated word for word by chance, so it recurs as soon as a second document has it.
 
 The corpus is tokenised once. To learn the templates only hashes move, and one example line per shape that has
@@ -29,6 +33,8 @@ from cellwear.llm.sieve import sieve
 from cellwear.runtime import broadcast_if_small, checkpoint
 
 _FIELD_MARKS = "0-9@/"
+# Scripts without spaces between words: Thai to Myanmar, Khmer, the CJK blocks, and full-width forms.
+_UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{FF00}-\x{FFEF}\x{20000}-\x{323AF}"
 _PLACE = ["id", "digest", "line_no"]
 
 
@@ -36,15 +42,17 @@ _PLACE = ["id", "digest", "line_no"]
 class LineDedupSettings:
     """A template recurs once ``min_documents`` documents have it, and a literal line of ``long_tokens`` once two do.
 
-    A line fits a template if the template's fixed tokens make up ``min_similarity`` of it. With ``keep_first``
-    the document with the smallest id keeps its lines, so that a much-copied text is not lost altogether. With
-    ``spare_copies`` its exact copies keep the long lines too, so that a later step can still drop them as a whole.
+    A line fits a template if the template's fixed tokens make up ``min_similarity`` of its tokens and
+    ``min_fixed_share`` of their characters. With ``keep_first`` the document with the smallest id keeps its lines,
+    so that a much-copied text is not lost altogether. With ``spare_copies`` its exact copies keep the long lines
+    too, so that a later step can still drop them as a whole.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     parts: int = 4
     min_similarity: float = 0.7
+    min_fixed_share: float = 0.3
     keep_first: bool = True
     long_tokens: int = 20
     spare_copies: bool = False
@@ -57,9 +65,12 @@ class LineDedupSettings:
 def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
     """Rewrite ``text`` without its recurring lines, and list their numbers, from 0, in ``dropped_lines``.
 
+    ``copied_share`` is the share of its characters that went as long lines which another document has word for word.
     Blank lines always stay, and so do lines that repeat within one document only. A null text stays null, and a
     text that loses every line becomes empty. Repeated rows count as one document and are rewritten alike; a null
-    id ranks last. Every row is kept with its other columns; an existing ``dropped_lines`` is replaced.
+    id ranks last, and documents that tie for the smallest id all keep their lines. A very long text is treated like
+    any other. Every row is kept with its other columns, and an empty table stays empty; existing
+    columns of the two new names are replaced.
     """
     lines = checkpoint(_parsed_lines(documents, settings))
     learned = broadcast_if_small(_learned_templates(documents, lines, settings))
@@ -69,10 +80,14 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     recurring = broadcast_if_small(recurring.where(F.col("documents") >= settings.min_documents).drop("documents"))
     doomed = templated.join(recurring, "template")
     doomed = doomed.where("id > first_id") if settings.keep_first else doomed
-    doomed = doomed.select(*_PLACE).union(_repeated_long_lines(lines, settings))
+    doomed = doomed.selectExpr(*_PLACE, "0 AS copied_chars").union(_repeated_long_lines(lines, settings))
 
-    key, numbers = unused_name(), unused_name()
-    drops = doomed.groupBy(F.struct("id", "digest").alias(key)).agg(F.collect_set("line_no").alias(numbers))
+    key, numbers, copied = unused_name(), unused_name(), unused_name()
+    gone = F.collect_set(F.struct("line_no", "copied_chars"))
+    drops = doomed.groupBy(F.struct("id", "digest").alias(key)).agg(
+        F.array_distinct(gone["line_no"]).alias(numbers),
+        F.aggregate(gone["copied_chars"], F.lit(0), lambda total, chars: total + chars).alias(copied),
+    )
 
     def rejoined(pieces: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), numbers)
@@ -83,9 +98,10 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     return (
         documents.withColumn(key, document_key())
         .join(drops, key, "left")
+        .withColumn("copied_share", F.coalesce(F.try_divide(copied, F.length("text")), F.lit(0.0)))
         .withColumn("text", F.when(F.col(numbers).isNotNull(), rewritten).otherwise(F.col("text")))
         .withColumn("dropped_lines", F.coalesce(F.sort_array(numbers), F.array().cast("array<int>")))
-        .drop(key, numbers)
+        .drop(key, numbers, copied)
     )
 
 
@@ -97,15 +113,17 @@ def _repeated_long_lines(lines: DataFrame, settings: LineDedupSettings) -> DataF
     if settings.keep_first:
         repeated = repeated.where("id > first.id")
         repeated = repeated.where("digest != first.digest") if settings.spare_copies else repeated
-    return repeated.select(*_PLACE)
+    return repeated.select(*_PLACE, "chars")
 
 
-def _tokens(line: Column) -> Column:
-    """The tokens of a line with its evident fields masked. A line of nothing but fields is taken literally."""
-    masked = F.regexp_replace(line, rf"(?<!\S)[^\s{_FIELD_MARKS}]*+[{_FIELD_MARKS}]\S*", "<*>")
-    has_fixed_word = line.rlike(rf"(?<!\S)[^\s\p{{L}}{_FIELD_MARKS}]*+\p{{L}}[^\s{_FIELD_MARKS}]*+(?!\S)")
-    shape = F.when(line.rlike(f"[{_FIELD_MARKS}]") & has_fixed_word, masked).otherwise(line)
-    return F.regexp_extract_all(shape, F.lit(r"\S+"), 0)
+def _tokens(line: Column, settings: LineDedupSettings) -> Column:
+    """The tokens of a line with its evident fields masked. A line of little but fields is taken literally."""
+    inside = rf"[^\s{_UNSPACED}]"
+    field = rf"(?<!{inside})[^\s{_UNSPACED}{_FIELD_MARKS}]*+[{_FIELD_MARKS}]{inside}*+"
+    fixed = F.regexp_replace(line, field, "")
+    enough_is_fixed = (F.length(fixed) >= F.length(line) * settings.min_fixed_share) & fixed.rlike(r"\p{L}")
+    masked = F.when(line.rlike(f"[{_FIELD_MARKS}]"), F.when(enough_is_fixed, F.regexp_replace(line, field, "<*>")))
+    return F.regexp_extract_all(F.coalesce(masked, line), F.lit(r"\S+"), 0)
 
 
 def _numbered_lines(documents: DataFrame) -> DataFrame:
@@ -114,8 +132,9 @@ def _numbered_lines(documents: DataFrame) -> DataFrame:
 
 
 def _parsed_lines(documents: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    """Per line that is not blank: its document, its number, and hashes of its shape, branches and long text."""
-    lines = _numbered_lines(documents).where(F.col("line").rlike(r"\S")).withColumn("tokens", _tokens(F.col("line")))
+    """Per line that is not blank: its document, number and length, and hashes of its shape, branches and long text."""
+    line = F.col("line")
+    lines = _numbered_lines(documents).where(line.rlike(r"\S")).withColumn("tokens", _tokens(line, settings))
     leading, parts = settings.leading_tokens, settings.parts
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading))
     others = F.greatest(F.size("tokens") - leading, F.lit(0))
@@ -123,8 +142,8 @@ def _parsed_lines(documents: DataFrame, settings: LineDedupSettings) -> DataFram
     branches = [F.xxhash64(leaf, first, F.slice("tokens", first, end - first)) for first, end in pairwise(cuts)]
     unmasked = F.when(F.array_contains("tokens", "<*>"), F.regexp_extract_all("line", F.lit(r"\S+"), 0))
     literal = F.when(F.size("tokens") >= settings.long_tokens, F.xxhash64(F.coalesce(unmasked, "tokens")))
-    parsed = lines.select(*_PLACE, literal.alias("literal"), F.array_distinct(F.array(*branches)).alias("branches"))
-    return parsed.withColumn("shape", F.xxhash64("branches"))
+    hashes = literal.alias("literal"), F.array_distinct(F.array(*branches)).alias("branches")
+    return lines.select(*_PLACE, F.length(line).alias("chars"), *hashes).withColumn("shape", F.xxhash64("branches"))
 
 
 def _learned_templates(documents: DataFrame, lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
@@ -137,8 +156,9 @@ def _learned_templates(documents: DataFrame, lines: DataFrame, settings: LineDed
         .groupBy("branch")
         .agg(F.expr("sort_array(collect_list(struct(position, token))) AS fixed"))
     )
-    agreeing = F.expr("size(filter(fixed, field -> get(tokens, field.position) = field.token))")
-    fits = agreeing / F.size("tokens") >= settings.min_similarity
+    agreeing = F.expr("filter(fixed, field -> get(tokens, field.position) = field.token).token")
+    fixed_share = F.length(F.array_join(agreeing, "")) / F.length(F.array_join("tokens", ""))
+    fits = (F.size(agreeing) / F.size("tokens") >= settings.min_similarity) & (fixed_share >= settings.min_fixed_share)
     fitting = members.join(checkpoint(templates), "branch").where(fits)
     best = F.max(F.struct("branch_lines", F.xxhash64(F.size("tokens"), "fixed").alias("template")))
     return fitting.groupBy("shape").agg(best["template"].alias("template"))
@@ -155,4 +175,4 @@ def _branch_members(documents: DataFrame, lines: DataFrame, settings: LineDedupS
     shapes = shapes.agg(F.count("*").alias("lines"), F.min(F.struct(*_PLACE)).alias("example"))
     shapes = checkpoint(shapes.select("branch", "shape", "lines", "example.*").join(branches, "branch"))
     examples = sieve(_numbered_lines(documents), shapes, _PLACE).dropDuplicates(_PLACE)
-    return examples.join(shapes, _PLACE).withColumn("tokens", _tokens(F.col("line"))).drop("line", *_PLACE)
+    return examples.join(shapes, _PLACE).withColumn("tokens", _tokens(F.col("line"), settings)).drop("line", *_PLACE)

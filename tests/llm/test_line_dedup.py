@@ -1,5 +1,10 @@
 """Recurring line templates in made-up documents. Names and addresses are invented."""
 
+import random
+import re
+from collections import Counter, defaultdict
+from itertools import pairwise
+
 from cellwear.llm.line_dedup import LineDedupSettings, drop_recurring_lines
 from cellwear.llm.queries import texts_without_recurring_lines
 from tests.llm.corpus import by_id, documents_of, prose, with_extras, words
@@ -46,6 +51,64 @@ def test_a_long_literal_line_recurs_from_two_documents_on(spark):
     assert dropped(keep_first=False) == {1: [0, 2], 2: [1], 3: [0, 2]}
 
 
+def test_unique_text_stays_in_unspaced_scripts_and_behind_a_common_label(spark, capsys):
+    own, rows = {}, []
+    for number in range(8):
+        han, thai = ("".join(words(16, number, letters)) for letters in ("天地人山水火木金土日月", "กขคงจฉชซญ"))
+        address = f"https://example.org/{'-'.join(words(9, number))}"
+        own[number] = f"记者 {han}2024年{han}\nข่าว {thai}25{thai}\n本报 记者 报道 {han}\nSee {address}"
+        rows.append((number, f"{own[number]}\n第{number}页，共40页"))
+
+    cleaned = drop_recurring_lines(documents_of(spark, rows), LineDedupSettings(keep_first=False))
+
+    assert {row.doc_id: row.text for row in cleaned.collect()} == own
+    cleaned.explain()
+    assert not re.search("Python|InArrow|InPandas", capsys.readouterr().out)
+
+
+def dropped_by_a_plain_tree(texts):
+    """The template tree on dictionaries, for short lines in which fixed text dominates."""
+    lines = [
+        (doc_id, number, tuple("<*>" if re.search(r"[\d@/]", token) else token for token in line.split()))
+        for doc_id, text in texts.items()
+        for number, line in enumerate(text.split("\n"))
+    ]
+    branches = defaultdict(list)
+    for _, _, shape in lines:
+        for first, end in set(pairwise(2 + (len(shape) - 2) * part // 4 for part in range(5))):
+            branches[len(shape), shape[:2], first, shape[first:end]].append(shape)
+    templates = {}
+    for shapes in sorted(branches.values(), key=len):
+        votes = Counter(field for shape in shapes for field in enumerate(shape))
+        fixed = frozenset(field for field, count in votes.items() if 2 * count > len(shapes))
+        if len(shapes) >= 5 and len(set(shapes)) > 1:
+            fitting = (shape for shape in shapes if len(fixed.intersection(enumerate(shape))) / len(shape) >= 0.7)
+            templates |= {shape: (len(shape), fixed) for shape in fitting}
+    holders = defaultdict(set)
+    for doc_id, _, shape in lines:
+        holders[templates.get(shape, shape)].add(doc_id)
+    judged = ((doc_id, number, holders[templates.get(shape, shape)]) for doc_id, number, shape in lines)
+    return {(doc_id, number) for doc_id, number, ids in judged if len(ids) >= 5 and doc_id > min(ids)}
+
+
+def test_random_lines_are_dropped_as_by_a_plain_template_tree(spark):
+    draw = random.Random(3)
+    forms = [["Same", "start", *words(draw.randint(6, 12), form)] for form in range(40)]
+
+    def line():
+        tokens = list(forms[int(draw.random() ** 2 * len(forms))])
+        for place in draw.sample(range(len(tokens)), draw.randint(0, 4)):
+            tokens[place] = draw.choice([str(draw.randrange(99)), *words(3, draw.random())])
+        return " ".join(tokens)
+
+    texts = {doc_id: "\n".join(line() for _ in range(6)) for doc_id in range(80)}
+
+    cleaned = drop_recurring_lines(documents_of(spark, list(texts.items()))).collect()
+
+    dropped = {(row.doc_id, number) for row in cleaned for number in row.dropped_lines}
+    assert dropped == dropped_by_a_plain_tree(texts) and 100 < len(dropped) < 400
+
+
 def test_odd_rows(spark):
     long = [prose(6, number) for number in range(20_000)]
     cases = [
@@ -60,7 +123,8 @@ def test_odd_rows(spark):
         (7, "again\n" * 9, "again\n" * 9),
         *[(8, "sent often\nFooter", "sent often")] * 6,
     ]
-    documents = with_extras(documents_of(spark, [case[:2] for case in cases]), "dropped_lines", "id", "line", "a.b")
+    clashing = ("dropped_lines", "copied_share", "id", "line", "a.b")
+    documents = with_extras(documents_of(spark, [case[:2] for case in cases]), *clashing)
 
     result = drop_recurring_lines(documents)
 
