@@ -2,6 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the labels and the benchmark.
 It works on everything that the stage before it kept. All but the last return the columns of ``documents``.
+In every stage a very long text is processed whole, further columns are dropped, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,34 +19,54 @@ from cellwear.runtime import work_folder
 from cellwear.sources.tables import write_table
 
 DOCUMENT = COLUMNS["documents"]
+# A document is a near copy if paragraphs of earlier documents make up this share of it.
+NEAR_COPY_SHARE = 0.8
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. A null text is judged as an empty one."""
+    """The documents that the quality classifier accepts, those exactly at its threshold too.
+
+    A null text is judged as an empty one, and repeated rows stay or go together.
+    """
     scored = fit_quality(docs, load(spark, sf_dir, "labels")).score(docs)
     return scored.where(F.col("score") >= QUALITY_THRESHOLD).select(*DOCUMENT)
 
 
 def strip_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their recurring lines. Those that this leaves blank go; those that came blank stay."""
-    # Cut down to its short lines, an exact copy would pass the next stage as a document of its own.
-    cleaned = drop_recurring_lines(docs.select(*DOCUMENT), LineDedupSettings(spare_copies=True))
-    remaining = cleaned.where((F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S"))
+    """The documents without their recurring lines. Those that this leaves blank go; those that came blank stay.
+
+    A near copy goes as a whole, since what is left of it would pass the next stage as a document of its own. For
+    the same reason exact copies keep their paragraphs. Repeated rows, and documents that tie for an id, are
+    treated alike.
+    """
+    settings = LineDedupSettings(spare_copies=True)
+    cleaned = drop_recurring_lines(docs.select(*DOCUMENT), settings)
+    is_own = F.col("text").rlike(r"\S") & (F.col("copied_share") < NEAR_COPY_SHARE)
+    remaining = cleaned.where((F.size("dropped_lines") == 0) | is_own)
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates. Null and blank texts are one group."""
+    """The document with the smallest id of each group of near duplicates. Null and blank texts are one group.
+
+    Of repeated rows one stays. A null id ranks last, and a hash of the text decides between equal ids.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item, null and empty texts among them."""
+    """The documents that hold no benchmark item, null and empty texts among them.
+
+    Repeated rows stay or go together, and a similarity exactly at the threshold counts as a copy.
+    """
     return decontaminate(docs.select(*DOCUMENT), load(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, numbered in ``copy``. A null source is a source of its own."""
+    """Each document as often as the mix takes it, numbered in ``copy``. A null source is a source of its own.
+
+    Repeated rows are taken together, and documents of equal size are ordered by a hash of their ids.
+    """
     return mix_sources(docs.select(*DOCUMENT), cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
