@@ -2,13 +2,22 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from cellwear.llm.simhash_dedup import SimHashSettings, fingerprint
 from cellwear.llm.tables import COLUMNS, load
+from cellwear.runtime import checkpoint
 from tests.llm.corpus import by_id, documents_of, prose, with_extras
 from tests.support import stored_rows
 
 
+@pytest.fixture(scope="module")
+def odd_documents(spark):
+    rows = [(1, None), (2, ""), *[(3, prose(50, 1))] * 2, (3, prose(50, 2)), (4, prose(50_000, 3)), (None, prose(9, 4))]
+    return with_extras(documents_of(spark, rows), "copied_share", "fingerprint", "matches", "copy")
+
+
 def run_on(spark, documents, data_dir, folder):
     documents.write.parquet(f"{folder}/documents.parquet")
     for name in ("labels", "benchmark"):
@@ -48,5 +57,39 @@ def test_every_stage_takes_effect_on_stored_and_odd_documents(spark, small_dir,
     assert 1.35 < taken / available < 1.65
 
 
+def test_a_copy_with_one_edited_paragraph_goes_whole_and_a_quotation_only_loses_its_paragraph(spark, tiny_dir):
+    originals = {doc_id: [prose(40, (doc_id, place)) for place in range(10)] for doc_id in range(20)}
+    expected = {doc_id: "\n".join(paragraphs) for doc_id, paragraphs in originals.items()} | {200: prose(30, "own")}
+    edited = [(100 + doc_id, f"Edited {expected[doc_id]}") for doc_id in originals]
+    quoting = {200: f"{originals[0][3]}\n{expected[200]}"}
+    docs = documents_of(spark, [*(expected | quoting).items(), *edited, (300, expected[1])])
+
+    for stage in (corpus_pipeline.strip_recurring_lines, corpus_pipeline.keep_one_per_group):
+        docs = checkpoint(stage(spark, docs, tiny_dir))
+
+    assert sorted(row[:2] for row in docs.collect()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("line_dedup", {1: 1, 2: 1, 3: 3, 4: 1, None: 1}),
+        ("simhash_dedup", {1: 1, 3: 2, 4: 1, None: 1}),
+        ("decontamination", {1: 1, 2: 1, 3: 3, 4: 1, None: 1}),
+    ],
+)
+def test_a_filtering_stage_takes_odd_rows_directly(spark, tiny_dir, odd_documents, name, kept):
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, tiny_dir)
+
+    assert tuple(result.columns) == COLUMNS["documents"]
+    assert Counter(row.doc_id for row in result.collect()) == kept
+
+
+def test_the_mix_takes_odd_rows_directly_and_repeated_ones_together(spark, tiny_dir, odd_documents):
+    taken = Counter(row.doc_id for row in corpus_pipeline.mix_to_weights(spark, odd_documents, tiny_dir).collect())
+
+    assert taken.pop(3) in (3, 6) and taken.keys() == {1, 2, 4, None} and set(taken.values()) <= {1, 2}
+
+
 def test_no_documents_give_an_empty_mix(spark, tiny_dir, tmp_path):
     assert run_on(spark, documents_of(spark, []), tiny_dir, tmp_path).isEmpty()
