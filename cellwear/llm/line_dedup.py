@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwear.llm.frames import document_key, unused_name
-from cellwear.llm.sieve import sieve
+from cellwear.llm.sieve import left_join_few, sieve
 from cellwear.runtime import broadcast_if_small, checkpoint
 
 _FIELD_MARKS = "0-9@/"
@@ -70,7 +70,7 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     text that loses every line becomes empty. Repeated rows count as one document and are rewritten alike; a null
     id ranks last, and documents that tie for the smallest id all keep their lines. A very long text is treated like
     any other. Every row is kept with its other columns, and an empty table stays empty; existing
-    columns of the two new names are replaced.
+    columns of the two new names are replaced. Only texts that lose a line are shuffled.
     """
     lines = checkpoint(_parsed_lines(documents, settings))
     learned = broadcast_if_small(_learned_templates(documents, lines, settings))
@@ -96,8 +96,7 @@ def drop_recurring_lines(documents: DataFrame, settings: LineDedupSettings = Lin
     # As the argument of a lambda the text is split once. As a column, a later filter would have it split per line.
     rewritten = F.transform(F.array(F.split("text", "\n")), rejoined)[0]
     return (
-        documents.withColumn(key, document_key())
-        .join(drops, key, "left")
+        left_join_few(documents.withColumn(key, document_key()), checkpoint(drops), key)
         .withColumn("copied_share", F.coalesce(F.try_divide(copied, F.length("text")), F.lit(0.0)))
         .withColumn("text", F.when(F.col(numbers).isNotNull(), rewritten).otherwise(F.col("text")))
         .withColumn("dropped_lines", F.coalesce(F.sort_array(numbers), F.array().cast("array<int>")))
