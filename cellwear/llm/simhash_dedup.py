@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cellwear.llm.components import LINKS, connected_components, merge, star_links
 from cellwear.llm.frames import document_key, map_texts, unused_name
 from cellwear.llm.golay import MAX_DISTANCE, fuzzy_keys
+from cellwear.llm.sieve import split_by_sieve
 from cellwear.llm.tiles import gather_tiles, whole_groups, with_tiles
 from cellwear.runtime import checkpoint, task_count
 
@@ -55,13 +56,19 @@ def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimH
 
 
 def drop_near_duplicates(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, the one with the smallest id, with all its columns."""
+    """Exactly one row of each of the ``near_duplicate_groups``, the one with the smallest id, with all its columns.
+
+    The texts of documents that are alone in their group are not shuffled.
+    """
     key, place = unused_name(), unused_name()
-    rooted = _rooted_fingerprints(_fingerprinted(documents, settings), settings)
-    keepers = rooted.groupBy("root").agg(F.min("document").alias(key)).select(key)
-    kept = documents.withColumn(key, document_key()).join(keepers, key, "left_semi")
+    printed = checkpoint(_fingerprinted(documents, settings))
+    keepers = _rooted_fingerprints(printed, settings).groupBy("root").agg(F.min("document").alias(key)).select(key)
+    keepers = checkpoint(keepers)
+    surplus = checkpoint(printed.select(F.col("document").alias(key)).exceptAll(keepers))
+    doubtful, alone = split_by_sieve(documents.withColumn(key, document_key()), surplus, [key])
+    kept = doubtful.join(keepers, key, "left_semi")
     numbered = kept.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(place) == 1).drop(key, place)
+    return numbered.where(F.col(place) == 1).drop(key, place).union(alone.drop(key))
 
 
 def fingerprint(text: str, settings: SimHashSettings) -> int:
