@@ -46,7 +46,8 @@ class ChatFormatter:
 
         Rows are ordered by ``turn``, null last, and ties by role and text. Repeated rows are turns like any
         other. A null role or text is empty, and rows with a null ``conv_id`` form one conversation. Other columns
-        are ignored, and an empty table gives an empty result.
+        are ignored, and an empty table gives an empty result. A run of thousands of characters without a break is
+        encoded in stretches; its text is kept, but its ids can differ from those of the run encoded at once.
         """
         rows = conversations.selectExpr(
             "struct(CAST(conv_id AS long) AS conv_id) AS conversation",

@@ -116,7 +116,7 @@ def decontaminate(
 
 
 def _passages(benchmark: DataFrame, settings: DecontaminationSettings) -> DataFrame:
-    """The word hashes of each item and of each of its long lines, a ``passage`` number, and whether it is ``sought``."""
+    """The word hashes of each item and of its long lines, a ``passage`` number, and whether it is ``sought``."""
 
     def hashes(texts: list[str]) -> list[np.ndarray]:
         words = words_of(characters_of(texts))

@@ -83,7 +83,7 @@ class LanguageModel:
 
         A null text or one without a letter is ``und`` with score 0, and so is every text if no language was
         learned. A tie goes to the first language in code point order. Every row is kept, repeated ones too, with
-        its other columns; columns of these two names are replaced.
+        its other columns, and an empty table stays empty; columns of these two names are replaced.
         """
         best = map_texts("text", self._best, "struct<language: string, probability: double>")
         return with_derived(documents, best, lambda found: {"lang_pred": found.language, "score": found.probability})

@@ -48,7 +48,8 @@ def mix_plan(documents: DataFrame, weights: DataFrame, settings: MixSettings = M
     A null source is a source of its own. One without a positive weight gets no copies, and one listed twice has
     its larger weight. Null and empty texts have size 0, and a source without words has target 0. Rows that share
     source and id, a null id too, are one document: their sizes add up and they are taken together. Equal sizes
-    are ordered by a hash of the id. Other columns are ignored, and an empty table gives an empty plan.
+    are ordered by a hash of the id. A very long text counts in full and is taken whole or not at all. Other
+    columns are ignored, and an empty table gives an empty plan.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
     sized = checkpoint(documents.groupBy(_origin().alias("origin"), "doc_id").agg(F.sum(words).alias("size")))

@@ -65,8 +65,8 @@ class QualityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1 from the whole ``text`` alone, without a shuffle.
 
-        A null text scores as an empty one. Every row is kept, repeated ones too, with its other columns; an
-        existing ``score`` is replaced.
+        A null text scores as an empty one, and texts that tie in their statistics tie in score. Every row is kept,
+        repeated ones too, with its other columns, and an empty table stays empty; an existing ``score`` is replaced.
         """
         ridge = map_texts("text", self._ridge_scores, "double")
         return with_derived(documents, ridge, lambda raw: {"score": self.curve.apply(raw)})

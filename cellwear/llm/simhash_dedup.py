@@ -42,7 +42,8 @@ class SimHashSettings:
 def near_duplicate_groups(documents: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Per input row: ``doc_id``, ``fingerprint`` in hex, and ``component_id``, the smallest id that links reach.
 
-    Words are split at ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one shingle.
+    Words are split at ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one shingle,
+    and in a very long one every shingle votes.
     Null, empty and blank texts have fingerprint zero and link like any other. A tied bit is 0. Repeated rows
     are returned as often as they came. A null id links but never names a component, so ``component_id`` is null
     only where no member has an id. Other columns are ignored, and an empty table gives an empty result.

@@ -116,6 +116,7 @@ class ToxicityModel:
         A passage has code point offsets ``start`` and ``end``, its ``log_odds`` and its ``p_value``. Null and
         empty texts have none, and get the lowest score. Segments that would gain nothing by joining stay apart.
         Every row is kept, repeated ones too, with its other columns; columns of these three names are replaced.
+        An empty table stays empty.
         """
 
         def findings(scan: Column) -> dict[str, Column]:

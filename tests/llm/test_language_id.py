@@ -1,7 +1,9 @@
 """Language identification: features, held-out accuracy and odd rows."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -36,6 +38,34 @@ def test_the_temperature_undoes_overconfidence():
     assert best_temperature(4 * logits, targets) == pytest.approx(4, rel=0.1)
 
 
+def test_one_shard_learns_the_weights_of_the_textbook_update_and_ties_go_to_the_first_language(spark):
+    # With fewer than five rows of a language, none is set aside for the temperature.
+    rows = [(None, prose(10, (seed, lang), ALPHABETS[lang]), lang) for seed in range(4) for lang in ALPHABETS]
+    training, used = documents_of(spark, rows), LanguageSettings(shards=1, epochs=2)
+
+    model = fit_language_id(training, used)
+
+    z, n = defaultdict(float), defaultdict(float)
+
+    def weight(*at):
+        stiffness = (used.rate_smoothing + math.sqrt(n[at])) / used.learning_rate + used.l2
+        return 0.0 if abs(z[at]) <= used.l1 else -(z[at] - math.copysign(used.l1, z[at])) / stiffness
+
+    for row in training.selectExpr("*", "xxhash64(lang, text) AS lot").sort("lot").collect() * used.epochs:
+        [vector] = (dict(zip(*pair)) for pair in model.vocabulary.vectors([row.text]))
+        odds = [math.exp(sum(value * weight(gram, kind) for gram, value in vector.items())) for kind in range(3)]
+        for kind, language in enumerate(model.languages):
+            for gram, value in vector.items():
+                gradient, before = value * (odds[kind] / sum(odds) - (language == row.lang)), n[gram, kind]
+                sigma = (math.sqrt(before + gradient**2) - math.sqrt(before)) / used.learning_rate
+                z[gram, kind] += gradient - sigma * weight(gram, kind)
+                n[gram, kind] += gradient**2
+    expected = [[weight(gram, kind) for kind in range(3)] for gram in range(len(model.weights))]
+    np.testing.assert_allclose(model.weights, expected, atol=1e-6)
+    undecided = replace(model, weights=0 * model.weights).predict(training).select("lang_pred", "score")
+    assert set(undecided.collect()) == {("one", 1 / 3)}
+
+
 def test_held_out_accuracy_on_stored_documents(spark, small_dir):
     found = by_id(document_languages(spark, small_dir))
 

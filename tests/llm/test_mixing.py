@@ -1,6 +1,7 @@
 """Source mixing against SQL and against the laws of systematic sampling."""
 
 from collections import Counter
+from decimal import Decimal
 from itertools import accumulate, groupby
 
 import pytest
@@ -38,6 +39,20 @@ def test_copies_follow_the_prefix_sum_whatever_the_partitioning(spark, session_o
         assert set(mix_plan(documents.repartition(3), weights).collect()) == set(plan)
 
 
+def test_copies_are_those_of_a_sampler_that_walks_through_each_source(spark):
+    rows = [(number, "w " * (number % 9), None, "abc"[number % 7 % 3]) for number in range(300)]
+    documents = documents_of(spark, rows)
+    lots = documents.selectExpr("doc_id", "xxhash64(doc_id, 42) AS lot", "xxhash64(source, 42) AS start")
+
+    plan = mix_plan(documents, cyclic_weights(documents, (3, 2, 1))).join(lots, "doc_id").sort("size", "lot").collect()
+
+    pointers = {row.source: Decimal(row.start % 10**9) / 10**9 for row in plan}
+    for row in plan:
+        expected = round(Decimal(row.target / row.source_size), 12)
+        copies, pointers[row.source] = divmod(pointers[row.source] + expected, 1)
+        assert row.copies == copies
+
+
 def test_odd_rows_are_emitted_with_their_columns(spark):
     rows = [(1, None, None, "a"), (2, "", None, "a"), *[(3, "x y", None, "a")] * 2, (None, "x " * 200_000, None, None)]
     rows += [(4, " ", None, "blank"), (5, "x", None, "unlisted"), (6, "x", None, "unwanted")]

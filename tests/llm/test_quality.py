@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from cellwear.llm.document_statistics import STATISTICS, document_statistics
+from cellwear.llm.isotonic import IsotonicCurve
 from cellwear.llm.quality import FourierMap, QualitySettings, fit_quality
 from cellwear.llm.queries import quality_scores
 from tests.llm.corpus import by_id, documents_of, prose, with_extras
@@ -62,3 +63,18 @@ def test_summed_equations_give_the_ridge_solution_and_odd_rows_are_scored(spark)
     assert model.score(documents.limit(0)).isEmpty()
     unlearned = fit_quality(training.limit(0), labels.limit(0)).score(documents)
     assert [row.score for row in unlearned.collect()] == [0.5] * len(unseen)
+
+
+def test_the_scores_that_are_calibrated_are_those_of_refits_without_each_row(spark, monkeypatch):
+    texts = [prose(20 + 3 * seed, seed) if seed % 4 else spoiled(prose(90, seed), seed) for seed in range(24)]
+    marks, calibrated, fit = np.arange(24) % 4 > 0, [], IsotonicCurve.fit
+    labels = table_of(spark, list(enumerate(marks.astype(int))), "doc_id long, quality int")
+    monkeypatch.setattr(IsotonicCurve, "fit", lambda rows, *more: calibrated.extend(rows.collect()) or fit(rows, *more))
+
+    model = fit_quality(documents_of(spark, list(enumerate(texts))), labels, settings=QualitySettings(features=16))
+
+    design = np.vstack([model.features(document_statistics(texts)), np.sqrt(QualitySettings.ridge) * np.eye(16)])
+    targets = np.append(marks - model.base_rate, np.zeros(16))
+    refits = [np.linalg.lstsq(np.delete(design, row, axis=0), np.delete(targets, row))[0] for row in range(24)]
+    expected = [model.base_rate + inputs @ weights for inputs, weights in zip(design, refits)]
+    assert sorted(row.raw for row in calibrated) == pytest.approx(sorted(expected))
