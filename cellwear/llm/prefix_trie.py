@@ -89,7 +89,7 @@ def build_prefix_trie(
     are compared whole, and their words are the runs between ASCII white space. Other columns are ignored. Without
     conversations there is no node, not even the root.
     """
-    turns = turns.where("conv_id IS NOT NULL").withColumn("conv_id", F.col("conv_id").cast("long"))
+    turns = checkpoint(_digested(turns.where("conv_id IS NOT NULL")))
     ids = turns.select("conv_id")
     if conversations is not None:
         ids = ids.union(conversations.where("conv_id IS NOT NULL").select("conv_id"))
@@ -115,16 +115,20 @@ def build_prefix_trie(
     return PrefixTrie(nodes, prefixes.where("ends").select("conv_id", "node"))
 
 
-def _prefixes(turns: DataFrame, conversations: DataFrame, band: str | None) -> DataFrame:
-    """A row for the root and each turn of every conversation: its ``node``, its ``parent``, and whether it ``ends``."""
+def _digested(turns: DataFrame) -> DataFrame:
     role, text = "coalesce(string(role), '')", "coalesce(string(text), '')"
     content = named(
+        conv_id="bigint(conv_id)",
         content=f"unhex(left(sha2(concat(octet_length({role}), ':', {role}, {text}), 256), 32))",
         words=rf"bigint(regexp_count({text}, r'[^\x20\x09-\x0D]+'))",
     )
+    return turns.select("turn", *content)
+
+
+def _prefixes(turns: DataFrame, conversations: DataFrame, band: str | None) -> DataFrame:
+    """A row for the root and each turn of every conversation: its ``node``, its ``parent``, and whether it ``ends``."""
     # Having neither turn nor content, the root sorts first.
-    roots = conversations.selectExpr("conv_id", "0L AS words")
-    steps = checkpoint(turns.select("conv_id", "turn", *content).unionByName(roots, allowMissingColumns=True))
+    steps = turns.unionByName(conversations.selectExpr("conv_id", "0L AS words"), allowMissingColumns=True)
     placed = with_rank(steps, ["conv_id"], ["turn", "content"], "place").selectExpr("*", "place - 1 AS depth")
     terms = {f"sum{lane}": f"shiftright(xxhash64({lane}, place, content), 32)" for lane in _LANES}
     digests = named(
