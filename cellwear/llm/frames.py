@@ -31,9 +31,14 @@ def text_runs(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[str]]:
         yield run
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Have Spark pass rows to Python in batches of ``BATCH_BYTES``, unless the user has chosen a size."""
+    default_option(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def map_texts(column: str, function: Callable[[list[str]], Sequence], returns: str) -> Column:
     """Apply ``function``, which maps a list of texts to as many values of the SQL type ``returns``."""
-    default_option(SparkSession.active(), "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    limit_text_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

@@ -4,11 +4,15 @@ Document frequencies are counted over all labelled documents. The weights are le
 language by follow-the-regularised-leader with elastic-net penalties (McMahan et al. 2013): in every epoch a fixed
 number of shards start from the same state and their results are averaged, so the model does not depend on the
 size of the cluster. A part of the sample is kept out of training to fit the temperature of the softmax.
+
+An n-gram has a weight only for the languages in whose training texts it occurs. A further language therefore adds
+its own n-grams to the model, and not a weight for every n-gram of every script.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwear.functions.arrays import to_lists, to_matrix
-from cellwear.llm.frames import RUN_ROWS, map_texts, text_runs, with_derived
+from cellwear.llm.frames import RUN_ROWS, limit_text_batches, map_texts, text_runs, with_derived
 from cellwear.llm.labelled import uniform_draw
 from cellwear.llm.text import LETTER, MARK, characters_of, owners
 from cellwear.runtime import checkpoint, collect_bounded
@@ -24,9 +28,12 @@ from cellwear.runtime import checkpoint, collect_bounded
 UNDETERMINED = "und"
 # A model is sent to every task, so its size is checked before it is trained.
 MAX_LANGUAGES = 1000
-MAX_WEIGHTS = 1 << 23
+MAX_WEIGHTS = 1 << 24
 _ODD = np.uint32(0x9E3779B1)
 _CALIBRATION_EVERY = 5
+_TEMPERATURES = np.geomspace(0.02, 50, 161)
+# The states of the shards are averaged in pieces of this many values, so that no task holds all of them.
+_PIECE_VALUES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -69,12 +76,33 @@ class Vocabulary:
             yield columns[first:end], own / (np.sqrt(own @ own) or 1.0)
 
 
+@dataclass(frozen=True)
+class WeightLayout:
+    """Which weights exist. Those of a column lie from its entry in ``starts`` to the next, one per ``targets``."""
+
+    starts: np.ndarray
+    targets: np.ndarray
+    n_languages: int
+
+    def terms(self, columns: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the weights that a vector meets, and the value that each is multiplied by."""
+        firsts = self.starts.take(columns)
+        counts = self.starts.take(columns + 1) - firsts
+        offsets = np.repeat(firsts + counts - counts.cumsum(), counts)
+        return offsets + np.arange(len(offsets)), values.repeat(counts)
+
+    def per_language(self, places: np.ndarray, products: np.ndarray) -> np.ndarray:
+        """The sum of the products that belong to each language."""
+        return np.bincount(self.targets.take(places), products, self.n_languages).astype(np.float64, copy=False)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted classifier, with one column of ``weights`` per language."""
+    """A fitted classifier, whose ``weights`` are in the order of its ``layout``."""
 
     languages: tuple[str, ...]
     vocabulary: Vocabulary
+    layout: WeightLayout
     weights: np.ndarray
     temperature: float = 1.0
 
@@ -91,35 +119,42 @@ class LanguageModel:
     def logits(self, texts: list[str]) -> list[np.ndarray | None]:
         """One score per language before calibration, or None for a text without a letter."""
         return [
-            values @ self.weights.take(columns, axis=0) if len(columns) and self.languages else None
+            self._logits_of(columns, values) if len(columns) and self.languages else None
             for columns, values in self.vocabulary.vectors(texts)
         ]
 
+    def _logits_of(self, columns: np.ndarray, values: np.ndarray) -> np.ndarray:
+        places, values = self.layout.terms(columns, values)
+        return self.layout.per_language(places, values * self.weights.take(places))
+
     def _best(self, texts: list[str]) -> list[tuple[str, float]]:
         chances = (logits if logits is None else _softmax(logits / self.temperature) for logits in self.logits(texts))
         return [(UNDETERMINED, 0.0) if one is None else (self.languages[one.argmax()], one.max()) for one in chances]
 
 
 def fit_language_id(documents: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of the rows that have both. Repeated texts are trained on once."""
+    """Learn from the ``text`` and ``lang`` of the rows that have both. Repeated texts are trained on once.
+
+    A very long text is learned from whole, and an empty table gives a model without languages. More than
+    ``MAX_LANGUAGES`` languages or ``MAX_WEIGHTS`` pairs of an n-gram and a language are an error.
+    """
+    limit_text_batches(documents.sparkSession)
     labelled = documents.where("lang IS NOT NULL").select("lang", "text")
     sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "the list of languages").sort_by("lang")
     languages = tuple(sizes["lang"].to_pylist())
     vocabulary = _vocabulary(labelled, sum(sizes["count"].to_pylist()), settings)
-    if len(vocabulary.idf) * len(languages) > MAX_WEIGHTS:
-        raise ValueError(f"{len(languages)} languages would need more than {MAX_WEIGHTS} weights; lower hash_bits")
-    state = np.zeros((2, len(vocabulary.idf), len(languages)))
     if not languages:
-        return LanguageModel(languages, vocabulary, state[0])
+        layout = WeightLayout(np.zeros(len(vocabulary.idf) + 1, np.int64), np.zeros(0, np.int16), 0)
+        return LanguageModel(languages, vocabulary, layout, np.zeros(0, np.float32))
 
     sample = _sample(labelled, languages, sizes["count"].to_pylist(), settings)
+    training = sample.where("NOT calibrates")
+    layout = _layout(training, vocabulary, len(languages))
+    state = np.zeros((2, len(layout.targets)), np.float32)
     for _ in range(settings.epochs):
-        state = _train_epoch(sample.where("NOT calibrates"), vocabulary, state)
-    model = LanguageModel(languages, vocabulary, leader_weights(state, settings))
-    logits = map_texts("text", model.logits, "array<double>").alias("logits")
-    held = sample.where("calibrates").select("target", logits).toArrow().drop_null()
-    matrix = to_matrix(held["logits"].combine_chunks(), len(languages))
-    return replace(model, temperature=best_temperature(matrix, held["target"].to_numpy()))
+        state = _train_epoch(training, vocabulary, layout, state)
+    model = LanguageModel(languages, vocabulary, layout, leader_weights(state, settings))
+    return replace(model, temperature=_fit_temperature(sample.where("calibrates"), model))
 
 
 def gram_counts(texts: list[str], settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,21 +188,25 @@ def leader_weights(state: np.ndarray, settings: LanguageSettings) -> np.ndarray:
     return (np.clip(pull, -settings.l1, settings.l1) - pull) / stiffness
 
 
-def best_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
-    """The temperature with the least log loss, or 1 without rows.
+def temperature_sums(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """All that ``best_temperature`` needs to know of some rows. The sums of several sets of rows add up."""
+    logits = logits - logits.max(axis=1, keepdims=True)
+    normalisers = (np.log(np.exp(logits / temperature).sum(axis=1)).sum() for temperature in _TEMPERATURES)
+    own = logits[np.arange(len(targets)), targets]
+    return np.array([len(targets), own.sum(), logits.mean(axis=1).sum(), *normalisers])
+
+
+def best_temperature(sums: np.ndarray) -> float:
+    """The temperature with the least log loss on the rows behind ``temperature_sums``, or 1 without rows.
 
     Targets are smoothed by one imagined error (Platt 1999), so that a flawless sample does not imply certainty.
     """
-    if not len(targets):
+    if not sums.any():
         return 1.0
-    doubt = 1 / (len(targets) + 2)
-    logits = logits - logits.max(axis=1, keepdims=True)
-    aimed = ((1 - doubt) * logits[np.arange(len(targets)), targets] + doubt * logits.mean(axis=1)).sum()
-
-    def loss(temperature: float) -> float:
-        return np.log(np.exp(logits / temperature).sum(axis=1)).sum() - aimed / temperature
-
-    return min(np.geomspace(0.02, 50, 161).tolist(), key=loss)
+    (rows, own, mean), normalisers = sums[:3], sums[3:]
+    doubt = 1 / (rows + 2)
+    losses = normalisers - ((1 - doubt) * own + doubt * mean) / _TEMPERATURES
+    return _TEMPERATURES[losses.argmin()].item()
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -193,32 +232,76 @@ def _vocabulary(labelled: DataFrame, documents: int, settings: LanguageSettings)
 
 
 def _sample(labelled: DataFrame, languages: tuple[str, ...], sizes: list[int], settings: LanguageSettings) -> DataFrame:
-    """The training rows in shards, where every fifth row of a language in a shard ``calibrates`` instead."""
+    """The training rows, stored shard after shard. Every fifth row of a language in a shard ``calibrates`` instead."""
     target = (F.array_position(F.lit(list(languages)), F.col("lang")) - 1).cast("int")
     drawn = uniform_draw("text") * F.get(F.lit(sizes), target) < settings.max_rows_per_language
     rows = labelled.where(drawn).select(target.alias("target"), "text", F.xxhash64("lang", "text").alias("order"))
     rows = rows.withColumn("shard", F.pmod("order", F.lit(settings.shards))).distinct()
     place = F.row_number().over(Window.partitionBy("shard", "target").orderBy("order"))
-    return checkpoint(rows.withColumn("calibrates", place % _CALIBRATION_EVERY == 0))
-
-
-def _train_epoch(rows: DataFrame, vocabulary: Vocabulary, start: np.ndarray) -> np.ndarray:
-    """One pass of every shard over its rows, and the mean of the states that they reach."""
-    settings = vocabulary.settings
-
-    def follow(shard: pa.Table) -> pa.Table:
-        shard, state = shard.sort_by("order"), start.copy()
-        vectors = (vector for texts in text_runs(shard["text"]) for vector in vocabulary.vectors(texts))
-        for target, (columns, values) in zip(shard["target"].to_pylist(), vectors):
-            pull, squares = own = state[:, columns]
-            weights = leader_weights(own, settings)
-            error = _softmax(values @ weights)
-            error[target] -= 1
-            gradient = np.outer(values, error)
-            grown = squares + gradient**2
-            pull += gradient - (np.sqrt(grown) - np.sqrt(squares)) / settings.learning_rate * weights
-            state[:, columns] = pull, grown
-        return pa.table({"shard": shard["shard"][:1], "state": to_lists(state.astype(np.float32).reshape(1, -1))})
-
-    states = rows.groupBy("shard").applyInArrow(follow, "shard long, state array<float>").toArrow().sort_by("shard")
-    return sum(states["state"].to_numpy(), np.zeros(start.size)).reshape(start.shape) / max(states.num_rows, 1)
+    rows = rows.withColumn("calibrates", place % _CALIBRATION_EVERY == 0)
+    dealt = rows.repartitionById(settings.shards, F.col("shard").cast("int"))
+    return checkpoint(dealt.sortWithinPartitions("shard", "order"))
+
+
+def _examples(batch: pa.RecordBatch, vocabulary: Vocabulary) -> Iterator[tuple[int, int, tuple]]:
+    """The shard, target and vector of each row."""
+    vectors = (vector for texts in text_runs(batch["text"]) for vector in vocabulary.vectors(texts))
+    return zip(batch["shard"].to_pylist(), batch["target"].to_pylist(), vectors)
+
+
+def _layout(rows: DataFrame, vocabulary: Vocabulary, n_languages: int) -> WeightLayout:
+    """A weight for each n-gram and language that meet in a row."""
+
+    def met(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            pairs = [columns * n_languages + target for _, target, (columns, _) in _examples(batch, vocabulary)]
+            yield pa.record_batch({"pair": pa.array(np.concatenate(pairs)).unique()})
+
+    found = rows.mapInArrow(met, "pair int").distinct()
+    pairs = collect_bounded(found, MAX_WEIGHTS, "the table of weights, which lower hash_bits would shrink,")["pair"]
+    columns, targets = np.divmod(np.sort(pairs.to_numpy()), n_languages)
+    starts = np.searchsorted(columns, np.arange(len(vocabulary.idf) + 1))
+    return WeightLayout(starts, targets.astype(np.int16), n_languages)
+
+
+def _train_epoch(rows: DataFrame, vocabulary: Vocabulary, layout: WeightLayout, start: np.ndarray) -> np.ndarray:
+    """One pass of every shard over its rows, a batch at a time, and the mean of the states that they reach."""
+    settings, shared = vocabulary.settings, rows.sparkSession.sparkContext.broadcast(start)
+
+    def follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = (example for batch in batches for example in _examples(batch, vocabulary))
+        for shard, own_examples in groupby(examples, itemgetter(0)):
+            state = shared.value.astype(np.float64)
+            for _, target, vector in own_examples:
+                places, values = layout.terms(*vector)
+                pull, squares = own = state.take(places, axis=1)
+                weights = leader_weights(own, settings)
+                error = _softmax(layout.per_language(places, values * weights))
+                error[target] -= 1
+                gradient = values * error.take(layout.targets.take(places))
+                grown = squares + gradient**2
+                pull += gradient - (np.sqrt(grown) - np.sqrt(squares)) / settings.learning_rate * weights
+                state[0, places], state[1, places] = pull, grown
+            for first in range(0, state.size, _PIECE_VALUES):
+                piece = state.reshape(1, -1)[:, first : first + _PIECE_VALUES].astype(np.float32)
+                yield pa.record_batch({"first": [first], "shard": [shard], "piece": to_lists(piece)})
+
+    def average(pieces: pa.Table) -> pa.Table:
+        mean = np.stack(pieces.sort_by("shard")["piece"].to_numpy()).mean(axis=0, dtype=np.float64, keepdims=True)
+        return pa.table({"first": pieces["first"][:1], "piece": to_lists(mean.astype(np.float32))})
+
+    reached = rows.mapInArrow(follow, "first long, shard long, piece array<float>")
+    means = reached.groupBy("first").applyInArrow(average, "first long, piece array<float>").toArrow()
+    shared.destroy()
+    return np.concatenate(means.sort_by("first")["piece"].to_numpy()).reshape(start.shape) if len(means) else start
+
+
+def _fit_temperature(rows: DataFrame, model: LanguageModel) -> float:
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(pa.RecordBatch.drop_null, batches):
+            sums = temperature_sums(to_matrix(batch["logits"], len(model.languages)), batch["target"].to_numpy())
+            yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
+
+    scored = rows.select("target", map_texts("text", model.logits, "array<double>").alias("logits"))
+    sums = scored.mapInArrow(summed, "entry long, value double").groupBy("entry").agg(F.sum("value").alias("value"))
+    return best_temperature(sums.toArrow().sort_by("entry")["value"].to_numpy())

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cellwear.llm.language_id import LanguageSettings, best_temperature, fit_language_id, gram_counts
+from cellwear.llm.language_id import LanguageSettings, best_temperature, fit_language_id, gram_counts, temperature_sums
 from cellwear.llm.queries import document_languages
 from tests.llm.corpus import by_id, documents_of, prose, with_extras
 from tests.support import stored_rows
@@ -35,7 +35,12 @@ def test_the_temperature_undoes_overconfidence():
     logits = random.standard_normal((5000, 3))
     targets = (logits + random.gumbel(size=logits.shape)).argmax(axis=1)
 
-    assert best_temperature(4 * logits, targets) == pytest.approx(4, rel=0.1)
+    sums = temperature_sums(4 * logits, targets)
+
+    assert best_temperature(sums) == pytest.approx(4, rel=0.1)
+    halves = (temperature_sums(4 * logits[half::2], targets[half::2]) for half in (0, 1))
+    np.testing.assert_allclose(sum(halves), sums)
+    assert best_temperature(temperature_sums(logits[:0], targets[:0])) == 1
 
 
 def test_one_shard_learns_the_weights_of_the_textbook_update_and_ties_go_to_the_first_language(spark):
@@ -46,6 +51,8 @@ def test_one_shard_learns_the_weights_of_the_textbook_update_and_ties_go_to_the_
     model = fit_language_id(training, used)
 
     z, n = defaultdict(float), defaultdict(float)
+    grams_of = {text: next(model.vocabulary.vectors([text]))[0] for _, text, _ in rows}
+    met = {(gram, model.languages.index(lang)) for _, text, lang in rows for gram in grams_of[text]}
 
     def weight(*at):
         stiffness = (used.rate_smoothing + math.sqrt(n[at])) / used.learning_rate + used.l2
@@ -56,16 +63,33 @@ def test_one_shard_learns_the_weights_of_the_textbook_update_and_ties_go_to_the_
         odds = [math.exp(sum(value * weight(gram, kind) for gram, value in vector.items())) for kind in range(3)]
         for kind, language in enumerate(model.languages):
             for gram, value in vector.items():
+                if (gram, kind) not in met:
+                    continue
                 gradient, before = value * (odds[kind] / sum(odds) - (language == row.lang)), n[gram, kind]
                 sigma = (math.sqrt(before + gradient**2) - math.sqrt(before)) / used.learning_rate
                 z[gram, kind] += gradient - sigma * weight(gram, kind)
                 n[gram, kind] += gradient**2
-    expected = [[weight(gram, kind) for kind in range(3)] for gram in range(len(model.weights))]
-    np.testing.assert_allclose(model.weights, expected, atol=1e-6)
+    np.testing.assert_allclose(model.weights, [weight(*pair) for pair in sorted(met)], atol=1e-6)
     undecided = replace(model, weights=0 * model.weights).predict(training).select("lang_pred", "score")
     assert set(undecided.collect()) == {("one", 1 / 3)}
 
 
+def test_a_hundred_languages_that_fill_the_hash_space_are_told_apart(spark, session_options):
+    # Made-up languages, each of which shares half of its letters with the next.
+    alphabets = {f"l{kind}": [chr(0x4E00 + 10 * kind + place) for place in range(20)] for kind in range(100)}
+
+    def texts(seeds, length):
+        rows = [(None, prose(length, (seed, lang), alphabets[lang]), lang) for seed in seeds for lang in alphabets]
+        return documents_of(spark, rows)
+
+    with session_options({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
+        model = fit_language_id(texts(range(12), 150))
+
+    assert len(model.vocabulary.idf) > 0.8 * 2**18
+    assert len(model.weights) < 0.05 * len(model.vocabulary.idf) * len(alphabets)
+    assert all(row.lang_pred == row.lang for row in model.predict(texts([20, 21], 20)).collect())
+
+
 def test_held_out_accuracy_on_stored_documents(spark, small_dir):
     found = by_id(document_languages(spark, small_dir))
 
