@@ -165,11 +165,13 @@ class EvaluationSettings:
 class StreamSettings:
     """A backlog is worked off in micro-batches of whole files, each of about ``max_batch_bytes`` at most.
 
-    The tables of answered and rejected requests merge their folders ``merge_batches`` at a time.
+    The tables of answered and rejected requests merge their folders ``merge_batches`` at a time. The ids of requests
+    and predictions are remembered for ever, or for at least ``remember_ids_for``, an interval such as '90 days'.
     """
 
     max_batch_bytes: int = 4 << 30
     merge_batches: int = 10
+    remember_ids_for: str | None = None
 
     def __post_init__(self) -> None:
         _require(self.max_batch_bytes >= 1, "max_batch_bytes must be positive")

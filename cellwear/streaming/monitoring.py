@@ -6,13 +6,16 @@ from cellwear.functions.expressions import named, utc_date
 from cellwear.functions.metrics import coverage, mae, rmse
 from cellwear.operators.evaluation import MODEL_AND_SET, scored
 from cellwear.operators.repeats import once_per_key
+from cellwear.settings import StreamSettings
 from cellwear.streaming.runner import keep_current
 
 
-def follow_daily_errors(log: DataFrame, output_folder: str, every: str | None = None) -> DataFrame:
+def follow_daily_errors(
+    log: DataFrame, output_folder: str, every: str | None = None, limits: StreamSettings = StreamSettings()
+) -> DataFrame:
     """Keep ``daily_errors`` current per model, evaluation set and UTC day. A repeated prediction counts once."""
     days = (
-        once_per_key(scored(log), "prediction_id")
+        once_per_key(scored(log), "prediction_id", limits.remember_ids_for)
         .groupBy(*MODEL_AND_SET, *named(log_day=utc_date("logged_at")))
         .agg(*named(n_predictions="count(*)", rmse=rmse(), mae=mae(), coverage=coverage()))
     )

@@ -6,7 +6,7 @@ from cellwear.functions.expressions import last_elements, named
 from cellwear.models.serving import RESPONSES, answer_requests, load_serving_model, request_sequence
 from cellwear.operators.requests import distinct_requests, validate_requests
 from cellwear.schemas import PREDICT_REQUESTS, STRING, schema_of
-from cellwear.settings import Settings
+from cellwear.settings import Settings, StreamSettings
 from cellwear.sources.batches import CompactedTable
 from cellwear.streaming.runner import keep_current, run_stream
 
@@ -33,14 +33,18 @@ def follow_requests(
         rejected.append(batch, checked.where("NOT accepted").select(*REJECTED_REQUESTS.names))
         responses.append(batch, answer_requests(checked.where("accepted"), model, settings.intervals))
 
-    checked = validate_requests(distinct_requests(requests), settings.intervals.confidence)
-    run_stream(checked, output_folder, store, every)
+    fresh = distinct_requests(requests, settings.streams.remember_ids_for)
+    run_stream(validate_requests(fresh, settings.intervals.confidence), output_folder, store, every)
     answered = responses.read().selectExpr("*", "'' AS reasons")
     return rejected.read().select("request_id", "reasons").unionByName(answered, allowMissingColumns=True)
 
 
 def follow_latest_estimates(
-    requests: DataFrame, model_location: str, output_folder: str, every: str | None = None
+    requests: DataFrame,
+    model_location: str,
+    output_folder: str,
+    every: str | None = None,
+    limits: StreamSettings = StreamSettings(),
 ) -> DataFrame:
     """Keep ``latest_estimates`` current: per cell, its request count and the estimate for its newest request.
 
@@ -50,7 +54,7 @@ def follow_latest_estimates(
     # The ids are distinct, so comparing these structs never gets as far as the cycles.
     newest = f"max(struct(received_at, request_id, {last_elements('cycles', model.sequence_length)} AS cycles))"
     estimates = (
-        validate_requests(distinct_requests(requests))
+        validate_requests(distinct_requests(requests, limits.remember_ids_for))
         .where("accepted")
         .groupBy("cell_id")
         .agg(*named(n_requests="count(*)", newest=newest))

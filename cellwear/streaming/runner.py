@@ -11,12 +11,14 @@ from cellwear.sources.batches import KeyedTable
 
 logger = logging.getLogger(__name__)
 
-# State never expires, so it is kept on disk and only its changes are checkpointed.
+# By default state never expires, so it is kept on disk and only its changes are checkpointed.
 STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # State that does expire goes with the next batch of rows, which spares the sinks an empty batch after each.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

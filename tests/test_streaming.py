@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, the batching and the stops in between."""
 
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -117,6 +118,33 @@ def test_requests_count_once_however_late_and_often_they_come(spark, tiny_dir, t
     assert after.asDict() == before.asDict() | {"n_requests": 2}
 
 
+@pytest.mark.parametrize(("interval", "expected"), [("1 day", [1, 2, 3]), ("1 millisecond", [1, 1, 2, 3])])
+def test_ids_are_forgotten_after_their_interval_and_no_late_request_is_lost(
+    spark, tiny_dir, tmp_path, session_options, interval, expected
+):
+    limits = StreamSettings(max_batch_bytes=1, remember_ids_for=interval)
+    for place, number in enumerate([1, 2, 3, 1]):
+        request = (number, NEW_YEAR - timedelta(days=400 * number), request_body())
+        path = write_rows(tmp_path / f"inbox/{place}.parquet", [request, request], schemas.PREDICT_REQUESTS)
+        os.utime(path, (NEW_YEAR.timestamp() + place,) * 2)
+    requests = read_stream(spark, str(tmp_path / "inbox"), schemas.PREDICT_REQUESTS, limits)
+    model = table_path(tiny_dir, "network_weights")
+
+    with session_options({"spark.sql.shuffle.partitions": "1"}):
+        answered = follow_requests(requests, model, str(tmp_path / "out"), Settings(streams=limits))
+
+    assert column(answered, "request_id", ["request_id"]) == expected
+    assert len(list((tmp_path / "out/responses").glob("batch=*"))) == 4
+
+
+def test_daily_errors_are_the_same_when_ids_expire_later_than_any_repeat(spark, tiny_dir, tmp_path):
+    limits = StreamSettings(remember_ids_for="1 day")
+
+    errors = follow_daily_errors(load_stream(spark, tiny_dir, "prediction_log"), str(tmp_path), limits=limits)
+
+    assert_same_rows(errors, by_definition("daily_model_errors", tiny_dir))
+
+
 def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, tmp_path):
     rows = spark.range(30_000).selectExpr("CASE WHEN id < 50 THEN id WHEN id % 2 = 0 THEN 7 END AS id")
     rows.write.parquet(f"{tmp_path}/in")
