@@ -30,6 +30,11 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, max_rows
     return documents.select("doc_id", "text").join(broadcast_if_small(sample), "doc_id")
 
 
+def fitting_rows(labelled: DataFrame, *columns: str | Column, thin_copies: bool) -> DataFrame:
+    """``label`` and ``columns``, computed once, for every labelled document or for ``one_per_copy_group``."""
+    return one_per_copy_group(labelled, *columns) if thin_copies else checkpoint(labelled.select("label", *columns))
+
+
 def one_per_copy_group(labelled: DataFrame, *columns: str | Column) -> DataFrame:
     """``label`` and ``columns``, computed once, for one document of each group of copies with equal labels.
 

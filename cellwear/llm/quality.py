@@ -17,7 +17,7 @@ from cellwear.functions.arrays import to_lists, to_matrix
 from cellwear.llm.document_statistics import STATISTICS, document_statistics
 from cellwear.llm.frames import map_texts, with_derived
 from cellwear.llm.isotonic import IsotonicCurve
-from cellwear.llm.labelled import labelled_texts, one_per_copy_group
+from cellwear.llm.labelled import fitting_rows, labelled_texts
 
 _PARTITIONS = 8
 # Statistics that hardly vary among the labelled rows are not blown up beyond this.
@@ -26,13 +26,17 @@ _SMALLEST_SCALE = 0.05
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """``bandwidth`` is the kernel's, in standard deviations. At most about ``max_labelled_rows`` are fitted on."""
+    """``bandwidth`` is the kernel's, in standard deviations. At most about ``max_labelled_rows`` are fitted on.
+
+    With ``thin_copies``, labelled copies of one text count once in the fit.
+    """
 
     features: int = 512
     bandwidth: float = 6.0
     ridge: float = 0.1
     max_labelled_rows: int = 100_000
     seed: int = 42
+    thin_copies: bool = True
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,8 @@ def fit_quality(
 ) -> QualityModel:
     """Fit on the documents to which ``labels`` gives a 0 or 1. Without any, every text will score one half."""
     described = map_texts("text", lambda texts: list(document_statistics(texts)), "array<double>").alias("statistics")
-    rows = one_per_copy_group(labelled_texts(documents, labels, label, settings.max_labelled_rows), described)
+    labelled = labelled_texts(documents, labels, label, settings.max_labelled_rows)
+    rows = fitting_rows(labelled, described, thin_copies=settings.thin_copies)
     spreads = (F.stddev_pop(F.col("statistics")[place]) for place in range(len(STATISTICS)))
     count, positives, *scales = (value or 0 for value in rows.select(F.count("*"), F.sum("label"), *spreads).first())
     base_rate = (positives + 1) / (count + 2)

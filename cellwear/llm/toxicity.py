@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cellwear.llm.frames import map_texts, text_runs, with_derived
 from cellwear.llm.isotonic import IsotonicCurve
-from cellwear.llm.labelled import labelled_texts, one_per_copy_group
+from cellwear.llm.labelled import fitting_rows, labelled_texts
 from cellwear.llm.text import characters_of, words_of
 from cellwear.runtime import checkpoint, collect_bounded
 
@@ -38,7 +38,8 @@ class ToxicitySettings:
     """``prior_documents`` is the prior's weight per word, and ``standard_errors`` what is taken off the log-odds.
 
     A stem is the first ``stem_length`` characters of a word, which lets unseen forms of it score. A passage is
-    reported at a p-value of ``significance`` or less. At most about ``max_labelled_rows`` are fitted on.
+    reported at a p-value of ``significance`` or less. At most about ``max_labelled_rows`` are fitted on, and with
+    ``thin_copies`` labelled copies of one text count once.
     """
 
     prior_documents: float = 5.0
@@ -47,6 +48,7 @@ class ToxicitySettings:
     stem_length: int = 5
     significance: float = 0.05
     max_labelled_rows: int = 100_000
+    thin_copies: bool = True
 
     def __post_init__(self):
         if min(self.prior_documents, self.drift, self.stem_length) <= 0:
@@ -134,7 +136,8 @@ def fit_toxicity(
     documents: DataFrame, labels: DataFrame, label: str = "toxic", settings: ToxicitySettings = ToxicitySettings()
 ) -> ToxicityModel:
     """Fit on the documents to which ``labels`` gives a 0 or 1. Without both kinds, no passage will be found."""
-    rows = one_per_copy_group(labelled_texts(documents, labels, label, settings.max_labelled_rows), "text")
+    labelled = labelled_texts(documents, labels, label, settings.max_labelled_rows)
+    rows = fitting_rows(labelled, "text", thin_copies=settings.thin_copies)
     table = collect_bounded(_word_log_odds(rows, settings), MAX_LEXICON_WORDS, "the lexicon").sort_by("word")
     lexicon, *without_own = (
         Lexicon(table["word"].to_numpy(), table[name].to_numpy(), settings)
