@@ -5,17 +5,19 @@ Each product that ``jacobi_davidson`` asks for is one pass over them: every task
 and Spark adds the tasks' results up entry by entry.
 """
 
+import io
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwear.functions.arrays import to_lists, to_matrix
 from cellwear.llm.jacobi_davidson import leading_eigenpairs
 from cellwear.runtime import checkpoint
+from cellwear.sources import storage
 
 BLOCK_VALUES = 1 << 18
 # Rounding error, not variance: an eigenvalue below this share of the largest, or a spread below this share of the mean.
@@ -80,6 +82,21 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The fit that ``save`` stored at ``path``."""
+        content = storage.read_bytes(spark, path)
+        if content is None:
+            raise FileNotFoundError(f"no whitening at {path}")
+        stored = np.load(io.BytesIO(content))
+        return cls(**{name: values if values.ndim else values.item() for name, values in stored.items()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit as one file, so that later vectors, such as search queries, are whitened exactly alike."""
+        content = io.BytesIO()
+        np.savez(content, **asdict(self))
+        storage.write_bytes(spark, path, content.getvalue())
+
     @property
     def explained(self) -> np.ndarray:
         """The share of the total variance that lies along each component."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from cellwear.llm.jacobi_davidson import DOUBLE_PRECISION, leading_eigenpairs, minres
-from cellwear.llm.whitening import WhiteningSettings, fit_whitening, identity_error
+from cellwear.llm.whitening import Whitening, WhiteningSettings, fit_whitening, identity_error
 from tests.llm.corpus import with_extras
 from tests.support import table_of
 
@@ -99,3 +99,17 @@ def test_directions_without_variance_give_no_component(spark, vectors, expected)
     rows = vectors_of(spark, vectors)
 
     assert [row.whitened for row in fit_whitening(rows).transform(rows).collect()] == expected
+
+
+def test_a_stored_fit_whitens_later_vectors_exactly_alike(spark, tmp_path):
+    random = np.random.default_rng(4)
+    model = Whitening(9, random.normal(size=3), np.linalg.qr(random.normal(size=(3, 2))).Q, np.array([2, 0.1]), 2.2)
+    later = vectors_of(spark, [*random.normal(size=(4, 3)).tolist(), None])
+
+    model.save(spark, f"{tmp_path}/whitening.npz")
+    loaded = Whitening.load(spark, f"{tmp_path}/whitening.npz")
+
+    assert loaded.transform(later).collect() == model.transform(later).collect()
+    assert (loaded.n_rows, loaded.explained.tolist()) == (9, model.explained.tolist())
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, f"{tmp_path}/absent.npz")
