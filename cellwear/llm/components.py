@@ -18,12 +18,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node except the roots, where a root is the smallest node of a component.
 
     Each pass merges the links around a node inside its task and then points every link at its grandparent, so
-    the passes grow with the logarithm of a component's diameter. Links are always dealt by their larger end;
-    the root of a huge component only meets partial aggregates and a join that Spark can split.
+    the passes grow with the logarithm of a component's diameter. Links are always dealt by their larger end, and
+    each only once, however often it was found. The root of a huge component only meets partial aggregates and a join
+    that Spark can split.
     """
     forest = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
-        forest = checkpoint(forest.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, LINKS))
+        dealt = forest.where("node != parent").distinct().repartition("node").sortWithinPartitions("node")
+        forest = checkpoint(dealt.mapInArrow(_contract, LINKS))
         ends = forest.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
         unsettled = F.expr("min(parent) < max(parent) OR count(parent) < count(*)").alias("unsettled")
         lowest = ends.groupBy("node").agg(F.min("parent").alias("root"), unsettled).where("root IS NOT NULL")
