@@ -1,6 +1,6 @@
 """A self-join on bucket keys in which no task gets a large bucket whole and no pair becomes a row.
 
-A bucket of at most ``block_rows`` rows is one tile. A larger one is dealt into blocks of about that size, and
+A bucket of up to about ``block_rows`` rows is one tile. A larger one is dealt into blocks of about that size, and
 each block and each two blocks make a tile, so every two rows of a bucket meet in exactly one tile.
 """
 
@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 
 from cellwear.runtime import broadcast_if_small, task_count
 
+# So many members of a full block are counted to estimate the size of its bucket.
+PROBES_PER_BLOCK = 64
+
 
 def with_tiles(rows: DataFrame, keys: Sequence[str], member: str, block_rows: int) -> DataFrame:
     """Repeat each row for its tiles, adding ``tile`` and ``side``. ``member`` is unique within a bucket.
 
     Side 0 marks a tile of one block, whose rows are to meet each other. Otherwise side -1 is to meet side 1.
+    Every pair meets whatever the number of blocks, so an estimate of each size saves shuffling all keys to count them.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    every = max(block_rows // PROBES_PER_BLOCK, 1)
+    probes = rows.where(F.pmod(F.xxhash64(member, *keys), F.lit(every)) == 0)
+    sizes = probes.groupBy(*keys).agg(F.ceil(F.count("*") * every / block_rows).alias("blocks"))
     large = broadcast_if_small(sizes.where("blocks > 1"))
     blocks = F.coalesce("blocks", F.lit(1))
     own, other = F.pmod(F.xxhash64(member), blocks), F.col("other")
