@@ -157,3 +157,10 @@ def test_copies_of_a_hot_key_are_dropped_before_the_shuffle(spark, tmp_path):
     assert [row.id for row in spark.read.parquet(f"{tmp_path}/out").sort("id").collect()] == [None, *range(50)]
     [state] = query.recentProgress[0].stateOperators
     assert state.customMetrics["numDroppedDuplicateRows"] < 300
+
+
+def test_the_bodies_of_streamed_requests_stay_out_of_python_while_repeats_are_dropped(spark, tiny_dir, capsys):
+    once_per_key(load_stream(spark, tiny_dir, "predict_requests"), "request_id").explain()
+
+    [in_python] = [line for line in capsys.readouterr().out.splitlines() if "Arrow" in line]
+    assert "request_id" in in_python and "body" not in in_python
