@@ -94,6 +94,10 @@ class NetworkSettings:
     ``shards`` tasks train side by side, and their weights are averaged after at most about ``shard_sequences``
     sequences each. Both shape the result, whereas the size of the cluster does not. Within an epoch, progress is
     stored after every ``waves_per_save`` such waves.
+
+    Each standardised input is damped by its correlation with the target, relative to the strongest, to the power
+    ``relevance_power``; 0 treats all alike. The network that answers requests cannot choose its inputs, so it has
+    its own ``serving_relevance_power``.
     """
 
     version: str = "net-v1"
@@ -119,6 +123,8 @@ class NetworkSettings:
     shards: int = 8
     shard_sequences: int = 16_384
     waves_per_save: int = 5
+    relevance_power: float = 0.0
+    serving_relevance_power: float = 4.0
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -127,6 +133,7 @@ class NetworkSettings:
         _require(min(self.max_epochs, self.patience) >= 1, "max_epochs and patience must be positive")
         counts = (self.shards, self.shard_sequences, self.waves_per_save)
         _require(min(counts) >= 1, "shards, shard_sequences and waves_per_save must be positive")
+        _require(min(self.relevance_power, self.serving_relevance_power) >= 0, "a relevance power cannot be negative")
         _require(not {"rul", "cycle_norm"} & set(self.inputs), "rul and cycle_norm give the target away")
 
 
