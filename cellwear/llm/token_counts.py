@@ -1,17 +1,19 @@
-"""Counting the tokens of a SentencePiece byte-pair vocabulary without producing them.
+"""Counting the tokens of a byte-pair vocabulary without producing them.
 
 The symbols of a text form a linked list, and a heap holds every adjacent pair that spells a piece. The pair of
 lowest rank, and among equals the leftmost, is merged until none is left. The count is the number of initial
 symbols less the number of merges, so no token id is ever looked up.
 
-No merge can cross two bytes that follow each other in no piece. Texts are cut there, which changes no count and
-leaves short segments that mostly repeat, so each worker remembers those that it has counted.
+In a SentencePiece vocabulary no merge can cross two bytes that follow each other in no piece. Texts are cut there,
+which changes no count and leaves short segments that mostly repeat, so each worker remembers those that it has
+counted. For byte-level vocabularies, see ``byte_vocabulary``.
 """
 
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -30,23 +32,29 @@ REMEMBERED_LENGTH = 32
 _PROBE = " Ａ  ﬁ\tB é\n "
 
 
+class TokenCounter(Protocol):
+    """A vocabulary of any kind, as ``with_token_counts`` needs it."""
+
+    def counter(self) -> tuple[Callable[..., np.ndarray], tuple]:
+        """A function from texts to their counts, and the plain data that it takes as further arguments."""
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The token counts of a few texts, in this process."""
+        count, tables = self.counter()
+        return count(texts, *tables).tolist()
+
+
 @dataclass(frozen=True, eq=False)
-class Vocabulary:
-    """The rank of every piece, lowest first, and what is put before a text."""
+class Vocabulary(TokenCounter):
+    """A SentencePiece vocabulary: the rank of every piece, lowest first, and what is put before a text."""
 
     ranks: dict[str, int]
     prefix: str = ""
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """Read a ``.model`` file from the local disk, or from any file system of the session if ``path`` is a URI.
-
-        It must be a byte-pair model with byte fallback that neither normalises nor has user-defined symbols.
-        """
-        content = storage.read_bytes(spark, path if ":" in path.partition("/")[0] else f"file:{os.path.abspath(path)}")
-        if content is None:
-            raise FileNotFoundError(f"no vocabulary at {path}")
-        model = sentencepiece.SentencePieceProcessor(model_proto=content)
+        """Read a byte-pair ``.model`` with byte fallback that neither normalises nor has user-defined symbols."""
+        model = sentencepiece.SentencePieceProcessor(model_proto=read_vocabulary_file(spark, path))
         numbers = list(range(len(model)))
         kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = np.flatnonzero(~np.any([kind(numbers) for kind in kinds], axis=0)).tolist()
@@ -61,9 +69,8 @@ class Vocabulary:
             raise ValueError(f"{path} is not a plain byte-pair model with byte fallback")
         return vocabulary
 
-    def count(self, texts: list[str]) -> list[int]:
-        """The token counts of a few texts, in this process."""
-        return _count(texts, self.prefix, self.ranks, self.joins(), {}).tolist()
+    def counter(self) -> tuple[Callable[..., np.ndarray], tuple]:
+        return _count, (self.prefix, self.ranks, self.joins(), {})
 
     def joins(self) -> np.ndarray:
         """For each two bytes, as one 16-bit number, whether they can follow each other within a token."""
@@ -74,22 +81,30 @@ class Vocabulary:
         return joins.ravel()
 
 
-def with_token_counts(rows: DataFrame, vocabulary: Vocabulary, column: str = "text") -> DataFrame:
+def with_token_counts(rows: DataFrame, vocabulary: TokenCounter, column: str = "text") -> DataFrame:
     """Add ``n_bytes`` (UTF-8) and ``n_tokens`` of each whole text, without begin or end tokens. Nothing is shuffled.
 
-    A null or empty text has 0 of both. The string of a control token is ordinary text, and a character outside the
-    vocabulary counts once per byte. Of pairs that tie in rank the leftmost merges first. A very long text is counted
-    in full, also if it has no break. Repeated rows stay, an empty table stays empty, and other columns pass
-    through whatever they hold, except that those of the two names are replaced.
+    A null or empty text has 0 of both. The string of a control token is ordinary text unless the vocabulary lists it
+    among its ``specials``, and a character outside the vocabulary counts once per byte. Of pairs that tie in rank the
+    leftmost merges first. A very long text is counted in full, also if it has no break. Repeated rows stay, an empty
+    table stays empty, and other columns pass through, except that those of the two names are replaced.
     """
-    prefix = vocabulary.prefix
+    count, tables = vocabulary.counter()
     # A worker keeps a broadcast between tasks, and with it the segments that it has counted.
-    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.joins(), {}))
-    n_tokens = map_texts(column, lambda texts: _count(texts, prefix, *shared.value), "bigint")
+    shared = rows.sparkSession.sparkContext.broadcast(tables)
+    n_tokens = map_texts(column, lambda texts: count(texts, *shared.value), "bigint")
     n_bytes = F.coalesce(F.octet_length(F.col(column).cast("string")), F.lit(0)).cast("long")
     return rows.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
 
 
+def read_vocabulary_file(spark: SparkSession, path: str) -> bytes:
+    """A file from the local disk, or from any file system of the session if ``path`` is a URI."""
+    content = storage.read_bytes(spark, path if ":" in path.partition("/")[0] else f"file:{os.path.abspath(path)}")
+    if content is None:
+        raise FileNotFoundError(f"no vocabulary at {path}")
+    return content
+
+
 def count_merges(segment: str, rank_of: Callable[[str], int | None]) -> int:
     """How often two symbols of a segment merge. A symbol is known by the place of its first character."""
     size, merges = len(segment), 0
