@@ -3,6 +3,9 @@
 import numpy as np
 import pyarrow as pa
 
+# Just under the largest block by which glibc lets its thresholds be raised.
+_KEPT_BYTES = 30 << 20
+
 
 def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists of ``width`` doubles as the rows of a matrix. Nulls become NaN."""
@@ -13,3 +16,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def keep_freed_memory() -> None:
+    """Let a loop reuse the memory of its temporary arrays instead of faulting it in anew in every turn.
+
+    glibc hands freed memory back to the system once it exceeds twice the largest block freed so far.
+    """
+    np.empty(_KEPT_BYTES, np.uint8)

@@ -5,6 +5,7 @@ Keeping just those turns each dilated convolution into a plain one whose second
 at a fifth of the arithmetic. Activations are laid out as (step, sequence, channel), newest step first.
 """
 
+import math
 from itertools import count
 
 import numpy as np
@@ -59,13 +60,26 @@ def backward(layers: Tensors, activations: list[tuple], slope: np.ndarray, dropo
     return gradients
 
 
-def _convolve(layers: Tensors, layer: str, x: np.ndarray, stride: int) -> np.ndarray:
+def weighted_sums(layers: Tensors, layer: str, x: np.ndarray, stride: int) -> np.ndarray:
+    """The output of a convolution at every ``stride``-th step, before it is cut off at zero."""
     current, *older = layers[f"{layer}.taps"][: len(x)]
     output = x[::stride] @ current
     for back, tap in enumerate(older, start=1):
         steps = x[back::stride]
         output[: len(steps)] += steps @ tap
     output += layers[f"{layer}.bias"]
+    return output
+
+
+def survivors(shape: tuple[int, ...], dropout: float, random: np.random.Generator) -> np.ndarray:
+    """Which activations of a layer are not dropped."""
+    size = math.prod(shape)
+    lots = random.bit_generator.random_raw(size // 4 + 1).view(np.uint16)[:size].reshape(shape)
+    return lots >= round(dropout * 2**16)
+
+
+def _convolve(layers: Tensors, layer: str, x: np.ndarray, stride: int) -> np.ndarray:
+    output = weighted_sums(layers, layer, x, stride)
     return np.maximum(output, 0, out=output)
 
 
@@ -91,8 +105,7 @@ def _unconvolve(
 
 def _drop(x: np.ndarray, dropout: float, random: np.random.Generator | None) -> np.ndarray:
     if dropout:
-        lots = random.bit_generator.random_raw(x.size // 4 + 1).view(np.uint16)[: x.size].reshape(x.shape)
-        x *= lots >= round(dropout * 2**16)
+        x *= survivors(x.shape, dropout, random)
         x *= 1 / (1 - dropout)
     return x
 

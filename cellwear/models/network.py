@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwear.functions import convolution
-from cellwear.functions.arrays import to_lists, to_matrix
+from cellwear.functions.arrays import keep_freed_memory, to_lists, to_matrix
+from cellwear.functions.dropout_passes import dropout_passes
 from cellwear.operators.intervals import summarise_draws
 from cellwear.operators.sequences import sliding_sequences
 from cellwear.runtime import collect_bounded, task_count
@@ -114,6 +115,7 @@ class NetworkModel:
 
         @F.arrow_udf("array<double>")
         def network_draws(sequences: pa.Array, keys: pa.Array) -> pa.Array:
+            keep_freed_memory()
             windows = Windows(self, sequences, np.float64)
             layers = self.layers(np.float32)
             biases = {name: tensor for name, tensor in layers.items() if name.endswith(".bias")}
@@ -124,9 +126,9 @@ class NetworkModel:
                 # finite input within single precision.
                 shrink = 0.5 ** math.frexp(np.abs(window).max(initial=1))[1]
                 shrunk = layers | {name: bias * shrink for name, bias in biases.items()}
-                copies = np.float32(window * shrink).repeat(settings.passes, axis=1)
+                steps = np.float32(window[:, 0] * shrink)
                 random = np.random.Generator(np.random.SFC64([settings.seed, row_key]))
-                draws[row], _ = convolution.forward(shrunk, copies, self.dropout, random)
+                draws[row] = dropout_passes(shrunk, steps, settings.passes, self.dropout, random)
                 draws[row] /= shrink
             return to_lists(draws)
 
