@@ -5,6 +5,7 @@ to offer all of them again: finished steps are skipped.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from cellwear.operators.catalog import in_catalog
 from cellwear.operators.cycles import label_cycles, merge_totals, partial_totals
 from cellwear.operators.features import feature_matrix, feature_schema
 from cellwear.operators.ordered import cell_histories
-from cellwear.runtime import checkpoint, collect_bounded
+from cellwear.runtime import broadcast_if_small, checkpoint, collect_bounded
 from cellwear.schemas import CELL, CELL_SAMPLES, CYCLE, CYCLES, LONG, TIMESTAMP, schema_of
 from cellwear.settings import FeatureSettings, IngestSettings
 from cellwear.sources.batches import KeyedTable
@@ -72,14 +73,24 @@ class FeatureLedger:
             return
         self.cycles.upsert(delivery, in_catalog(cycles, self.catalog).select("*", *named(delivered_in=f"{delivery}L")))
         touched = self.cycles.written_in(delivery).select(*CELL).distinct()
-        rebuilt = feature_matrix(self.cycles.read(touched), self.settings)
-        self.features.upsert(delivery, rebuilt.select("*", *named(rebuilt_in=f"{delivery}L")), clear=touched)
+        rebuilt = self._features_of(self.cycles.read(broadcast_if_small(touched)))
+        rebuilt = rebuilt.select("*", *named(rebuilt_in=f"{delivery}L"))
+        self.features.upsert(delivery, rebuilt, clear=touched, rebalance=False)
 
     def read(self) -> DataFrame:
         """The current training table, with what the latest delivery did to each row as ``last_change``."""
         latest = self.features.latest()
         change = f"CASE {latest} WHEN delivered_in THEN 'inserted' WHEN rebuilt_in THEN 'updated' ELSE 'kept' END"
-        return self.features.read().selectExpr(*feature_schema(self.settings).names, f"{change} AS last_change")
+        current = self.features.read(count_keys=True)
+        return current.selectExpr(*feature_schema(self.settings).names, f"{change} AS last_change")
+
+    def _features_of(self, cycles: DataFrame) -> DataFrame:
+        """One shuffle of the narrow cycles serves the windows and the buckets, so the wide features need none."""
+        histories = cell_histories(cycles)
+        if histories.slice_by is None:
+            cycles = self.features.with_lot(cycles).repartition("_lot")
+            histories = replace(histories, keys=("_lot", *CELL))
+        return feature_matrix(cycles, self.settings, histories)
 
 
 def quarterly_deliveries(samples: DataFrame) -> Iterator[tuple[int, DataFrame]]:

@@ -1,8 +1,10 @@
 """Stored tables: replacing series, upserting keys, and loading deliveries."""
 
+import io
 import json
+import re
 import shutil
-from contextlib import suppress
+from contextlib import redirect_stdout, suppress
 from datetime import UTC, datetime
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cellwear import schemas
 from cellwear.operators.features import feature_matrix
+from cellwear.operators.ordered import MAX_GROUP_ROWS_OPTION
 from cellwear.plans.feature_tables import build_features
 from cellwear.plans.incremental import CycleLedger, FeatureLedger, quarterly_deliveries
 from cellwear.settings import IngestSettings
@@ -263,3 +266,29 @@ def test_cycles_delivered_again_replace_their_features(spark, catalog, tmp_path)
 
     assert_same_rows(ledger.read().drop("last_change"), feature_matrix(cycles_of(spark, life("kept", 8) + second)))
     assert column(ledger.read(), "last_change") == ["kept"] * 3 + ["inserted"] * 4
+
+
+def test_feature_rows_are_written_and_read_without_a_shuffle(spark, catalog, session_options, tmp_path, monkeypatch):
+    cycles, written, append = cycles_of(spark, life("kept", 8) + life("grown", 12)), [], AppendTable.append
+    monkeypatch.setattr(AppendTable, "append", lambda *arguments: written.append(arguments[2]) or append(*arguments))
+    ledger = FeatureLedger(str(tmp_path), catalog)
+
+    with session_options({"spark.sql.autoBroadcastJoinThreshold": "-1"}), redirect_stdout(io.StringIO()) as plans:
+        ledger.apply(1, cycles.where("cycle_index <= 8"))
+        ledger.apply(2, cycles.where("cycle_index > 8"))
+        for rows in [*written, ledger.read()]:
+            rows.explain("formatted")
+
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans.getvalue())
+    assert shuffled and not any("soh_roll_mean_5" in columns for columns in shuffled)
+    assert_same_rows(ledger.read().drop("last_change"), feature_matrix(cycles))
+
+
+def test_a_delivered_history_too_long_for_one_task_gets_the_same_features(spark, catalog, session_options, tmp_path):
+    cycles, ledger = cycles_of(spark, life("long", 60)), FeatureLedger(str(tmp_path), catalog)
+
+    with session_options({MAX_GROUP_ROWS_OPTION: "25"}):
+        ledger.apply(1, cycles.where("cycle_index <= 20"))
+        ledger.apply(2, cycles.where("cycle_index > 20"))
+
+    assert_same_rows(ledger.read().drop("last_change"), feature_matrix(cycles))
