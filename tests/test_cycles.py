@@ -5,8 +5,9 @@ import math
 import pytest
 
 from cellwear.operators import audits, cycles, electrical
+from cellwear.plans import feature_tables
 from cellwear.settings import IngestSettings
-from tests.support import column, cycles_of, life, sample, samples_of
+from tests.support import assert_same_rows, column, cycles_of, life, sample, samples_of
 
 
 def steadily_fading(count, fade):
@@ -123,3 +124,27 @@ def test_each_broken_rule_fails_its_cell_only(spark, edit, fault):
 
     assert edited[fault] and not edited.passed
     assert all(cell.passed for cell in others)
+
+
+@pytest.mark.parametrize("few_cells", [True, False])
+def test_samples_outside_the_cycles_of_their_cell_stay_only_if_the_cells_are_too_many(spark, monkeypatch, few_cells):
+    monkeypatch.setattr(cycles, "MAX_BROADCAST_ROWS", 2 if few_cells else 1)
+    wanted = cycles_of(spark, life("c1", 4)[1:] * 2 + life("c1", 1, series="B"))
+    inside = [sample(2), sample(2), sample(3), sample(4), sample(1, series="B")]
+    outside = [sample(None), sample(1), sample(5), sample(2, series="B"), sample(3, cell_id="c2")]
+
+    kept = cycles.samples_spanning(samples_of(spark, inside + outside), wanted)
+
+    expected = samples_of(spark, inside if few_cells else inside + outside)
+    assert_same_rows(kept.select(*expected.columns), expected, tolerance=0)
+
+
+def test_the_full_feature_table_measures_no_warm_up_cycle_and_none_after_the_end_of_life(
+    spark, catalog, tmp_path, monkeypatch
+):
+    measured, measure = [], electrical.resistance_proxy
+    monkeypatch.setattr(feature_tables, "resistance_proxy", lambda rows: measured.append(rows) or measure(rows))
+
+    table = feature_tables.build_full_features(samples_of(spark, steadily_fading(100, 0.003)), str(tmp_path), catalog)
+
+    assert sorted(set(column(*measured, "cycle_index"))) == column(table, "cycle_index") == list(range(6, 75))
